@@ -88,11 +88,10 @@ def per_year(df: DataFrame, name: str) -> DataFrame:
 def rows_at_minimum(df: DataFrame, column: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` equals its minimum; ties all stay.
 
-    The minimum is a one-row aggregate joined back by equality, so no window
-    gathers the table into one partition.
+    The minimum is a scalar subquery, computed once, so no window gathers the
+    table into one partition.
     """
-    low = df.agg(F.min(column).alias("__min"))
-    return df.join(F.broadcast(low), df[column] == low["__min"], "inner").drop("__min")
+    return df.filter(F.col(column) == df.agg(F.min(column)).scalar())
 
 
 def years_without(years: DataFrame, start: int, end: int) -> DataFrame:

@@ -7,3 +7,10 @@ tables in ``cadenza.plans`` and incremental jobs in ``cadenza.streaming``.
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Python UDFs carry this package's code with them, so workers need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

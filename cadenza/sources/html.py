@@ -15,17 +15,12 @@ or style content.
 
 from __future__ import annotations
 
-import sys
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Ship this module's code with the UDFs, so Python workers need not import the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )

@@ -12,6 +12,23 @@ from cadenza.sources.outputs import materialize, run_dir
 from cadenza.sources.tables import Tables
 
 
+# Reference SQL (DuckDB) for the metadata-only queries, over views named after the tables.
+ADMIT_MEDIA_SQL = r"""
+SELECT folder, filename, length FROM files
+WHERE regexp_matches(filename, '^\.*[^.].*\.(mp3|wav|ogg|flac)$') AND length <= 52428800"""
+PENDING_AUDIO_SQL = r"""
+WITH cands AS (
+    SELECT path, regexp_extract(split_part(path, '/', -1), '^(\.*[^.].*)\.[^.]*$', 1) AS stem
+    FROM media
+    WHERE split_part(path, '/', 1) = 'musicas_com_boa_similaridade' AND contains(path, '/')
+      AND regexp_matches(split_part(path, '/', -1), '^\.*[^.].*\.(mp3|wav|ogg|flac)$')
+), done AS (
+    SELECT DISTINCT substr(filename, 1, length(filename) - 4) AS stem FROM files
+    WHERE folder = 'batidas' AND ends_with(filename, '.txt')
+)
+SELECT stem, min(path) AS path FROM cands WHERE stem NOT IN (SELECT stem FROM done) GROUP BY stem"""
+
+
 def decode_audio(spark: SparkSession, root: str) -> DataFrame:
     """Mono float samples of each audio file, or an error for unreadable ones."""
     return au.decode_audio(Tables(spark, root).media)

@@ -28,6 +28,43 @@ from cadenza.sources.tables import Tables
 SITE_BASE = "https://standards-archive.test"
 
 
+# Reference SQL (DuckDB) for the queries it can state, over views named after the tables.
+DUPLICATE_FILE_PLAN_SQL = r"""
+WITH copies AS (
+    SELECT folder, filename,
+           CASE WHEN regexp_matches(filename, '^\.*[^.].*\.[^.]*$')
+                THEN regexp_extract(filename, '^(\.*[^.].*)\.[^.]*$', 1) ELSE filename END AS stem,
+           CASE WHEN regexp_matches(filename, '^\.*[^.].*\.[^.]*$')
+                THEN regexp_extract(filename, '^\.*[^.].*(\.[^.]*)$', 1) ELSE '' END AS ext
+    FROM files WHERE folder IN ('busca_completa', 'busca_por_titulo') AND starts_with(filename, 'temp_')
+), groups AS (
+    SELECT folder, stem, bool_or(ext = '.mp3') AS has_mp3 FROM copies GROUP BY folder, stem
+)
+SELECT c.folder, c.filename, c.stem,
+       CASE WHEN NOT g.has_mp3 THEN 'leave' WHEN c.ext = '.mp3' THEN 'keep' ELSE 'remove' END AS action,
+       CASE WHEN g.has_mp3 THEN replace(replace(c.stem, 'temp_', ''), ' - ', ' ') END AS recovered_key
+FROM copies c JOIN groups g USING (folder, stem)"""
+CLEAN_VIDEO_TITLES_SQL = r"""
+WITH t AS (SELECT DISTINCT title FROM search_hits),
+lowered AS (SELECT title, lower(coalesce(title, '')) AS s FROM t),
+words AS (
+    SELECT title,
+           replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(
+           replace(replace(s, 'official', ''), 'video', ''), 'audio', ''), 'lyric', ''), 'lyrics', ''), 'hd', ''),
+           '4k', ''), 'remastered', ''), 'clipe', ''), 'oficial', ''), 'full', ''), 'album', ''), 'hq', ''),
+           'live', '') AS s
+    FROM lowered
+), brackets AS (
+    SELECT title, regexp_replace(regexp_replace(s, '\[[^\n]*?\]', '', 'g'), '\([^\n]*?\)', '', 'g') AS s FROM words
+), kept AS (
+    SELECT title, regexp_replace(s, '[^\p{L}\p{N}_\t-\r\x{1c}-\x{1f}\x{85}\p{Z}]', '', 'g') AS s FROM brackets
+)
+SELECT title,
+       regexp_replace(regexp_replace(s, '[\t-\r\x{1c}-\x{1f}\x{85}\p{Z}]+', ' ', 'g'),
+                      '^[\t-\r\x{1c}-\x{1f}\x{85}\p{Z}]+|[\t-\r\x{1c}-\x{1f}\x{85}\p{Z}]+$', '', 'g') AS title_clean
+FROM kept"""
+
+
 def _crawl(spark: SparkSession, root: str, base: str = SITE_BASE):
     return cat.crawl(Tables(spark, root).web_pages, base)
 

@@ -10,6 +10,71 @@ from cadenza.sources.outputs import materialize, run_dir
 from cadenza.sources.tables import Tables
 
 
+# Reference SQL (DuckDB) stating what each query returns, over views named after the tables.
+COUNTRY_YEAR_COUNTS_SQL = """
+SELECT year, count(*) AS entries FROM (SELECT DISTINCT * FROM chart_entries)
+WHERE country = 'Brazil' GROUP BY year"""
+COUNTRY_DECADE_SQL = """
+SELECT year - year % 10 AS decade, year, count(*) AS entries FROM (SELECT DISTINCT * FROM chart_entries)
+WHERE country = 'Brazil' AND year - year % 10 IN (1960, 1970, 1980, 1990, 2000, 2010, 2020)
+GROUP BY year"""
+GENRE_YEAR_COUNTS_SQL = """
+SELECT genre, year, count(*) AS entries FROM (SELECT DISTINCT * FROM chart_entries)
+WHERE country = 'United States' AND genre IS NOT NULL GROUP BY genre, year"""
+GENRE_TOTALS_SQL = """
+SELECT genre, count(*) AS entries FROM (SELECT DISTINCT * FROM chart_entries)
+WHERE country = 'United States' AND genre IN ('pop', 'folk', 'rock', 'hip hop', 'jazz', 'rap') GROUP BY genre"""
+GENRE_DECADE_TOTALS_SQL = """
+SELECT year - year % 10 AS decade, genre, count(*) AS entries FROM (SELECT DISTINCT * FROM chart_entries)
+WHERE country = 'United States' AND genre IN ('pop', 'folk', 'rock', 'hip hop', 'jazz', 'rap')
+  AND year - year % 10 IN (1960, 1970, 1980, 1990, 2000, 2010, 2020)
+GROUP BY 1, 2"""
+GENRE_TRENDS_SQL = """
+SELECT genre, year, count(*) AS entries FROM (SELECT DISTINCT * FROM chart_entries)
+WHERE country = 'United States' AND genre IN ('pop', 'samba', 'rock', 'sertanejo', 'funk', 'rap')
+GROUP BY genre, year"""
+TOP_WEEKLY_ARTISTS_SQL = """
+WITH counts AS (
+    SELECT artist, count(song) AS rows FROM (SELECT DISTINCT * FROM weekly_chart)
+    WHERE artist IS NOT NULL GROUP BY artist
+)
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, artist) AS INTEGER) AS rank, artist, rows
+FROM counts QUALIFY rank <= 10"""
+TOP_WEEKS_ON_BOARD_SQL = """
+WITH counts AS (
+    SELECT weeks_on_board, count(song) AS rows FROM (SELECT DISTINCT * FROM weekly_chart)
+    WHERE weeks_on_board IS NOT NULL GROUP BY weeks_on_board
+)
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, weeks_on_board) AS INTEGER) AS rank, weeks_on_board, rows
+FROM counts QUALIFY rank <= 10"""
+CHART_ROWS_FILTER_SQL = """
+SELECT DISTINCT * FROM chart_entries WHERE country = 'Brazil' AND year = 2017"""
+DECADE_CHART_ROWS_SQL = """
+SELECT DISTINCT * FROM chart_entries
+WHERE year BETWEEN 1980 AND 1989 AND genre IN ('pop', 'samba', 'rock', 'sertanejo', 'funk', 'rap')"""
+_ENRICHED_CTE = """
+WITH best AS (
+    SELECT artist, area, tags FROM (SELECT DISTINCT * FROM artist_hits)
+    QUALIFY row_number() OVER (PARTITION BY artist ORDER BY rank) = 1
+), enriched AS (
+    SELECT c.chart, c.year, c.position, c.song, c.artist,
+           coalesce(b.area, 'Unknown') AS country, coalesce(b.tags[1], 'Unknown') AS genre
+    FROM (SELECT DISTINCT * FROM chart_entries) c LEFT JOIN best b ON c.artist = b.artist
+)
+"""
+ARTIST_ENRICHMENT_SQL = _ENRICHED_CTE + "SELECT * FROM enriched"
+ENRICHED_COUNTRY_YEAR_COUNTS_SQL = _ENRICHED_CTE + """
+SELECT year, count(*) AS entries FROM enriched WHERE country = 'Brazil' GROUP BY year"""
+ARTIST_LOOKUP_GAPS_SQL = """
+SELECT artist, count(*) AS rows FROM (SELECT DISTINCT * FROM chart_entries)
+WHERE artist IS NOT NULL AND artist NOT IN (SELECT artist FROM artist_hits WHERE artist IS NOT NULL)
+GROUP BY artist"""
+# Exact distinct counts; the approximate query is checked against them within 5%.
+DISTINCT_SONGS_PER_YEAR_SQL = """
+SELECT year, count(DISTINCT replace(song || '-' || artist, ' ', '')) AS songs FROM chart_entries
+WHERE song IS NOT NULL AND artist IS NOT NULL GROUP BY year"""
+
+
 def country_year_counts(spark: SparkSession, root: str, country: str = "Brazil") -> DataFrame:
     """Distinct chart rows of one country per year."""
     return ch.country_year_counts(Tables(spark, root).chart_entries, country)

@@ -21,6 +21,123 @@ from cadenza.sources.tables import Tables
 FIRST_YEAR, LAST_YEAR = 1960, 2023
 
 
+# Reference SQL (DuckDB) stating what each query returns, over views named after the tables.
+_SLOTS_CTE = """
+WITH slots AS (
+    SELECT DISTINCT chart, year, position, country, genre,
+           replace(coalesce(song, 'nan') || '-' || coalesce(artist, 'nan'), ' ', '') AS song_key
+    FROM chart_entries
+), stems AS (
+    SELECT DISTINCT split_part(filename, '.', 1) AS stem FROM files WHERE folder = 'downloaded_audios'
+), missing AS (
+    SELECT * FROM slots s WHERE NOT EXISTS (SELECT 1 FROM stems WHERE stems.stem = s.song_key)
+), chart_rows AS (
+    SELECT DISTINCT * FROM chart_entries
+), matched AS (
+    SELECT d.filename, r.chart, r.year, r.position, r.song_key
+    FROM (SELECT filename, split_part(filename, '.', 1) AS stem FROM files WHERE folder = 'downloaded_audios') d
+    JOIN (SELECT chart, year, position,
+                 replace(coalesce(song, 'nan') || '-' || coalesce(artist, 'nan'), ' ', '') AS song_key
+          FROM chart_rows) r
+      ON d.stem = r.song_key
+)
+"""
+COVERAGE_AUDIT_SQL = _SLOTS_CTE + "SELECT * FROM missing"
+MISSING_PER_YEAR_SQL = _SLOTS_CTE + "SELECT year, count(*) AS missing FROM missing GROUP BY year"
+MISSING_PER_POSITION_SQL = _SLOTS_CTE + """
+SELECT position, count(*) AS missing FROM missing WHERE position BETWEEN 1 AND 10 GROUP BY position"""
+MISSING_BY_COUNTRY_GENRE_SQL = _SLOTS_CTE + """
+SELECT country, genre, count(*) AS missing FROM missing GROUP BY country, genre"""
+COVERAGE_AUDIT_LAST_DOT_SQL = r"""
+WITH slots AS (
+    SELECT DISTINCT chart, year, position, country, genre,
+           replace(coalesce(song, 'nan') || '-' || coalesce(artist, 'nan'), ' ', '') AS song_key
+    FROM chart_entries
+), stems AS (
+    SELECT DISTINCT CASE WHEN regexp_matches(filename, '^\.*[^.].*\.[^.]*$')
+                         THEN regexp_extract(filename, '^(\.*[^.].*)\.[^.]*$', 1) ELSE filename END AS stem
+    FROM files WHERE folder = 'downloaded_audios'
+)
+SELECT * FROM slots s WHERE NOT EXISTS (SELECT 1 FROM stems WHERE stems.stem = s.song_key)"""
+CHART_SONG_KEYS_SQL = """
+SELECT song, artist, replace(coalesce(song, 'nan') || '-' || coalesce(artist, 'nan'), ' ', '') AS song_key
+FROM (SELECT DISTINCT song, artist FROM chart_entries)"""
+FILE_NAME_PARTS_SQL = r"""
+SELECT folder, filename, split_part(filename, '.', 1) AS first_dot_stem,
+       CASE WHEN regexp_matches(filename, '^\.*[^.].*\.[^.]*$')
+            THEN regexp_extract(filename, '^(\.*[^.].*)\.[^.]*$', 1) ELSE filename END AS stem,
+       CASE WHEN regexp_matches(filename, '^\.*[^.].*\.[^.]*$')
+            THEN regexp_extract(filename, '^\.*[^.].*(\.[^.]*)$', 1) ELSE '' END AS extension
+FROM files"""
+MATCHED_DOWNLOADS_SQL = _SLOTS_CTE + "SELECT * FROM matched"
+MATCHED_PER_YEAR_SQL = _SLOTS_CTE + "SELECT year, count(*) AS matched FROM matched GROUP BY year"
+LEAST_COVERED_YEARS_SQL = _SLOTS_CTE + """, per_year AS (SELECT year, count(*) AS matched FROM matched GROUP BY year)
+SELECT * FROM per_year WHERE matched = (SELECT min(matched) FROM per_year)"""
+YEARS_WITHOUT_MATCH_SQL = _SLOTS_CTE + """
+SELECT CAST(y AS INTEGER) AS year FROM range(1960, 2024) t(y)
+WHERE y NOT IN (SELECT year FROM matched)"""
+EARLIEST_MATCHED_YEAR_ROWS_SQL = _SLOTS_CTE + """
+SELECT * FROM matched WHERE year = (SELECT min(year) FROM matched)"""
+COVERAGE_RATE_BY_YEAR_SQL = _SLOTS_CTE + """, r AS (
+    SELECT year, count(*) AS rows FROM chart_rows GROUP BY ROLLUP (year)
+), m AS (
+    SELECT year, count(*) AS missing FROM missing GROUP BY ROLLUP (year)
+)
+SELECT r.year, r.rows, coalesce(m.missing, 0) AS missing, 1 - coalesce(m.missing, 0) / r.rows AS coverage
+FROM r LEFT JOIN m ON r.year IS NOT DISTINCT FROM m.year"""
+COVERAGE_BY_DECADE_SQL = _SLOTS_CTE + """, r AS (
+    SELECT year - year % 10 AS decade, count(*) AS rows FROM chart_rows GROUP BY 1
+), m AS (
+    SELECT year - year % 10 AS decade, count(*) AS missing FROM missing GROUP BY 1
+)
+SELECT r.decade, r.rows, coalesce(m.missing, 0) AS missing, 1 - coalesce(m.missing, 0) / r.rows AS coverage
+FROM r LEFT JOIN m ON r.decade = m.decade"""
+YEAR_COUNTRY_MAX_SQL = """
+WITH sizes AS (
+    SELECT year, country, count(*) AS entries FROM (SELECT DISTINCT * FROM chart_entries)
+    WHERE country IS NOT NULL GROUP BY year, country
+)
+SELECT year, max(country) AS country, max(entries) AS entries FROM sizes GROUP BY year"""
+DUPLICATE_CHART_ROWS_SQL = """
+SELECT chart, year, position, song, artist, country, genre, count(*) AS copies
+FROM chart_entries GROUP BY ALL HAVING count(*) > 1"""
+ORPHAN_DOWNLOADS_SQL = """
+SELECT filename, length FROM files
+WHERE folder = 'downloaded_audios'
+  AND split_part(filename, '.', 1) NOT IN (
+      SELECT replace(coalesce(song, 'nan') || '-' || coalesce(artist, 'nan'), ' ', '') FROM chart_entries)"""
+ARTISTS_MOST_MISSING_SQL = _SLOTS_CTE + """, artists AS (
+    SELECT DISTINCT chart, year, position, artist FROM chart_entries
+), counts AS (
+    SELECT a.artist, count(*) AS missing
+    FROM missing m JOIN artists a USING (chart, year, position)
+    WHERE a.artist IS NOT NULL GROUP BY a.artist
+)
+SELECT CAST(row_number() OVER (ORDER BY missing DESC, artist) AS INTEGER) AS rank, artist, missing
+FROM counts QUALIFY rank <= 20"""
+RETRY_CANDIDATES_SQL = _SLOTS_CTE + """, hits AS (
+    SELECT search_text, link FROM search_hits
+    QUALIFY row_number() OVER (PARTITION BY search_text ORDER BY rank) = 1
+)
+SELECT m.song_key, h.link, count(*) AS rows
+FROM missing m JOIN hits h ON h.search_text = m.song_key GROUP BY m.song_key, h.link"""
+CHART_DOWNLOAD_REPORT_SQL = """
+WITH keys AS (
+    SELECT DISTINCT replace(song || '-' || artist, ' ', '') AS song_key
+    FROM chart_entries WHERE song IS NOT NULL AND artist IS NOT NULL
+), hits AS (
+    SELECT search_text, link FROM search_hits
+    QUALIFY row_number() OVER (PARTITION BY search_text ORDER BY rank) = 1
+), landed AS (
+    SELECT DISTINCT filename FROM files WHERE folder = 'downloaded_audios'
+)
+SELECT k.song_key, h.link,
+       CASE WHEN h.link IS NULL THEN 'not found'
+            WHEN EXISTS (SELECT 1 FROM landed l WHERE l.filename = k.song_key || '.mp3') THEN 'downloaded'
+            ELSE 'failed' END AS status
+FROM keys k LEFT JOIN hits h ON h.search_text = k.song_key"""
+
+
 def _missing(spark: SparkSession, root: str, stem: str = "first_dot") -> DataFrame:
     t = Tables(spark, root)
     return cov.missing_songs(t.chart_entries, t.files, stem=stem)

@@ -15,6 +15,12 @@ from cadenza.sources.tables import Tables
 from cadenza.streaming import jobs
 
 
+# Reference SQL (DuckDB): the streamed result after the whole stream is consumed.
+LANDED_FILES_PER_DAY_SQL = """
+SELECT folder, CAST(modified_at AS DATE) AS day, count(*) AS files, sum(length) AS bytes
+FROM files GROUP BY 1, 2"""
+
+
 def streaming_coverage_audit(spark: SparkSession, root: str) -> DataFrame:
     """Missing chart songs per year, kept current while the file listing streams in."""
     files = jobs.read_stream(spark, root, "files", glob="files.parquet")

@@ -16,12 +16,13 @@ itself comes from Spark's ``levenshtein``: pad ``y`` with ``len(x)`` copies of a
 character that occurs in no token before, between and after its characters;
 then a substitution is never cheaper than a deletion plus an insertion, and
 ``LCS(x, y) = len(padded) - levenshtein(x, padded)``.  Everything stays inside
-whole-stage code generation; no Python runs per row.
+whole-stage code generation; no Python runs per row.  ``with_token_set_ratio``
+adds the score as a column of a DataFrame.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PAD = "#"
@@ -53,24 +54,41 @@ def _ratio(common: Column, total: Column) -> Column:
     )
 
 
-def token_set_ratio(a, b) -> Column:
-    """Token-set similarity of two texts, an integer 0 to 100 (see module doc)."""
-    ta, tb = token_set(a), token_set(b)
-    inter = F.array_sort(F.array_intersect(ta, tb))
-    x = F.array_join(F.array_sort(F.array_except(ta, tb)), " ")
-    y = F.array_join(F.array_sort(F.array_except(tb, ta)), " ")
-    n = F.length(F.array_join(inter, " "))
-    lx, ly = F.length(x), F.length(y)
-    g = F.when(F.size(inter) > 0, F.lit(1)).otherwise(F.lit(0))
-    # ratio(t1, t2): both share t0 plus a separating space when t0 is not empty.
-    common12 = n + g + lcs_length(x, y)
-    total12 = F.lit(2) * (n + g) + lx + ly
-    r12 = _ratio(common12, total12)
-    # ratio(t0, t1) and ratio(t0, t2): t0 is a prefix of the other.
+def with_token_set_ratio(df: DataFrame, a, b, name: str = "score") -> DataFrame:
+    """``df`` with column ``name``: the token-set similarity of ``a`` and ``b`` (see module doc).
+
+    The intermediate values (token sets, sorted differences, the padded
+    string) are computed in successive projections, each once per row, rather
+    than as one expression that repeats them.
+    """
+    tmp = {k: f"__tsr_{k}" for k in ("ta", "tb", "inter", "x", "y", "pad", "padded", "lcs")}
+    c = {k: F.col(v) for k, v in tmp.items()}
+    out = df.withColumns({tmp["ta"]: token_set(a), tmp["tb"]: token_set(b)})
+    out = out.withColumns({
+        tmp["inter"]: F.array_sort(F.array_intersect(c["ta"], c["tb"])),
+        tmp["x"]: F.array_join(F.array_sort(F.array_except(c["ta"], c["tb"])), " "),
+        tmp["y"]: F.array_join(F.array_sort(F.array_except(c["tb"], c["ta"])), " "),
+    })
+    out = out.withColumn(tmp["pad"], F.repeat(F.lit(_PAD), F.length(c["x"])))
+    out = out.withColumn(
+        tmp["padded"],
+        F.concat(c["pad"], F.array_join(F.transform(F.split(c["y"], ""), lambda ch: F.concat(ch, c["pad"])), "")),
+    )
+    out = out.withColumn(
+        tmp["padded"], F.when(F.length(c["y"]) == 0, c["pad"]).otherwise(c["padded"])
+    )
+    out = out.withColumn(tmp["lcs"], F.length(c["padded"]) - F.levenshtein(c["x"], c["padded"]))
+    n = F.length(F.array_join(c["inter"], " "))
+    lx, ly = F.length(c["x"]), F.length(c["y"])
+    shared = F.size(c["inter"]) > 0
+    g = F.when(shared, F.lit(1)).otherwise(F.lit(0))
+    r12 = _ratio(n + g + c["lcs"], F.lit(2) * (n + g) + lx + ly)
     r01 = _ratio(n, F.lit(2) * n + g + lx)
     r02 = _ratio(n, F.lit(2) * n + g + ly)
-    best = F.when(F.size(inter) > 0, F.greatest(r12, r01, r02)).otherwise(r12)
-    score = F.when((F.size(ta) == 0) | (F.size(tb) == 0), F.lit(0.0)).when(
-        (F.size(inter) > 0) & ((lx == 0) | (ly == 0)), F.lit(100.0)
-    ).otherwise(best)
-    return F.rint(score).cast("int")
+    best = F.when(shared, F.greatest(r12, r01, r02)).otherwise(r12)
+    score = (
+        F.when((F.size(c["ta"]) == 0) | (F.size(c["tb"]) == 0), F.lit(0.0))
+        .when(shared & ((lx == 0) | (ly == 0)), F.lit(100.0))
+        .otherwise(best)
+    )
+    return out.withColumn(name, F.rint(score).cast("int")).drop(*tmp.values())

@@ -1,8 +1,9 @@
 """Song catalogue from crawled pages: index links, song details, rejects and counts.
 
 Only the HTML parsing runs in Python (see ``cadenza.sources.html``); it runs
-once per page, on the latest fetch of each URL, and returns a few short
-strings.  Link resolution, credit parsing, joins and deduplication are native.
+once per fetched page, as a narrow step, and returns a few short strings, so
+page bodies never cross a shuffle.  Choosing the latest fetch, link
+resolution, credit parsing, joins and deduplication are native.
 """
 
 from __future__ import annotations
@@ -17,56 +18,63 @@ INDEX_MARKER = "/indice/"
 SONG_MARKER = "/musica/"
 
 
-def latest_fetch(pages: DataFrame) -> DataFrame:
-    """The latest fetch of each URL: (url, status_code, html)."""
-    latest = F.max_by(F.struct("status_code", "html"), "fetched_at")
-    return pages.groupBy("url").agg(latest.alias("f")).select(
-        "url", F.col("f.status_code").alias("status_code"), F.col("f.html").alias("html")
+def fetch_summaries(pages: DataFrame, marker: str = SONG_MARKER) -> DataFrame:
+    """Each fetch reduced to small columns: status, whether html came back, and parsed song fields.
+
+    Only successful fetches of song pages are parsed; the raw HTML is
+    dropped here, so nothing downstream shuffles page bodies.
+    """
+    ok = (F.col("status_code") == 200) & F.col("html").isNotNull()
+    to_parse = F.when(ok & F.col("url").contains(marker), F.col("html"))
+    return pages.select(
+        "url", "fetched_at", "status_code", F.col("html").isNotNull().alias("has_html"),
+        song_fields(to_parse).alias("fields"),
     )
 
 
-def _fetched_ok(df: DataFrame) -> DataFrame:
-    return df.filter((F.col("status_code") == 200) & F.col("html").isNotNull())
+def latest_fetch(summaries: DataFrame) -> DataFrame:
+    """The latest fetch of each URL: (url, status_code, has_html, fields)."""
+    latest = F.max_by(F.struct("status_code", "has_html", "fields"), "fetched_at")
+    return summaries.groupBy("url").agg(latest.alias("f")).select("url", "f.*")
 
 
 def extract_links(pages: DataFrame, base: str, container_class: str = "letter-section",
                   marker: str = INDEX_MARKER) -> DataFrame:
     """Distinct resolved URLs of the links inside the container divs of the index pages."""
-    index = _fetched_ok(pages).filter(F.col("url").contains(marker))
+    index = pages.filter(
+        (F.col("status_code") == 200) & F.col("html").isNotNull() & F.col("url").contains(marker)
+    )
     hrefs = index.select(F.explode(section_links(F.col("html"), container_class)).alias("href"))
     return hrefs.select(resolve_link("href", base).alias("url")).filter(F.col("url").isNotNull()).distinct()
 
 
-def extract_song_details(latest: DataFrame) -> DataFrame:
-    """Title, author and year of each fetched song page; pages without a title are dropped.
-
-    ``latest`` holds one fetch per URL (see ``latest_fetch``).
-    """
-    parsed = _fetched_ok(latest).select("url", song_fields(F.col("html")).alias("f"))
-    titled = parsed.filter(F.col("f.title").isNotNull() & (F.col("f.title") != ""))
-    credit = parse_credit(F.col("f.credit"))
+def song_details(latest: DataFrame, marker: str = SONG_MARKER) -> DataFrame:
+    """Title, author and year of each song page whose latest fetch succeeded and has a title."""
+    ok = (F.col("status_code") == 200) & F.col("has_html") & F.col("url").contains(marker)
+    titled = latest.filter(ok & F.col("fields.title").isNotNull() & (F.col("fields.title") != ""))
+    credit = parse_credit(F.col("fields.credit"))
     return titled.select(
-        "url", F.col("f.title").alias("title"), credit["author"].alias("author"), credit["year"].alias("year")
+        "url", F.col("fields.title").alias("title"), credit["author"].alias("author"), credit["year"].alias("year")
     )
 
 
 def song_page_details(pages: DataFrame, marker: str = SONG_MARKER) -> DataFrame:
     """Details of every song page, from the latest fetch of each URL."""
-    return extract_song_details(latest_fetch(pages.filter(F.col("url").contains(marker))))
+    return song_details(latest_fetch(fetch_summaries(pages.filter(F.col("url").contains(marker)), marker)), marker)
 
 
 def crawl(pages: DataFrame, base: str, marker: str = SONG_MARKER) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Links, details of the linked song pages, and rejected links with a reason.
 
-    Only linked pages are parsed.  A link is rejected with ``'fetch failed'``
-    when it has no fetch or its latest fetch failed, else with ``'no title'``.
+    A link is rejected with ``'fetch failed'`` when it has no fetch or its
+    latest fetch failed, else with ``'no title'``.
     """
     links = extract_links(pages, base)
-    latest = latest_fetch(pages.join(links, "url", "left_semi"))
-    details = extract_song_details(latest.filter(F.col("url").contains(marker)))
+    latest = latest_fetch(fetch_summaries(pages, marker))
+    details = song_details(latest, marker).join(links, "url", "left_semi")
     failed = links.join(details, "url", "left_anti").join(latest, "url", "left")
     reason = F.when(
-        F.col("status_code").isNull() | (F.col("status_code") != 200) | F.col("html").isNull(), F.lit("fetch failed")
+        F.col("status_code").isNull() | (F.col("status_code") != 200) | ~F.col("has_html"), F.lit("fetch failed")
     ).otherwise(F.lit("no title"))
     rejects = failed.select("url", reason.alias("reason"))
     return links, details, rejects

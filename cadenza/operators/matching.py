@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.functions.fuzzy import token_set_ratio
+from cadenza.functions.fuzzy import with_token_set_ratio
 from cadenza.functions.text import clean_title
 from cadenza.operators.reports import STATUS_DOWNLOAD_ERROR, STATUS_VERIFIED
 
@@ -45,7 +45,7 @@ def score_report(report: DataFrame) -> DataFrame:
         "query", "video_title", "status",
         clean_title("query").alias("query_clean"), clean_title("video_title").alias("title_clean"),
     )
-    return cleaned.withColumn("score", token_set_ratio("query_clean", "title_clean"))
+    return with_token_set_ratio(cleaned, F.col("query_clean"), F.col("title_clean"), "score")
 
 
 def scored_report(verified: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.functions.fuzzy import token_set_ratio
+from cadenza.functions.fuzzy import with_token_set_ratio
 from cadenza.functions.text import clean_title
 from cadenza.operators import catalogue as cat
 from cadenza.operators import matching as m
@@ -66,7 +66,14 @@ FROM kept"""
 
 
 def _crawl(spark: SparkSession, root: str, base: str = SITE_BASE):
-    return cat.crawl(Tables(spark, root).web_pages, base)
+    """Links, details and rejects of the crawl, written once so later branches read files."""
+    out = run_dir(spark, "crawl")
+    links, details, rejects = cat.crawl(Tables(spark, root).web_pages, base)
+    return (
+        materialize(links, f"{out}/links"),
+        materialize(details, f"{out}/details"),
+        materialize(rejects, f"{out}/rejects"),
+    )
 
 
 def _catalogue(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +99,8 @@ def _verified(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, root: str) -> DataFrame:
-    return m.scored_report(_verified(spark, root))
+    """The scored report, written once so the statistics over it read a small table."""
+    return materialize(m.scored_report(_verified(spark, root)), f"{run_dir(spark, 'scored')}/scored_report")
 
 
 # Crawl
@@ -110,8 +118,9 @@ def song_page_details(spark: SparkSession, root: str) -> DataFrame:
 
 def run_catalogue_ingest(spark: SparkSession, root: str, out_dir: str, base: str = SITE_BASE) -> DataFrame:
     """Write the catalogue, the rejected links and the crawl counts under ``out_dir``."""
-    links, details, rejects = _crawl(spark, root, base)
+    links, details, rejects = cat.crawl(Tables(spark, root).web_pages, base)
     links = materialize(links, f"{out_dir}/links")
+    details = materialize(details, f"{out_dir}/details")
     rejects = materialize(rejects, f"{out_dir}/rejects")
     catalogue = materialize(cat.dedupe_catalogue(details), f"{out_dir}/catalogue")
     write_table_csv(catalogue, f"{out_dir}/catalogue_csv")
@@ -219,9 +228,8 @@ def clean_video_titles(spark: SparkSession, root: str) -> DataFrame:
 def title_similarity(spark: SparkSession, root: str) -> DataFrame:
     """Token-set similarity of each distinct (search text, title) pair after cleaning."""
     pairs = Tables(spark, root).search_hits.select("search_text", "title").distinct()
-    return pairs.select(
-        "search_text", "title", token_set_ratio(clean_title("search_text"), clean_title("title")).alias("score")
-    )
+    cleaned = pairs.select("search_text", "title", clean_title("search_text").alias("a"), clean_title("title").alias("b"))
+    return with_token_set_ratio(cleaned, F.col("a"), F.col("b"), "score").select("search_text", "title", "score")
 
 
 def quality_bands(spark: SparkSession, root: str) -> DataFrame:

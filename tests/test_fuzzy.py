@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cadenza.functions.fuzzy import lcs_length, token_set_ratio
+from cadenza.functions.fuzzy import lcs_length, with_token_set_ratio
 
 
 def lcs(a: str, b: str) -> int:
@@ -44,7 +44,7 @@ def reference_score(a: str | None, b: str | None) -> int:
 
 def scores(spark, pairs):
     df = spark.createDataFrame(pairs, "a string, b string")
-    return [r.s for r in df.select(token_set_ratio("a", "b").alias("s")).collect()]
+    return [r.s for r in with_token_set_ratio(df, F.col("a"), F.col("b"), "s").select("s").collect()]
 
 
 def test_examples(spark):

@@ -165,3 +165,31 @@ def approx_distinct_songs_per_year(chart: DataFrame, rsd: float = 0.01) -> DataF
         "year", song_key("song", "artist", "propagate").alias("song_key")
     )
     return keyed.groupBy("year").agg(F.approx_count_distinct("song_key", rsd).alias("songs"))
+
+
+def country_share_by_decade(chart: DataFrame) -> DataFrame:
+    """Per decade, each origin country's distinct chart rows and share of the decade's rows.
+
+    Rows without a country count in the decade total but get no row of
+    their own.  The decade totals are a second aggregate of at most one row
+    per decade joined back, not a window over the table.
+    """
+    rows = chart.distinct().withColumn("decade", decade_of("year"))
+    totals = rows.groupBy("decade").agg(F.count(F.lit(1)).alias("decade_rows"))
+    per = rows.filter(F.col("country").isNotNull()).groupBy("decade", "country").agg(
+        F.count(F.lit(1)).alias("entries")
+    )
+    return per.join(totals, "decade").select(
+        "decade", "country", "entries", (F.col("entries") / F.col("decade_rows")).alias("share")
+    )
+
+
+def genre_share_by_decade(chart: DataFrame, country: str) -> DataFrame:
+    """Per decade, each genre's share of one country's distinct chart rows with a genre."""
+    rows = filter_chart(chart.distinct(), country=country).filter(F.col("genre").isNotNull())
+    rows = rows.withColumn("decade", decade_of("year"))
+    totals = rows.groupBy("decade").agg(F.count(F.lit(1)).alias("decade_rows"))
+    per = rows.groupBy("decade", "genre").agg(F.count(F.lit(1)).alias("entries"))
+    return per.join(totals, "decade").select(
+        "decade", "genre", "entries", (F.col("entries") / F.col("decade_rows")).alias("share")
+    )

@@ -69,6 +69,17 @@ ARTIST_LOOKUP_GAPS_SQL = """
 SELECT artist, count(*) AS rows FROM (SELECT DISTINCT * FROM chart_entries)
 WHERE artist IS NOT NULL AND artist NOT IN (SELECT artist FROM artist_hits WHERE artist IS NOT NULL)
 GROUP BY artist"""
+COUNTRY_SHARE_BY_DECADE_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM chart_entries),
+totals AS (SELECT year - year % 10 AS decade, count(*) AS n FROM rows GROUP BY 1)
+SELECT r.year - r.year % 10 AS decade, r.country, count(*) AS entries, count(*) / any_value(t.n) AS share
+FROM rows r JOIN totals t ON t.decade = r.year - r.year % 10
+WHERE r.country IS NOT NULL GROUP BY 1, 2"""
+GENRE_SHARE_BY_DECADE_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM chart_entries WHERE country = 'Brazil' AND genre IS NOT NULL),
+totals AS (SELECT year - year % 10 AS decade, count(*) AS n FROM rows GROUP BY 1)
+SELECT r.year - r.year % 10 AS decade, r.genre, count(*) AS entries, count(*) / any_value(t.n) AS share
+FROM rows r JOIN totals t ON t.decade = r.year - r.year % 10 GROUP BY 1, 2"""
 # Exact distinct counts; the approximate query is checked against them within 5%.
 DISTINCT_SONGS_PER_YEAR_SQL = """
 SELECT year, count(DISTINCT replace(song || '-' || artist, ' ', '')) AS songs FROM chart_entries
@@ -153,3 +164,13 @@ def enriched_country_year_counts(spark: SparkSession, root: str, country: str =
 def approx_distinct_songs_per_year(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct songs per year, within about 1% relative standard error."""
     return ch.approx_distinct_songs_per_year(Tables(spark, root).chart_entries)
+
+
+def country_share_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each origin country among the distinct chart rows of each decade."""
+    return ch.country_share_by_decade(Tables(spark, root).chart_entries)
+
+
+def genre_share_by_decade(spark: SparkSession, root: str, country: str = "Brazil") -> DataFrame:
+    """Share of each genre among one country's chart rows with a genre, per decade."""
+    return ch.genre_share_by_decade(Tables(spark, root).chart_entries, country)

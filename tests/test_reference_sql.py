@@ -41,6 +41,8 @@ CASES = {
     "artist_enrichment": (charts.artist_enrichment, charts.ARTIST_ENRICHMENT_SQL),
     "artist_lookup_gaps": (charts.artist_lookup_gaps, charts.ARTIST_LOOKUP_GAPS_SQL),
     "enriched_country_year_counts": (charts.enriched_country_year_counts, charts.ENRICHED_COUNTRY_YEAR_COUNTS_SQL),
+    "country_share_by_decade": (charts.country_share_by_decade, charts.COUNTRY_SHARE_BY_DECADE_SQL),
+    "genre_share_by_decade": (charts.genre_share_by_decade, charts.GENRE_SHARE_BY_DECADE_SQL),
     "duplicate_file_plan": (catalogue.duplicate_file_plan, catalogue.DUPLICATE_FILE_PLAN_SQL),
     "clean_video_titles": (catalogue.clean_video_titles, catalogue.CLEAN_VIDEO_TITLES_SQL),
     "admit_media": (audio.admit_media, audio.ADMIT_MEDIA_SQL),

@@ -284,6 +284,17 @@ def beat_extraction(media: DataFrame, files: DataFrame, max_bytes: int = MAX_MED
     return good, rejects
 
 
+def write_beat_reports(beats: DataFrame, path: str, text_export: bool = True) -> None:
+    """Store beat results as Parquet under ``path/beats`` and, optionally, one text report per stem.
+
+    ``beats`` holds ``stem`` and ``report``; the text export writes a folder per
+    stem (``path/reports/stem=<stem>/``) holding that stem's report.
+    """
+    beats.write.mode("overwrite").parquet(f"{path}/beats")
+    if text_export:
+        beats.select("stem", "report").write.mode("overwrite").partitionBy("stem").text(f"{path}/reports")
+
+
 def select_good_clips(files: DataFrame, good_queries: DataFrame, folders=CLIP_FOLDERS) -> DataFrame:
     """Clip files of well-matched songs with their working-copy prefix removed."""
     from cadenza.functions.text import file_query_key

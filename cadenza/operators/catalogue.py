@@ -8,6 +8,8 @@ resolution, credit parsing, joins and deduplication are native.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,14 +65,18 @@ def song_page_details(pages: DataFrame, marker: str = SONG_MARKER) -> DataFrame:
     return song_details(latest_fetch(fetch_summaries(pages.filter(F.col("url").contains(marker)), marker)), marker)
 
 
-def crawl(pages: DataFrame, base: str, marker: str = SONG_MARKER) -> tuple[DataFrame, DataFrame, DataFrame]:
+def crawl(pages: DataFrame, base: str, marker: str = SONG_MARKER,
+          stage: Callable[[DataFrame, str], DataFrame] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Links, details of the linked song pages, and rejected links with a reason.
 
     A link is rejected with ``'fetch failed'`` when it has no fetch or its
-    latest fetch failed, else with ``'no title'``.
+    latest fetch failed, else with ``'no title'``.  ``stage(df, name)`` may
+    persist the two intermediates that feed several branches (``'links'``
+    and ``'latest'``), so each page is parsed once per job.
     """
-    links = extract_links(pages, base)
-    latest = latest_fetch(fetch_summaries(pages, marker))
+    stage = stage or (lambda df, name: df)
+    links = stage(extract_links(pages, base), "links")
+    latest = stage(latest_fetch(fetch_summaries(pages, marker)), "latest")
     details = song_details(latest, marker).join(links, "url", "left_semi")
     failed = links.join(details, "url", "left_anti").join(latest, "url", "left")
     reason = F.when(

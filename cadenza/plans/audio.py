@@ -71,8 +71,8 @@ def run_beat_extraction(spark: SparkSession, root: str, out_dir: str) -> DataFra
     """Write beat results, one text report per stem and the rejects under ``out_dir``."""
     t = Tables(spark, root)
     good, rejects = au.beat_extraction(t.media, t.files)
-    results = materialize(good, f"{out_dir}/beats")
-    results.select("stem", "report").write.mode("overwrite").partitionBy("stem").text(f"{out_dir}/reports")
+    results = materialize(good, f"{out_dir}/results")
+    au.write_beat_reports(results, out_dir)
     rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
     return results
 

@@ -68,12 +68,10 @@ FROM kept"""
 def _crawl(spark: SparkSession, root: str, base: str = SITE_BASE):
     """Links, details and rejects of the crawl, written once so later branches read files."""
     out = run_dir(spark, "crawl")
-    links, details, rejects = cat.crawl(Tables(spark, root).web_pages, base)
-    return (
-        materialize(links, f"{out}/links"),
-        materialize(details, f"{out}/details"),
-        materialize(rejects, f"{out}/rejects"),
+    links, details, rejects = cat.crawl(
+        Tables(spark, root).web_pages, base, stage=lambda df, name: materialize(df, f"{out}/{name}")
     )
+    return links, materialize(details, f"{out}/details"), materialize(rejects, f"{out}/rejects")
 
 
 def _catalogue(spark: SparkSession, root: str) -> DataFrame:
@@ -118,8 +116,9 @@ def song_page_details(spark: SparkSession, root: str) -> DataFrame:
 
 def run_catalogue_ingest(spark: SparkSession, root: str, out_dir: str, base: str = SITE_BASE) -> DataFrame:
     """Write the catalogue, the rejected links and the crawl counts under ``out_dir``."""
-    links, details, rejects = cat.crawl(Tables(spark, root).web_pages, base)
-    links = materialize(links, f"{out_dir}/links")
+    links, details, rejects = cat.crawl(
+        Tables(spark, root).web_pages, base, stage=lambda df, name: materialize(df, f"{out_dir}/{name}")
+    )
     details = materialize(details, f"{out_dir}/details")
     rejects = materialize(rejects, f"{out_dir}/rejects")
     catalogue = materialize(cat.dedupe_catalogue(details), f"{out_dir}/catalogue")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.functions.signal import band_energy_latent, parse_wav, track_beats
-from cadenza.functions.text import base_name, extension, last_dot_stem
+from cadenza.functions.text import base_name, last_dot_stem
 
 AUDIO_EXTENSIONS = (".mp3", ".wav", ".ogg", ".flac")
 MAX_MEDIA_BYTES = 50 * 1024 * 1024
@@ -63,13 +63,17 @@ BEATS_SCHEMA = T.StructType(
 
 
 def has_audio_extension(name) -> Column:
-    """Case-sensitive test for one of the audio extensions."""
-    return extension(name).isin(list(AUDIO_EXTENSIONS))
+    """True when the name ends, case-sensitively, in one of the audio extensions."""
+    n = F.col(name) if isinstance(name, str) else name
+    test = n.endswith(AUDIO_EXTENSIONS[0])
+    for ext in AUDIO_EXTENSIONS[1:]:
+        test = test | n.endswith(ext)
+    return test
 
 
 def audio_rows(media: DataFrame) -> DataFrame:
     """Media rows whose path has an audio extension."""
-    return media.filter(has_audio_extension(base_name("path")))
+    return media.filter(has_audio_extension("path"))
 
 
 def admit_media(files: DataFrame, max_bytes: int = MAX_MEDIA_BYTES) -> DataFrame:

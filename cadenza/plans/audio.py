@@ -15,13 +15,15 @@ from cadenza.sources.tables import Tables
 # Reference SQL (DuckDB) for the metadata-only queries, over views named after the tables.
 ADMIT_MEDIA_SQL = r"""
 SELECT folder, filename, length FROM files
-WHERE regexp_matches(filename, '^\.*[^.].*\.(mp3|wav|ogg|flac)$') AND length <= 52428800"""
+WHERE regexp_matches(filename, '\.(mp3|wav|ogg|flac)$') AND length <= 52428800"""
 PENDING_AUDIO_SQL = r"""
 WITH cands AS (
-    SELECT path, regexp_extract(split_part(path, '/', -1), '^(\.*[^.].*)\.[^.]*$', 1) AS stem
+    SELECT path, CASE WHEN regexp_matches(split_part(path, '/', -1), '^\.*[^.].*\.[^.]*$')
+                      THEN regexp_extract(split_part(path, '/', -1), '^(\.*[^.].*)\.[^.]*$', 1)
+                      ELSE split_part(path, '/', -1) END AS stem
     FROM media
     WHERE split_part(path, '/', 1) = 'musicas_com_boa_similaridade' AND contains(path, '/')
-      AND regexp_matches(split_part(path, '/', -1), '^\.*[^.].*\.(mp3|wav|ogg|flac)$')
+      AND regexp_matches(path, '\.(mp3|wav|ogg|flac)$')
 ), done AS (
     SELECT DISTINCT substr(filename, 1, length(filename) - 4) AS stem FROM files
     WHERE folder = 'batidas' AND ends_with(filename, '.txt')

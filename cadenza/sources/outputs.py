@@ -45,3 +45,18 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def materialize_once(df: DataFrame, path: str) -> DataFrame:
+    """Like ``materialize``, but reuse a complete earlier write at ``path`` (a restart keeps its snapshot)."""
+    spark = df.sparkSession
+    if exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.schema(df.schema).parquet(path)
+    return materialize(df, path)

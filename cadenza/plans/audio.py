@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cadenza.operators import audio as au
 from cadenza.operators import matching as m
-from cadenza.plans.catalogue import _scored
+from cadenza.plans.catalogue import scored_table
 from cadenza.sources.outputs import materialize, run_dir
 from cadenza.sources.tables import Tables
 
@@ -86,7 +86,7 @@ def beat_extraction(spark: SparkSession, root: str) -> DataFrame:
 
 def select_good_clips(spark: SparkSession, root: str) -> DataFrame:
     """Clip files of songs whose found video matched well."""
-    return au.select_good_clips(Tables(spark, root).files, m.good_matches(_scored(spark, root)))
+    return au.select_good_clips(Tables(spark, root).files, m.good_matches(scored_table(spark, root)))
 
 
 def unencoded_clips(spark: SparkSession, root: str) -> DataFrame:

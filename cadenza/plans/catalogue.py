@@ -65,40 +65,59 @@ SELECT title,
 FROM kept"""
 
 
-def _crawl(spark: SparkSession, root: str, base: str = SITE_BASE):
-    """Links, details and rejects of the crawl, written once so later branches read files."""
-    out = run_dir(spark, "crawl")
-    links, details, rejects = cat.crawl(
-        Tables(spark, root).web_pages, base, stage=lambda df, name: materialize(df, f"{out}/{name}")
-    )
-    return links, materialize(details, f"{out}/details"), materialize(rejects, f"{out}/rejects")
+class _Chain:
+    """The stages of one run of the catalogue chain, each built at most once.
+
+    The crawl and the scored report are written to the run's folder and read
+    back, so every later branch of a query reads files instead of parsing
+    pages or scoring titles again.
+    """
 
+    def __init__(self, spark: SparkSession, root: str, base: str = SITE_BASE):
+        self.spark, self.root, self.base = spark, root, base
+        self.tables = Tables(spark, root)
+        self._cache: dict[str, object] = {}
 
-def _catalogue(spark: SparkSession, root: str) -> DataFrame:
-    _, details, _ = _crawl(spark, root)
-    return cat.dedupe_catalogue(details)
+    def _once(self, name, build):
+        if name not in self._cache:
+            self._cache[name] = build()
+        return self._cache[name]
 
+    def crawl(self):
+        def build():
+            out = run_dir(self.spark, "crawl")
+            links, details, rejects = cat.crawl(
+                self.tables.web_pages, self.base, stage=lambda df, name: materialize(df, f"{out}/{name}")
+            )
+            return links, materialize(details, f"{out}/details"), materialize(rejects, f"{out}/rejects")
 
-def _plan(spark: SparkSession, root: str) -> DataFrame:
-    return rep.plan_searches(_catalogue(spark, root))
+        return self._once("crawl", build)
 
+    def catalogue(self) -> DataFrame:
+        return self._once("catalogue", lambda: cat.dedupe_catalogue(self.crawl()[1]))
 
-def _resolved(spark: SparkSession, root: str, plan: DataFrame) -> DataFrame:
-    return rep.resolve_search_hits(plan.filter(F.col("folder").isNotNull()), Tables(spark, root).search_hits)
+    def plan(self) -> DataFrame:
+        return self._once("plan", lambda: rep.plan_searches(self.catalogue()))
 
+    def resolved(self) -> DataFrame:
+        return self._once("resolved", lambda: rep.resolve_search_hits(
+            self.plan().filter(F.col("folder").isNotNull()), self.tables.search_hits))
 
-def _report(spark: SparkSession, root: str) -> DataFrame:
-    plan = _plan(spark, root)
-    return rep.build_report(plan, _resolved(spark, root, plan), Tables(spark, root).files)
+    def report(self) -> DataFrame:
+        return self._once("report", lambda: rep.build_report(self.plan(), self.resolved(), self.tables.files))
 
+    def verified(self) -> DataFrame:
+        return self._once("verified", lambda: rep.verify_report(
+            self.report(), rep.duplicate_file_plan(self.tables.files)))
 
-def _verified(spark: SparkSession, root: str) -> DataFrame:
-    return rep.verify_report(_report(spark, root), rep.duplicate_file_plan(Tables(spark, root).files))
+    def scored(self) -> DataFrame:
+        return self._once("scored", lambda: materialize(
+            m.scored_report(self.verified()), f"{run_dir(self.spark, 'scored')}/scored_report"))
 
 
-def _scored(spark: SparkSession, root: str) -> DataFrame:
-    """The scored report, written once so the statistics over it read a small table."""
-    return materialize(m.scored_report(_verified(spark, root)), f"{run_dir(spark, 'scored')}/scored_report")
+def scored_table(spark: SparkSession, root: str) -> DataFrame:
+    """The scored report of one run of the chain."""
+    return _Chain(spark, root).scored()
 
 
 # Crawl
@@ -134,13 +153,14 @@ def catalogue_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def crawl_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Linked URLs that gave no catalogue entry, with the reason."""
-    return _crawl(spark, root)[2]
+    return _Chain(spark, root).crawl()[2]
 
 
 def catalogue_ingest_counts(spark: SparkSession, root: str) -> DataFrame:
     """Unique links, saved catalogue songs and failed links of the crawl."""
-    links, details, rejects = _crawl(spark, root)
-    return cat.ingest_counts(links, cat.dedupe_catalogue(details), rejects)
+    chain = _Chain(spark, root)
+    links, _, rejects = chain.crawl()
+    return cat.ingest_counts(links, chain.catalogue(), rejects)
 
 
 # Acquisition
@@ -148,22 +168,22 @@ def catalogue_ingest_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def search_plan(spark: SparkSession, root: str) -> DataFrame:
     """Each catalogue song's query, folder, stored file name and search mode."""
-    return _plan(spark, root)
+    return _Chain(spark, root).plan()
 
 
 def search_mode_counts(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue songs searched with and without an author."""
-    return rep.search_mode_counts(_catalogue(spark, root))
+    return rep.search_mode_counts(_Chain(spark, root).catalogue())
 
 
 def resolved_search_hits(spark: SparkSession, root: str) -> DataFrame:
     """Top hit per planned query, trying the query with ' audio' first."""
-    return _resolved(spark, root, _plan(spark, root))
+    return _Chain(spark, root).resolved()
 
 
 def run_download_report(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write the acquisition report and its run summary under ``out_dir``."""
-    report = materialize(_report(spark, root), f"{out_dir}/report")
+    report = materialize(_Chain(spark, root).report(), f"{out_dir}/report")
     write_table_csv(rep.run_summary(report), f"{out_dir}/run_summary_csv")
     return report
 
@@ -175,7 +195,7 @@ def download_report(spark: SparkSession, root: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Successes and failures of the acquisition report."""
-    return rep.run_summary(_report(spark, root))
+    return rep.run_summary(_Chain(spark, root).report())
 
 
 # Reconcile
@@ -188,7 +208,7 @@ def duplicate_file_plan(spark: SparkSession, root: str) -> DataFrame:
 
 def run_verified_report(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write the reconciled report to a new table and the number of updated rows."""
-    verified = materialize(_verified(spark, root), f"{out_dir}/verified_report")
+    verified = materialize(_Chain(spark, root).verified(), f"{out_dir}/verified_report")
     write_table_csv(verified.agg(F.count_if("verified").alias("updated")), f"{out_dir}/updated_csv")
     return verified
 
@@ -200,7 +220,7 @@ def verified_report(spark: SparkSession, root: str) -> DataFrame:
 
 def status_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per status of the verified report."""
-    return rep.status_counts(_verified(spark, root))
+    return rep.status_counts(_Chain(spark, root).verified())
 
 
 # Scoring
@@ -208,7 +228,7 @@ def status_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def run_match_scoring(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write the scored report and the good matches (CSV with header) under ``out_dir``."""
-    scored = materialize(_scored(spark, root), f"{out_dir}/scored_report")
+    scored = materialize(m.scored_report(_Chain(spark, root).verified()), f"{out_dir}/scored_report")
     write_table_csv(m.good_matches(scored), f"{out_dir}/good_matches_csv")
     return scored
 
@@ -237,42 +257,43 @@ def title_similarity(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_bands(spark: SparkSession, root: str) -> DataFrame:
     """Each scored row with its quality band."""
-    return _scored(spark, root).select("query", "video_title", "score", m.quality_band("score").alias("band"))
+    return scored_table(spark, root).select("query", "video_title", "score", m.quality_band("score").alias("band"))
 
 
 def band_shares(spark: SparkSession, root: str) -> DataFrame:
     """Rows and share of each quality band; always three rows."""
-    return m.band_shares(_scored(spark, root))
+    return m.band_shares(scored_table(spark, root))
 
 
 def good_matches(spark: SparkSession, root: str) -> DataFrame:
     """Scored rows with similarity above 85."""
-    return m.good_matches(_scored(spark, root))
+    return m.good_matches(scored_table(spark, root))
 
 
 def rank_by_similarity(spark: SparkSession, root: str) -> DataFrame:
     """Scored rows best first, with their rank."""
-    return m.rank_by_similarity(_scored(spark, root))
+    return m.rank_by_similarity(scored_table(spark, root))
 
 
 def score_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Twenty equal-width bins of the scores."""
-    return m.score_histogram(_scored(spark, root))
+    return m.score_histogram(scored_table(spark, root))
 
 
 def score_density(spark: SparkSession, root: str) -> DataFrame:
     """Gaussian density of the scores on 200 points, scaled to the histogram."""
-    return m.score_density(_scored(spark, root))
+    return m.score_density(scored_table(spark, root))
 
 
 def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quartiles of the scores."""
-    return m.approx_score_quantiles(_scored(spark, root))
+    return m.approx_score_quantiles(scored_table(spark, root))
 
 
 def good_match_rate_by_search_mode(spark: SparkSession, root: str) -> DataFrame:
     """Share of good matches among scored searches with and without an author."""
-    return m.good_match_rate_by_mode(_plan(spark, root), _scored(spark, root))
+    chain = _Chain(spark, root)
+    return m.good_match_rate_by_mode(chain.plan(), chain.scored())
 
 
 # Playlists

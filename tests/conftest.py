@@ -15,7 +15,6 @@ from decimal import Decimal
 
 import duckdb
 import pytest
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from cadenza.sources.tables import SCHEMAS, table_path
@@ -38,9 +37,9 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
-    if not SparkConf().get("spark.checkpoint.dir", None):
-        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cadenza-test-ck-"))
     session = builder.getOrCreate()
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cadenza-test-ck-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

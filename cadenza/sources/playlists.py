@@ -6,15 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Only the fields the jobs read; other keys of a payload or an entry are ignored.
-PAYLOAD_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "entries",
-            T.ArrayType(T.StructType([T.StructField("url", T.StringType()), T.StructField("title", T.StringType())])),
-        )
-    ]
-)
+# Only the fields the jobs read; other keys of a payload or an entry are ignored.  Entries are
+# first read as raw JSON text, so one malformed element cannot void its whole playlist.
+PAYLOAD_SCHEMA = T.StructType([T.StructField("entries", T.ArrayType(T.StringType()))])
+ENTRY_SCHEMA = T.StructType([T.StructField("url", T.StringType()), T.StructField("title", T.StringType())])
 
 
 def latest_payloads(payloads: DataFrame) -> DataFrame:
@@ -32,12 +27,13 @@ def flatten_playlists(payloads: DataFrame) -> DataFrame:
     parsed = latest_payloads(payloads).select(
         "playlist_url", F.from_json("payload", PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"}).alias("doc")
     )
-    entries = parsed.select("playlist_url", F.posexplode(F.col("doc.entries")).alias("entry_index", "entry"))
-    return entries.filter(F.col("entry").isNotNull()).select(
+    entries = parsed.select("playlist_url", F.posexplode(F.col("doc.entries")).alias("entry_index", "raw"))
+    entry = F.from_json("raw", ENTRY_SCHEMA, {"mode": "PERMISSIVE"})
+    return entries.filter(F.col("raw").isNotNull()).select(
         "playlist_url",
         F.col("entry_index").cast("int").alias("entry_index"),
-        F.col("entry.url").alias("url"),
-        F.col("entry.title").alias("title"),
+        entry["url"].alias("url"),
+        entry["title"].alias("title"),
     )
 
 

@@ -310,10 +310,17 @@ def playlist_videos(root):
         for i, e in enumerate(doc["entries"]):
             if e is None:
                 continue
-            out.append((url, i, e.get("url"), e.get("title")))
+            e = e if isinstance(e, dict) else {}
+            out.append((url, i, as_text(e.get("url")), as_text(e.get("title"))))
     return out
 
 
+def as_text(value):
+    if value is None or isinstance(value, str):
+        return value
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+
+
 def playlist_report(root):
     landed = {f["filename"] for f in rows(root, "files") if f["folder"] == "audios_playlist"}
     out = []

@@ -154,13 +154,16 @@ def test_flatten_playlists_handles_bad_payloads(spark):
         ("p4", datetime(2024, 1, 1), '{"entries": [{"url": "x", "tit'),
         ("p5", datetime(2024, 1, 1), None),
         ("p6", datetime(2024, 1, 1), '{"entries": "not a list"}'),
+        ("p7", datetime(2024, 1, 1), '[{"url": "top-level array"}]'),
+        ("p8", datetime(2024, 1, 1), '{"entries": [5, {"url": 7, "title": {"a": 1}}, {"url": "ok"}]}'),
     ]
     payloads = spark.createDataFrame(rows, PLAYLIST_PAYLOADS)
     videos = pl.flatten_playlists(payloads)
     got = sorted((r.playlist_url, r.entry_index, r.url, r.title) for r in videos.collect())
-    assert got == [("p1", 0, "u0", " T0 "), ("p1", 2, None, "T2"), ("p1", 3, None, "Canção")]
+    assert got == [("p1", 0, "u0", " T0 "), ("p1", 2, None, "T2"), ("p1", 3, None, "Canção"),
+                   ("p8", 0, None, None), ("p8", 1, "7", '{"a":1}'), ("p8", 2, "ok", None)]
     counts = {r.playlist_url: r.videos for r in pl.videos_per_playlist(payloads, videos).collect()}
-    assert counts == {"p1": 3, "p2": 0, "p3": 0, "p4": 0, "p5": 0, "p6": 0}
+    assert counts == {"p1": 3, "p2": 0, "p3": 0, "p4": 0, "p5": 0, "p6": 0, "p7": 0, "p8": 3}
 
 
 def test_playlist_report(spark):

@@ -9,8 +9,8 @@ joining and deduplicating stay in native Spark expressions.
 Element nesting follows the markup as written: an end tag closes the most
 recent open element of that name and everything opened inside it; an end tag
 with no open element is ignored; void elements never open.  An element's text
-is all of its descendant text, character references decoded, without script
-or style content.
+is all of its descendant text, character references decoded, without the
+text of scripts, styles, templates and ruby annotations.
 """
 
 from __future__ import annotations
@@ -21,10 +21,13 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# HTML elements that never have content, including obsolete ones still met on crawled pages.
 VOID_ELEMENTS = frozenset(
-    "area base br col embed hr img input link meta param source track wbr".split()
+    "area base br col embed hr img input keygen link menuitem meta param source track wbr "
+    "basefont bgsound command frame image isindex nextid spacer".split()
 )
-RAW_TEXT_ELEMENTS = frozenset({"script", "style"})
+# Elements whose text is not page text: scripts, styles, templates and ruby annotations.
+HIDDEN_TEXT_ELEMENTS = frozenset({"script", "style", "template", "rt", "rp"})
 
 
 def _classes(attrs) -> set[str]:
@@ -56,8 +59,8 @@ class _Walker(HTMLParser):
                     self.on_close(*self.stack.pop())
                 return
 
-    def raw_text(self) -> bool:
-        return bool(self.stack) and self.stack[-1][0] in RAW_TEXT_ELEMENTS
+    def hidden_text(self) -> bool:
+        return any(tag in HIDDEN_TEXT_ELEMENTS for tag, _ in self.stack)
 
     def on_start(self, tag, attrs):
         return None
@@ -117,7 +120,7 @@ class _SongFields(_Walker):
             self.capturing = [c for c in self.capturing if c is not state]
 
     def handle_data(self, data):
-        if self.capturing and not self.raw_text():
+        if self.capturing and not self.hidden_text():
             for target in self.capturing:
                 target.append(data)
 

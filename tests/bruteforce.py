@@ -18,7 +18,8 @@ import pyarrow.parquet as pq
 
 from test_fuzzy import reference_score
 
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+VOID = set("area base br col embed hr img input keygen link menuitem meta param source track wbr "
+           "basefont bgsound command frame image isindex nextid spacer".split())
 BASE = "https://standards-archive.test"
 NOISE = ["official", "video", "audio", "lyric", "lyrics", "hd", "4k", "remastered", "clipe", "oficial",
          "full", "album", "hq", "live"]
@@ -46,7 +47,7 @@ class Node:
         for c in self.children:
             if isinstance(c, str):
                 out.append(c)
-            elif c.tag not in ("script", "style"):
+            elif c.tag not in ("script", "style", "template", "rt", "rp"):
                 out.append(c.text())
         return "".join(out)
 

@@ -51,6 +51,7 @@ def test_parse_wav_exact_and_errors():
     assert parse_wav(wav_bytes(stereo, 11025))[2].tolist() == [np.float32(200 / 32768), np.float32(-3 / 32768)]
     assert parse_wav(wav_bytes(np.array([], dtype=np.int16), 8000))[2].size == 0
     good = wav_bytes(np.arange(100), 8000)
+    # Truncated, garbled and 8-bit files made up for the test.
     for bad in (good[:-10], b"RIFF0000WAVEjunk", b"", wav_bytes(np.arange(10), 8000, width=1), None):
         try:
             parse_wav(bad)
@@ -65,7 +66,7 @@ def test_decode_clip_segment(spark):
         ("f/long.wav", wav_bytes(np.arange(55 * rate) % 1000, rate)),
         ("f/mid.wav", wav_bytes(np.arange(25 * rate) % 1000, rate)),
         ("f/empty.wav", wav_bytes(np.array([], dtype=np.int16), rate)),
-        ("f/bad.flac", b"not audio"),
+        ("f/bad.flac", b"not audio"),  # made-up undecodable bytes
         ("f/UPPER.WAV", wav_bytes(np.arange(10), rate)),
         ("f/capa.jpg", b"\xff\xd8"),
     ]
@@ -124,6 +125,7 @@ def test_incremental_beat_job(spark):
     good = wav_bytes(y, 8000)
     folder = "musicas_com_boa_similaridade"
     media = media_frame(spark, [
+        # The .flac twin holds made-up undecodable bytes.
         (f"{folder}/a.wav", good), (f"{folder}/a.flac", b"undecodable twin"),
         (f"{folder}/b.wav", good), (f"{folder}/c.wav", good), (f"{folder}/c.ogg", good),
         (f"{folder}/leia-me.txt", b"x"), ("outra/d.wav", good),

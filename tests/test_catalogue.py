@@ -42,6 +42,12 @@ def test_section_links_follow_nesting():
     ]
 
 
+def test_hidden_text_is_left_out():
+    page = ('<h1 class="entry-title">A<script>var t = "x";</script><template><b>hidden</b></template>'
+            '<ruby>B<rt>bee</rt></ruby><br></br>C</h1>')
+    assert html.song_fields_of(page)["title"] == "ABC"
+
+
 def test_song_fields_take_first_elements_and_decode_text():
     f = html.song_fields_of(SONG)
     assert f["title"] == "Blue & Green"

@@ -72,6 +72,7 @@ def test_beat_stream_equals_batch(spark, scratch):
     good = wav_bytes(y, 8000)
     batches = [
         [(f"{folder}/b.wav", good), (f"{folder}/a.wav", good), ("other/x.wav", good)],
+        # Made-up undecodable bytes under an audio name.
         [(f"{folder}/a.flac", b"undecodable"), (f"{folder}/c.wav", good), (f"{folder}/done.wav", good)],
         [(f"{folder}/b.mp3", good)],
     ]

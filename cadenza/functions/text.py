@@ -63,6 +63,15 @@ def base_name(path) -> Column:
     return F.substring_index(_c(path), "/", -1)
 
 
+def split_path(path) -> Column:
+    """``struct<folder, name, stem, extension>`` of a 'folder/name.ext' path; the split is at the last dot."""
+    p = _c(path)
+    name = base_name(p)
+    folder = F.when(p.contains("/"), F.regexp_replace(p, "/[^/]*$", ""))
+    return F.struct(folder.alias("folder"), name.alias("name"), last_dot_stem(name).alias("stem"),
+                    extension(name).alias("extension"))
+
+
 def first_dot_stem(name) -> Column:
     """Text before the first '.', the whole name when it has none."""
     return F.substring_index(_c(name), ".", 1)

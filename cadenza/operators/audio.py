@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from cadenza.functions.signal import band_energy_latent, parse_wav, track_beats
 from cadenza.functions.text import base_name, last_dot_stem
+from cadenza.operators.basic import split_rejects
 
 AUDIO_EXTENSIONS = (".mp3", ".wav", ".ogg", ".flac")
 MAX_MEDIA_BYTES = 50 * 1024 * 1024
@@ -280,12 +281,12 @@ def beat_extraction(media: DataFrame, files: DataFrame, max_bytes: int = MAX_MED
     todo = pending_audio(media, files, max_bytes)
     chosen = select_by_keys(media.select("path", "content"), todo, "path")
     tracked = beats_from_bytes(chosen).join(todo, "path", "inner")
-    good = tracked.filter(F.col("error").isNull()).select(
+    good, rejects = split_rejects(tracked)
+    good = good.select(
         "stem", "path", "bpm", "beat_times",
         format_beat_report(base_name("path"), "bpm", "beat_times").alias("report"),
     )
-    rejects = tracked.filter(F.col("error").isNotNull()).select("stem", "path", "error")
-    return good, rejects
+    return good, rejects.select("stem", "path", "error")
 
 
 def write_beat_reports(beats: DataFrame, path: str, text_export: bool = True) -> None:

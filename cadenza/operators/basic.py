@@ -47,3 +47,11 @@ def repeats(df: DataFrame) -> DataFrame:
 def distinct_links(links: DataFrame, column: str = "url") -> DataFrame:
     """The distinct URLs, sorted."""
     return links.select(column).distinct().orderBy(column)
+
+
+def split_rejects(df: DataFrame, error: str = "error") -> tuple[DataFrame, DataFrame]:
+    """Rows without an error, and the rejects that carry one (both keep every column).
+
+    Persist or write ``df`` first when both halves are used, so it is computed once.
+    """
+    return df.filter(F.col(error).isNull()), df.filter(F.col(error).isNotNull())

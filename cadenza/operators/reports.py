@@ -186,25 +186,34 @@ def verify_report(report: DataFrame, file_plan: DataFrame) -> DataFrame:
     )
 
 
+def validate_playlist_rows(videos: DataFrame) -> DataFrame:
+    """Each playlist video with its stripped title as query and whether the row is blank.
+
+    A blank (or null) URL or title fails the row; its query is the stripped
+    title, or 'Título Vazio' when the title is blank.
+    """
+    blank = is_blank("url") | is_blank("title")
+    query = F.when(is_blank("title"), F.lit(EMPTY_TITLE_QUERY)).otherwise(strip_text("title"))
+    return videos.select("url", "title", query.alias("query"), blank.alias("blank"))
+
+
 def playlist_report(videos: DataFrame, files: DataFrame, folder: str = FOLDER_PLAYLIST) -> DataFrame:
     """Validate each playlist video row and check whether its audio landed.
 
     A blank URL or title fails the row; otherwise the stripped title is both
     the query and the stored file name.
     """
-    u, t = strip_text("url"), strip_text("title")
-    blank = is_blank("url") | is_blank("title")
     landed = files.filter(F.col("folder") == folder).select(
         F.col("filename").alias("landed_name"), F.lit(True).alias("landed")
     ).distinct()
-    rows = videos.select("url", "title", u.alias("u"), t.alias("t"), blank.alias("blank"),
-                         F.when(~blank, stored_file_name(t)).alias("file_name"))
+    rows = validate_playlist_rows(videos).withColumn(
+        "file_name", F.when(~F.col("blank"), stored_file_name(F.col("query")))
+    )
     j = rows.join(landed, rows["file_name"] == landed["landed_name"], "left")
-    query = F.when(F.col("blank") & is_blank("title"), F.lit(EMPTY_TITLE_QUERY)).otherwise(F.col("t"))
-    title = F.when(F.col("blank"), F.col("title")).otherwise(F.col("t"))
+    title = F.when(F.col("blank"), F.col("title")).otherwise(F.col("query"))
     status = (
         F.when(F.col("blank"), F.lit(STATUS_BLANK_PLAYLIST_ROW))
         .when(F.col("landed").isNotNull(), F.lit(STATUS_SUCCESS))
         .otherwise(F.lit(STATUS_DOWNLOAD_ERROR))
     )
-    return j.select(query.alias("query"), title.alias("video_title"), status.alias("status"))
+    return j.select("query", title.alias("video_title"), status.alias("status"))

@@ -226,13 +226,15 @@ def earliest_matched_year_rows(spark: SparkSession, root: str) -> DataFrame:
 def coverage_rate_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Share of distinct chart rows with audio per year, plus an all-years row with a null year."""
     t = Tables(spark, root)
-    return cov.coverage_rates(t.chart_entries, cov.missing_songs(t.chart_entries, t.files), by="year", total=True)
+    rows = t.chart_entries.distinct()
+    return cov.coverage_rates(rows, cov.missing_songs(rows, t.files), by="year", total=True)
 
 
 def coverage_by_decade(spark: SparkSession, root: str) -> DataFrame:
     """Share of distinct chart rows with audio per decade."""
     t = Tables(spark, root)
-    return cov.coverage_rates(t.chart_entries, cov.missing_songs(t.chart_entries, t.files), by="decade", total=False)
+    rows = t.chart_entries.distinct()
+    return cov.coverage_rates(rows, cov.missing_songs(rows, t.files), by="decade", total=False)
 
 
 def year_country_max(spark: SparkSession, root: str) -> DataFrame:

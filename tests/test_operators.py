@@ -81,3 +81,14 @@ def test_csv_round_trip(spark, scratch):
     write_table_csv(df, path)
     back = read_table_csv(spark, path, df.schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_split_path_and_rejects(spark):
+    from cadenza.functions.text import split_path
+
+    df = spark.createDataFrame([("f/a.b.mp3",), ("f/g/.mp3",), ("x",)], "p string")
+    got = [tuple(r.s) for r in df.select(split_path("p").alias("s")).collect()]
+    assert got == [("f", "a.b.mp3", "a.b", ".mp3"), ("f/g", ".mp3", ".mp3", ""), (None, "x", "x", "")]
+    rows = spark.createDataFrame([(1, None), (2, "bad")], "k int, error string")
+    good, bad = basic.split_rejects(rows)
+    assert [r.k for r in good.collect()] == [1] and [r.k for r in bad.collect()] == [2]

@@ -68,9 +68,9 @@ FROM kept"""
 class _Chain:
     """The stages of one run of the catalogue chain, each built at most once.
 
-    The crawl and the scored report are written to the run's folder and read
-    back, so every later branch of a query reads files instead of parsing
-    pages or scoring titles again.
+    The parsed pages (links and latest fetches) and the scored report are
+    written to the run's folder and read back, so every later branch of a
+    query reads files instead of parsing pages or scoring titles again.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: str = SITE_BASE):
@@ -86,10 +86,7 @@ class _Chain:
     def crawl(self):
         def build():
             out = run_dir(self.spark, "crawl")
-            links, details, rejects = cat.crawl(
-                self.tables.web_pages, self.base, stage=lambda df, name: materialize(df, f"{out}/{name}")
-            )
-            return links, materialize(details, f"{out}/details"), materialize(rejects, f"{out}/rejects")
+            return cat.crawl(self.tables.web_pages, self.base, stage=lambda df, name: materialize(df, f"{out}/{name}"))
 
         return self._once("crawl", build)
 

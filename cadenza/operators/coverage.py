@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.text import file_stem, song_key
+from cadenza.operators.reports import best_hits
 
 DOWNLOAD_FOLDER = "downloaded_audios"
-SLOT_COLUMNS = ["chart", "year", "position", "country", "genre", "song_key"]
 
 
 def dedupe_rows(df: DataFrame) -> DataFrame:
@@ -178,14 +178,6 @@ def missing_by_artist(missing: DataFrame, chart: DataFrame, k: int = 20) -> Data
     return top_k(counts, [F.desc("missing"), F.asc("artist")], k).select("rank", "artist", "missing")
 
 
-def best_hits(search_hits: DataFrame) -> DataFrame:
-    """The lowest-rank hit per search text: (search_text, link, title)."""
-    best = F.min_by(F.struct("link", "title"), "rank")
-    return search_hits.groupBy("search_text").agg(best.alias("hit")).select(
-        "search_text", F.col("hit.link").alias("link"), F.col("hit.title").alias("title")
-    )
-
-
 def retry_candidates(missing: DataFrame, search_hits: DataFrame) -> DataFrame:
     """Missing keys that have a search hit: the top link and the number of missing rows."""
     keys = missing.groupBy("song_key").agg(F.count(F.lit(1)).alias("rows"))

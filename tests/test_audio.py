@@ -173,3 +173,12 @@ def test_select_good_clips_and_admit(spark):
     admitted = sorted(r.filename for r in au.admit_media(files).collect())
     assert admitted == sorted(["temp_Song A - X_parte_000.mp3", "temp_Song A - X_parte_001.mp3",
                                "Other_parte_000.mp3", "Song A - X_parte_000.mp3", "zero.mp3"])
+
+
+def test_tracking_decoded_samples_equals_fused_pass(spark):
+    y, _ = clicks(95, 11025, 12, seed=4)
+    media = media_frame(spark, [("f/a.wav", wav_bytes(y, 11025)), ("f/silent.wav", wav_bytes(np.zeros(11025), 11025))])
+    two_pass = {r.path: (r.bpm, r.beat_times) for r in au.track_beats_of(au.decode_audio(media)).collect()}
+    fused = {r.path: (r.bpm, r.beat_times) for r in au.beats_from_bytes(media).collect()}
+    assert two_pass == fused
+    assert two_pass["f/silent.wav"] == (None, [])

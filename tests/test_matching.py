@@ -6,7 +6,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cadenza.operators import matching as m
 from test_fuzzy import reference_score

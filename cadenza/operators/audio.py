@@ -210,6 +210,18 @@ def beat_summary(bpm="bpm", beat_times="beat_times") -> dict[str, Column]:
     }
 
 
+def tempo_histogram(beats: DataFrame, width: int = 10) -> DataFrame:
+    """Recordings per tempo bin of ``width`` bpm: (bpm_from, bpm_to, recordings).
+
+    A recording without a tempo counts in the bin with null bounds.  Half-
+    and double-tempo estimates show up as peaks an octave apart.
+    """
+    lower = (F.floor(F.col("bpm") / width) * width).cast("int")
+    binned = beats.select(F.when(~F.isnan("bpm"), lower).alias("bpm_from"))
+    counts = binned.groupBy("bpm_from").agg(F.count(F.lit(1)).alias("recordings"))
+    return counts.select("bpm_from", (F.col("bpm_from") + width).alias("bpm_to"), "recordings")
+
+
 def frames_to_seconds(frames, sample_rate, hop: int = 512) -> Column:
     """Frame indices to seconds: ``frame * hop / sample_rate``."""
     f = F.col(frames) if isinstance(frames, str) else frames

@@ -58,6 +58,11 @@ def beat_summaries(spark: SparkSession, root: str) -> DataFrame:
     return beats.select("path", "bpm", "beat_times", *[c.alias(n) for n, c in au.beat_summary().items()])
 
 
+def tempo_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Decodable recordings per 10-bpm tempo bin; no-tempo recordings in the null bin."""
+    return au.tempo_histogram(track_beats(spark, root))
+
+
 def admit_media(spark: SparkSession, root: str) -> DataFrame:
     """Listed audio files small enough to decode."""
     return au.admit_media(Tables(spark, root).files)

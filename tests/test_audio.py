@@ -182,3 +182,12 @@ def test_tracking_decoded_samples_equals_fused_pass(spark):
     fused = {r.path: (r.bpm, r.beat_times) for r in au.beats_from_bytes(media).collect()}
     assert two_pass == fused
     assert two_pass["f/silent.wav"] == (None, [])
+
+
+def test_tempo_histogram(spark):
+    df = spark.createDataFrame([(95.0,), (99.9,), (100.0,), (None,), (float("nan"),), (181.2,)], "bpm double")
+    got = sorted((r.bpm_from, r.bpm_to, r.recordings) for r in au.tempo_histogram(df).collect()
+                 if r.bpm_from is not None)
+    assert got == [(90, 100, 2), (100, 110, 1), (180, 190, 1)]
+    nulls = [r.recordings for r in au.tempo_histogram(df).collect() if r.bpm_from is None]
+    assert nulls == [2]

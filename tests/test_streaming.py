@@ -47,7 +47,7 @@ def test_missing_per_year_survives_restart(spark, scratch):
     chart = Tables(spark, root).chart_entries
     for p in parts[:2]:
         publish(p)
-    jobs.missing_per_year_stream(chart, jobs.read_stream(spark, landing, "files", "*.parquet"), out)
+    jobs.missing_per_year_stream(chart, jobs.read_stream(spark, landing, "files", "*.parquet", 1), out)
     publish(parts[2])
     result = jobs.missing_per_year_stream(chart, jobs.read_stream(spark, landing, "files", "*.parquet"), out)
     assert_same_rows(result, duck(root), coverage.MISSING_PER_YEAR_SQL)

@@ -15,8 +15,9 @@ Only one longest common subsequence is needed, between ``x = A - B`` and
 itself comes from Spark's ``levenshtein``: pad ``y`` with ``len(x)`` copies of a
 character that occurs in no token before, between and after its characters;
 then a substitution is never cheaper than a deletion plus an insertion, and
-``LCS(x, y) = len(padded) - levenshtein(x, padded)``.  Everything stays inside
-whole-stage code generation; no Python runs per row.  ``with_token_set_ratio``
+``LCS(x, y) = len(padded) - levenshtein(x, padded)``; the shorter of the two is
+taken as ``x``, so the cost is len(short)^2 * len(long).  Everything runs in
+the JVM as built-in expressions; no Python runs per row.  ``with_token_set_ratio``
 adds the score as a column of a DataFrame.
 """
 
@@ -61,7 +62,7 @@ def with_token_set_ratio(df: DataFrame, a, b, name: str = "score") -> DataFrame:
     string) are computed in successive projections, each once per row, rather
     than as one expression that repeats them.
     """
-    tmp = {k: f"__tsr_{k}" for k in ("ta", "tb", "inter", "x", "y", "pad", "padded", "lcs")}
+    tmp = {k: f"__tsr_{k}" for k in ("ta", "tb", "inter", "x", "y", "short", "long", "pad", "padded", "lcs")}
     c = {k: F.col(v) for k, v in tmp.items()}
     out = df.withColumns({tmp["ta"]: token_set(a), tmp["tb"]: token_set(b)})
     out = out.withColumns({
@@ -69,15 +70,21 @@ def with_token_set_ratio(df: DataFrame, a, b, name: str = "score") -> DataFrame:
         tmp["x"]: F.array_join(F.array_sort(F.array_except(c["ta"], c["tb"])), " "),
         tmp["y"]: F.array_join(F.array_sort(F.array_except(c["tb"], c["ta"])), " "),
     })
-    out = out.withColumn(tmp["pad"], F.repeat(F.lit(_PAD), F.length(c["x"])))
+    # LCS is symmetric; padding the longer string keeps the cost at len(short)^2 * len(long).
+    x_shorter = F.length(c["x"]) <= F.length(c["y"])
+    out = out.withColumns({
+        tmp["short"]: F.when(x_shorter, c["x"]).otherwise(c["y"]),
+        tmp["long"]: F.when(x_shorter, c["y"]).otherwise(c["x"]),
+    })
+    out = out.withColumn(tmp["pad"], F.repeat(F.lit(_PAD), F.length(c["short"])))
     out = out.withColumn(
         tmp["padded"],
-        F.concat(c["pad"], F.array_join(F.transform(F.split(c["y"], ""), lambda ch: F.concat(ch, c["pad"])), "")),
+        F.concat(c["pad"], F.array_join(F.transform(F.split(c["long"], ""), lambda ch: F.concat(ch, c["pad"])), "")),
     )
     out = out.withColumn(
-        tmp["padded"], F.when(F.length(c["y"]) == 0, c["pad"]).otherwise(c["padded"])
+        tmp["padded"], F.when(F.length(c["long"]) == 0, c["pad"]).otherwise(c["padded"])
     )
-    out = out.withColumn(tmp["lcs"], F.length(c["padded"]) - F.levenshtein(c["x"], c["padded"]))
+    out = out.withColumn(tmp["lcs"], F.length(c["padded"]) - F.levenshtein(c["short"], c["padded"]))
     n = F.length(F.array_join(c["inter"], " "))
     lx, ly = F.length(c["x"]), F.length(c["y"])
     shared = F.size(c["inter"]) > 0

@@ -31,10 +31,8 @@ HIDDEN_TEXT_ELEMENTS = frozenset({"script", "style", "template", "rt", "rp"})
 
 
 def _classes(attrs) -> set[str]:
-    for name, value in attrs:
-        if name == "class" and value:
-            return set(value.split())
-    return set()
+    """Class names of a tag; a repeated attribute keeps its last value."""
+    return set((dict(attrs).get("class") or "").split())
 
 
 class _Walker(HTMLParser):
@@ -78,10 +76,9 @@ class _SectionLinks(_Walker):
 
     def on_start(self, tag, attrs):
         if tag == "a" and self.open_containers > 0:
-            for name, value in attrs:
-                if name == "href":
-                    self.hrefs.append(value if value is not None else "")
-                    break
+            values = dict(attrs)
+            if "href" in values:
+                self.hrefs.append(values["href"] if values["href"] is not None else "")
         if tag == "div" and self.container_class in _classes(attrs):
             self.open_containers += 1
             return "container"

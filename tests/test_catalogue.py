@@ -42,6 +42,11 @@ def test_section_links_follow_nesting():
     ]
 
 
+def test_repeated_attributes_keep_the_last_value():
+    page = '<div class="x" class="letter-section"><a href="/first/" href="/last/">a</a></div>'
+    assert html.section_links_of(page) == ["/last/"]
+
+
 def test_hidden_text_is_left_out():
     page = ('<h1 class="entry-title">A<script>var t = "x";</script><template><b>hidden</b></template>'
             '<ruby>B<rt>bee</rt></ruby><br></br>C</h1>')

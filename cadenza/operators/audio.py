@@ -34,8 +34,9 @@ SEGMENT_SECONDS = 10
 GOOD_MATCH_FOLDER = "musicas_com_boa_similaridade"
 REPORT_FOLDER = "batidas"
 CLIP_FOLDERS = ("divididas_busca_completa", "divididas_busca_por_titulo")
-# Rows of the key list that may be broadcast to the tasks reading audio bytes.
-MAX_BROADCAST_KEYS = 1_000_000
+# Rows of the key list (paths, ~100 bytes each) that may be broadcast to the tasks reading audio
+# bytes: about 10 MB, in line with Spark's default broadcast threshold.
+MAX_BROADCAST_KEYS = 100_000
 
 AUDIO_SCHEMA = T.StructType(
     [

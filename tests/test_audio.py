@@ -191,3 +191,13 @@ def test_tempo_histogram(spark):
     assert got == [(90, 100, 2), (100, 110, 1), (180, 190, 1)]
     nulls = [r.recordings for r in au.tempo_histogram(df).collect() if r.bpm_from is None]
     assert nulls == [2]
+
+
+def test_select_by_keys_falls_back_to_a_shuffle_join(spark):
+    big = spark.createDataFrame([(f"p{i}", bytes([i % 256])) for i in range(50)], "path string, content binary")
+    keys = spark.createDataFrame([(f"p{i}",) for i in range(0, 50, 7)], "path string")
+    small = au.select_by_keys(big, keys, "path", max_broadcast=100)
+    large = au.select_by_keys(big, keys, "path", max_broadcast=3)
+    assert sorted(r.path for r in small.collect()) == sorted(r.path for r in large.collect()) == sorted(
+        f"p{i}" for i in range(0, 50, 7))
+    assert "BroadcastExchange" in small._jdf.queryExecution().executedPlan().toString()

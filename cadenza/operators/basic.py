@@ -55,3 +55,32 @@ def split_rejects(df: DataFrame, error: str = "error") -> tuple[DataFrame, DataF
     Persist or write ``df`` first when both halves are used, so it is computed once.
     """
     return df.filter(F.col(error).isNull()), df.filter(F.col(error).isNotNull())
+
+
+def salted_join(big: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner",
+                salts: int = 32, hot_fraction: float = 0.001, hot_from: DataFrame | None = None) -> DataFrame:
+    """Equi-join ``big`` to ``small`` on ``on`` with hot keys of ``big`` split over ``salts`` tasks.
+
+    A key is hot when it holds more than ``hot_fraction`` of the rows of
+    ``hot_from`` (``big`` by default; pass the raw table when ``big`` is costly
+    to recompute).  There are at most ``1 / hot_fraction`` hot keys, so their
+    list is broadcast.  Rows of ``big`` with a hot key get a salt from a hash
+    of the row; rows of ``small`` with a hot key are repeated once per salt;
+    every other row keeps salt 0.  The result equals the plain join for
+    ``inner``, ``left``, ``left_semi`` and ``left_anti``, but no single task
+    receives all rows of a key that holds a large share of the table.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    source = hot_from if hot_from is not None else big
+    counts = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    total = counts.agg(F.sum("__n")).scalar()
+    hot = counts.filter(F.col("__n") > total * F.lit(hot_fraction)).select(*keys, F.lit(True).alias("__hot"))
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    big_salted = big.join(F.broadcast(hot), keys, "left").withColumn(
+        "__salt", F.when(F.col("__hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
+    ).drop("__hot")
+    every_salt = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    small_salted = small.join(F.broadcast(hot), keys, "left").withColumn(
+        "__salt", F.explode(every_salt)
+    ).drop("__hot")
+    return big_salted.join(small_salted, keys + ["__salt"], how).drop("__salt")

@@ -13,6 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.operators.basic import salted_join
 from cadenza.operators.coverage import top_k
 
 # Genre allow-lists of the two chart studies, as plain lower-case labels.
@@ -136,7 +137,8 @@ def enrich_artists(chart: DataFrame, artist_hits: DataFrame) -> DataFrame:
     """
     hits = best_artist_hits(artist_hits)
     rows = chart.distinct().drop("country", "genre")
-    joined = rows.join(hits, "artist", "left")
+    # One artist may hold a large share of the chart; salting spreads its rows over many tasks.
+    joined = salted_join(rows, hits, "artist", "left", hot_from=chart.select("artist"))
     return joined.select(
         "chart", "year", "position", "song", "artist",
         F.coalesce(F.col("area"), F.lit("Unknown")).alias("country"),

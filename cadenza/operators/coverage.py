@@ -6,9 +6,10 @@ missing.  Every operator here is a plain DataFrame transformation:
 
 * keys are reduced with ``distinct`` before they are joined, so a hot key
   sends one row per map task through the shuffle (partial aggregation);
-* the large chart side is joined last and is never re-clustered on the join
-  key afterwards, which leaves adaptive execution free to split a skewed key
-  or to broadcast a side whose runtime size turns out small.
+* joins of the chart on the song key are salted (``basic.salted_join``): a
+  key holding a large share of the chart is spread over many tasks instead
+  of landing in one, and a side whose runtime size is small is still
+  broadcast by the planner.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.text import file_stem, song_key
+from cadenza.operators.basic import salted_join
 from cadenza.operators.reports import best_hits
 
 DOWNLOAD_FOLDER = "downloaded_audios"
@@ -62,9 +64,11 @@ def missing_songs(
     A song missing in two years stays as two rows; repeated landings of one
     chart row count once.
     """
-    stems = downloaded_stems(files, stem, folder)
+    stems = downloaded_stems(files, stem, folder).withColumnRenamed("stem", "song_key")
     slots = chart_slots(chart, nulls)
-    return slots.join(stems, slots["song_key"] == stems["stem"], "left_anti")
+    keys = chart.select(song_key("song", "artist", nulls).alias("song_key"))
+    missing = salted_join(slots, stems, "song_key", "left_anti", hot_from=keys)
+    return missing.select("chart", "year", "position", "country", "genre", "song_key")
 
 
 def match_downloads(
@@ -72,12 +76,12 @@ def match_downloads(
 ) -> DataFrame:
     """Inner many-to-many pairing of download files with distinct chart rows by stem = key."""
     downloads = files.filter(F.col("folder") == folder).select(
-        "filename", file_stem("filename", stem).alias("stem")
+        "filename", file_stem("filename", stem).alias("song_key")
     )
     rows = chart.distinct().select("chart", "year", "position", song_key("song", "artist", nulls).alias("song_key"))
-    return downloads.join(rows, downloads["stem"] == rows["song_key"], "inner").select(
-        "filename", "chart", "year", "position", "song_key"
-    )
+    keys = chart.select(song_key("song", "artist", nulls).alias("song_key"))
+    pairs = salted_join(rows, downloads, "song_key", "inner", hot_from=keys)
+    return pairs.select("filename", "chart", "year", "position", "song_key")
 
 
 def per_year(df: DataFrame, name: str) -> DataFrame:

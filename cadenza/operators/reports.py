@@ -20,6 +20,7 @@ from cadenza.functions.text import (
     sanitize_filename,
     strip_text,
 )
+from cadenza.operators.basic import salted_join
 
 # Report status values, as the acquisition run writes them.
 STATUS_BLANK_TITLE = "Falha"
@@ -154,14 +155,14 @@ def duplicate_file_plan(files: DataFrame, folders=(FOLDER_FULL, FOLDER_TITLE)) -
     Working copies (``temp_*``) are grouped by folder and stem.  In a group
     holding an '.mp3' that file is kept, the others removed, and the name is
     recovered under its query key; a group without one is left alone.  Groups
-    are summarised with a partial aggregate and joined back, so a huge group
-    is never gathered into one task.
+    are summarised with a partial aggregate and joined back with hot groups
+    salted, so a huge group is never gathered into one task.
     """
     copies = files.filter(
         F.col("folder").isin(list(folders)) & F.col("filename").startswith(WORKING_COPY_PREFIX)
     ).select("folder", "filename", last_dot_stem("filename").alias("stem"), extension("filename").alias("ext"))
     groups = copies.groupBy("folder", "stem").agg(F.bool_or(F.col("ext") == ".mp3").alias("has_mp3"))
-    j = copies.join(groups, ["folder", "stem"], "inner")
+    j = salted_join(copies, groups, ["folder", "stem"], "inner")
     action = F.when(~F.col("has_mp3"), F.lit("leave")).when(F.col("ext") == ".mp3", F.lit("keep")).otherwise(
         F.lit("remove")
     )

@@ -92,3 +92,43 @@ def test_split_path_and_rejects(spark):
     rows = spark.createDataFrame([(1, None), (2, "bad")], "k int, error string")
     good, bad = basic.split_rejects(rows)
     assert [r.k for r in good.collect()] == [1] and [r.k for r in bad.collect()] == [2]
+
+
+def _rows(df, cols):
+    return sorted(map(tuple, df.select(*cols).collect()), key=str)
+
+
+def test_salted_join_equals_plain_join(spark):
+    big = spark.createDataFrame(
+        [(i, "hot" if i % 3 == 0 else (None if i % 11 == 0 else f"k{i % 97}"), i % 2) for i in range(6000)],
+        "id int, k string, g int")
+    small = spark.createDataFrame([(f"k{j}", j % 2, j) for j in range(50)] + [("hot", 0, -1), ("hot", 1, -2)],
+                                  "k string, g int, v int")
+    for on in ("k", ["k", "g"]):
+        right = small.drop("g") if on == "k" else small
+        for how in ("inner", "left", "left_semi", "left_anti"):
+            cols = ["id", "k", "g"] + (["v"] if how in ("inner", "left") else [])
+            assert _rows(basic.salted_join(big, right, on, how), cols) == _rows(big.join(right, on, how), cols)
+
+
+def test_salted_join_spreads_a_hot_key(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        big = spark.createDataFrame([(i, "hot" if i % 3 == 0 else f"k{i % 97}") for i in range(9000)],
+                                    "id int, k string").repartition(4)
+        small = spark.createDataFrame([(f"k{j}", j) for j in range(97)] + [("hot", -1)], "k string, v int")
+
+        def largest(df):
+            return max(r["count"] for r in df.groupBy(F.spark_partition_id().alias("p")).count().collect())
+
+        assert largest(basic.salted_join(big, small, "k")) < largest(big.join(small, "k")) / 2
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

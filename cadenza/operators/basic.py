@@ -57,8 +57,18 @@ def split_rejects(df: DataFrame, error: str = "error") -> tuple[DataFrame, DataF
     return df.filter(F.col(error).isNull()), df.filter(F.col(error).isNotNull())
 
 
+# Inputs estimated below this size cannot hold a skewed partition (Spark's own default threshold).
+SKEW_MIN_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` in bytes (planning only, no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def salted_join(big: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner",
-                salts: int = 32, hot_fraction: float = 0.001, hot_from: DataFrame | None = None) -> DataFrame:
+                salts: int = 32, hot_fraction: float = 0.001, hot_from: DataFrame | None = None,
+                min_bytes: int = SKEW_MIN_BYTES) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``on`` with hot keys of ``big`` split over ``salts`` tasks.
 
     A key is hot when it holds more than ``hot_fraction`` of the rows of
@@ -68,10 +78,14 @@ def salted_join(big: DataFrame, small: DataFrame, on: str | list[str], how: str
     of the row; rows of ``small`` with a hot key are repeated once per salt;
     every other row keeps salt 0.  The result equals the plain join for
     ``inner``, ``left``, ``left_semi`` and ``left_anti``, but no single task
-    receives all rows of a key that holds a large share of the table.
+    receives all rows of a key that holds a large share of the table.  When
+    the optimizer estimates the detection input below ``min_bytes``, no key
+    can make a skewed partition and the plain join runs.
     """
     keys = [on] if isinstance(on, str) else list(on)
     source = hot_from if hot_from is not None else big
+    if estimated_bytes(source) < min_bytes:
+        return big.join(small, keys, how)
     counts = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     total = counts.agg(F.sum("__n")).scalar()
     hot = counts.filter(F.col("__n") > total * F.lit(hot_fraction)).select(*keys, F.lit(True).alias("__hot"))

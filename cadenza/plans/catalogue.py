@@ -21,8 +21,8 @@ from cadenza.operators import matching as m
 from cadenza.operators import reports as rep
 from cadenza.sources import playlists as pl
 from cadenza.sources.csv import write_table_csv
-from cadenza.sources.outputs import materialize, run_dir
-from cadenza.sources.tables import Tables
+from cadenza.sources.outputs import materialize, materialize_once, run_dir, stage_dir
+from cadenza.sources.tables import Tables, table_path
 
 # Site the song catalogue is crawled from.
 SITE_BASE = "https://standards-archive.test"
@@ -69,8 +69,10 @@ class _Chain:
     """The stages of one run of the catalogue chain, each built at most once.
 
     The parsed pages (links and latest fetches) and the scored report are
-    written to the run's folder and read back, so every later branch of a
-    query reads files instead of parsing pages or scoring titles again.
+    stage tables: written once per distinct input (fingerprinted by the
+    files' names, sizes and modification times) and read back, so every
+    branch of a query, and every later query over the same inputs, reads
+    files instead of parsing pages or scoring titles again.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: str = SITE_BASE):
@@ -83,10 +85,15 @@ class _Chain:
             self._cache[name] = build()
         return self._cache[name]
 
+    def _inputs(self, *tables: str) -> list[str]:
+        return [table_path(self.root, t) for t in tables]
+
     def crawl(self):
         def build():
-            out = run_dir(self.spark, "crawl")
-            return cat.crawl(self.tables.web_pages, self.base, stage=lambda df, name: materialize(df, f"{out}/{name}"))
+            out = stage_dir(self.spark, "crawl", self._inputs("web_pages"), self.base)
+            return cat.crawl(
+                self.tables.web_pages, self.base, stage=lambda df, name: materialize_once(df, f"{out}/{name}")
+            )
 
         return self._once("crawl", build)
 
@@ -108,8 +115,11 @@ class _Chain:
             self.report(), rep.duplicate_file_plan(self.tables.files)))
 
     def scored(self) -> DataFrame:
-        return self._once("scored", lambda: materialize(
-            m.scored_report(self.verified()), f"{run_dir(self.spark, 'scored')}/scored_report"))
+        def build():
+            out = stage_dir(self.spark, "scored", self._inputs("web_pages", "search_hits", "files"), self.base)
+            return materialize_once(m.scored_report(self.verified()), f"{out}/scored_report")
+
+        return self._once("scored", build)
 
 
 def scored_table(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ overwrites a table it is reading.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -60,3 +61,33 @@ def materialize_once(df: DataFrame, path: str) -> DataFrame:
     if exists(spark, f"{path}/_SUCCESS"):
         return spark.read.schema(df.schema).parquet(path)
     return materialize(df, path)
+
+
+def fingerprint(spark: SparkSession, paths: list[str], *extra: str) -> str:
+    """A short hash of the files under ``paths`` (names, sizes, modification times) and ``extra``.
+
+    Two runs over unchanged inputs get the same fingerprint; any landed,
+    removed or rewritten file changes it.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha1()
+    for path in sorted(paths):
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(conf)
+        files = fs.listFiles(jpath, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        digest.update("\n".join(sorted(entries)).encode("utf-8"))
+    for value in extra:
+        digest.update(value.encode("utf-8"))
+    return digest.hexdigest()[:16]
+
+
+def stage_dir(spark: SparkSession, stage: str, inputs: list[str], *extra: str) -> str:
+    """A folder for the output of ``stage`` over ``inputs``, shared by runs over unchanged inputs."""
+    from cadenza import __version__
+
+    return f"{shared_dir(spark)}/stages/{stage}-{fingerprint(spark, inputs, __version__, *extra)}"

@@ -67,3 +67,26 @@ def test_beat_job_writes_one_report_per_stem(spark, scratch):
         text = "".join(open(p, encoding="utf-8").read() for p in glob.glob(f"{folder}/part-*"))
         assert text.startswith("Arquivo: ")
     assert spark.read.parquet(f"{scratch}/rejects").columns == ["stem", "path", "error"]
+
+
+def test_stage_tables_follow_their_inputs(spark, scratch):
+    import shutil
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    src = data_root("sf0.01")
+    root = os.path.join(scratch, "tables")
+    os.makedirs(root)
+    for name in ("web_pages", "search_hits", "files"):
+        shutil.copy(os.path.join(src, f"{name}.parquet"), root)
+    first = catalogue.catalogue_ingest_counts(spark, root).first()
+    again = catalogue.catalogue_ingest_counts(spark, root).first()
+    assert first == again
+    pages = pq.read_table(os.path.join(root, "web_pages.parquet"))
+    song_pages = pc.match_substring(pages["url"], "/musica/")
+    os.remove(os.path.join(root, "web_pages.parquet"))
+    pq.write_table(pages.filter(pc.invert(song_pages)), os.path.join(root, "web_pages.parquet"))
+    changed = catalogue.catalogue_ingest_counts(spark, root).first()
+    assert changed.unique_links == first.unique_links
+    assert changed.saved_songs == 0 and changed.failed_links == first.unique_links

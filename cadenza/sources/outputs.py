@@ -9,7 +9,9 @@ overwrites a table it is reading.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import os
 import tempfile
 import uuid
 
@@ -86,8 +88,18 @@ def fingerprint(spark: SparkSession, paths: list[str], *extra: str) -> str:
     return digest.hexdigest()[:16]
 
 
-def stage_dir(spark: SparkSession, stage: str, inputs: list[str], *extra: str) -> str:
-    """A folder for the output of ``stage`` over ``inputs``, shared by runs over unchanged inputs."""
-    from cadenza import __version__
+@functools.cache
+def code_fingerprint() -> str:
+    """A hash of this package's source files, so stage tables never outlive the code that made them."""
+    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha1()
+    for folder, _, names in sorted(os.walk(package)):
+        for name in sorted(n for n in names if n.endswith(".py")):
+            with open(os.path.join(folder, name), "rb") as fh:
+                digest.update(name.encode("utf-8") + fh.read())
+    return digest.hexdigest()[:16]
 
-    return f"{shared_dir(spark)}/stages/{stage}-{fingerprint(spark, inputs, __version__, *extra)}"
+
+def stage_dir(spark: SparkSession, stage: str, inputs: list[str], *extra: str) -> str:
+    """A folder for the output of ``stage`` over ``inputs``, shared by runs over unchanged inputs and code."""
+    return f"{shared_dir(spark)}/stages/{stage}-{fingerprint(spark, inputs, code_fingerprint(), *extra)}"

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cadenza.operators import audio as au
 from cadenza.operators import matching as m
 from cadenza.plans.catalogue import scored_table
-from cadenza.sources.outputs import materialize, run_dir
-from cadenza.sources.tables import Tables
+from cadenza.sources.outputs import materialize, materialize_once, run_dir, stage_dir
+from cadenza.sources.tables import Tables, table_path
 
 
 # Reference SQL (DuckDB) for the metadata-only queries, over views named after the tables.
@@ -46,10 +46,15 @@ def segment_audio(spark: SparkSession, root: str) -> DataFrame:
     return au.segment_audio(au.clip_audio(au.decode_audio(Tables(spark, root).media)))
 
 
+def _tracked(spark: SparkSession, root: str) -> DataFrame:
+    """Tempo, beats or error of every audio file, a stage table kept per media fingerprint."""
+    out = stage_dir(spark, "beats", [table_path(root, "media")])
+    return materialize_once(au.beats_from_bytes(au.audio_rows(Tables(spark, root).media)), f"{out}/tracked")
+
+
 def track_beats(spark: SparkSession, root: str) -> DataFrame:
     """Tempo and beat times of each decodable, non-empty recording (decode and track fused)."""
-    tracked = au.beats_from_bytes(au.audio_rows(Tables(spark, root).media))
-    return tracked.filter(F.col("error").isNull()).select("path", "bpm", "beat_times")
+    return _tracked(spark, root).filter(F.col("error").isNull()).select("path", "bpm", "beat_times")
 
 
 def beat_summaries(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from cadenza.sources.outputs import materialize, materialize_once, run_dir, stag
 from cadenza.sources.tables import Tables, table_path
 
 
-# Reference SQL (DuckDB) for the metadata-only queries, over views named after the tables.
+# Expected results as DuckDB SQL for the metadata-only queries, used by the tests.
 ADMIT_MEDIA_SQL = r"""
 SELECT folder, filename, length FROM files
 WHERE regexp_matches(filename, '\.(mp3|wav|ogg|flac)$') AND length <= 52428800"""

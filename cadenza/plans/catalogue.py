@@ -28,7 +28,7 @@ from cadenza.sources.tables import Tables, table_path
 SITE_BASE = "https://standards-archive.test"
 
 
-# Reference SQL (DuckDB) for the queries it can state, over views named after the tables.
+# Expected results as DuckDB SQL for the queries SQL can state, used by the tests.
 DUPLICATE_FILE_PLAN_SQL = r"""
 WITH copies AS (
     SELECT folder, filename,

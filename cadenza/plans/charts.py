@@ -10,7 +10,7 @@ from cadenza.sources.outputs import materialize, run_dir
 from cadenza.sources.tables import Tables
 
 
-# Reference SQL (DuckDB) stating what each query returns, over views named after the tables.
+# Expected results as DuckDB SQL over views named after the tables, used by the tests.
 COUNTRY_YEAR_COUNTS_SQL = """
 SELECT year, count(*) AS entries FROM (SELECT DISTINCT * FROM chart_entries)
 WHERE country = 'Brazil' GROUP BY year"""

@@ -21,7 +21,7 @@ from cadenza.sources.tables import Tables
 FIRST_YEAR, LAST_YEAR = 1960, 2023
 
 
-# Reference SQL (DuckDB) stating what each query returns, over views named after the tables.
+# Expected results as DuckDB SQL over views named after the tables, used by the tests.
 _SLOTS_CTE = """
 WITH slots AS (
     SELECT DISTINCT chart, year, position, country, genre,

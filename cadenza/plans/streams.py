@@ -15,7 +15,7 @@ from cadenza.sources.tables import Tables
 from cadenza.streaming import jobs
 
 
-# Reference SQL (DuckDB): the streamed result after the whole stream is consumed.
+# Expected result as DuckDB SQL: the streamed table after the whole stream is consumed.
 LANDED_FILES_PER_DAY_SQL = """
 SELECT folder, CAST(modified_at AS DATE) AS day, count(*) AS files, sum(length) AS bytes
 FROM files GROUP BY 1, 2"""

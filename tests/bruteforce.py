@@ -16,7 +16,7 @@ from html.parser import HTMLParser
 
 import pyarrow.parquet as pq
 
-from test_fuzzy import reference_score
+from test_fuzzy import definition_score
 
 VOID = set("area base br col embed hr img input keygen link menuitem meta param source track wbr "
            "basefont bgsound command frame image isindex nextid spacer".split())
@@ -266,7 +266,7 @@ def scored(root):
         if s != "Sucesso (Verificado)":
             continue
         qc, tc = clean(q), clean(t)
-        out.append((q, t, s, qc, tc, reference_score(qc, tc)))
+        out.append((q, t, s, qc, tc, definition_score(qc, tc)))
     return out
 
 

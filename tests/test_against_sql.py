@@ -1,4 +1,4 @@
-"""Each query equals its reference SQL, run by DuckDB over the same tables."""
+"""Each query equals the SQL that states its result, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -54,7 +54,7 @@ CASES = {
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_equals_reference_sql(spark, name, tables):
+def test_query_equals_its_sql(spark, name, tables):
     query, sql = CASES[name]
     root = data_root(tables)
     assert_same_rows(query(spark, root), duck(root), sql)

@@ -84,7 +84,7 @@ def test_scoring(spark, tables):
 def test_title_similarity(spark, tables):
     root = data_root(tables)
     pairs = {(h["search_text"], h["title"]) for h in bf.rows(root, "search_hits")}
-    want = Counter((a, b, bf.reference_score(bf.clean(a), bf.clean(b))) for a, b in pairs)
+    want = Counter((a, b, bf.definition_score(bf.clean(a), bf.clean(b))) for a, b in pairs)
     assert bag(cp.title_similarity(spark, root)) == want
     titles = {h["title"] for h in bf.rows(root, "search_hits")}
     assert bag(cp.clean_video_titles(spark, root)) == Counter((t, bf.clean(t)) for t in titles)

@@ -26,7 +26,7 @@ def ratio(u: str, v: str) -> float:
     return 0.0 if total == 0 else 100 * (1 - (total - 2 * lcs(u, v)) / total)
 
 
-def reference_score(a: str | None, b: str | None) -> int:
+def definition_score(a: str | None, b: str | None) -> int:
     def tokens(s):
         s = "".join(ch for ch in (s or "") if not 128 <= ord(ch) <= 255).lower()
         return {t for t in re.split(r"[\W_]+", s) if t}
@@ -66,7 +66,7 @@ ALPHABET = "abcde xyz-_çãéЖжё12"
 @given(st.lists(st.tuples(st.text(alphabet=ALPHABET, max_size=24), st.text(alphabet=ALPHABET, max_size=24)),
                 min_size=1, max_size=25))
 def test_matches_definition(spark, pairs):
-    assert scores(spark, pairs) == [reference_score(a, b) for a, b in pairs]
+    assert scores(spark, pairs) == [definition_score(a, b) for a, b in pairs]
 
 
 @settings(max_examples=30, deadline=None)

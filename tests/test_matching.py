@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from cadenza.operators import matching as m
-from test_fuzzy import reference_score
+from test_fuzzy import definition_score
 
 
 def scored_frame(spark, scores, parts=4):
@@ -95,4 +95,4 @@ def test_scored_report_relabels_and_keeps_verified(spark):
         "query string, video_title string, status string")
     out = {r.query: (r.status, r.title_clean, r.score) for r in m.scored_report(report).collect()}
     assert out == {"misty errol garner": ("Sucesso (Verificado)", "misty errol garner", 100),
-                   "so what": ("Sucesso (Verificado)", "cooking pasta", reference_score("so what", "cooking pasta"))}
+                   "so what": ("Sucesso (Verificado)", "cooking pasta", definition_score("so what", "cooking pasta"))}

@@ -20,13 +20,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "cadenza", **conf: str) -> SparkSession:
-    """Create or reuse a session with the recommended settings plus ``conf``.
+def build_session(master: str = "local[*]", app: str = "cadenza", settings: dict[str, str] | None = None,
+                  **conf: str) -> SparkSession:
+    """Create or reuse a session with the recommended settings, then ``settings``, then ``conf``.
 
-    Keyword names use underscores for dots, e.g. ``spark_sql_shuffle_partitions="8"``.
+    ``settings`` holds exact keys; keyword names use underscores for dots, e.g.
+    ``spark_sql_shuffle_partitions="8"``.
     """
     builder = SparkSession.builder.master(master).appName(app)
     merged = dict(RECOMMENDED_CONF)
+    merged.update(settings or {})
     merged.update({k.replace("_", "."): v for k, v in conf.items()})
     for key, value in merged.items():
         builder = builder.config(key, value)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from bruteforce import clean, parse_credit
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -94,3 +95,25 @@ def test_strip_matches_python(spark, values):
     for r in df.select("v", tx.strip_text("v").alias("s"), tx.is_blank("v").alias("b")).collect():
         assert r.s == r.v.strip()
         assert r.b == (r.v.strip() == "")
+
+
+TITLE_ALPHABET = "ab xyzLIVEhdofficial4k()[]–-!?,.'\"_çãÉЖжё12\t\n ́"
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.text(alphabet=TITLE_ALPHABET, max_size=30), min_size=1, max_size=20))
+def test_clean_title_matches_plain_python(spark, titles):
+    df = spark.createDataFrame([(t,) for t in titles], "t string")
+    got = [r.c for r in df.select(tx.clean_title("t").alias("c")).collect()]
+    assert got == [clean(t) for t in titles]
+
+
+CREDIT_ALPHABET = "19 5-–AB\n/x2"
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.text(alphabet=CREDIT_ALPHABET, max_size=24), min_size=1, max_size=20))
+def test_parse_credit_matches_plain_python(spark, credits):
+    df = spark.createDataFrame([(c,) for c in credits], "c string")
+    got = [(r.p.year, r.p.author) for r in df.select(tx.parse_credit("c").alias("p")).collect()]
+    assert got == [parse_credit(c) for c in credits]

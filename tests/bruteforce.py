@@ -20,6 +20,7 @@ from test_fuzzy import definition_score
 
 VOID = set("area base br col embed hr img input keygen link menuitem meta param source track wbr "
            "basefont bgsound command frame image isindex nextid spacer".split())
+HIDDEN = {"script", "style", "template", "rt", "rp"}
 BASE = "https://standards-archive.test"
 NOISE = ["official", "video", "audio", "lyric", "lyrics", "hd", "4k", "remastered", "clipe", "oficial",
          "full", "album", "hq", "live"]
@@ -42,12 +43,22 @@ class Node:
                 yield c
                 yield from c.walk()
 
+    def hidden(self):
+        node = self
+        while node is not None:
+            if node.tag in HIDDEN:
+                return True
+            node = node.parent
+        return False
+
     def text(self):
+        if self.hidden():
+            return ""
         out = []
         for c in self.children:
             if isinstance(c, str):
                 out.append(c)
-            elif c.tag not in ("script", "style", "template", "rt", "rp"):
+            elif c.tag not in HIDDEN:
                 out.append(c.text())
         return "".join(out)
 
@@ -106,6 +117,30 @@ def parse_credit(credit):
     return (year, author) if author else (None, None)
 
 
+def section_hrefs(html):
+    out = []
+    for node in tree(html).walk():
+        if node.tag != "a" or "href" not in node.attrs:
+            continue
+        anc, inside = node.parent, False
+        while anc is not None:
+            if anc.tag == "div" and "letter-section" in anc.classes():
+                inside = True
+            anc = anc.parent
+        if inside:
+            out.append(node.attrs["href"])
+    return out
+
+
+def song_fields(html):
+    doc = tree(html)
+    h1 = next((n for n in doc.walk() if n.tag == "h1" and "entry-title" in n.classes()), None)
+    credit = next((n for n in doc.walk() if n.tag in ("p", "div")
+                   and n.classes() & {"has-text-align-right", "entry-content"}), None)
+    return {"title": h1.text().strip() if h1 is not None else None,
+            "credit": credit.text().strip() if credit is not None else None}
+
+
 def links(root):
     out = set()
     for p in rows(root, "web_pages"):

@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import json
 
+import bruteforce as bf
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Row
 
 from cadenza.operators import catalogue as cat
@@ -191,3 +194,19 @@ def test_playlist_report(spark):
         ("Título Vazio", None, "Falha (URL ou Título vazio no CSV)"),
         ("Three", "Three", "Falha (erro no download)"),
     ])
+
+
+FRAGMENTS = [
+    '<div class="letter-section">', '<div class="x letter-section">', "<div>", "</div>", '<a href="/x">',
+    '<a href="/y"/>', "<a>", "</a>", "<p>", "</p>", '<p class="has-text-align-right">',
+    '<div class="entry-content">', '<h1 class="entry-title">', "<h1>", "</h1>", "<b>", "</b>", "<br>",
+    "</br>", '<script>var a = "</p><h1>";</script>', "<template>hidden</template>", "text", " 1959 – Ann ",
+    "&amp;", "\n", "<ruby>R<rt>r</rt></ruby>", "</span>",
+]
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
+def test_walker_agrees_with_a_full_tree(page):
+    assert html.section_links_of(page) == bf.section_hrefs(page)
+    assert html.song_fields_of(page) == bf.song_fields(page)

@@ -138,3 +138,14 @@ def test_salted_join_spreads_a_hot_key(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_command_line_lists_and_runs(spark, capsys):
+    from cadenza.__main__ import available, main
+
+    assert {"missing_per_year", "run_summary", "beat_extraction"} <= set(available())
+    assert not any(name.startswith("run_") and name != "run_summary" for name in available())
+    from conftest import data_root
+
+    assert main(["top_weeks_on_board", data_root("odd")]) == 0
+    assert capsys.readouterr().out.strip().isdigit()

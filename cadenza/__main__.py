@@ -1,6 +1,6 @@
 """Run one query or job from the command line.
 
-    spark-submit --py-files cadenza.zip -m cadenza missing_per_year /data/landed --show 20
+    spark-submit --py-files cadenza.zip cadenza/__main__.py missing_per_year /data/landed --show 20
     python -m cadenza --list
 
 The session comes from ``spark-submit`` (or a local one with the recommended

@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown query {args.query!r} or missing folder; see --list")
     from cadenza.session import build_session
 
-    spark = build_session()
+    spark = build_session(master=None)
     result = queries[args.query](spark, args.folder)
     if args.show:
         result.show(args.show, truncate=False)

@@ -20,14 +20,17 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "cadenza", settings: dict[str, str] | None = None,
+def build_session(master: str | None = "local[*]", app: str = "cadenza", settings: dict[str, str] | None = None,
                   **conf: str) -> SparkSession:
     """Create or reuse a session with the recommended settings, then ``settings``, then ``conf``.
 
-    ``settings`` holds exact keys; keyword names use underscores for dots, e.g.
+    ``master=None`` keeps the master chosen by ``spark-submit``.  ``settings``
+    holds exact keys; keyword names use underscores for dots, e.g.
     ``spark_sql_shuffle_partitions="8"``.
     """
-    builder = SparkSession.builder.master(master).appName(app)
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     merged = dict(RECOMMENDED_CONF)
     merged.update(settings or {})
     merged.update({k.replace("_", "."): v for k, v in conf.items()})

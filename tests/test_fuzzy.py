@@ -1,4 +1,7 @@
-"""The native token-set score against a plain Python statement of its definition."""
+"""The native token-set score against a plain Python statement of its definition.
+
+The title pairs below are made up for the tests.
+"""
 
 from __future__ import annotations
 

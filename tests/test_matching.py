@@ -1,4 +1,7 @@
-"""Bands, shares, ranking, histogram, density and quantiles against NumPy and plain Python."""
+"""Bands, shares, ranking, histogram, density and quantiles against NumPy and plain Python.
+
+Queries and video titles below are made up for the tests.
+"""
 
 from __future__ import annotations
 

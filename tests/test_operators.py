@@ -1,4 +1,7 @@
-"""Small operators, folder sources and the alternative rules, on rows built here."""
+"""Small operators, folder sources and the alternative rules, on rows built here.
+
+Chart rows, file names and titles below are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Edge cases of the string expressions, on small rows built here."""
+"""Edge cases of the string expressions, on small rows built here.
+
+Song titles, names and credits below are made up for the tests.
+"""
 
 from __future__ import annotations
 

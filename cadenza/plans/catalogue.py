@@ -235,7 +235,7 @@ def status_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def run_match_scoring(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write the scored report and the good matches (CSV with header) under ``out_dir``."""
-    scored = materialize(m.scored_report(_Chain(spark, root).verified()), f"{out_dir}/scored_report")
+    scored = materialize(_Chain(spark, root).scored(), f"{out_dir}/scored_report")
     write_table_csv(m.good_matches(scored), f"{out_dir}/good_matches_csv")
     return scored
 

@@ -178,12 +178,13 @@ def score_density(scored: DataFrame, points: int = 200, bins: int = 20) -> DataF
     Bandwidth is Scott's rule, ``stddev_samp * n^(-1/5)``; value = density *
     n * histogram bin width.  No rows with fewer than two distinct scores.
     Scores are integers from 0 to 100, so the kernel sum runs over at most 101
-    (score, count) pairs gathered into one array.
+    (score, count) pairs gathered into one array, sorted so the sum does not
+    depend on partitioning.
     """
     sd = scored.agg(F.stddev_samp("score")).scalar()
     per_score = scored.filter(F.col("score").isNotNull()).groupBy("score").agg(F.count(F.lit(1)).alias("c"))
     one = per_score.agg(
-        F.collect_list(F.struct("score", "c")).alias("sc"), F.sum("c").alias("n"),
+        F.array_sort(F.collect_list(F.struct("score", "c"))).alias("sc"), F.sum("c").alias("n"),
         F.min("score").cast("double").alias("smin"), F.max("score").cast("double").alias("smax"),
         F.count(F.lit(1)).alias("distinct"),
     ).filter(F.col("distinct") >= 2)

@@ -7,6 +7,7 @@ a doubled quote, read with ``multiLine`` and written without trimming.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _READ_OPTIONS = {
@@ -35,3 +36,19 @@ def read_table_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
 def write_table_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as header CSV under ``path``, replacing what was there."""
     df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+
+
+CATALOGUE_TEXT = T.StructType(
+    [T.StructField("title", T.StringType()), T.StructField("author", T.StringType()),
+     T.StructField("year", T.StringType())]
+)
+
+
+def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a (title, author, year) catalogue CSV whose year may be written as ``1959.0``.
+
+    The year is read as text and converted through a double, so a float-formatted
+    year or an empty cell gives an integer or null instead of failing the read.
+    """
+    raw = read_table_csv(spark, path, CATALOGUE_TEXT)
+    return raw.select("title", "author", F.col("year").try_cast("double").cast("int").alias("year"))

@@ -152,3 +152,16 @@ def test_command_line_lists_and_runs(spark, capsys):
 
     assert main(["top_weeks_on_board", data_root("odd")]) == 0
     assert capsys.readouterr().out.strip().isdigit()
+
+
+def test_catalogue_csv_with_float_years(spark, scratch):
+    import os
+
+    from cadenza.sources.csv import read_catalogue_csv
+
+    path = os.path.join(scratch, "catalogue.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        # A made-up catalogue as a spreadsheet tool might write it, CRLF line ends included.
+        fh.write('title,author,year\r\n"A, B",X,1959.0\r\nC,,\r\n"D ""q""",Y / Z,1960\r\n')
+    got = sorted(map(tuple, read_catalogue_csv(spark, path).collect()), key=str)
+    assert got == sorted([("A, B", "X", 1959), ("C", None, None), ('D "q"', "Y / Z", 1960)], key=str)

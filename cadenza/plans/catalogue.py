@@ -253,9 +253,9 @@ def clean_video_titles(spark: SparkSession, root: str) -> DataFrame:
 
 def title_similarity(spark: SparkSession, root: str) -> DataFrame:
     """Token-set similarity of each distinct (search text, title) pair after cleaning."""
-    # A fixed partition count keeps the CPU-heavy scoring spread over all
-    # cores; adaptive coalescing would otherwise merge a small input into one task.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A fixed partition count (two per core) keeps the CPU-heavy scoring spread over
+    # all cores; adaptive coalescing would otherwise merge a small input into one task.
+    parts = 2 * spark.sparkContext.defaultParallelism
     pairs = Tables(spark, root).search_hits.select("search_text", "title")
     pairs = pairs.repartition(parts, "search_text", "title").distinct()
     cleaned = pairs.select("search_text", "title", clean_title("search_text").alias("a"), clean_title("title").alias("b"))

@@ -17,7 +17,7 @@ from cadenza.streaming import jobs
 
 # Expected result as DuckDB SQL: the streamed table after the whole stream is consumed.
 LANDED_FILES_PER_DAY_SQL = """
-SELECT folder, CAST(modified_at AS DATE) AS day, count(*) AS files, sum(length) AS bytes
+SELECT folder, CAST(modified_at AS DATE) AS day, count(*) AS files, CAST(sum(length) AS BIGINT) AS bytes
 FROM files GROUP BY 1, 2"""
 
 

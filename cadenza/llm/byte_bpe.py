@@ -56,16 +56,20 @@ class BytePairs(dict):
     Short pieces are kept, up to ``most`` of them, so a repeated word costs one look-up.
     """
 
-    def __init__(self, ranks: dict[bytes, int], most: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], most: int = 600_000):
         super().__init__()
         self.ranks, self.most = ranks, most
         self.tokens = by_rank(ranks)
+        self.size = [len(token) for token in self.tokens]
+        self.beside: dict[tuple[int, int], bool] = {}
         self.finder = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for token, rank in ranks.items():
-            self.finder.add_word(token.decode("latin-1"), rank)
+            if self.merge(token) == [rank]:  # else merging can't make it, and it only stands for a piece of its own
+                self.finder.add_word(token.decode("latin-1"), rank)
         self.finder.make_automaton()
-        self.beside: dict[tuple[int, int], bool] = {}
-        self.whole: dict[int, bool] = {}
+
+    def __reduce__(self):
+        return BytePairs, (self.ranks, self.most)
 
     def __missing__(self, piece: str) -> bytes:
         raw = piece.encode("utf-8")
@@ -80,53 +84,48 @@ class BytePairs(dict):
     def merge(self, raw: bytes) -> list[int]:
         """Ids by merging the pair of lowest rank again and again; for the few bytes of one or two tokens."""
         parts = [raw[i:i + 1] for i in range(len(raw))]
+        rank, none = self.ranks.get, len(self.tokens)
         while len(parts) > 1:
-            rank, i = min((self.ranks.get(parts[i] + parts[i + 1], len(self.tokens)), i) for i in range(len(parts) - 1))
-            if rank == len(self.tokens):
+            ranks = [rank(left + right, none) for left, right in zip(parts, parts[1:])]
+            lowest = min(ranks)
+            if lowest == none:
                 break
+            i = ranks.index(lowest)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         return [self.ranks[part] for part in parts]
 
-    def fits(self, left: int, right: int) -> bool:
+    def fits(self, pair: tuple[int, int]) -> bool:
         """Whether the two tokens stay as they are when they meet."""
-        known = self.beside.get((left, right))
+        known = self.beside.get(pair)
         if known is None:
-            if len(self.beside) >= 4 * self.most:
+            if len(self.beside) >= self.most:
                 self.beside.clear()
-            known = self.beside[left, right] = self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
+            left, right = pair
+            known = self.beside[pair] = self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
         return known
 
-    def reachable(self, token: int) -> bool:
-        """Whether merging can make the token at all."""
-        if token not in self.whole:
-            self.whole[token] = self.merge(self.tokens[token]) == [token]
-        return self.whole[token]
-
     def encode(self, raw: bytes) -> list[int]:
+        size, fits = self.size, self.fits
         found: list[list[int]] = [[] for _ in raw]  # by first byte, shorter tokens first
         for last, token in self.finder.iter(raw.decode("latin-1")):
-            if self.reachable(token):
-                found[last + 1 - len(self.tokens[token])].append(token)
+            found[last + 1 - size[token]].append(token)
         out: list[int] = []
-        untried = [len(found[0])]
         closed = set()  # places from which the rest can't be encoded
-        at = 0
-        while at < len(raw):
-            left = untried[-1]
-            while left:
-                left -= 1
-                token = found[at][left]
-                end = at + len(self.tokens[token])
-                if end not in closed and (not out or self.fits(out[-1], token)):
-                    untried[-1] = left
-                    untried.append(len(found[end]) if end < len(raw) else 0)
+        at, end = 0, len(raw)
+        before = None
+        while at < end:
+            options = found[at]  # those not yet tried here
+            while options:
+                token = options.pop()
+                if at + size[token] not in closed and (before is None or fits((before, token))):
                     out.append(token)
-                    at = end
+                    at += size[token]
+                    before = token
                     break
             else:
                 closed.add(at)
-                untried.pop()
-                at -= len(self.tokens[out.pop()])
+                at -= size[out.pop()]
+                before = out[-1] if out else None
         return out
 
     def encode_texts(self, texts: pa.Array, pattern: regex.Pattern) -> Iterator[bytes]:
@@ -152,10 +151,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", into: s
     A null or empty text has no ids (an empty value).  All rows and other
     columns are kept; a column already named ``into`` is replaced.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
+    # Each Python worker keeps its copy, with the pieces that it has met, over all its tasks.
+    encoder = docs.sparkSession.sparkContext.broadcast(BytePairs(ranks))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, split = BytePairs(vocabulary.value), regex.compile(pattern)
+        pairs, split = encoder.value, regex.compile(pattern)
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)

@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import byte_bpe
+from cadenza.llm import byte_bpe, main_text, quality, url_filter
+from cadenza.llm.url_filter import Rule
+
+URL_RULES = [
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+]
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -31,6 +40,27 @@ def token_digests(spark: SparkSession, root: str, vocabulary: str | None = None)
     )
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each web page."""
+    texts = main_text.extract(table(spark, root, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to crawl or keep each page, by its url's rule or else by the standing of its host."""
+    return url_filter.judge_urls(table(spark, root, "pages").select("page_id", "url", "html"), URL_RULES).drop("url")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, distances to the corpus's languages and the verdict of the quality rules, per document."""
+    return quality.judge(table(spark, root, "documents").select("doc_id", "text", "lang")).drop("lang")
+
+
+def quality_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The documents that the quality rules keep."""
+    return quality.keep(docs)
+
+
 def encode_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Add the packed token ids of every document as column ``ids``."""
     return byte_bpe.encode(docs, byte_bpe.read_ranks(spark, vocabulary_path()))

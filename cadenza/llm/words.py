@@ -1,8 +1,7 @@
 """Vectorised word handling inside tasks: whole Arrow columns of text as NumPy arrays.
 
-A word is a run of bytes other than ASCII white space, with A-Z lower-cased.
-Words are named by 64-bit hashes, so counting and comparing them needs no
-Python object per word.
+A word is a run of bytes other than ASCII white space.  Words are named by
+64-bit hashes, so counting and comparing them needs no Python object per word.
 """
 
 from __future__ import annotations
@@ -26,90 +25,107 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_chunks(text: pa.Array, most_bytes: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_chunks(text: pa.Array, lower: bool = True, most_bytes: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a column into runs of whole texts of about ``most_bytes`` (a longer text is a run of its own).
 
-    Yields the first row of the run, its UTF-8 bytes with A-Z lower-cased, and
-    the offset of each text in them.  A null counts as an empty text.
+    Yields the first row of the run, its UTF-8 bytes (with ``lower``, A-Z
+    lower-cased) and the offset of each text in them.  A null counts as an
+    empty text.
     """
+    if not len(text):
+        return
     text = pc.fill_null(text.cast(pa.large_string()), "")
     _, places, data = text.buffers()
-    places = np.frombuffer(places, np.int64)[text.offset:text.offset + len(text) + 1] if len(text) else np.zeros(1, np.int64)
+    places = np.frombuffer(places, np.int64)[text.offset:text.offset + len(text) + 1]
     raw = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
-    lower = np.arange(256, dtype=np.uint8)
-    lower[65:91] += 32
+    letters = np.arange(256, dtype=np.uint8)
+    letters[65:91] += 32
     row = 0
     while row < len(text):
         end = max(row + 1, int(np.searchsorted(places, places[row] + most_bytes, "right")) - 1)
-        yield row, lower[raw[places[row]:places[end]]], places[row:end + 1] - places[row]
+        data = raw[places[row]:places[end]]
+        yield row, letters[data] if lower else data, places[row:end + 1] - places[row]
         row = end
 
 
+def powers(base: int, n: int) -> np.ndarray:
+    """``base`` to the powers 0 to n - 1, modulo 2**64."""
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.cumprod(out, out=out)
+
+
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span, equal for equal bytes everywhere.
+
+    The hash is a polynomial in the bytes, taken for all spans at once from
+    running sums over the data.
+    """
+    n = len(data)
+    letters = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(letters[data] * powers(BASE, n), out=sums[1:])
+    return mix((sums[end] - sums[start]) * powers(pow(BASE, -1, 1 << 64), n + 1)[start])
+
+
 class Words:
     """The words of a run of texts: ``start`` and ``end`` in ``data``, and ``first[i]``, the first word of text i."""
 
     def __init__(self, data: np.ndarray, places: np.ndarray):
         space = np.zeros(256, bool)
         space[[9, 10, 11, 12, 13, 32]] = True
-        inside = ~space[data]
-        self.data = data
-        begins = inside.copy()
-        begins[1:] &= ~inside[:-1]
-        cut = places[1:-1]
-        cut = cut[cut < len(data)]
-        begins[cut] = inside[cut]
-        self.start = np.flatnonzero(begins)
-        ends = inside.copy()
-        ends[:-1] &= ~inside[1:]
-        cut = cut[cut > 0] - 1
-        ends[cut] = inside[cut]
-        self.end = np.flatnonzero(ends) + 1
+        self.data, self.inside = data, ~space[data]
+        edges = places[(places > 0) & (places < len(data))]
+        begins = self.inside.copy()
+        begins[1:] &= ~self.inside[:-1]
+        begins[edges] = self.inside[edges]
+        ends = self.inside.copy()
+        ends[:-1] &= ~self.inside[1:]
+        ends[edges - 1] = self.inside[edges - 1]
+        self.start, self.end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
         self.first = np.searchsorted(self.start, places)
 
     def __len__(self) -> int:
         return len(self.start)
 
+    def counts(self) -> np.ndarray:
+        """The number of words of each text."""
+        return np.diff(self.first)
+
     def text_of(self) -> np.ndarray:
         """The number of the text that holds each word."""
-        return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
+        return np.repeat(np.arange(len(self.first) - 1), self.counts())
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, equal for equal words everywhere.
+        return span_hashes(self.data, self.start, self.end)
 
-        The hash is a polynomial in the word's bytes, taken for all words at
-        once from running sums over the whole run of texts.
-        """
-        n = len(self.data)
-        letters = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(letters[self.data] * powers(BASE, n), out=sums[1:])
-        return mix((sums[self.end] - sums[self.start]) * powers(pow(BASE, -1, 1 << 64), n)[self.start])
 
-
-def powers(base: int, n: int) -> np.ndarray:
-    """``base`` to the powers 0 to n - 1, modulo 2**64."""
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out, out=out)
+def lines(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text of each line, without its line end; an empty line that ends a text is left out."""
+    breaks = np.flatnonzero(data == 10) + 1
+    start = np.union1d(places[:-1], breaks)
+    start = start[start < len(data)]
+    end = np.append(start[1:], len(data))[:len(start)]
+    if len(start):
+        end = end - (data[end - 1] == 10)
+    return start, end, np.searchsorted(places, start, "right") - 1
 
 
 def windows(words: Words, width: int, short: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each run of ``width`` words within one text, and the text that holds it.
+    """A 64-bit hash of each run of ``width`` words within one text, and the number of its first word.
 
     With ``short``, a text of 1 to ``width - 1`` words gives one hash of them all.
     """
     hashed, first, n = words.hashes(), words.first, len(words)
-    last = np.repeat(first[1:], np.diff(first))
-    full = np.arange(n) + width <= last
+    left = np.repeat(first[1:], words.counts()) - np.arange(n)  # words from here to the end of the text
     joined = np.zeros(n, np.uint64)
     for i in range(width):
-        joined[:n - i] += hashed[i:] * np.uint64(pow(BASE, i + 1, 1 << 64))
-    text = words.text_of()
-    out, owner = mix(joined[full]), text[full]
+        more = hashed[i:] * np.uint64(pow(BASE, i + 1, 1 << 64))
+        joined[:max(0, n - i)] += np.where(left[:max(0, n - i)] > i, more, 0) if short else more
+    taken = left >= width
     if short:
-        few = np.flatnonzero((np.diff(first) > 0) & (np.diff(first) < width))
-        own = [mix(np.array([sum(int(h) * pow(BASE, i + width + 1, 1 << 64) for i, h in enumerate(hashed[first[t]:first[t + 1]])) & MASK], np.uint64)) for t in few]
-        out, owner = np.concatenate([out, *own]), np.concatenate([owner, few])
-        order = np.argsort(owner, kind="stable")
-        out, owner = out[order], owner[order]
-    return out, owner
+        few = words.counts()
+        begins = first[:-1][(few > 0) & (few < width)]
+        joined[begins] += np.uint64(BASE) * left[begins].astype(np.uint64)
+        taken[begins] = True
+    return mix(joined[taken]), np.flatnonzero(taken)

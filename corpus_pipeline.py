@@ -10,6 +10,7 @@ from cadenza.llm import queries as corpus
 from cadenza.sources.outputs import materialize, run_dir
 
 STAGES = [
+    ("quality rules", corpus.quality_stage),
     ("byte-level BPE", corpus.encode_stage),
 ]
 

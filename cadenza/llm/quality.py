@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.llm.skew import checkpointed
 from cadenza.llm.words import Words, lines, mix, span_hashes, text_chunks, windows
 
 BINS = 4096  # hashed words; a language's common words each outweigh a bin's share of the rest
@@ -105,7 +106,7 @@ def references(docs: DataFrame, text: str = "text", lang: str = "lang", least_sh
             )
 
     counted = docs.select(docs[lang].cast("string").alias("lang"), docs[text].alias("text")).mapInArrow(count, "lang string, slot int, n double")
-    summed = counted.groupBy("lang", "slot").agg(F.sum("n").alias("n"))
+    summed = checkpointed(counted.groupBy("lang", "slot").agg(F.sum("n").alias("n")))
     per_lang = summed.groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("slot", "n"))).alias("n"))
     total = summed.filter("slot = 8").agg(F.sum("n").alias("docs"))
     rows = per_lang.join(F.broadcast(total)).filter(F.col("n")[8] >= F.col("docs") * least_share).orderBy("lang").collect()

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import byte_bpe, main_text, quality, url_filter
+from cadenza.llm import byte_bpe, line_dedup, main_text, personal_data, quality, similar_texts, toxicity, url_filter
 from cadenza.llm.url_filter import Rule
 
 URL_RULES = [
@@ -56,11 +56,52 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.judge(table(spark, root, "documents").select("doc_id", "text", "lang")).drop("lang")
 
 
+def deduped_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the runs of lines that earlier documents have, and how many lines went."""
+    return line_dedup.dedupe_lines(table(spark, root, "documents").select("doc_id", "text"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return similar_texts.similar_groups(table(spark, root, "documents").select("doc_id", "text"))
+
+
+def toxic_scores(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
+    """Toxicity of each document, by a model that has seen no label of one fold in five."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    held_out = toxicity.fold(F.col("doc_id"), folds) == 0
+    model = toxicity.train(docs, docs.join(table(spark, root, "labels").select("doc_id", "toxic"), "doc_id").filter(~held_out))
+    scores = toxicity.score(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of the personal data in each document, and a digest of those that fixed patterns find."""
+    found = personal_data.find_spans(table(spark, root, "documents").select("doc_id", "text"))
+    written = F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    base = F.filter("spans", lambda s: s["base"])
+    fixed = F.transform(base, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    kinds = F.transform(base, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.BASE]
+    return found.select("doc_id", *counts, F.sha2(F.array_join(fixed, ",").cast("binary"), 256).alias("base_sha256"), F.array_join(written, ",").alias("spans"))
+
+
 def quality_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that the quality rules keep."""
     return quality.keep(docs)
 
 
+def line_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The documents without repeated runs of lines."""
+    return line_dedup.dedupe_lines(docs, into="__removed").drop("__removed").select(*docs.columns)
+
+
+def duplicate_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """One document of each group of near-duplicates, the one of smallest id."""
+    groups = similar_texts.similar_groups(docs)
+    return docs.join(groups.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+
+
 def encode_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Add the packed token ids of every document as column ``ids``."""
     return byte_bpe.encode(docs, byte_bpe.read_ranks(spark, vocabulary_path()))

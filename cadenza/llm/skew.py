@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cadenza.sources.outputs import shared_dir
 
@@ -18,6 +19,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def schema_of(df: DataFrame, more: str) -> StructType:
+    """The schema of ``df`` with further columns, given as "name type, ..."."""
+    return StructType([*df.schema.fields, *StructType.fromDDL(more).fields])
+
+
 def spread_join(large: DataFrame, small: DataFrame, keys: list[str], by: Column, how: str = "left", parts: int = 16) -> DataFrame:
     """Equi-join on ``keys``, with the rows of each key of ``large`` dealt over ``parts`` tasks by a hash of ``by``.
 

@@ -192,12 +192,12 @@ def extract(pages: DataFrame, url: str = "url", html_column: str = "html", into:
     """Add column ``into``: the main text of each page, one line per block; empty if there is none.
 
     A null page counts as empty, a null url or one without a host as a host
-    of its own name, the empty one.  All rows and other columns are kept; a
-    column already named ``into`` is replaced.  Pages meet their host's path
+    of its own name, the empty one.  All rows and columns are kept but for the
+    html; a column already named ``into`` is replaced.  Pages meet their host's path
     by host and a hash of the page, so a host with a large share of all pages
     is spread over ``parts`` tasks.
     """
-    rest = [c for c in pages.columns if c.lower() != into.lower() or c in (url, html_column)]
+    rest = [c for c in pages.columns if c.lower() not in (into.lower(), html_column.lower())]
     packed = pages.select(F.struct(*(pages[c] for c in rest)).alias("row"), host_of(pages[url]).alias("host"),
                           pages[html_column].alias("html"))
     placed = spread_join(packed, host_paths(packed), ["host"], F.col("html"), parts=parts).select("row", "path", "html")
@@ -211,4 +211,4 @@ def extract(pages: DataFrame, url: str = "url", html_column: str = "html", into:
 
     schema = placed.select("row").schema.add("text", "string")
     out = placed.mapInArrow(read, schema)
-    return out.select(*(F.col("row")[c].alias(c) for c in rest if c.lower() != into.lower()), F.col("text").alias(into))
+    return out.select(*(F.col("row")[c].alias(c) for c in rest), F.col("text").alias(into))

@@ -23,7 +23,7 @@ def test_blocks_and_noise(spark):
     ]
     pages = spark.createDataFrame([(*row, "old") for row in rows], "page_id long, url string, html string, TEXT string")
     out = main_text.extract(pages)
-    assert out.columns == ["page_id", "url", "html", "text"]
+    assert out.columns == ["page_id", "url", "text"]
     got = sorted((row.page_id, row.text) for row in out.collect())
     assert got == [
         (1, f"On rivers\n{PROSE}\nFish & chips now\nnext"), (1, "On rivers\nagain"), (2, "On rivers\nShort."), (3, ""), (4, ""),

@@ -40,8 +40,9 @@ def shingle_sets(data: np.ndarray, places: np.ndarray, width: int) -> tuple[np.n
     words = Words(data, places)
     hashed, at = windows(words, width, short=True)
     text = words.text_of()[at]
-    order = np.lexsort((hashed, text))
-    hashed, text = hashed[order], text[order]
+    first = np.searchsorted(at, words.first)
+    for begin, end in zip(first, first[1:]):
+        hashed[begin:end].sort()
     new = np.ones(len(text), bool)
     new[1:] = (text[1:] != text[:-1]) | (hashed[1:] != hashed[:-1])
     return hashed[new], np.searchsorted(text[new], np.arange(len(places)))
@@ -99,8 +100,8 @@ def signatures(shingles: np.ndarray, common: np.ndarray, percent: int) -> tuple[
 
 
 def bitmap(shingles: np.ndarray) -> np.ndarray:
-    """One bit for each shingle by its first bits, with four to eight bits per shingle."""
-    bits = max(6, int(4 * len(shingles) - 1).bit_length())
+    """One bit for each shingle by its first bits, with one to two bits per shingle."""
+    bits = max(6, (len(shingles) - 1).bit_length())
     out = np.zeros(1 << bits, np.uint8)
     out[(shingles >> np.uint64(64 - bits)).astype(np.int64)] = 1
     return np.packbits(out)
@@ -257,3 +258,15 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     out = spread_join(found.select("doc", "node", "size"), groups, ["node"], F.col("doc"))
     return out.select(F.col("doc").alias(doc_id), F.col("size").alias("n_shingles"),
                       F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("doc")).alias("component_id"))
+
+
+def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The documents without near-duplicates: of each group, the one of smallest id stays, with all its columns.
+
+    Nulls come after all other ids.  Of rows with the same id and text one
+    stays.  ``options`` are those of ``similar_groups``.
+    """
+    key = F.struct(docs[doc_id].isNull().alias("none"), docs[doc_id].alias("id"), F.xxhash64(docs[text]).alias("hash"))
+    groups = similar_groups(docs.select(key.alias("key"), docs[text].alias("text")), "key", "text", **options)
+    kept = groups.filter("key = component_id").select(F.xxhash64("key").alias("__same")).distinct()
+    return docs.withColumn("__same", F.xxhash64(key)).join(kept, "__same", "left_semi").dropDuplicates(["__same"]).drop("__same")

@@ -48,24 +48,24 @@ def text_chunks(text: pa.Array, lower: bool = True, most_bytes: int = 1 << 21) -
         row = end
 
 
-def powers(base: int, n: int) -> np.ndarray:
-    """``base`` to the powers 0 to n - 1, modulo 2**64."""
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out, out=out)
-
-
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span, equal for equal bytes everywhere.
 
-    The hash is a polynomial in the bytes, taken for all spans at once from
-    running sums over the data.
+    All spans are read together, eight bytes at a time; those that have ended
+    drop out.
     """
-    n = len(data)
-    letters = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(letters[data] * powers(BASE, n), out=sums[1:])
-    return mix((sums[end] - sums[start]) * powers(pow(BASE, -1, 1 << 64), n + 1)[start])
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    blocks = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))  # the eight bytes from each place on
+    inside = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+    left = end - start
+    out = left.astype(np.uint64)
+    at, rows = start, np.arange(len(start))
+    while len(rows):
+        value = (out[rows] ^ (blocks[at] & inside[np.minimum(left, 8)])) * np.uint64(BASE)
+        out[rows] = value ^ (value >> np.uint64(32))
+        longer = left > 8
+        at, left, rows = at[longer] + 8, left[longer] - 8, rows[longer]
+    return mix(out)
 
 
 class Words:

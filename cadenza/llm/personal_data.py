@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from cadenza.llm.skew import checkpointed
+
 # The local part of an email can only begin where a run of its characters does, or where the last match ended;
 # saying so, and never giving characters back, keeps the search linear in the length of a run.
 PATTERNS = {
@@ -159,7 +161,7 @@ def find_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", leas
     Each row of the input gives one row; a null or empty text has no spans.
     """
     keyed = docs.select(docs[doc_id].alias("id"), F.struct(docs[doc_id].alias("id"), F.xxhash64(docs[text]).alias("hash")).alias("doc"), docs[text].alias("text"))
-    found = classify(checked(candidates(keyed.select("doc", "text")))).filter(
+    found = classify(checked(checkpointed(candidates(keyed.select("doc", "text"))))).filter(
         "valid OR kind IN ('number', 'secret') AND chance > %r" % least_chance)
     order = F.create_map(*(F.lit(x) for i, kind in enumerate(PATTERNS) for x in (kind, i)))
     span = F.struct(order[F.col("kind")].alias("place"), "start", "end", "kind", F.col("valid").alias("base"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import byte_bpe, line_dedup, main_text, personal_data, quality, similar_texts, toxicity, url_filter
+from cadenza.llm import byte_bpe, language_model, leaks, line_dedup, main_text, personal_data, quality, similar_texts, toxicity, url_filter
 from cadenza.llm.url_filter import Rule
 
 URL_RULES = [
@@ -86,20 +86,38 @@ def personal_spans(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(F.array_join(fixed, ",").cast("binary"), 256).alias("base_sha256"), F.array_join(written, ",").alias("spans"))
 
 
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each benchmark item that a document holds, also reworded, with how well it matches."""
+    marked = leaks.mark_leaks(table(spark, root, "documents").select("doc_id", "text"), table(spark, root, "benchmark"))
+    return marked.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", F.col("leak.item").alias("item_id"), "leak.cosine", "leak.overlap")
+
+
+def model_scores(spark: SparkSession, root: str, folds: int = 7) -> DataFrame:
+    """How likely each document is under a language model that has read six documents in seven."""
+    docs = table(spark, root, "documents").select("doc_id", "text", (toxicity.fold(F.col("doc_id"), folds) == 2).alias("held_out"))
+    return language_model.score_documents(docs, docs.filter("NOT held_out"))
+
+
 def quality_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that the quality rules keep."""
     return quality.keep(docs)
 
 
 def line_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents without repeated runs of lines."""
-    return line_dedup.dedupe_lines(docs, into="__removed").drop("__removed").select(*docs.columns)
+    """The documents without repeated runs of lines, ``n_chars`` counted anew."""
+    shorter = line_dedup.dedupe_lines(docs, into="__removed")
+    return shorter.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def duplicate_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near-duplicates, the one of smallest id."""
-    groups = similar_texts.similar_groups(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    return similar_texts.one_of_each(docs)
+
+
+def leak_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The documents that hold no item of the benchmark."""
+    marked = leaks.mark_leaks(docs, table(spark, root, "benchmark"), into="__leaks")
+    return marked.filter("size(__leaks) = 0").select(*docs.columns)
 
 
 def encode_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -46,14 +46,19 @@ class Network:
 
     SHAPES = ((CLASSES, 3 * HIDDEN), (HIDDEN, 3 * HIDDEN), (HIDDEN, CLASSES), (1, CLASSES))
 
-    def __init__(self, weights: np.ndarray | None = None):
-        sizes = [a * b for a, b in self.SHAPES]
-        if weights is None:
-            weights = np.random.default_rng(1).normal(0, 0.2, sum(sizes))
+    def __init__(self, weights: np.ndarray):
         self.weights = weights.astype(np.float32)
         self.given, self.kept, self.out, self.bias = self.parts(self.weights)
         self.mean, self.spread, self.steps = np.zeros_like(self.weights), np.zeros_like(self.weights), 0
 
+    @classmethod
+    def untrained(cls, tokens: np.ndarray) -> np.ndarray:
+        """Weights to start from: each class as likely as its share of the tokens, whatever came before."""
+        weights = np.random.default_rng(1).normal(0, 0.2, sum(a * b for a, b in cls.SHAPES))
+        weights[-CLASSES * (HIDDEN + 1):] *= 0.1
+        weights[-CLASSES:] = np.log((tokens + 1) / (tokens + 1).sum())
+        return weights
+
     def parts(self, flat: np.ndarray) -> list[np.ndarray]:
         cuts = np.cumsum([a * b for a, b in self.SHAPES])[:-1]
         return [part.reshape(shape) for part, shape in zip(np.split(flat, cuts), self.SHAPES)]
@@ -146,31 +151,22 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, class int, n long").groupBy("word").agg(F.first("class").alias("class"), F.sum("n").alias("n"))
 
 
-def train_network(docs: DataFrame, start: np.ndarray | None, rate: float) -> np.ndarray | None:
-    """Weights after one pass over ``docs`` from ``start``: the mean over all tasks, by their tokens."""
+def train_network(docs: DataFrame, start: np.ndarray, rate: float, streams: int = STREAMS, passes: int = 1) -> np.ndarray:
+    """Weights after ``passes`` over each run of texts of ``docs``, from ``start``: the mean over all tasks, by their tokens."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, state, rest, seen = Network(start), np.zeros((STREAMS, HIDDEN), np.float32), np.zeros(0, np.int64), 0
-        pace = rate
-
-        def learn(classes: np.ndarray) -> None:
-            nonlocal state, pace
-            columns = classes.reshape(STREAMS, -1).T
-            columns = np.vstack([np.zeros((1, STREAMS), np.int64), columns])
-            for at in range(0, len(columns) - 1, WINDOW):
-                state = network.learn(state, columns[at:at + WINDOW + 1], pace)
-                pace = max(rate / 10, pace * 0.998)
-
+        network, state, seen, pace = Network(start), np.zeros((streams, HIDDEN), np.float32), 0, rate
         for batch in batches:
             for _, data, places in text_chunks(batch.column("text")):
-                classes = np.concatenate([rest, tokens_of(Words(data, places))[1]])
-                whole = len(classes) // STREAMS * STREAMS
-                if whole:
-                    learn(classes[:whole])
-                rest, seen = classes[whole:], seen + whole
-        if len(rest):
-            learn(np.concatenate([rest, np.zeros(STREAMS - len(rest), np.int64)]))
-            seen += len(rest)
+                classes = tokens_of(Words(data, places))[1]
+                seen += len(classes)
+                # Side by side, each stream after an end; the last is filled up with ends.
+                columns = np.pad(classes, (0, -len(classes) % streams)).reshape(streams, -1).T
+                columns = np.vstack([np.zeros((1, streams), np.int64), columns])
+                for _ in range(passes):
+                    for at in range(0, len(columns) - 1, WINDOW):
+                        state = network.learn(state, columns[at:at + WINDOW + 1], pace)
+                        pace = max(rate / 10, pace * 0.998)
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array([(network.weights.astype(float) * seen).tolist()], pa.list_(pa.float64())), pa.array([seen])], names=["weights", "n"])
 
@@ -222,7 +218,7 @@ def score_documents(docs: DataFrame, training: DataFrame, text: str = "text", sa
         tokens[row["class"]], distinct[row["class"]] = row.n, row.distinct
     total, vocabulary = int(tokens.sum()), int(distinct.sum())
     part = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * sample_docs / max(tokens[0], sample_docs)
-    weights = train_network(training.filter(part).coalesce(1), None, 0.02)
+    weights = train_network(training.filter(part).coalesce(1), Network.untrained(tokens), 0.02, streams=64, passes=3)
     weights = train_network(training, weights, 0.003)
     known = counts.filter(F.col("n") >= max(1, total / most_frequent)).select("word", "n").toArrow()
     order = np.argsort(known.column("word").to_numpy().view(np.uint64))

@@ -44,7 +44,7 @@ def test_scores(spark):
 def test_gradient():
     rng = np.random.default_rng(3)
     classes = rng.integers(0, lm.CLASSES, (7, 5))
-    start = lm.Network()
+    start = lm.Network(lm.Network.untrained(np.arange(lm.CLASSES)))
 
     def loss(weights):
         network, state, total = lm.Network(weights), np.zeros((5, lm.HIDDEN)), 0.0
@@ -64,7 +64,7 @@ def test_gradient():
 
 def test_texts_side_by_side_score_as_alone():
     rng = np.random.default_rng(4)
-    network, lengths = lm.Network(), [1, 40, 3, 40, 700]
+    network, lengths = lm.Network(lm.Network.untrained(np.arange(lm.CLASSES))), [1, 40, 3, 40, 700]
     texts = [np.append(rng.integers(1, lm.CLASSES, n - 1), 0) for n in lengths]
     together = lm.class_scores(network, np.concatenate(texts), np.concatenate([[0], np.cumsum(lengths)]))
     alone = [lm.class_scores(network, text, np.array([0, len(text)]))[0] for text in texts]

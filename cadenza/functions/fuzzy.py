@@ -11,22 +11,20 @@ The score compares two texts as sets of tokens, 0 to 100:
 4. The score is the largest of the three pairwise ratios, rounded half to even.
 
 Only one longest common subsequence is needed, between ``x = A - B`` and
-``y = B - A`` joined: the two ratios against ``t0`` follow from lengths.  LCS
-itself comes from Spark's ``levenshtein``: pad ``y`` with ``len(x)`` copies of a
-character that occurs in no token before, between and after its characters;
-then a substitution is never cheaper than a deletion plus an insertion, and
-``LCS(x, y) = len(padded) - levenshtein(x, padded)``; the shorter of the two is
-taken as ``x``, so the cost is len(short)^2 * len(long).  Everything runs in
-the JVM as built-in expressions; no Python runs per row.  ``with_token_set_ratio``
-adds the score as a column of a DataFrame.
+``y = B - A`` joined: the two ratios against ``t0`` follow from lengths.  It is
+found with one bit per character of ``x`` in an Arrow-batched function, whose
+cost is len(y) operations on a number of len(x) bits; all else is built-in
+expressions.  ``with_token_set_ratio`` adds the score as a column of a
+DataFrame.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-_PAD = "#"
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import IntegerType
 
 
 def _c(value) -> Column:
@@ -39,13 +37,22 @@ def token_set(text) -> Column:
     return F.array_distinct(F.filter(F.split(t, r"[^\p{L}\p{N}]+"), lambda s: s != F.lit("")))
 
 
-def lcs_length(x, y) -> Column:
-    """Length of the longest common subsequence of two strings without the pad character."""
-    xc, yc = _c(x), _c(y)
-    pad = F.repeat(F.lit(_PAD), F.length(xc))
-    padded = F.concat(pad, F.array_join(F.transform(F.split(yc, ""), lambda ch: F.concat(ch, pad)), ""))
-    padded = F.when(F.length(yc) == 0, pad).otherwise(padded)
-    return F.length(padded) - F.levenshtein(xc, padded)
+def longest_common(x: str, y: str) -> int:
+    """Length of the longest common subsequence of two strings."""
+    places: dict[str, int] = {}
+    for i, char in enumerate(x):
+        places[char] = places.get(char, 0) | 1 << i
+    full = rest = (1 << len(x)) - 1  # a zero for each step of the subsequence
+    for char in y:
+        same = rest & places.get(char, 0)
+        rest = (rest + same | rest - same) & full
+    return len(x) - rest.bit_count()
+
+
+@pandas_udf(IntegerType())
+def lcs_length(x: pd.Series, y: pd.Series) -> pd.Series:
+    """Length of the longest common subsequence of two string columns."""
+    return pd.Series([longest_common(a or "", b or "") for a, b in zip(x, y)], dtype="int32")
 
 
 def _ratio(common: Column, total: Column) -> Column:
@@ -58,11 +65,10 @@ def _ratio(common: Column, total: Column) -> Column:
 def with_token_set_ratio(df: DataFrame, a, b, name: str = "score") -> DataFrame:
     """``df`` with column ``name``: the token-set similarity of ``a`` and ``b`` (see module doc).
 
-    The intermediate values (token sets, sorted differences, the padded
-    string) are computed in successive projections, each once per row, rather
-    than as one expression that repeats them.
+    The intermediate values are computed in successive projections, each once
+    per row, rather than as one expression that repeats them.
     """
-    tmp = {k: f"__tsr_{k}" for k in ("ta", "tb", "inter", "x", "y", "short", "long", "pad", "padded", "lcs")}
+    tmp = {k: f"__tsr_{k}" for k in ("ta", "tb", "inter", "x", "y", "lcs")}
     c = {k: F.col(v) for k, v in tmp.items()}
     out = df.withColumns({tmp["ta"]: token_set(a), tmp["tb"]: token_set(b)})
     out = out.withColumns({
@@ -70,21 +76,7 @@ def with_token_set_ratio(df: DataFrame, a, b, name: str = "score") -> DataFrame:
         tmp["x"]: F.array_join(F.array_sort(F.array_except(c["ta"], c["tb"])), " "),
         tmp["y"]: F.array_join(F.array_sort(F.array_except(c["tb"], c["ta"])), " "),
     })
-    # LCS is symmetric; padding the longer string keeps the cost at len(short)^2 * len(long).
-    x_shorter = F.length(c["x"]) <= F.length(c["y"])
-    out = out.withColumns({
-        tmp["short"]: F.when(x_shorter, c["x"]).otherwise(c["y"]),
-        tmp["long"]: F.when(x_shorter, c["y"]).otherwise(c["x"]),
-    })
-    out = out.withColumn(tmp["pad"], F.repeat(F.lit(_PAD), F.length(c["short"])))
-    out = out.withColumn(
-        tmp["padded"],
-        F.concat(c["pad"], F.array_join(F.transform(F.split(c["long"], ""), lambda ch: F.concat(ch, c["pad"])), "")),
-    )
-    out = out.withColumn(
-        tmp["padded"], F.when(F.length(c["long"]) == 0, c["pad"]).otherwise(c["padded"])
-    )
-    out = out.withColumn(tmp["lcs"], F.length(c["padded"]) - F.levenshtein(c["short"], c["padded"]))
+    out = out.withColumn(tmp["lcs"], lcs_length(c["x"], c["y"]))
     n = F.length(F.array_join(c["inter"], " "))
     lx, ly = F.length(c["x"]), F.length(c["y"])
     shared = F.size(c["inter"]) > 0

@@ -8,9 +8,8 @@ tasks (see ``cadenza.functions.signal``); everything around them is native:
   only when it still needs work;
 * clipping, segmenting, summaries and report text are array and string
   expressions;
-* samples and bytes are never shuffled: the one join against bytes either
-  broadcasts a key list whose row count was checked first, or falls back to
-  a shuffle join when the list is large.
+* samples and bytes are never shuffled: recordings to work on are picked in
+  the scan by a filter of fixed size, and only small results are joined.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from pyspark.sql import types as T
 
 from cadenza.functions.signal import band_energy_latent, parse_wav, track_beats
 from cadenza.functions.text import base_name, last_dot_stem
-from cadenza.operators.basic import split_rejects
+from cadenza.operators.basic import may_match
 
 AUDIO_EXTENSIONS = (".mp3", ".wav", ".ogg", ".flac")
 MAX_MEDIA_BYTES = 50 * 1024 * 1024
@@ -34,9 +33,6 @@ SEGMENT_SECONDS = 10
 GOOD_MATCH_FOLDER = "musicas_com_boa_similaridade"
 REPORT_FOLDER = "batidas"
 CLIP_FOLDERS = ("divididas_busca_completa", "divididas_busca_por_titulo")
-# Rows of the key list (paths, ~100 bytes each) that may be broadcast to the tasks reading audio
-# bytes: about 10 MB, in line with Spark's default broadcast threshold.
-MAX_BROADCAST_KEYS = 100_000
 
 AUDIO_SCHEMA = T.StructType(
     [
@@ -273,33 +269,19 @@ def pending_audio(media: DataFrame, files: DataFrame, max_bytes: int | None = No
     return todo.groupBy("stem").agg(F.min("path").alias("path"))
 
 
-def select_by_keys(big: DataFrame, keys: DataFrame, on: str, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Rows of ``big`` whose ``on`` value is in ``keys``, without shuffling ``big`` when possible.
-
-    The key list is counted first; up to ``max_broadcast`` rows it is
-    broadcast to the tasks scanning ``big``, beyond that a shuffle join runs.
-    """
-    k = keys.select(on).distinct()
-    if k.count() <= max_broadcast:
-        return big.join(F.broadcast(k), on, "left_semi")
-    return big.join(k, on, "left_semi")
+TRACKED = "stem STRING, path STRING, bpm DOUBLE, beat_times ARRAY<DOUBLE>, report STRING, error STRING"
 
 
-def beat_extraction(media: DataFrame, files: DataFrame, max_bytes: int = MAX_MEDIA_BYTES) -> tuple[DataFrame, DataFrame]:
-    """Incremental beat job: (reports of decodable pending stems, rejects of undecodable files).
+def track_pending(media: DataFrame, todo: DataFrame) -> DataFrame:
+    """(stem, path, bpm, beat_times, report, error) of the recordings in ``todo`` (stem, path).
 
-    Stems with a report are skipped before any byte is read, so a rerun after
-    a stop resumes where the last one ended.
+    The scan of the audio bytes skips other recordings by a filter of fixed
+    size, so bytes are never shuffled; only the small results are joined.
     """
-    todo = pending_audio(media, files, max_bytes)
-    chosen = select_by_keys(media.select("path", "content"), todo, "path")
+    chosen = media.select("path", "content").filter(may_match("path", todo, "path"))
     tracked = beats_from_bytes(chosen).join(todo, "path", "inner")
-    good, rejects = split_rejects(tracked)
-    good = good.select(
-        "stem", "path", "bpm", "beat_times",
-        format_beat_report(base_name("path"), "bpm", "beat_times").alias("report"),
-    )
-    return good, rejects.select("stem", "path", "error")
+    report = F.when(F.col("error").isNull(), format_beat_report(base_name("path"), "bpm", "beat_times"))
+    return tracked.select("stem", "path", "bpm", "beat_times", report.alias("report"), "error")
 
 
 def write_beat_reports(beats: DataFrame, path: str, text_export: bool = True) -> None:

@@ -57,44 +57,50 @@ def split_rejects(df: DataFrame, error: str = "error") -> tuple[DataFrame, DataF
     return df.filter(F.col(error).isNull()), df.filter(F.col(error).isNotNull())
 
 
-# Inputs estimated below this size cannot hold a skewed partition (Spark's own default threshold).
-SKEW_MIN_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` in bytes (planning only, no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def salted_join(big: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner",
-                salts: int = 32, hot_fraction: float = 0.001, hot_from: DataFrame | None = None,
-                min_bytes: int = SKEW_MIN_BYTES) -> DataFrame:
+                salts: int = 32, hot_fraction: float = 0.001, hot_from: DataFrame | None = None) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``on`` with hot keys of ``big`` split over ``salts`` tasks.
 
     A key is hot when it holds more than ``hot_fraction`` of the rows of
     ``hot_from`` (``big`` by default; pass the raw table when ``big`` is costly
     to recompute).  There are at most ``1 / hot_fraction`` hot keys, so their
     list is broadcast.  Rows of ``big`` with a hot key get a salt from a hash
-    of the row; rows of ``small`` with a hot key are repeated once per salt;
+    of the row, and rows of ``small`` with a hot key are repeated once per
+    salt.  Rows of ``big`` with a null key match nothing and are salted too;
     every other row keeps salt 0.  The result equals the plain join for
     ``inner``, ``left``, ``left_semi`` and ``left_anti``, but no single task
-    receives all rows of a key that holds a large share of the table.  When
-    the optimizer estimates the detection input below ``min_bytes``, no key
-    can make a skewed partition and the plain join runs.
+    receives all rows of a key that holds a large share of the table.
     """
     keys = [on] if isinstance(on, str) else list(on)
     source = hot_from if hot_from is not None else big
-    if estimated_bytes(source) < min_bytes:
-        return big.join(small, keys, how)
     counts = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     total = counts.agg(F.sum("__n")).scalar()
     hot = counts.filter(F.col("__n") > total * F.lit(hot_fraction)).select(*keys, F.lit(True).alias("__hot"))
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))
+    no_key = reduce(Column.__or__, [F.col(k).isNull() for k in keys])
     big_salted = big.join(F.broadcast(hot), keys, "left").withColumn(
-        "__salt", F.when(F.col("__hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
+        "__salt", F.when(F.col("__hot") | no_key, salt).otherwise(F.lit(0)).cast("int")
     ).drop("__hot")
     every_salt = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     small_salted = small.join(F.broadcast(hot), keys, "left").withColumn(
         "__salt", F.explode(every_salt)
     ).drop("__hot")
     return big_salted.join(small_salted, keys + ["__salt"], how).drop("__salt")
+
+
+def may_match(column, keys: DataFrame, on: str, bits: int = 1 << 20) -> Column:
+    """A filter for ``column`` that every value of ``keys[on]`` passes, and few others while ``keys`` is small.
+
+    The keys are hashed into a bitmap of fixed size, so the filter runs in the
+    scan of a table of any size and costs no shuffle.  Join the (small)
+    results to ``keys`` afterwards to drop the values that passed by chance.
+    """
+    def place(value) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(bits)).cast("int")
+
+    bitmap = bytearray(bits // 8)
+    for row in keys.select(place(on).alias("place")).distinct().collect():
+        bitmap[row.place // 8] |= 1 << row.place % 8
+    at = place(column)
+    byte = F.conv(F.hex(F.substr(F.lit(bytes(bitmap)), F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.getbit(byte, at % 8) == 1

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.fuzzy import with_token_set_ratio
 from cadenza.functions.text import clean_title
 from cadenza.operators.reports import STATUS_DOWNLOAD_ERROR, STATUS_VERIFIED
+from cadenza.sources.outputs import materialize, run_dir
 
 # Score cuts of the quality bands and their labels, best band first.
 GOOD_CUT = 85
@@ -106,13 +107,14 @@ def band_shares(scored: DataFrame) -> DataFrame:
 def rank_rows(df: DataFrame, order: list, rank_name: str = "rank") -> DataFrame:
     """Add a 1-based position in ``order`` without moving all rows into one task.
 
-    The table is range-partitioned and sorted; each row's rank is its index in
-    its partition plus the number of rows in earlier partitions.  The offsets
-    table has one row per partition.
+    The table is range-partitioned, sorted and written once with each row's
+    partition and place; its rank is its place plus the number of rows in
+    earlier partitions.  The offsets table has one row per partition.
     """
     ordered = df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__mid")
     )
+    ordered = materialize(ordered, f"{run_dir(df.sparkSession, 'ranked')}/sorted")
     sizes = ordered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
         "__pid",

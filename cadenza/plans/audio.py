@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from cadenza.operators import audio as au
 from cadenza.operators import matching as m
+from cadenza.operators.basic import split_rejects
 from cadenza.plans.catalogue import scored_table
-from cadenza.sources.outputs import materialize, materialize_once, run_dir, stage_dir
-from cadenza.sources.tables import Tables, table_path
+from cadenza.sources.outputs import exists, job_dir
+from cadenza.sources.tables import Tables
 
 
 # Expected results as DuckDB SQL for the metadata-only queries, used by the tests.
@@ -47,9 +48,8 @@ def segment_audio(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _tracked(spark: SparkSession, root: str) -> DataFrame:
-    """Tempo, beats or error of every audio file, a stage table kept per media fingerprint."""
-    out = stage_dir(spark, "beats", [table_path(root, "media")])
-    return materialize_once(au.beats_from_bytes(au.audio_rows(Tables(spark, root).media)), f"{out}/tracked")
+    """Tempo, beats or error of every audio file."""
+    return au.beats_from_bytes(au.audio_rows(Tables(spark, root).media))
 
 
 def track_beats(spark: SparkSession, root: str) -> DataFrame:
@@ -80,18 +80,30 @@ def pending_audio(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_beat_extraction(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Write beat results, one text report per stem and the rejects under ``out_dir``."""
+    """Track pending recordings and keep results, text reports and rejects under ``out_dir``.
+
+    Each recording is decoded once: what an earlier run in the same folder has
+    tracked is read from there.  The result covers all recordings that are
+    pending by the listing.
+    """
     t = Tables(spark, root)
-    good, rejects = au.beat_extraction(t.media, t.files)
-    results = materialize(good, f"{out_dir}/results")
+    table = f"{out_dir}/tracked"
+    pending = au.pending_audio(t.media, t.files, au.MAX_MEDIA_BYTES)
+    todo = pending
+    if exists(spark, table):
+        todo = pending.join(spark.read.schema(au.TRACKED).parquet(table), ["stem", "path"], "left_anti")
+    au.track_pending(t.media, todo).write.mode("append").parquet(table)
+    tracked = spark.read.schema(au.TRACKED).parquet(table).join(pending, ["stem", "path"], "left_semi")
+    good, rejects = split_rejects(tracked)
+    results = good.select("stem", "path", "bpm", "beat_times", "report")
     au.write_beat_reports(results, out_dir)
-    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    rejects.select("stem", "path", "error").write.mode("overwrite").parquet(f"{out_dir}/rejects")
     return results
 
 
 def beat_extraction(spark: SparkSession, root: str) -> DataFrame:
     """Whole incremental beat job over the good-match folder, written as tables and text reports."""
-    return run_beat_extraction(spark, root, run_dir(spark, "beat_extraction"))
+    return run_beat_extraction(spark, root, job_dir(spark, "beat_extraction", root))
 
 
 def select_good_clips(spark: SparkSession, root: str) -> DataFrame:

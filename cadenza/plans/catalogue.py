@@ -21,8 +21,8 @@ from cadenza.operators import matching as m
 from cadenza.operators import reports as rep
 from cadenza.sources import playlists as pl
 from cadenza.sources.csv import write_table_csv
-from cadenza.sources.outputs import materialize, materialize_once, run_dir, stage_dir
-from cadenza.sources.tables import Tables, table_path
+from cadenza.sources.outputs import materialize, run_dir
+from cadenza.sources.tables import Tables
 
 # Site the song catalogue is crawled from.
 SITE_BASE = "https://standards-archive.test"
@@ -69,15 +69,14 @@ class _Chain:
     """The stages of one run of the catalogue chain, each built at most once.
 
     The parsed pages (links and latest fetches) and the scored report are
-    stage tables: written once per distinct input (fingerprinted by the
-    files' names, sizes and modification times) and read back, so every
-    branch of a query, and every later query over the same inputs, reads
-    files instead of parsing pages or scoring titles again.
+    written once into the run's own folder and read back, so every branch of
+    a query reads files instead of parsing pages or scoring titles again.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: str = SITE_BASE):
         self.spark, self.root, self.base = spark, root, base
         self.tables = Tables(spark, root)
+        self.out = run_dir(spark, "catalogue")
         self._cache: dict[str, object] = {}
 
     def _once(self, name, build):
@@ -85,17 +84,9 @@ class _Chain:
             self._cache[name] = build()
         return self._cache[name]
 
-    def _inputs(self, *tables: str) -> list[str]:
-        return [table_path(self.root, t) for t in tables]
-
     def crawl(self):
-        def build():
-            out = stage_dir(self.spark, "crawl", self._inputs("web_pages"), self.base)
-            return cat.crawl(
-                self.tables.web_pages, self.base, stage=lambda df, name: materialize_once(df, f"{out}/{name}")
-            )
-
-        return self._once("crawl", build)
+        return self._once("crawl", lambda: cat.crawl(
+            self.tables.web_pages, self.base, stage=lambda df, name: materialize(df, f"{self.out}/{name}")))
 
     def catalogue(self) -> DataFrame:
         return self._once("catalogue", lambda: cat.dedupe_catalogue(self.crawl()[1]))
@@ -115,11 +106,7 @@ class _Chain:
             self.report(), rep.duplicate_file_plan(self.tables.files)))
 
     def scored(self) -> DataFrame:
-        def build():
-            out = stage_dir(self.spark, "scored", self._inputs("web_pages", "search_hits", "files"), self.base)
-            return materialize_once(m.scored_report(self.verified()), f"{out}/scored_report")
-
-        return self._once("scored", build)
+        return self._once("scored", lambda: materialize(m.scored_report(self.verified()), f"{self.out}/scored_report"))
 
 
 def scored_table(spark: SparkSession, root: str) -> DataFrame:
@@ -253,11 +240,9 @@ def clean_video_titles(spark: SparkSession, root: str) -> DataFrame:
 
 def title_similarity(spark: SparkSession, root: str) -> DataFrame:
     """Token-set similarity of each distinct (search text, title) pair after cleaning."""
-    # A fixed partition count (two per core) keeps the CPU-heavy scoring spread over
-    # all cores; adaptive coalescing would otherwise merge a small input into one task.
-    parts = 2 * spark.sparkContext.defaultParallelism
-    pairs = Tables(spark, root).search_hits.select("search_text", "title")
-    pairs = pairs.repartition(parts, "search_text", "title").distinct()
+    # Scoring costs CPU, not bytes, so adaptive coalescing would put too much into one task.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = Tables(spark, root).search_hits.select("search_text", "title").distinct().repartition(parts)
     cleaned = pairs.select("search_text", "title", clean_title("search_text").alias("a"), clean_title("title").alias("b"))
     return with_token_set_ratio(cleaned, F.col("a"), F.col("b"), "score").select("search_text", "title", "score")
 

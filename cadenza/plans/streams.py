@@ -2,15 +2,15 @@
 
 The listing or media table of the folder is read as a file stream; a
 deployment points the same functions in ``cadenza.streaming.jobs`` at its
-landing folder and keeps the output folder (and so the checkpoint) across
-restarts.
+landing folder.  Each job keeps one output folder, with its checkpoint, per
+input folder: a later call goes on where the last one ended.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.sources.outputs import run_dir
+from cadenza.sources.outputs import job_dir
 from cadenza.sources.tables import Tables
 from cadenza.streaming import jobs
 
@@ -25,16 +25,16 @@ def streaming_coverage_audit(spark: SparkSession, root: str) -> DataFrame:
     """Missing chart songs per year, kept current while the file listing streams in."""
     files = jobs.read_stream(spark, root, "files", glob="files.parquet")
     return jobs.missing_per_year_stream(Tables(spark, root).chart_entries, files,
-                                        run_dir(spark, "streaming_coverage_audit"))
+                                        job_dir(spark, "streaming_coverage_audit", root))
 
 
 def streaming_landed_files_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Files and bytes landed per folder and day, over the listing read as a stream."""
     files = jobs.read_stream(spark, root, "files", glob="files.parquet")
-    return jobs.landed_files_per_day_stream(files, run_dir(spark, "streaming_landed_files_per_day"))
+    return jobs.landed_files_per_day_stream(files, job_dir(spark, "streaming_landed_files_per_day", root))
 
 
 def streaming_beat_extraction(spark: SparkSession, root: str) -> DataFrame:
     """Beat reports of good-match audio files as they land."""
     media = jobs.read_stream(spark, root, "media", glob="media.parquet")
-    return jobs.beat_extraction_stream(media, Tables(spark, root).files, run_dir(spark, "streaming_beat_extraction"))
+    return jobs.beat_extraction_stream(media, Tables(spark, root).files, job_dir(spark, "streaming_beat_extraction", root))

@@ -4,14 +4,12 @@ A job writes into a shared folder so that any executor, and a rerun after a
 lost executor, sees the same files.  The folder is taken from the session:
 ``spark.cadenza.output.dir`` when set, otherwise a ``cadenza`` folder under
 ``spark.checkpoint.dir``.  Each run gets its own sub-folder, so a job never
-overwrites a table it is reading.
+overwrites a table it is reading; incremental jobs keep one folder per input.
 """
 
 from __future__ import annotations
 
-import functools
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -29,9 +27,8 @@ def shared_dir(spark: SparkSession) -> str:
     if checkpoint:
         return checkpoint.rstrip("/") + "/cadenza"
     if spark.sparkContext.master.startswith("local"):
-        local = tempfile.mkdtemp(prefix="cadenza-")
-        spark.sparkContext.setCheckpointDir(local + "/checkpoints")
-        return local
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cadenza-"))
+        return shared_dir(spark)
     raise RuntimeError(f"set {OUTPUT_CONF} or spark.checkpoint.dir to a folder every executor can reach")
 
 
@@ -40,6 +37,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """The folder where an incremental ``job`` over ``inputs`` keeps its progress: the same for every run."""
+    return f"{shared_dir(spark)}/{job}/{hashlib.sha1(chr(10).join(inputs).encode()).hexdigest()[:16]}"
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back.
 
@@ -63,43 +65,3 @@ def materialize_once(df: DataFrame, path: str) -> DataFrame:
     if exists(spark, f"{path}/_SUCCESS"):
         return spark.read.schema(df.schema).parquet(path)
     return materialize(df, path)
-
-
-def fingerprint(spark: SparkSession, paths: list[str], *extra: str) -> str:
-    """A short hash of the files under ``paths`` (names, sizes, modification times) and ``extra``.
-
-    Two runs over unchanged inputs get the same fingerprint; any landed,
-    removed or rewritten file changes it.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    digest = hashlib.sha1()
-    for path in sorted(paths):
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(conf)
-        files = fs.listFiles(jpath, True)
-        entries = []
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        digest.update("\n".join(sorted(entries)).encode("utf-8"))
-    for value in extra:
-        digest.update(value.encode("utf-8"))
-    return digest.hexdigest()[:16]
-
-
-@functools.cache
-def code_fingerprint() -> str:
-    """A hash of this package's source files, so stage tables never outlive the code that made them."""
-    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    digest = hashlib.sha1()
-    for folder, _, names in sorted(os.walk(package)):
-        for name in sorted(n for n in names if n.endswith(".py")):
-            with open(os.path.join(folder, name), "rb") as fh:
-                digest.update(name.encode("utf-8") + fh.read())
-    return digest.hexdigest()[:16]
-
-
-def stage_dir(spark: SparkSession, stage: str, inputs: list[str], *extra: str) -> str:
-    """A folder for the output of ``stage`` over ``inputs``, shared by runs over unchanged inputs and code."""
-    return f"{shared_dir(spark)}/stages/{stage}-{fingerprint(spark, inputs, code_fingerprint(), *extra)}"

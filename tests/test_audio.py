@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.signal import AudioDecodeError, parse_wav
 from cadenza.operators import audio as au
+from cadenza.operators.basic import may_match, split_rejects
 from cadenza.sources.tables import FILES, LATENTS, MEDIA
 
 T0 = datetime(2024, 1, 1)
@@ -133,13 +134,13 @@ def test_incremental_beat_job(spark):
     files = spark.createDataFrame([("batidas", "b.txt", 10, T0)], FILES)
     pending = {r.stem: r.path for r in au.pending_audio(media, files).collect()}
     assert pending == {"a": f"{folder}/a.flac", "c": f"{folder}/c.ogg"}
-    results, rejects = au.beat_extraction(media, files)
+    tracked = au.track_pending(media, au.pending_audio(media, files))
+    results, rejects = split_rejects(tracked)
     assert [(r.stem, r.path) for r in results.collect()] == [("c", f"{folder}/c.ogg")]
     assert [r.stem for r in rejects.collect()] == ["a"]
     report = results.first().report
     assert report.startswith("Arquivo: c.ogg\nBPM Estimado: ")
-    small = au.beat_extraction(media, files, max_bytes=100)[0]
-    assert small.count() == 0
+    assert au.pending_audio(media, files, max_bytes=100).filter("path LIKE '%.wav'").count() == 0
 
 
 def test_encode_and_unencoded(spark):
@@ -193,11 +194,11 @@ def test_tempo_histogram(spark):
     assert nulls == [2]
 
 
-def test_select_by_keys_falls_back_to_a_shuffle_join(spark):
-    big = spark.createDataFrame([(f"p{i}", bytes([i % 256])) for i in range(50)], "path string, content binary")
-    keys = spark.createDataFrame([(f"p{i}",) for i in range(0, 50, 7)], "path string")
-    small = au.select_by_keys(big, keys, "path", max_broadcast=100)
-    large = au.select_by_keys(big, keys, "path", max_broadcast=3)
-    assert sorted(r.path for r in small.collect()) == sorted(r.path for r in large.collect()) == sorted(
-        f"p{i}" for i in range(0, 50, 7))
-    assert "BroadcastExchange" in small._jdf.queryExecution().executedPlan().toString()
+def test_recordings_are_picked_in_the_scan(spark):
+    big = spark.createDataFrame([(f"p{i}", bytes([i % 256])) for i in range(500)], "path string, content binary")
+    keys = spark.createDataFrame([(f"p{i}",) for i in range(0, 500, 70)], "path string")
+    picked = big.filter(may_match("path", keys, "path"))
+    assert {r.path for r in picked.collect()} == {f"p{i}" for i in range(0, 500, 70)}
+    todo = keys.withColumn("stem", F.col("path"))
+    plan = au.track_pending(big, todo)._jdf.queryExecution().executedPlan().toString()
+    assert not any("Exchange" in line and "content" in line for line in plan.splitlines())

@@ -69,24 +69,20 @@ def test_beat_job_writes_one_report_per_stem(spark, scratch):
     assert spark.read.parquet(f"{scratch}/rejects").columns == ["stem", "path", "error"]
 
 
-def test_stage_tables_follow_their_inputs(spark, scratch):
-    import shutil
-
-    import pyarrow.compute as pc
+def test_beat_job_resumes(spark, scratch):
+    import pyarrow as pa
     import pyarrow.parquet as pq
 
-    src = data_root("sf0.01")
-    root = os.path.join(scratch, "tables")
+    src, root = data_root("sf0.01"), os.path.join(scratch, "tables")
     os.makedirs(root)
-    for name in ("web_pages", "search_hits", "files"):
-        shutil.copy(os.path.join(src, f"{name}.parquet"), root)
-    first = catalogue.catalogue_ingest_counts(spark, root).first()
-    again = catalogue.catalogue_ingest_counts(spark, root).first()
-    assert first == again
-    pages = pq.read_table(os.path.join(root, "web_pages.parquet"))
-    song_pages = pc.match_substring(pages["url"], "/musica/")
-    os.remove(os.path.join(root, "web_pages.parquet"))
-    pq.write_table(pages.filter(pc.invert(song_pages)), os.path.join(root, "web_pages.parquet"))
-    changed = catalogue.catalogue_ingest_counts(spark, root).first()
-    assert changed.unique_links == first.unique_links
-    assert changed.saved_songs == 0 and changed.failed_links == first.unique_links
+    pq.write_table(pq.read_table(f"{src}/files.parquet"), f"{root}/files.parquet")
+    media = pq.read_table(f"{src}/media.parquet")
+    pq.write_table(media, f"{root}/media.parquet")
+    first = sorted(audio.run_beat_extraction(spark, root, f"{scratch}/out").collect())
+    tracked = spark.read.parquet(f"{scratch}/out/tracked")
+    assert tracked.count() == tracked.select("path").distinct().count() > 0
+    # With the recordings' bytes gone, a second run can only use what the first has tracked.
+    at = media.schema.get_field_index("content")
+    pq.write_table(media.set_column(at, media.schema.field(at), pa.array([b"gone"] * len(media), pa.binary())), f"{root}/media.parquet")
+    spark.catalog.clearCache()
+    assert sorted(audio.run_beat_extraction(spark, root, f"{scratch}/out").collect()) == first

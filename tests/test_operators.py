@@ -111,7 +111,7 @@ def test_salted_join_equals_plain_join(spark):
         right = small.drop("g") if on == "k" else small
         for how in ("inner", "left", "left_semi", "left_anti"):
             cols = ["id", "k", "g"] + (["v"] if how in ("inner", "left") else [])
-            salted = basic.salted_join(big, right, on, how, min_bytes=0)
+            salted = basic.salted_join(big, right, on, how)
             assert _rows(salted, cols) == _rows(big.join(right, on, how), cols)
 
 
@@ -129,12 +129,9 @@ def test_salted_join_spreads_a_hot_key(spark):
         def largest(df):
             return max(r["count"] for r in df.groupBy(F.spark_partition_id().alias("p")).count().collect())
 
-        assert largest(basic.salted_join(big, small, "k", min_bytes=0)) < largest(big.join(small, "k")) / 2
-        # Unknown sizes count as large; a small Parquet table is known to be small.
-        assert basic.estimated_bytes(big) >= basic.SKEW_MIN_BYTES
-        from conftest import data_root
-        from cadenza.sources.tables import Tables
-        assert basic.estimated_bytes(Tables(spark, data_root("sf0.01")).chart_entries) < basic.SKEW_MIN_BYTES
+        assert largest(basic.salted_join(big, small, "k")) < largest(big.join(small, "k")) / 2
+        nulls = big.withColumn("k", F.when(F.col("k") != "hot", F.col("k")))
+        assert largest(basic.salted_join(nulls, small, "k", "left")) < largest(nulls.join(small, "k", "left")) / 2
     finally:
         for k, v in saved.items():
             if v is None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cadenza.sources.outputs import OUTPUT_CONF, fingerprint, materialize_once, run_dir, shared_dir
+from cadenza.sources.outputs import OUTPUT_CONF, job_dir, materialize_once, run_dir, shared_dir
 
 
 def test_output_folder_setting_wins(spark, scratch):
@@ -26,14 +26,5 @@ def test_materialize_once_reuses_a_complete_write(spark, scratch):
     assert first.count() == again.count() == 3
 
 
-def test_fingerprint_changes_with_the_files(spark, scratch):
-    import os
-
-    with open(os.path.join(scratch, "a.txt"), "w") as fh:
-        fh.write("x")
-    one = fingerprint(spark, [scratch])
-    assert fingerprint(spark, [scratch]) == one
-    with open(os.path.join(scratch, "b.txt"), "w") as fh:
-        fh.write("y")
-    assert fingerprint(spark, [scratch]) != one
-    assert fingerprint(spark, [scratch], "other") != fingerprint(spark, [scratch])
+def test_incremental_jobs_keep_their_folder(spark):
+    assert job_dir(spark, "job", "/a") == job_dir(spark, "job", "/a") != job_dir(spark, "job", "/b")

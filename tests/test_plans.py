@@ -25,7 +25,7 @@ def plan_text(df) -> str:
 
 
 NATIVE = queries(coverage) + queries(charts) + [
-    (n, f) for n, f in queries(catalogue) if n in ("duplicate_file_plan", "clean_video_titles", "title_similarity")
+    (n, f) for n, f in queries(catalogue) if n in ("duplicate_file_plan", "clean_video_titles")
 ]
 
 
@@ -41,3 +41,8 @@ def test_scan_reads_only_needed_columns(spark):
     assert "PushedFilters: [IsNotNull(folder), IsNotNull(filename), EqualTo(folder,downloaded_audios)]" in plan
     assert "ReadSchema: struct<folder:string,filename:string>" in plan
     assert "length" not in plan and "modified_at" not in plan
+
+
+def test_chart_counts_read_the_key_and_what_they_count(spark):
+    plan = plan_text(charts.country_year_counts(spark, data_root("sf0.01")))
+    assert "ReadSchema: struct<chart:string,year:int,position:int,country:string>" in plan

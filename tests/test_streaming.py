@@ -89,7 +89,8 @@ def test_beat_stream_equals_batch(spark, scratch):
         pq.write_table(pa.Table.from_pylist([dict(zip(MEDIA.names, r)) for r in rows], MEDIA_ARROW),
                        os.path.join(landing, f"part-{i}.parquet"))
         result = jobs.beat_extraction_stream(jobs.read_stream(spark, landing, "media", "*.parquet"), files, out)
-    batch_result, _ = au.beat_extraction(spark.createDataFrame(everything, MEDIA), files)
+    media = spark.createDataFrame(everything, MEDIA)
+    batch_result = au.track_pending(media, au.pending_audio(media, files)).filter("error IS NULL")
     got = sorted((r.stem, r.path, r.report) for r in result.collect())
     want = sorted((r.stem, r.path, r.report) for r in batch_result.collect())
     assert got == want

@@ -10,24 +10,28 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.text import parse_credit, resolve_link
 from cadenza.sources.html import section_links, song_fields
 
 INDEX_MARKER = "/indice/"
-SONG_MARKER = "/musica/"
 
 
-def fetch_summaries(pages: DataFrame, marker: str = SONG_MARKER) -> DataFrame:
+def is_index(url="url") -> Column:
+    """Whether a page lists links; every other page is a song page."""
+    return F.col(url).contains(INDEX_MARKER)
+
+
+def fetch_summaries(pages: DataFrame) -> DataFrame:
     """Each fetch reduced to small columns: status, whether html came back, and parsed song fields.
 
     Only successful fetches of song pages are parsed; the raw HTML is
     dropped here, so nothing downstream shuffles page bodies.
     """
     ok = (F.col("status_code") == 200) & F.col("html").isNotNull()
-    to_parse = F.when(ok & F.col("url").contains(marker), F.col("html"))
+    to_parse = F.when(ok & ~is_index(), F.col("html"))
     return pages.select(
         "url", "fetched_at", "status_code", F.col("html").isNotNull().alias("has_html"),
         song_fields(to_parse).alias("fields"),
@@ -40,19 +44,18 @@ def latest_fetch(summaries: DataFrame) -> DataFrame:
     return summaries.groupBy("url").agg(latest.alias("f")).select("url", "f.*")
 
 
-def extract_links(pages: DataFrame, base: str, container_class: str = "letter-section",
-                  marker: str = INDEX_MARKER) -> DataFrame:
+def extract_links(pages: DataFrame, base: str, container_class: str = "letter-section") -> DataFrame:
     """Distinct resolved URLs of the links inside the container divs of the index pages."""
     index = pages.filter(
-        (F.col("status_code") == 200) & F.col("html").isNotNull() & F.col("url").contains(marker)
+        (F.col("status_code") == 200) & F.col("html").isNotNull() & is_index()
     )
     hrefs = index.select(F.explode(section_links(F.col("html"), container_class)).alias("href"))
     return hrefs.select(resolve_link("href", base).alias("url")).filter(F.col("url").isNotNull()).distinct()
 
 
-def song_details(latest: DataFrame, marker: str = SONG_MARKER) -> DataFrame:
+def song_details(latest: DataFrame) -> DataFrame:
     """Title, author and year of each song page whose latest fetch succeeded and has a title."""
-    ok = (F.col("status_code") == 200) & F.col("has_html") & F.col("url").contains(marker)
+    ok = (F.col("status_code") == 200) & F.col("has_html") & ~is_index()
     titled = latest.filter(ok & F.col("fields.title").isNotNull() & (F.col("fields.title") != ""))
     credit = parse_credit(F.col("fields.credit"))
     return titled.select(
@@ -60,12 +63,12 @@ def song_details(latest: DataFrame, marker: str = SONG_MARKER) -> DataFrame:
     )
 
 
-def song_page_details(pages: DataFrame, marker: str = SONG_MARKER) -> DataFrame:
+def song_page_details(pages: DataFrame) -> DataFrame:
     """Details of every song page, from the latest fetch of each URL."""
-    return song_details(latest_fetch(fetch_summaries(pages.filter(F.col("url").contains(marker)), marker)), marker)
+    return song_details(latest_fetch(fetch_summaries(pages.filter(~is_index()))))
 
 
-def crawl(pages: DataFrame, base: str, marker: str = SONG_MARKER,
+def crawl(pages: DataFrame, base: str,
           stage: Callable[[DataFrame, str], DataFrame] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Links, details of the linked song pages, and rejected links with a reason.
 
@@ -76,8 +79,8 @@ def crawl(pages: DataFrame, base: str, marker: str = SONG_MARKER,
     """
     stage = stage or (lambda df, name: df)
     links = stage(extract_links(pages, base), "links")
-    latest = stage(latest_fetch(fetch_summaries(pages, marker)), "latest")
-    details = song_details(latest, marker).join(links, "url", "left_semi")
+    latest = stage(latest_fetch(fetch_summaries(pages)), "latest")
+    details = song_details(latest).join(links, "url", "left_semi")
     failed = links.join(details, "url", "left_anti").join(latest, "url", "left")
     reason = F.when(
         F.col("status_code").isNull() | (F.col("status_code") != 200) | ~F.col("has_html"), F.lit("fetch failed")

@@ -48,13 +48,22 @@ def filter_genres(df: DataFrame, genres: Iterable[str]) -> DataFrame:
     return df.filter(F.col("genre").isin(list(genres)))
 
 
+def chart_rows(chart: DataFrame, *columns: str) -> DataFrame:
+    """The distinct chart rows, with only the given columns besides chart, year and position.
+
+    Rows equal in these three are landed copies, so no other column has to be
+    read or shuffled to tell rows apart.
+    """
+    return chart.select("chart", "year", "position", *columns).distinct()
+
+
 def _count(df: DataFrame, *keys: str, name: str = "entries") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
 def country_year_counts(chart: DataFrame, country: str) -> DataFrame:
     """Distinct chart rows of one country per year."""
-    return _count(filter_chart(chart.distinct(), country=country), "year")
+    return _count(chart_rows(filter_chart(chart, country=country), "country"), "year")
 
 
 def country_decade_series(chart: DataFrame, country: str, decades: Sequence[int] = STUDY_DECADES) -> DataFrame:
@@ -65,13 +74,13 @@ def country_decade_series(chart: DataFrame, country: str, decades: Sequence[int]
 
 def genre_year_counts(chart: DataFrame, country: str) -> DataFrame:
     """Distinct rows of one country with a genre, per (genre, year)."""
-    rows = filter_chart(chart.distinct(), country=country).filter(F.col("genre").isNotNull())
+    rows = chart_rows(filter_chart(chart, country=country).filter(F.col("genre").isNotNull()), "genre")
     return _count(rows, "genre", "year")
 
 
 def genre_totals(chart: DataFrame, country: str, genres: Iterable[str] = US_GENRES) -> DataFrame:
     """Distinct rows of one country per allow-listed genre, over all years."""
-    rows = filter_genres(filter_chart(chart.distinct(), country=country), genres)
+    rows = chart_rows(filter_genres(filter_chart(chart, country=country), genres), "genre")
     return _count(rows, "genre")
 
 
@@ -79,27 +88,26 @@ def genre_decade_totals(
     chart: DataFrame, country: str, genres: Iterable[str] = US_GENRES, decades: Sequence[int] = STUDY_DECADES
 ) -> DataFrame:
     """Distinct rows of one country per (decade, allow-listed genre)."""
-    rows = filter_genres(filter_chart(chart.distinct(), country=country), genres)
+    rows = chart_rows(filter_genres(filter_chart(chart, country=country), genres), "genre")
     rows = rows.withColumn("decade", decade_of("year")).filter(F.col("decade").isin(list(decades)))
     return _count(rows, "decade", "genre")
 
 
 def genre_trends(chart: DataFrame, country: str, genres: Iterable[str] = BRAZIL_GENRES) -> DataFrame:
     """Per (genre, year) entry series of the allow-listed genres; order by genre, then year to plot."""
-    rows = filter_genres(filter_chart(chart.distinct(), country=country), genres)
+    rows = chart_rows(filter_genres(filter_chart(chart, country=country), genres), "genre")
     return _count(rows, "genre", "year")
 
 
 def decade_chart_rows(chart: DataFrame, decade: int, genres: Iterable[str] = BRAZIL_GENRES) -> DataFrame:
     """Distinct chart rows of one decade with an allow-listed genre."""
-    return filter_genres(filter_decade(chart.distinct(), decade), genres)
+    return filter_genres(filter_decade(chart, decade), genres).distinct()
 
 
 def top_artists(weekly: DataFrame, k: int = 10) -> DataFrame:
     """Artists with the most weekly chart rows (rows with a song, not distinct songs)."""
     counts = (
-        weekly.distinct()
-        .filter(F.col("artist").isNotNull())
+        weekly.filter(F.col("artist").isNotNull()).select("chart", "chart_date", "rank", "artist", "song").distinct()
         .groupBy("artist")
         .agg(F.count("song").alias("rows"))
     )
@@ -109,8 +117,8 @@ def top_artists(weekly: DataFrame, k: int = 10) -> DataFrame:
 def top_weeks_on_board(weekly: DataFrame, k: int = 10) -> DataFrame:
     """The most frequent weeks-on-board values, by weekly rows with a song."""
     counts = (
-        weekly.distinct()
-        .filter(F.col("weeks_on_board").isNotNull())
+        weekly.filter(F.col("weeks_on_board").isNotNull())
+        .select("chart", "chart_date", "rank", "weeks_on_board", "song").distinct()
         .groupBy("weeks_on_board")
         .agg(F.count("song").alias("rows"))
     )
@@ -121,8 +129,7 @@ def best_artist_hits(artist_hits: DataFrame) -> DataFrame:
     """The lowest-rank lookup answer per artist: (artist, area, first_tag)."""
     best = F.min_by(F.struct("area", "tags"), "rank")
     return (
-        artist_hits.distinct()
-        .groupBy("artist")
+        artist_hits.groupBy("artist")
         .agg(best.alias("hit"))
         .select("artist", F.col("hit.area").alias("area"), F.try_element_at(F.col("hit.tags"), F.lit(1)).alias("tag"))
     )
@@ -149,7 +156,7 @@ def enrich_artists(chart: DataFrame, artist_hits: DataFrame) -> DataFrame:
 def artist_lookup_gaps(chart: DataFrame, artist_hits: DataFrame) -> DataFrame:
     """Chart artists with no lookup answer, with their number of distinct chart rows."""
     counts = (
-        chart.distinct().filter(F.col("artist").isNotNull()).groupBy("artist").agg(F.count(F.lit(1)).alias("rows"))
+        chart_rows(chart.filter(F.col("artist").isNotNull()), "artist").groupBy("artist").agg(F.count(F.lit(1)).alias("rows"))
     )
     answered = artist_hits.select("artist").distinct()
     return counts.join(answered, "artist", "left_anti")
@@ -176,7 +183,7 @@ def country_share_by_decade(chart: DataFrame) -> DataFrame:
     their own.  The decade totals are a second aggregate of at most one row
     per decade joined back, not a window over the table.
     """
-    rows = chart.distinct().withColumn("decade", decade_of("year"))
+    rows = chart_rows(chart, "country").withColumn("decade", decade_of("year"))
     totals = rows.groupBy("decade").agg(F.count(F.lit(1)).alias("decade_rows"))
     per = rows.filter(F.col("country").isNotNull()).groupBy("decade", "country").agg(
         F.count(F.lit(1)).alias("entries")
@@ -188,7 +195,7 @@ def country_share_by_decade(chart: DataFrame) -> DataFrame:
 
 def genre_share_by_decade(chart: DataFrame, country: str) -> DataFrame:
     """Per decade, each genre's share of one country's distinct chart rows with a genre."""
-    rows = filter_chart(chart.distinct(), country=country).filter(F.col("genre").isNotNull())
+    rows = chart_rows(filter_chart(chart, country=country).filter(F.col("genre").isNotNull()), "genre")
     rows = rows.withColumn("decade", decade_of("year"))
     totals = rows.groupBy("decade").agg(F.count(F.lit(1)).alias("decade_rows"))
     per = rows.groupBy("decade", "genre").agg(F.count(F.lit(1)).alias("entries"))

@@ -122,7 +122,7 @@ def coverage_rates(chart: DataFrame, missing: DataFrame, by: str = "year", total
         g = keyed(df).rollup(by) if total else keyed(df).groupBy(by)
         return g.agg(F.count(F.lit(1)).alias(name))
 
-    rows = grouped(chart.distinct(), "rows")
+    rows = grouped(chart.select("chart", "year", "position").distinct(), "rows")
     miss = grouped(missing, "missing")
     out = rows.join(miss, rows[by].eqNullSafe(miss[by]), "left").select(
         rows[by].alias(by), rows["rows"], F.coalesce(miss["missing"], F.lit(0)).alias("missing")
@@ -138,8 +138,8 @@ def year_country_max(chart: DataFrame, mode: str = "columnwise") -> DataFrame:
     greatest count (ties go to the greatest name).
     """
     sizes = (
-        chart.distinct()
-        .filter(F.col("country").isNotNull())
+        chart.filter(F.col("country").isNotNull())
+        .select("chart", "year", "position", "country").distinct()
         .groupBy("year", "country")
         .agg(F.count(F.lit(1)).alias("entries"))
     )

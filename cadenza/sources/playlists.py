@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 # Only the fields the jobs read; other keys of a payload or an entry are ignored.  Entries are
 # first read as raw JSON text, so one malformed element cannot void its whole playlist.
-PAYLOAD_SCHEMA = T.StructType([T.StructField("entries", T.ArrayType(T.StringType()))])
+PAYLOAD_SCHEMA = T.ArrayType(T.StructType([T.StructField("entries", T.ArrayType(T.StringType()))]))
 ENTRY_SCHEMA = T.StructType([T.StructField("url", T.StringType()), T.StructField("title", T.StringType())])
 
 
@@ -24,9 +24,11 @@ def flatten_playlists(payloads: DataFrame) -> DataFrame:
     non-array ``entries`` give no rows.  ``entry_index`` is the 0-based
     position of the entry in its array, counting null entries.
     """
-    parsed = latest_payloads(payloads).select(
-        "playlist_url", F.from_json("payload", PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"}).alias("doc")
-    )
+    # Read as the only element of an array, a payload with text after its object is no longer valid, nor is a list of objects.
+    wrapped = F.concat(F.lit("["), F.col("payload"), F.lit("]"))
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    parsed = latest_payloads(payloads).select("playlist_url", F.from_json(wrapped, PAYLOAD_SCHEMA, options).alias("docs"))
+    parsed = parsed.filter(F.size("docs") == 1).select("playlist_url", F.col("docs")[0].alias("doc"))
     entries = parsed.select("playlist_url", F.posexplode(F.col("doc.entries")).alias("entry_index", "raw"))
     entry = F.from_json("raw", ENTRY_SCHEMA, {"mode": "PERMISSIVE"})
     return entries.filter(F.col("raw").isNotNull()).select(

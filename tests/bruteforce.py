@@ -176,7 +176,7 @@ def latest_fetches(root):
 def details(root):
     out = {}
     for url, p in latest_fetches(root).items():
-        if "/musica/" not in url or p["status_code"] != 200 or p["html"] is None:
+        if "/indice/" in url or p["status_code"] != 200 or p["html"] is None:
             continue
         doc = tree(p["html"])
         h1 = next((n for n in doc.walk() if n.tag == "h1" and "entry-title" in n.classes()), None)

@@ -21,14 +21,14 @@ from cadenza.sources.tables import FILES, PLAYLIST_PAYLOADS, WEB_PAGES
 INDEX = """<html><head><script>var x = '</p><div class="letter-section">';</script></head><body>
 <nav><a href="/outside/">out</a></nav>
 <div class="letter-section wide" id="A"><ul>
-  <li><a href="https://site.test/musica/one/">One</a></li>
-  <li><div><p><a href="/musica/two/">Two</a></p></div></li>
+  <li><a href="https://site.test/songs/one/">One</a></li>
+  <li><div><p><a href="/songs/two/">Two</a></p></div></li>
   <li><a href="#topo">top</a><a href="mailto:x@y.z">mail</a><a href>empty</a><a>no href</a></li>
-  <li><a href="//site.test/musica/three/">Three<br></a></li>
-  <li><img src="x.png"><a href="https://site.test.evil/musica/four/">Four</a>
+  <li><a href="//site.test/songs/three/">Three<br></a></li>
+  <li><img src="x.png"><a href="https://site.test.evil/songs/four/">Four</a>
 </ul></div>
-<p>between <a href="/musica/never/">never</a></p>
-<div class="letter-section"><a href="/musica/two/">Two again</a></div>
+<p>between <a href="/songs/never/">never</a></p>
+<div class="letter-section"><a href="/songs/two/">Two again</a></div>
 </body></html>"""
 
 SONG = """<html><body><h1 class="entry-title">
@@ -40,8 +40,8 @@ SONG = """<html><body><h1 class="entry-title">
 def test_section_links_follow_nesting():
     hrefs = html.section_links_of(INDEX)
     assert hrefs == [
-        "https://site.test/musica/one/", "/musica/two/", "#topo", "mailto:x@y.z", "",
-        "//site.test/musica/three/", "https://site.test.evil/musica/four/", "/musica/two/",
+        "https://site.test/songs/one/", "/songs/two/", "#topo", "mailto:x@y.z", "",
+        "//site.test/songs/three/", "https://site.test.evil/songs/four/", "/songs/two/",
     ]
 
 
@@ -71,8 +71,8 @@ def test_extract_links_resolves_and_dedupes(spark):
     )
     got = sorted(r.url for r in cat.extract_links(pages, "https://site.test").collect())
     assert got == sorted([
-        "https://site.test//site.test/musica/three/", "https://site.test/musica/one/",
-        "https://site.test/musica/two/", "https://site.test.evil/musica/four/",
+        "https://site.test//site.test/songs/three/", "https://site.test/songs/one/",
+        "https://site.test/songs/two/", "https://site.test.evil/songs/four/",
     ])
 
 
@@ -81,15 +81,15 @@ def test_crawl_details_and_rejects(spark):
 
     t0, t1 = datetime(2024, 1, 1), datetime(2024, 2, 1)
     base = "https://site.test"
-    index = f'<div class="letter-section"><a href="/musica/a/">a</a><a href="/musica/b/">b</a>' \
-            f'<a href="/musica/c/">c</a><a href="/musica/d/">d</a><a href="/musica/e/">e</a></div>'
+    index = f'<div class="letter-section"><a href="/songs/a/">a</a><a href="/songs/b/">b</a>' \
+            f'<a href="/songs/c/">c</a><a href="/songs/d/">d</a><a href="/songs/e/">e</a></div>'
     rows = [
         (f"{base}/indice/x/", t0, 200, index),
-        (f"{base}/musica/a/", t0, 200, '<h1 class="entry-title">A</h1><p class="has-text-align-right">1950 - X</p>'),
-        (f"{base}/musica/b/", t0, 200, '<h1 class="entry-title">B</h1>'),
-        (f"{base}/musica/b/", t1, 404, None),
-        (f"{base}/musica/c/", t0, 200, "<h1>no class</h1>"),
-        (f"{base}/musica/e/", t0, 200, '<h1 class="entry-title">A</h1><p class="has-text-align-right">1950 - X</p>'),
+        (f"{base}/songs/a/", t0, 200, '<h1 class="entry-title">A</h1><p class="has-text-align-right">1950 - X</p>'),
+        (f"{base}/songs/b/", t0, 200, '<h1 class="entry-title">B</h1>'),
+        (f"{base}/songs/b/", t1, 404, None),
+        (f"{base}/songs/c/", t0, 200, "<h1>no class</h1>"),
+        (f"{base}/songs/e/", t0, 200, '<h1 class="entry-title">A</h1><p class="has-text-align-right">1950 - X</p>'),
     ]
     links, details, rejects = cat.crawl(spark.createDataFrame(rows, WEB_PAGES), base)
     assert links.count() == 5

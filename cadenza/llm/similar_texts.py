@@ -31,6 +31,7 @@ from pyspark.sql import Window
 
 from cadenza.llm.skew import checkpointed, schema_of, spread_join
 from cadenza.llm.words import Words, mix, text_chunks, windows
+from cadenza.operators.basic import may_match
 
 SMALL = 16  # sets up to this size have all their shingles as signatures
 
@@ -107,6 +108,11 @@ def bitmap(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(out)
 
 
+def set_names(sets: list[np.ndarray]) -> np.ndarray:
+    """A hash of each set, equal for equal sets."""
+    return np.array([int(mix(s).sum(dtype=np.uint64)) for s in sets], np.uint64).view(np.int64)
+
+
 def document_nodes(docs: DataFrame, width: int, percent: int, least_share: float) -> DataFrame:
     """(doc, node, size, bits, single, joint): the set of each document, named by a hash, with its signatures."""
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, width, least_share))
@@ -117,9 +123,8 @@ def document_nodes(docs: DataFrame, width: int, percent: int, least_share: float
                 hashed, first = shingle_sets(data, places, width)
                 sets = [hashed[a:b] for a, b in zip(first, first[1:])]
                 found = [signatures(s, common.value, percent) for s in sets]
-                nodes = [int(mix(s).sum(dtype=np.uint64)) for s in sets]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc").slice(row, len(sets)), pa.array(np.array(nodes, np.uint64).view(np.int64)), pa.array([len(s) for s in sets], pa.int64()),
+                    batch.column("doc").slice(row, len(sets)), pa.array(set_names(sets)), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([bitmap(s).tobytes() for s in sets], pa.binary()),
                     *(pa.array([pair[k].view(np.int64) for pair in found], pa.list_(pa.int64())) for k in (0, 1)),
                 ], names=["doc", "node", "size", "bits", "single", "joint"])
@@ -231,13 +236,15 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for row, data, places in text_chunks(batch.column("text")):
+                for _, data, places in text_chunks(batch.column("text")):
                     hashed, first = shingle_sets(data, places, width)
-                    packed = [hashed[a:b].tobytes() for a, b in zip(first, first[1:])]
-                    yield pa.RecordBatch.from_arrays([batch.column("node").slice(row, len(packed)), pa.array(packed, pa.binary())], names=["node", "shingles"])
+                    sets = [hashed[a:b] for a, b in zip(first, first[1:])]
+                    yield pa.RecordBatch.from_arrays([pa.array(set_names(sets)), pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "shingles"])
 
-        holders = nodes.join(wanted, "node", "left_semi").select("doc", "node")
-        return plain.join(holders, "doc").select("node", "text").mapInArrow(run, "node long, shingles binary").dropDuplicates(["node"])
+        holders = checkpointed(nodes.join(wanted, "node", "left_semi").select("doc"))
+        # Most texts are left out where they are read, before the join would move them.
+        likely_held = plain.filter(may_match("doc", holders, "doc"))
+        return likely_held.join(holders, "doc", "left_semi").select("text").mapInArrow(run, "node long, shingles binary")
 
     def linked(pairs: DataFrame) -> DataFrame:
         likely = checkpointed(possible(pairs.distinct(), nodes, percent))

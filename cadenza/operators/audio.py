@@ -149,8 +149,9 @@ def segment_audio(clipped: DataFrame, seconds: int = SEGMENT_SECONDS) -> DataFra
     )
 
 
-def clip_names(probed: DataFrame, clip_seconds: int = CLIP_SECONDS, seconds: int = SEGMENT_SECONDS) -> DataFrame:
-    """Names of the clips segmenting would produce, from header information alone."""
+def clip_names(probed: DataFrame, clip_seconds: int = CLIP_SECONDS, seconds: int = SEGMENT_SECONDS,
+               keep_path: bool = False) -> DataFrame:
+    """Names of the clips segmenting would produce, from header information alone; with ``keep_path``, also their paths."""
     ok = probed.filter(F.col("error").isNull() & (F.col("frames") > 0))
     kept = F.least(F.col("frames"), F.col("sample_rate").cast("long") * clip_seconds)
     count = F.ceil(kept / (F.col("sample_rate").cast("long") * seconds)).cast("int")
@@ -158,7 +159,8 @@ def clip_names(probed: DataFrame, clip_seconds: int = CLIP_SECONDS, seconds: int
     return parts.select(
         F.concat(last_dot_stem(base_name("path")), F.lit("_parte_"), F.format_string("%03d", F.col("part"))).alias(
             "clip_name"
-        )
+        ),
+        *(["path"] if keep_path else []),
     ).distinct()
 
 
@@ -356,3 +358,39 @@ def encode_clips(clips: DataFrame, encoder_factory: Callable[[], Callable] = def
             yield pd.DataFrame(out, columns=["clip_name", "latent", "shape", "error"])
 
     return clips.select("clip_name", "sample_rate", "samples").mapInPandas(encode, LATENT_SCHEMA)
+
+
+def frame_energy_encoder(frames: int = 256, shape: tuple[int, int] = (64, 4)) -> Callable[[], Callable]:
+    """An encoder factory: the root mean square of ``frames`` equal parts of a clip, as an array of ``shape``."""
+
+    def encode(samples: np.ndarray, sample_rate: int) -> np.ndarray:
+        y = np.asarray(samples, dtype=np.float64)
+        if len(y) < frames:
+            raise ValueError(f"clip of {len(y)} samples is too short for {frames} frames")
+        edges = np.arange(frames + 1) * len(y) // frames
+        return np.sqrt(np.add.reduceat(y * y, edges[:-1]) / np.diff(edges)).reshape(shape)
+
+    return lambda: encode
+
+
+def complete_latents(media: DataFrame, latents: DataFrame, encoder_factory: Callable[[], Callable] = default_encoder) -> DataFrame:
+    """(clip_name, source, latent, shape, error) of every clip; only clips without a good latent are encoded.
+
+    ``source`` is ``'kept'``, ``'new'`` or ``'failed'``.  Of clips that share
+    a name the one of lowest path counts.  Clips are named from file headers,
+    so recordings whose clips are all encoded are not decoded at all.
+    """
+    probed = probe_audio(media)
+    named = clip_names(probed, keep_path=True).groupBy("clip_name").agg(F.min("path").alias("path"))
+    good = latents.filter(F.col("latent").isNotNull() & F.col("error").isNull()).groupBy("clip_name").agg(
+        F.min_by(F.struct("latent", "shape"), F.struct("shape", "latent")).alias("known"))
+    clips = named.join(good, "clip_name", "left")
+    todo = clips.filter(F.col("known").isNull()).select("path", "clip_name", F.concat_ws("\n", "path", "clip_name").alias("clip"))
+    chosen = segment_audio(clip_audio(decode_audio(media.filter(may_match("path", todo, "path")))))
+    chosen = chosen.withColumn("clip_name", F.concat_ws("\n", "path", "clip_name"))
+    encoded = encode_clips(chosen.filter(may_match("clip_name", todo, "clip")), encoder_factory).withColumnRenamed("clip_name", "clip")
+    new = todo.join(encoded, "clip", "left").select(
+        "clip_name", F.when(F.col("error").isNull(), "new").otherwise("failed").alias("source"), "latent", "shape", "error")
+    kept = clips.filter(F.col("known").isNotNull()).select(
+        "clip_name", F.lit("kept").alias("source"), "known.latent", "known.shape", F.lit(None).cast("string").alias("error"))
+    return kept.unionByName(new)

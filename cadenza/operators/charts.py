@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.functions.text import strip_text
 from cadenza.operators.basic import salted_join
 from cadenza.operators.coverage import top_k
 
@@ -202,3 +203,76 @@ def genre_share_by_decade(chart: DataFrame, country: str) -> DataFrame:
     return per.join(totals, "decade").select(
         "decade", "genre", "entries", (F.col("entries") / F.col("decade_rows")).alias("share")
     )
+
+
+# Spellings that an artist lookup's area and tags are matched with, without regard to case.
+COUNTRIES = ("Brazil", "United States", "United Kingdom", "Portugal", "Argentina", "Colombia", "Puerto Rico", "Canada",
+             "Angola", "Sweden", "Mexico", "Jamaica", "France", "Germany", "Australia")
+PLACES = {"Brasil": "Brazil", "Rio de Janeiro": "Brazil", "São Paulo": "Brazil", "Minas Gerais": "Brazil",
+          "Bahia": "Brazil", "Nashville": "United States"}
+GENRES = ("pop", "folk", "rock", "hip hop", "jazz", "rap", "samba", "sertanejo", "funk")
+
+
+def artist_profiles(artist_hits: DataFrame, countries: Iterable[str] = COUNTRIES, places: dict[str, str] = PLACES,
+                    genres: Iterable[str] = GENRES) -> DataFrame:
+    """One usable country and genre per looked-up artist, with the raw ``area`` and ``tags`` of the best hit.
+
+    The country is the listed one that the area names, or in which the listed
+    place lies; the genre is the first tag that is a listed one.  Case and
+    white space around a value don't count.  What matches nothing is 'Unknown'.
+    """
+    def known(values: dict[str, str]) -> F.Column:
+        return F.create_map(*(F.lit(x) for name, value in values.items() for x in (name.lower(), value)))
+
+    def plain(text) -> F.Column:
+        return F.lower(strip_text(text))
+
+    areas = known({**{name: name for name in countries}, **places})
+    labels = known({name: name for name in genres})
+    best = artist_hits.groupBy("artist").agg(F.min_by(F.struct("area", "tags"), "rank").alias("hit")).select("artist", "hit.*")
+    found = F.filter(F.transform("tags", lambda tag: F.try_element_at(labels, plain(tag))), lambda genre: genre.isNotNull())
+    return best.select(
+        "artist", F.coalesce(F.try_element_at(areas, plain("area")), F.lit("Unknown")).alias("country"),
+        F.coalesce(F.get(found, F.lit(0)), F.lit("Unknown")).alias("genre"), "area", "tags",
+    )
+
+
+def weekly_runs(weekly: DataFrame) -> DataFrame:
+    """Each unbroken run of weeks that a song spent on a weekly chart, with its best rank.
+
+    A song is a chart, song and artist, all not null.  Its weeks, numbered in
+    order, keep the same distance to their dates for as long as none is
+    missing, which names the run.
+    """
+    songs = ["chart", "song", "artist"]
+    weeks = weekly.dropna(subset=["song", "artist"]).groupBy(*songs, "chart_date").agg(F.min("rank").alias("rank"))
+    number = F.row_number().over(Window.partitionBy(*songs).orderBy("chart_date"))
+    numbered = weeks.withColumn("run", F.date_sub("chart_date", 7 * number))
+    return numbered.groupBy(*songs, "run").agg(
+        F.min("chart_date").alias("first_week"), F.max("chart_date").alias("last_week"),
+        F.min("rank").alias("peak_rank"), F.count(F.lit(1)).alias("weeks"),
+    ).drop("run")
+
+
+def market_debut_lags(market_weekly: DataFrame) -> DataFrame:
+    """For each ordered pair of markets: the songs that charted first in one, and by how many weeks on average.
+
+    A song's debuts are gathered first, at most one per market, so pairs are
+    formed within one short list per song.
+    """
+    debuts = market_weekly.dropna(subset=["song", "artist", "market"]).groupBy("song", "artist", "market").agg(F.min("chart_date").alias("debut"))
+    songs = debuts.groupBy("song", "artist").agg(F.collect_list(F.struct("market", "debut")).alias("debuts"))
+    first = songs.select("debuts", F.explode("debuts").alias("a"))
+    pairs = first.select("a", F.explode("debuts").alias("b")).filter(F.col("a.debut") < F.col("b.debut"))
+    return pairs.groupBy(F.col("a.market").alias("leader"), F.col("b.market").alias("follower")).agg(
+        F.count(F.lit(1)).alias("songs"), (F.avg(F.date_diff("b.debut", "a.debut")) / 7).alias("mean_lag_weeks"))
+
+
+def genre_exports(market_weekly: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Songs on each market's weekly charts by artists of another known country, per genre, with their share."""
+    songs = market_weekly.dropna(subset=["song", "artist"]).select("market", "song", "artist").distinct()
+    known = profiles.filter(F.col("country") != "Unknown").select("artist", F.col("country").alias("origin"), "genre")
+    foreign = salted_join(songs, known, "artist", "inner").filter(F.col("origin") != F.col("market"))
+    counts = foreign.groupBy("origin", "market", "genre").agg(F.count(F.lit(1)).alias("songs"))
+    total = F.sum("songs").over(Window.partitionBy("origin", "market"))
+    return counts.withColumn("share", F.col("songs") / total)

@@ -216,3 +216,18 @@ def chart_download_report(chart: DataFrame, search_hits: DataFrame, files: DataF
         .otherwise(F.lit("failed"))
     )
     return out.select("song_key", "link", status.alias("status"))
+
+
+def retry_report(candidates: DataFrame, files: DataFrame, retry_files: DataFrame, folder: str = DOWNLOAD_FOLDER) -> DataFrame:
+    """Whether the audio of each retry candidate (song_key, link) landed in a second download run.
+
+    ``'already there'`` when the first listing holds ``<key>.mp3``, else
+    ``'recovered'`` when the second does, else ``'failed'``.
+    """
+    def landed(listing: DataFrame, name: str) -> DataFrame:
+        mp3 = listing.filter((F.col("folder") == folder) & F.col("filename").endswith(".mp3"))
+        return mp3.select(F.expr("left(filename, char_length(filename) - 4)").alias("song_key"), F.lit(True).alias(name)).distinct()
+
+    out = candidates.join(landed(files, "before"), "song_key", "left").join(landed(retry_files, "after"), "song_key", "left")
+    status = F.when(F.col("before"), "already there").when(F.col("after"), "recovered").otherwise("failed")
+    return out.select("song_key", "link", status.alias("status"))

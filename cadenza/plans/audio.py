@@ -9,7 +9,7 @@ from cadenza.operators import audio as au
 from cadenza.operators import matching as m
 from cadenza.operators.basic import split_rejects
 from cadenza.plans.catalogue import scored_table
-from cadenza.sources.outputs import exists, job_dir
+from cadenza.sources.outputs import exists, job_dir, materialize, run_dir
 from cadenza.sources.tables import Tables
 
 
@@ -121,3 +121,20 @@ def encode_clips(spark: SparkSession, root: str) -> DataFrame:
     """One latent per ten-second clip from the default band-energy encoder."""
     clips = au.segment_audio(au.clip_audio(au.decode_audio(Tables(spark, root).media)))
     return au.encode_clips(clips)
+
+
+def run_latent_backfill(spark: SparkSession, root: str, out_dir: str, encoder_factory=au.default_encoder) -> DataFrame:
+    """Write the completed latent table, and failed clips with their error, under ``out_dir``.
+
+    ``encoder_factory`` is the caller's own: called once per task, it returns
+    a function from (samples, sample rate) to an array.
+    """
+    t = Tables(spark, root)
+    latents = materialize(au.complete_latents(t.media, t.latents, encoder_factory), f"{out_dir}/latents")
+    latents.filter("source = 'failed'").select("clip_name", "error").write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    return latents.select("clip_name", "source", "latent", "shape")
+
+
+def latent_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Latents of all clips: good ones kept, the others from an encoder of frame energies, written as a table."""
+    return run_latent_backfill(spark, root, run_dir(spark, "latent_backfill"), au.frame_energy_encoder())

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import charts as ch
+from cadenza.sources.csv import read_text_csv
 from cadenza.sources.outputs import materialize, run_dir
-from cadenza.sources.tables import Tables
+from cadenza.sources.tables import CHART_ENTRIES, Tables
 
 
 # Expected results as DuckDB SQL over views named after the tables, used by the tests.
@@ -86,6 +89,55 @@ SELECT year, count(DISTINCT replace(song || '-' || artist, ' ', '')) AS songs FR
 WHERE song IS NOT NULL AND artist IS NOT NULL GROUP BY year"""
 
 
+WEEKLY_CHART_RUNS_SQL = """
+WITH weeks AS (
+    SELECT chart, song, artist, chart_date, min(rank) AS rank FROM (
+        SELECT chart, song, artist, chart_date, rank FROM weekly_chart
+        UNION ALL SELECT chart, song, artist, chart_date, rank FROM market_weekly_chart)
+    WHERE song IS NOT NULL AND artist IS NOT NULL GROUP BY ALL
+), starts AS (
+    SELECT *, CASE WHEN chart_date - lag(chart_date) OVER w = 7 THEN 0 ELSE 1 END AS new
+    FROM weeks WINDOW w AS (PARTITION BY chart, song, artist ORDER BY chart_date)
+), runs AS (
+    SELECT *, sum(new) OVER (PARTITION BY chart, song, artist ORDER BY chart_date) AS run FROM starts
+)
+SELECT chart, song, artist, min(chart_date) AS first_week, max(chart_date) AS last_week,
+       min(rank) AS peak_rank, count(*) AS weeks
+FROM runs GROUP BY chart, song, artist, run"""
+MARKET_DEBUT_LAGS_SQL = """
+WITH debuts AS (
+    SELECT song, artist, market, min(chart_date) AS debut FROM market_weekly_chart
+    WHERE song IS NOT NULL AND artist IS NOT NULL GROUP BY ALL
+)
+SELECT a.market AS leader, b.market AS follower, count(*) AS songs, avg(b.debut - a.debut) / 7 AS mean_lag_weeks
+FROM debuts a JOIN debuts b ON a.song = b.song AND a.artist = b.artist AND a.debut < b.debut GROUP BY ALL"""
+_PROFILES_CTE = """
+WITH hits AS (
+    SELECT * FROM artist_hits QUALIFY row_number() OVER (PARTITION BY artist ORDER BY rank) = 1
+), countries AS (
+    SELECT unnest(['Brazil', 'United States', 'United Kingdom', 'Portugal', 'Argentina', 'Colombia', 'Puerto Rico',
+                   'Canada', 'Angola', 'Sweden', 'Mexico', 'Jamaica', 'France', 'Germany', 'Australia']) AS country
+), areas AS (
+    SELECT lower(country) AS area, country FROM countries
+    UNION ALL SELECT lower(unnest(['Brasil', 'Rio de Janeiro', 'São Paulo', 'Minas Gerais', 'Bahia'])), 'Brazil'
+    UNION ALL SELECT 'nashville', 'United States'
+), profiles AS (
+    SELECT h.artist, coalesce(a.country, 'Unknown') AS country,
+           coalesce(list_filter(list_transform(h.tags, lambda t: lower(trim(t))), lambda t: t IN (
+               'pop', 'folk', 'rock', 'hip hop', 'jazz', 'rap', 'samba', 'sertanejo', 'funk'))[1], 'Unknown') AS genre
+    FROM hits h LEFT JOIN areas a ON lower(trim(h.area)) = a.area
+)
+"""
+ARTIST_PROFILES_SQL = _PROFILES_CTE + "SELECT artist, country, genre FROM profiles"
+GENRE_EXPORTS_SQL = _PROFILES_CTE + """, songs AS (
+    SELECT DISTINCT market, song, artist FROM market_weekly_chart WHERE song IS NOT NULL AND artist IS NOT NULL
+), counts AS (
+    SELECT p.country AS origin, s.market, p.genre, count(*) AS songs
+    FROM songs s JOIN profiles p USING (artist) WHERE p.country NOT IN ('Unknown', s.market) GROUP BY ALL
+)
+SELECT *, songs / sum(songs) OVER (PARTITION BY origin, market) AS share FROM counts"""
+
+
 def country_year_counts(spark: SparkSession, root: str, country: str = "Brazil") -> DataFrame:
     """Distinct chart rows of one country per year."""
     return ch.country_year_counts(Tables(spark, root).chart_entries, country)
@@ -174,3 +226,51 @@ def country_share_by_decade(spark: SparkSession, root: str) -> DataFrame:
 def genre_share_by_decade(spark: SparkSession, root: str, country: str = "Brazil") -> DataFrame:
     """Share of each genre among one country's chart rows with a genre, per decade."""
     return ch.genre_share_by_decade(Tables(spark, root).chart_entries, country)
+
+
+def run_artist_profiles(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write the artist table, and those left with an unknown country or genre to a review table, under ``out_dir``."""
+    profiles = materialize(ch.artist_profiles(Tables(spark, root).artist_hits), f"{out_dir}/profiles")
+    unknown = (F.col("country") == "Unknown") | (F.col("genre") == "Unknown")
+    profiles.filter(unknown).write.mode("overwrite").parquet(f"{out_dir}/review")
+    return profiles.select("artist", "country", "genre")
+
+
+def artist_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """One usable country and genre per looked-up artist, written as a table."""
+    return run_artist_profiles(spark, root, run_dir(spark, "artist_profiles"))
+
+
+def weekly_chart_runs(spark: SparkSession, root: str) -> DataFrame:
+    """How long songs stay on weekly charts: each unbroken run of weeks with its peak."""
+    t = Tables(spark, root)
+    columns = ["chart", "chart_date", "rank", "song", "artist"]
+    return ch.weekly_runs(t.weekly_chart.select(*columns).unionByName(t.market_weekly_chart.select(*columns)))
+
+
+def market_debut_lags(spark: SparkSession, root: str) -> DataFrame:
+    """Which markets' charts pick songs up first, and by how long."""
+    return ch.market_debut_lags(Tables(spark, root).market_weekly_chart)
+
+
+def genre_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Which genres each country exports to each foreign market's charts, and in what proportion."""
+    t = Tables(spark, root)
+    return ch.genre_exports(t.market_weekly_chart, ch.artist_profiles(t.artist_hits))
+
+
+def run_chart_import(spark: SparkSession, folders: list[str], out_dir: str) -> DataFrame:
+    """Load chart exports from folders of CSV files into the typed chart table under ``out_dir``.
+
+    Columns are found by their header names, which may have another order in
+    each folder.  Records whose year or position is no whole number are
+    written to a rejects table as they came.  Null and empty text are null.
+    """
+    names = CHART_ENTRIES.names
+    text = reduce(DataFrame.unionByName, (read_text_csv(spark, folder, names) for folder in folders))
+    text = materialize(text, f"{out_dir}/records")
+    whole = F.col("year").rlike("^-?[0-9]+$") & F.col("position").rlike("^-?[0-9]+$")
+    whole = F.coalesce(whole & F.col("year").try_cast("int").isNotNull() & F.col("position").try_cast("int").isNotNull(), F.lit(False))
+    text.filter(~whole).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    typed = text.filter(whole).select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in CHART_ENTRIES))
+    return materialize(typed, f"{out_dir}/chart")

@@ -121,6 +121,12 @@ RETRY_CANDIDATES_SQL = _SLOTS_CTE + """, hits AS (
 )
 SELECT m.song_key, h.link, count(*) AS rows
 FROM missing m JOIN hits h ON h.search_text = m.song_key GROUP BY m.song_key, h.link"""
+MISSING_RETRY_REPORT_SQL = f"""
+SELECT song_key, link,
+       CASE WHEN song_key || '.mp3' IN (SELECT filename FROM files WHERE folder = 'downloaded_audios') THEN 'already there'
+            WHEN song_key || '.mp3' IN (SELECT filename FROM retry_files WHERE folder = 'downloaded_audios') THEN 'recovered'
+            ELSE 'failed' END AS status
+FROM ({RETRY_CANDIDATES_SQL})"""
 CHART_DOWNLOAD_REPORT_SQL = """
 WITH keys AS (
     SELECT DISTINCT replace(song || '-' || artist, ' ', '') AS song_key
@@ -276,3 +282,17 @@ def run_chart_download_report(spark: SparkSession, root: str, out_dir: str) -> D
 def chart_download_report(spark: SparkSession, root: str) -> DataFrame:
     """Per chart key, its top video link and whether its audio landed, written as a table."""
     return run_chart_download_report(spark, root, run_dir(spark, "chart_download_report"))
+
+
+def run_missing_retry_report(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write the retry report and its songs per status under ``out_dir``."""
+    t = Tables(spark, root)
+    candidates = cov.retry_candidates(cov.missing_songs(t.chart_entries, t.files), t.search_hits)
+    report = materialize(cov.retry_report(candidates.select("song_key", "link"), t.files, t.retry_files), f"{out_dir}/report")
+    write_table_csv(report.groupBy("status").agg(F.count(F.lit(1)).alias("songs")), f"{out_dir}/status_counts_csv")
+    return report
+
+
+def missing_retry_report(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each retry candidate's audio landed in the second download run, written as a table."""
+    return run_missing_retry_report(spark, root, run_dir(spark, "missing_retry_report"))

@@ -38,6 +38,15 @@ def write_table_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
+def read_text_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The named columns of header CSV files as text, in any order of columns; empty text is null.
+
+    All files of ``path`` have the same header.
+    """
+    raw = spark.read.options(**_READ_OPTIONS).option("inferSchema", "false").csv(path)
+    return raw.select(*(F.nullif(F.col(f"`{name}`"), F.lit("")).alias(name) for name in columns))
+
+
 CATALOGUE_TEXT = T.StructType(
     [T.StructField("title", T.StringType()), T.StructField("author", T.StringType()),
      T.StructField("year", T.StringType())]

@@ -27,6 +27,9 @@ WEEKLY_CHART = _schema(
     ("chart", S), ("chart_date", T.DateType()), ("rank", I), ("song", S), ("artist", S),
     ("last_week", I), ("peak_rank", I), ("weeks_on_board", I),
 )
+MARKET_WEEKLY_CHART = _schema(
+    ("chart", S), ("market", S), ("chart_date", T.DateType()), ("rank", I), ("song", S), ("artist", S)
+)
 ARTIST_HITS = _schema(("artist", S), ("rank", I), ("area", S), ("tags", T.ArrayType(S)), ("fetched_at", TS))
 WEB_PAGES = _schema(("url", S), ("fetched_at", TS), ("status_code", I), ("html", S))
 SEARCH_HITS = _schema(
@@ -42,10 +45,12 @@ LATENTS = _schema(
 SCHEMAS: dict[str, T.StructType] = {
     "chart_entries": CHART_ENTRIES,
     "weekly_chart": WEEKLY_CHART,
+    "market_weekly_chart": MARKET_WEEKLY_CHART,
     "artist_hits": ARTIST_HITS,
     "web_pages": WEB_PAGES,
     "search_hits": SEARCH_HITS,
     "files": FILES,
+    "retry_files": FILES,
     "playlist_payloads": PLAYLIST_PAYLOADS,
     "media": MEDIA,
     "latents": LATENTS,

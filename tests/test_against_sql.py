@@ -43,6 +43,11 @@ CASES = {
     "enriched_country_year_counts": (charts.enriched_country_year_counts, charts.ENRICHED_COUNTRY_YEAR_COUNTS_SQL),
     "country_share_by_decade": (charts.country_share_by_decade, charts.COUNTRY_SHARE_BY_DECADE_SQL),
     "genre_share_by_decade": (charts.genre_share_by_decade, charts.GENRE_SHARE_BY_DECADE_SQL),
+    "artist_profiles": (charts.artist_profiles, charts.ARTIST_PROFILES_SQL),
+    "weekly_chart_runs": (charts.weekly_chart_runs, charts.WEEKLY_CHART_RUNS_SQL),
+    "market_debut_lags": (charts.market_debut_lags, charts.MARKET_DEBUT_LAGS_SQL),
+    "genre_exports": (charts.genre_exports, charts.GENRE_EXPORTS_SQL),
+    "missing_retry_report": (coverage.missing_retry_report, coverage.MISSING_RETRY_REPORT_SQL),
     "duplicate_file_plan": (catalogue.duplicate_file_plan, catalogue.DUPLICATE_FILE_PLAN_SQL),
     "clean_video_titles": (catalogue.clean_video_titles, catalogue.CLEAN_VIDEO_TITLES_SQL),
     "admit_media": (audio.admit_media, audio.ADMIT_MEDIA_SQL),

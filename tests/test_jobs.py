@@ -86,3 +86,46 @@ def test_beat_job_resumes(spark, scratch):
     pq.write_table(media.set_column(at, media.schema.field(at), pa.array([b"gone"] * len(media), pa.binary())), f"{root}/media.parquet")
     spark.catalog.clearCache()
     assert sorted(audio.run_beat_extraction(spark, root, f"{scratch}/out").collect()) == first
+
+
+def test_chart_import_from_two_layouts(spark, scratch):
+    from cadenza.sources.csv import write_table_csv
+
+    text = 'a "quoted", name\\ with\nbreaks '
+    rows = [("c", "1990", "1", text, "NA", None, " rock "), ("c", "1990", "1", text, "NA", None, " rock "),
+            ("c", "n/a", "2", "x", "y", "", None), ("c", "1991", "2.0", "x", "y", "", None), (None, "-5", "3", "", "é", "", "%")]
+    names = ["chart", "year", "position", "song", "artist", "country", "genre"]
+    for i, part in enumerate((rows[:3], rows[3:])):
+        frame = spark.createDataFrame(part, ", ".join(f"{name} string" for name in names))
+        write_table_csv(frame.select(*(names[::-1] if i else names)), f"{scratch}/csv{i}")
+    chart = charts.run_chart_import(spark, [f"{scratch}/csv0", f"{scratch}/csv1"], f"{scratch}/out")
+    assert sorted(map(tuple, chart.collect()), key=str) == sorted([
+        ("c", 1990, 1, text, "NA", None, " rock "), ("c", 1990, 1, text, "NA", None, " rock "), (None, -5, 3, None, "é", None, "%")], key=str)
+    assert {r.position for r in spark.read.parquet(f"{scratch}/out/rejects").collect()} == {"2", "2.0"}
+
+
+def test_latent_backfill_encodes_only_what_is_missing(spark, scratch):
+    import numpy as np
+
+    from cadenza.operators import audio as au
+    from cadenza.sources.tables import Tables
+
+    root = data_root("sf0.01")
+    out = {r.clip_name: r for r in audio.run_latent_backfill(spark, root, scratch, au.frame_energy_encoder()).collect()}
+    t = Tables(spark, root)
+    clips = {}
+    for clip in au.segment_audio(au.clip_audio(au.decode_audio(t.media))).collect():
+        clips[clip.clip_name] = min(clips.get(clip.clip_name, clip), clip, key=lambda c: c.path)
+    good = {r.clip_name: r for r in t.latents.filter("latent IS NOT NULL AND error IS NULL").collect()}
+    assert out.keys() == clips.keys()
+    for name, row in out.items():
+        if name in good:
+            assert (row.source, row.latent) == ("kept", good[name].latent)
+        elif len(clips[name].samples) < 256:
+            assert (row.source, row.latent, row.shape) == ("failed", None, None)
+        else:
+            n = len(clips[name].samples)
+            parts = [clips[name].samples[i * n // 256:(i + 1) * n // 256] for i in range(256)]
+            assert row.source == "new" and row.shape == [64, 4]
+            assert np.allclose(row.latent, [np.sqrt(np.mean(np.square(part))) for part in parts], atol=1e-6)
+    assert spark.read.parquet(f"{scratch}/rejects").count() == sum(r.source == "failed" for r in out.values())

@@ -161,33 +161,20 @@ def dp_beats(onset: np.ndarray, period: float, tightness: float = 100.0) -> np.n
             back[t] = prev[ok][j]
         else:
             cum[t] = local[t]
-    is_max = np.zeros(n, dtype=bool)
-    if n >= 3:
-        is_max[1:-1] = (cum[1:-1] > cum[:-2]) & (cum[1:-1] >= cum[2:])
-    is_max[-1] = n == 1 or cum[-1] > cum[-2]
-    if not np.any(is_max):
-        return np.zeros(0, dtype=np.int64)
-    median = np.median(cum[is_max])
-    tail = int(np.flatnonzero(is_max & (cum * 2 > median)).max(initial=-1))
-    if tail < 0:
-        tail = int(np.argmax(cum))
-    beats = [tail]
+    # The last beat is the best-scoring frame of the last beat interval; the others follow from it.
+    beats = [n - 1 - int(np.argmax(cum[::-1][:max(1, half)]))]
     while back[beats[-1]] >= 0:
         beats.append(int(back[beats[-1]]))
-    beats = np.array(beats[::-1], dtype=np.int64)
-    return _trim_weak_edges(local, beats)
-
-
-def _trim_weak_edges(local: np.ndarray, beats: np.ndarray) -> np.ndarray:
-    """Drop leading and trailing beats whose smoothed onset strength is weak."""
-    if beats.size == 0:
-        return beats
-    strength = np.convolve(local[beats], np.hanning(5)[1:-1], mode="same")
-    threshold = 0.5 * np.sqrt(np.mean(strength ** 2))
-    strong = np.flatnonzero(strength > threshold)
-    if strong.size == 0:
-        return beats[:0]
-    return beats[strong[0]:strong[-1] + 1]
+    return sounding_beats(local, np.array(beats[::-1], dtype=np.int64))
+
+
+def sounding_beats(strength: np.ndarray, beats: np.ndarray, least: float = 0.25) -> np.ndarray:
+    """``beats`` from the first to the last with an onset: a beat counts as heard from ``least`` of the upper quartile on.
+
+    The search lays beats at an even pace through silence before and after the music too.
+    """
+    heard = np.flatnonzero(strength[beats] >= least * np.quantile(strength[beats], 0.75)) if beats.size else beats
+    return beats[heard[0]:heard[-1] + 1] if heard.size else beats[:0]
 
 
 def track_beats(samples, sr: int) -> tuple[float | None, np.ndarray]:

@@ -1,4 +1,4 @@
-"""Small table operators shared by the workflows: projection, union, previews, repeats."""
+"""Small table operators shared by the workflows: projection, union, rejects and joins on skewed keys."""
 
 from __future__ import annotations
 
@@ -27,28 +27,6 @@ def union_sources(*frames: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def first_rows(df: DataFrame, order_by: list, n: int = 5) -> DataFrame:
-    """The first ``n`` rows in ``order_by``; a per-partition top-n, then a merge."""
-    return df.orderBy(*order_by).limit(n)
-
-
-def repeats(df: DataFrame) -> DataFrame:
-    """Each repeat of a row after its first occurrence (``copies - 1`` rows per distinct row).
-
-    Rows are counted with a partial aggregate and the extra copies rebuilt
-    with ``explode``, so a row repeated millions of times never lands in one
-    task as a window partition would.
-    """
-    counts = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies")).filter(F.col("__copies") > 1)
-    extra = counts.select("*", F.explode(F.sequence(F.lit(2), F.col("__copies"))).alias("__n"))
-    return extra.drop("__copies", "__n")
-
-
-def distinct_links(links: DataFrame, column: str = "url") -> DataFrame:
-    """The distinct URLs, sorted."""
-    return links.select(column).distinct().orderBy(column)
-
-
 def split_rejects(df: DataFrame, error: str = "error") -> tuple[DataFrame, DataFrame]:
     """Rows without an error, and the rejects that carry one (both keep every column).
 

@@ -24,11 +24,6 @@ from cadenza.operators.reports import best_hits
 DOWNLOAD_FOLDER = "downloaded_audios"
 
 
-def dedupe_rows(df: DataFrame) -> DataFrame:
-    """Remove whole-row duplicates; nulls compare equal."""
-    return df.distinct()
-
-
 def find_duplicate_rows(df: DataFrame) -> DataFrame:
     """Each distinct row that occurs more than once, with its number of ``copies``."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)

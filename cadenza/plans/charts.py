@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import charts as ch
+from cadenza.operators.basic import project, union_sources
 from cadenza.sources.csv import read_text_csv
 from cadenza.sources.outputs import materialize, run_dir
 from cadenza.sources.tables import CHART_ENTRIES, Tables
@@ -245,7 +244,7 @@ def weekly_chart_runs(spark: SparkSession, root: str) -> DataFrame:
     """How long songs stay on weekly charts: each unbroken run of weeks with its peak."""
     t = Tables(spark, root)
     columns = ["chart", "chart_date", "rank", "song", "artist"]
-    return ch.weekly_runs(t.weekly_chart.select(*columns).unionByName(t.market_weekly_chart.select(*columns)))
+    return ch.weekly_runs(union_sources(*(project(table, keep=columns) for table in (t.weekly_chart, t.market_weekly_chart))))
 
 
 def market_debut_lags(spark: SparkSession, root: str) -> DataFrame:
@@ -267,7 +266,7 @@ def run_chart_import(spark: SparkSession, folders: list[str], out_dir: str) -> D
     written to a rejects table as they came.  Null and empty text are null.
     """
     names = CHART_ENTRIES.names
-    text = reduce(DataFrame.unionByName, (read_text_csv(spark, folder, names) for folder in folders))
+    text = union_sources(*(read_text_csv(spark, folder, names) for folder in folders))
     text = materialize(text, f"{out_dir}/records")
     whole = F.col("year").rlike("^-?[0-9]+$") & F.col("position").rlike("^-?[0-9]+$")
     whole = F.coalesce(whole & F.col("year").try_cast("int").isNotNull() & F.col("position").try_cast("int").isNotNull(), F.lit(False))

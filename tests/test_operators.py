@@ -48,12 +48,8 @@ def test_missing_song_in_two_years_gives_two_rows(spark):
 
 def test_basic_operators(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (1, "a"), (2, "b")], "k int, v string")
-    assert sorted(tuple(r) for r in basic.repeats(df).collect()) == [(1, "a"), (1, "a")]
     assert basic.project(df, keep=["v"], add={"one": 1}).columns == ["v", "one"]
     assert basic.union_sources(df, df, df).count() == 12
-    assert [r.k for r in basic.first_rows(df, [F.desc("k")], 2).collect()] == [2, 1]
-    links = spark.createDataFrame([("b",), ("a",), ("b",)], "url string")
-    assert [r.url for r in basic.distinct_links(links).collect()] == ["a", "b"]
 
 
 def test_frames_to_seconds(spark):

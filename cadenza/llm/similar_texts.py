@@ -14,8 +14,8 @@ the prefix is extended to twice that number, and two, of common shingles.
 Small sets could lose all their pairs and use single shingles as well.
 
 Identical sets are one node.  The nodes that share a signature are first
-compared with the smallest of them only, which joins most of a large group by
-few links.  What is still apart is then compared pair by pair, so no link
+compared with one of them only, then with another, which joins a large group
+by few links.  What is still apart is then compared pair by pair, so no link
 between different groups is missed.
 """
 
@@ -33,6 +33,7 @@ from cadenza.llm.skew import checkpointed, schema_of, spread_join
 from cadenza.llm.words import Words, mix, text_chunks, windows
 from cadenza.operators.basic import may_match
 
+BINS = 1 << 21
 SMALL = 16  # sets up to this size have all their shingles as signatures
 
 
@@ -49,46 +50,50 @@ def shingle_sets(data: np.ndarray, places: np.ndarray, width: int) -> tuple[np.n
     return hashed[new], np.searchsorted(text[new], np.arange(len(places)))
 
 
-def common_shingles(docs: DataFrame, width: int, least_share: float, group: int = 2_000_000) -> np.ndarray:
-    """Shingles in at least ``least_share`` of the documents, as far as they repeat within groups of neighbours.
+def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
+    """For each of a fixed number of hash bins, whether a shingle in it may be common.
 
-    Each task counts its documents in groups of ``group`` shingles and reports
-    those found three times or more.  There are at most mean set size /
-    least_share of them, however large the corpus.  Which shingles count as
-    common decides the speed, never the result.
+    Every task counts the shingles of its documents per bin, and the counts
+    are added up part by part.  A bin stands out if it holds clearly more than
+    chance deals out, so no other bin has a shingle in more documents than
+    that.  Which shingles count as common decides the speed, never the result.
     """
+    parts = 64
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, texts = [], 0, 0
-
-        def report() -> pa.RecordBatch:
-            found, n = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
-            found, n = found[n > 2], n[n > 2]
-            return pa.RecordBatch.from_arrays([pa.array([None, *found.view(np.int64).tolist()], pa.int64()), pa.array([texts, *n.tolist()], pa.int64())], names=["shingle", "n"])
-
+        total = np.zeros(BINS, np.int64)
         for batch in batches:
             for _, data, places in text_chunks(batch.column("text")):
                 hashed, _ = shingle_sets(data, places, width)
-                held.append(hashed)
-                size, texts = size + len(hashed), texts + len(places) - 1
-                if size >= group:
-                    yield report()
-                    held, size, texts = [], 0, 0
-        yield report()
+                total += np.bincount(bin_of(hashed), minlength=BINS)
+        packed = [part.tobytes() for part in np.split(np.minimum(total, 65535).astype(np.uint16), parts)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array(packed, pa.binary())], names=["part", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), np.uint16).astype(np.int64)
+        if sums:
+            yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], names=["part", "counts"])
 
-    counted = checkpointed(docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")))
-    total = counted.filter("shingle IS NULL").first()
-    found = counted.filter((F.col("n") >= least_share * (total.n if total else 0)) & F.col("shingle").isNotNull()).select("shingle").toArrow()
-    return np.sort(found.column("shingle").to_numpy().view(np.uint64)) if found.num_rows else np.zeros(0, np.uint64)
+    counted = docs.select("text").mapInArrow(count, "part int, counts binary").repartition("part").mapInArrow(add, "part int, counts binary")
+    total = np.zeros(BINS, np.int64)
+    for row in counted.toLocalIterator():
+        size = BINS // parts
+        total[row.part * size:(row.part + 1) * size] += np.frombuffer(row.counts, np.int64)
+    usual = np.median(total)
+    return total > usual + 6 * np.sqrt(usual) + 2
+
+
+def bin_of(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(BINS - 1)).astype(np.int64)
 
 
 def signatures(shingles: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The signatures of a set: single shingles, and combinations of common ones."""
     n = len(shingles)
-    at = np.searchsorted(common, shingles)
-    known = np.zeros(n, bool)
-    inside = at < len(common)
-    known[inside] = common[at[inside]] == shingles[inside]
+    known = common[bin_of(shingles)]
     rare, frequent = shingles[~known], shingles[known]
     if n <= SMALL:
         single = shingles
@@ -113,9 +118,9 @@ def set_names(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([int(mix(s).sum(dtype=np.uint64)) for s in sets], np.uint64).view(np.int64)
 
 
-def document_nodes(docs: DataFrame, width: int, percent: int, least_share: float) -> DataFrame:
+def document_nodes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """(doc, node, size, bits, single, joint): the set of each document, named by a hash, with its signatures."""
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, width, least_share))
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, width))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,19 +218,20 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75,
-                   least_share: float = 0.0002) -> DataFrame:
+                   rounds: int = 8) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row: documents linked by similar sets of shingles.
 
     The set of a document holds its distinct runs of ``width`` words, with A-Z
     lower-cased; with fewer words, the whole sequence as one.  Two documents
     link if their sets have at least ``percent`` of their union in common.
     ``component_id`` is the smallest id reachable by links, the own one for a
-    document without any.  Null texts and texts without a word have an empty
+    document without any.  ``rounds`` bounds the comparisons with a single
+    holder before those of all pairs; it never changes the result.  Null texts and texts without a word have an empty
     set and no links.  Rows that share an id are documents of their own; a
     null id is larger than any other.
     """
     plain = docs.select(docs[doc_id].alias("doc"), docs[text].alias("text"))
-    found = checkpointed(document_nodes(plain, width, percent, least_share))
+    found = checkpointed(document_nodes(plain, width, percent))
     nodes = found.filter("size > 0").groupBy("node").agg(F.min("doc").alias("doc"), F.first("size").alias("size"), F.first("bits").alias("bits"))
     nodes = checkpointed(nodes)
     shared = checkpointed(shared_signatures(found).distinct())
@@ -250,11 +256,27 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         likely = checkpointed(possible(pairs.distinct(), nodes, percent))
         return checkpointed(similar(likely, sets_of(likely), percent))
 
+    def still_apart(roots: DataFrame) -> tuple[DataFrame, bool]:
+        """Holders of signatures that span several groups, and whether comparing all their pairs would cost more than a round."""
+        placed = shared.select("signature", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        sizes = placed.groupBy("signature", "root").agg(F.count("*").alias("n"))
+        several = sizes.groupBy("signature").agg(F.count("*").alias("roots"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within")).filter("roots > 1")
+        cost = several.agg(F.sum(F.col("n") * F.col("n") - F.col("within")).alias("pairs"), F.sum("n").alias("n")).first()
+        return spread_join(placed, several.select("signature"), ["signature"], F.col("node"), "inner"), (cost.pairs or 0) > 20 * (cost.n or 0)
+
     links = linked(shared.filter("node != least").select(F.col("least").alias("a"), F.col("node").alias("b")))
     roots = components(links)
-    apart = shared.join(roots, "node", "left").select("signature", "node", F.coalesce("root", "node").alias("root"))
-    several = apart.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).filter("low != high AND n > 2")
-    apart = checkpointed(spread_join(apart, several.select("signature"), ["signature"], F.col("node"), "inner"))
+    apart, many = still_apart(roots)
+    for turn in range(rounds):
+        if not many:
+            break
+        # Compare all holders with another one; those already in its group are skipped.
+        pivots = apart.groupBy("signature").agg(F.min_by(F.struct("node", "root"), F.xxhash64("node", F.lit(turn))).alias("pivot"))
+        pairs = spread_join(apart, pivots, ["signature"], F.col("node"), "inner").filter("root != pivot.root")
+        links = checkpointed(links.unionByName(linked(pairs.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")))))
+        roots = components(links)
+        apart, many = still_apart(roots)
+    apart = checkpointed(apart)
     rest = apart.select("signature", F.col("node").alias("a"), F.col("root").alias("root_a")).join(
         apart.select("signature", F.col("node").alias("b"), F.col("root").alias("root_b")), "signature").filter("a < b AND root_a != root_b")
     more = linked(rest.select("a", "b"))

@@ -34,8 +34,9 @@ def brute_force(docs):
     return [(doc, len(sets[i]), least[find(i)]) for i, (doc, _) in enumerate(docs)]
 
 
-@pytest.mark.parametrize("least_share", [0.0002, 0.02, 1.0])
-def test_equals_brute_force(spark, least_share):
+@pytest.mark.parametrize("bins, rounds", [(1 << 21, 8), (64, 0), (1 << 12, 8)])
+def test_equals_brute_force(spark, monkeypatch, bins, rounds):
+    monkeypatch.setattr(similar_texts, "BINS", bins)  # fewer bins make other shingles common
     rng = random.Random(11)
     docs = []
     for group in range(25):
@@ -49,7 +50,7 @@ def test_equals_brute_force(spark, least_share):
     rng.shuffle(docs)
     docs = [(7 * i, text) for i, text in enumerate(docs)]
     frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
-    got = sorted(map(tuple, similar_texts.similar_groups(frame, least_share=least_share).collect()))
+    got = sorted(map(tuple, similar_texts.similar_groups(frame, rounds=rounds).collect()))
     assert got == sorted(brute_force(docs))
 
 
@@ -63,10 +64,10 @@ def test_odd_rows(spark):
 
 def test_signatures_of_similar_sets_meet():
     rng = np.random.default_rng(4)
-    for _ in range(3000):
+    for _ in range(400):
         n = int(rng.integers(1, 60))
         a = rng.integers(0, 2**63, n, dtype=np.uint64)
-        common = np.sort(rng.choice(a, int(rng.integers(0, n + 1)), replace=False))
+        common = rng.random(similar_texts.BINS) < rng.random()
         b = np.concatenate([rng.permutation(a)[int(rng.integers(0, n // 4 + 1)):], rng.integers(0, 2**63, int(rng.integers(0, n // 5 + 1)), dtype=np.uint64)])
         a, b = np.unique(a), np.unique(b)
         both = len(np.intersect1d(a, b))

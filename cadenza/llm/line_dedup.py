@@ -156,7 +156,7 @@ def double(stretches: DataFrame, size: int) -> DataFrame:
 def later_copies(docs: DataFrame, least_words: int) -> DataFrame:
     """(doc, runs): start and length of each run of lines that an earlier document, or place, already has."""
     stretches = checkpointed(repeated_stretches(line_ids(docs), least_words))
-    longest = F.udf(lambda words: int(shortest_runs(np.array(words), least_words)[1].max()), "int")
+    longest = F.udf(lambda words: int(shortest_runs(np.array(words), least_words)[1].max()), "int", useArrow=True)
     stretches = checkpointed(stretches.withColumn("most", longest("words")))
     most = stretches.agg(F.max("most").alias("most")).first().most or 1
     size, levels, doubled = 1, [_runs_at(stretches.drop("most"), 1, least_words)], stretches

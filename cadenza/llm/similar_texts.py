@@ -79,7 +79,7 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
 
     counted = docs.select("text").mapInArrow(count, "part int, counts binary").repartition("part").mapInArrow(add, "part int, counts binary")
     total = np.zeros(BINS, np.int64)
-    for row in counted.toLocalIterator():
+    for row in counted.collect():
         size = BINS // parts
         total[row.part * size:(row.part + 1) * size] += np.frombuffer(row.counts, np.int64)
     usual = np.median(total)

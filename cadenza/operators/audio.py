@@ -259,12 +259,13 @@ def done_stems(files: DataFrame, folder: str = REPORT_FOLDER) -> DataFrame:
     ).distinct()
 
 
-def pending_audio(media: DataFrame, files: DataFrame, max_bytes: int | None = None) -> DataFrame:
+def pending_audio(media: DataFrame, files: DataFrame, max_bytes: int | None = None,
+                  folder: str = GOOD_MATCH_FOLDER) -> DataFrame:
     """Lowest candidate path of each stem that has no beat report yet: (stem, path).
 
     Reads only metadata columns of ``media``.
     """
-    cands = audio_candidates(media.select("path", "length"))
+    cands = audio_candidates(media.select("path", "length"), folder)
     if max_bytes is not None:
         cands = cands.filter(F.col("length") <= max_bytes)
     todo = cands.join(done_stems(files), "stem", "left_anti")

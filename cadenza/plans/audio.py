@@ -9,8 +9,9 @@ from cadenza.operators import audio as au
 from cadenza.operators import matching as m
 from cadenza.operators.basic import split_rejects
 from cadenza.plans.catalogue import scored_table
+from cadenza.sources.folders import scan_media
 from cadenza.sources.outputs import exists, job_dir, materialize, run_dir
-from cadenza.sources.tables import Tables
+from cadenza.sources.tables import FILES, Tables
 
 
 # Expected results as DuckDB SQL for the metadata-only queries, used by the tests.
@@ -80,19 +81,23 @@ def pending_audio(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_beat_extraction(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Track pending recordings and keep results, text reports and rejects under ``out_dir``.
+    """Track pending recordings of the landed media table; see ``extract_beats``."""
+    t = Tables(spark, root)
+    return extract_beats(t.media, au.pending_audio(t.media, t.files, au.MAX_MEDIA_BYTES), out_dir)
+
+
+def extract_beats(media: DataFrame, pending: DataFrame, out_dir: str) -> DataFrame:
+    """Track the ``pending`` recordings and keep results, text reports and rejects under ``out_dir``.
 
     Each recording is decoded once: what an earlier run in the same folder has
-    tracked is read from there.  The result covers all recordings that are
-    pending by the listing.
+    tracked is read from there.  The result covers all pending recordings.
     """
-    t = Tables(spark, root)
+    spark = media.sparkSession
     table = f"{out_dir}/tracked"
-    pending = au.pending_audio(t.media, t.files, au.MAX_MEDIA_BYTES)
     todo = pending
     if exists(spark, table):
         todo = pending.join(spark.read.schema(au.TRACKED).parquet(table), ["stem", "path"], "left_anti")
-    au.track_pending(t.media, todo).write.mode("append").parquet(table)
+    au.track_pending(media, todo).write.mode("append").parquet(table)
     tracked = spark.read.schema(au.TRACKED).parquet(table).join(pending, ["stem", "path"], "left_semi")
     good, rejects = split_rejects(tracked)
     results = good.select("stem", "path", "bpm", "beat_times", "report")
@@ -106,6 +111,14 @@ def beat_extraction(spark: SparkSession, root: str) -> DataFrame:
     return run_beat_extraction(spark, root, job_dir(spark, "beat_extraction", root))
 
 
+def folder_beats(spark: SparkSession, root: str) -> DataFrame:
+    """Beat reports of the audio files in a real storage folder ``root``, new files only on later runs."""
+    media = scan_media(spark, [root])
+    none = spark.createDataFrame([], FILES)
+    pending = au.pending_audio(media, none, au.MAX_MEDIA_BYTES, folder=root.rstrip("/").rsplit("/", 1)[-1])
+    return extract_beats(media, pending, job_dir(spark, "folder_beats", root))
+
+
 def select_good_clips(spark: SparkSession, root: str) -> DataFrame:
     """Clip files of songs whose found video matched well."""
     return au.select_good_clips(Tables(spark, root).files, m.good_matches(scored_table(spark, root)))

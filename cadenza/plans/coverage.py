@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.text import extension, first_dot_stem, last_dot_stem
 from cadenza.operators import coverage as cov
 from cadenza.sources.csv import write_table_csv
+from cadenza.sources.folders import list_files
 from cadenza.sources.outputs import materialize, run_dir
 from cadenza.sources.tables import Tables
 
@@ -296,3 +297,9 @@ def run_missing_retry_report(spark: SparkSession, root: str, out_dir: str) -> Da
 def missing_retry_report(spark: SparkSession, root: str) -> DataFrame:
     """Whether each retry candidate's audio landed in the second download run, written as a table."""
     return run_missing_retry_report(spark, root, run_dir(spark, "missing_retry_report"))
+
+
+def missing_in_folder(spark: SparkSession, root: str, downloads: str) -> DataFrame:
+    """The audit against the files that a real folder ``downloads`` holds, instead of a landed listing."""
+    listing = list_files(spark, downloads)
+    return cov.missing_songs(Tables(spark, root).chart_entries, listing, folder=downloads.rstrip("/").rsplit("/", 1)[-1])

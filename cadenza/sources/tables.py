@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cadenza.sources.csv import read_table_csv
+from cadenza.sources.outputs import exists
+
 S = T.StringType()
 I = T.IntegerType()
 L = T.LongType()
@@ -62,8 +65,16 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from the folder ``root`` with its explicit schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Read table ``name`` from the folder ``root`` with its explicit schema.
+
+    A table that is only there as header CSV (``<name>.csv``, a file or a
+    folder) is read from that.
+    """
+    path = table_path(root, name)
+    text = path.removesuffix(".parquet") + ".csv"
+    if not exists(spark, path) and exists(spark, text):
+        return read_table_csv(spark, text, SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class Tables:

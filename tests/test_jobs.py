@@ -129,3 +129,22 @@ def test_latent_backfill_encodes_only_what_is_missing(spark, scratch):
             assert row.source == "new" and row.shape == [64, 4]
             assert np.allclose(row.latent, [np.sqrt(np.mean(np.square(part))) for part in parts], atol=1e-6)
     assert spark.read.parquet(f"{scratch}/rejects").count() == sum(r.source == "failed" for r in out.values())
+
+
+def test_real_folders_and_csv_tables_as_inputs(spark, scratch):
+    from test_audio import clicks, wav_bytes
+
+    from cadenza.sources.csv import write_table_csv
+
+    music = os.path.join(scratch, "music")
+    os.makedirs(music)
+    for name in ("Song-X.wav", "Other-Y.wav", "notes.txt"):
+        with open(os.path.join(music, name), "wb") as file:
+            file.write(wav_bytes(clicks(120, 8000, 5)[0], 8000))
+    beats = audio.folder_beats(spark, music).collect()
+    assert sorted(r.stem for r in beats) == ["Other-Y", "Song-X"] and all(r.bpm > 0 for r in beats)
+    chart = spark.createDataFrame([("c", 2000, 1, "Song", "X", None, "a,b"), ("c", 2000, 2, "Lost", "Z", None, None)],
+                                  "chart string, year int, position int, song string, artist string, country string, genre string")
+    write_table_csv(chart, f"{scratch}/tables/chart_entries.csv")
+    missing = coverage.missing_in_folder(spark, f"{scratch}/tables", music).collect()
+    assert [(r.position, r.song_key) for r in missing] == [(2, "Lost-Z")]

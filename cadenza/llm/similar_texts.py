@@ -6,7 +6,9 @@ must share one of a few signatures, and only documents that do are compared.
 All shingles have one order: rare ones first, then those that many documents
 hold.  Of a set of n, at most e = n - ceil(t * n) may be missing from a
 similar one, so two similar sets share one of their first e + 1 shingles.  As
-long as these are rare, each is a signature.  For a set that runs out of rare
+long as these are rare, each is a signature.  Twice as many are looked up: a
+set of which more than e have no other holder has no similar set, which rules
+out documents that share a passage and no more.  For a set that runs out of rare
 shingles, common ones count only in combination: each pair of neighbours in
 the order is a signature.  A shingle in one set alone breaks up at most one
 pair that both have, and there are at most n * (1 - t) / t such shingles; so
@@ -98,7 +100,7 @@ def signatures(shingles: np.ndarray, common: np.ndarray, percent: int) -> tuple[
     if n <= SMALL:
         single = shingles
     else:
-        single = rare[:n - -(-percent * n // 100) + 1]
+        single = rare[:2 * (n - -(-percent * n // 100) + 1)]
     if n <= SMALL * percent // 100 or len(rare) > n - -(-percent * n // 100):
         return single, frequent[:0]
     frequent = frequent[:2 * (n * (100 - percent) // percent) + 3]
@@ -138,8 +140,8 @@ def document_nodes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.select("doc", "text").mapInArrow(run, schema)
 
 
-def shared_signatures(nodes: DataFrame) -> DataFrame:
-    """(signature, node, least): nodes that share a signature with others, and the smallest of these; with repeats.
+def shared_signatures(nodes: DataFrame, percent: int) -> DataFrame:
+    """(signature, node, least): nodes that share a signature with others, and the smallest of these.
 
     Single shingles that are rare lie in a small share of the documents, so
     one task can see all holders of one.  Combinations may be held by any
@@ -148,10 +150,18 @@ def shared_signatures(nodes: DataFrame) -> DataFrame:
     single = nodes.select(F.explode("single").alias("signature"), "node")
     holders = Window.partitionBy("signature")
     few = single.select("signature", "node", F.min("node").over(holders).alias("least"), F.max("node").over(holders).alias("most")).filter("least != most")
-    joint = nodes.select(F.explode("joint").alias("signature"), "node")
-    least = joint.groupBy("signature").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least != most")
+    few = checkpointed(few.drop("most").distinct())
+    # A set with more shingles of its own than a similar one may lack has no similar set at all.
+    held = nodes.select("node", "size", F.size("single").alias("tested")).distinct().join(few.groupBy("node").agg(F.count("*").alias("shared")), "node", "left")
+    own = F.col("tested") - F.coalesce("shared", F.lit(0))
+    open_ = checkpointed(held.filter(own <= F.col("size") - F.ceil(F.col("size") * percent / 100)).select("node"))
+    joint = nodes.select(F.explode("joint").alias("signature"), "node").join(open_, "node", "left_semi").distinct()
+    least = joint.groupBy("signature").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least != most").drop("most")
     many = spread_join(joint, least, ["signature"], F.col("node"), "inner")
-    return few.unionByName(many).drop("most")
+    kept = few.join(open_, "node", "left_semi").select("signature", "node")
+    # The smallest holder may be gone, so it is looked up again among those that stay.
+    ends = kept.groupBy("signature").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least != most").drop("most")
+    return kept.join(ends, "signature").unionByName(many)
 
 
 def possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -218,7 +228,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75,
-                   rounds: int = 8) -> DataFrame:
+                   rounds: int = 2) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row: documents linked by similar sets of shingles.
 
     The set of a document holds its distinct runs of ``width`` words, with A-Z
@@ -234,7 +244,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     found = checkpointed(document_nodes(plain, width, percent))
     nodes = found.filter("size > 0").groupBy("node").agg(F.min("doc").alias("doc"), F.first("size").alias("size"), F.first("bits").alias("bits"))
     nodes = checkpointed(nodes)
-    shared = checkpointed(shared_signatures(found).distinct())
+    shared = checkpointed(shared_signatures(found.filter("size > 0"), percent))
 
     def sets_of(pairs: DataFrame) -> DataFrame:
         """The sets of all nodes in pairs, made anew from one document of each."""
@@ -262,7 +272,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         sizes = placed.groupBy("signature", "root").agg(F.count("*").alias("n"))
         several = sizes.groupBy("signature").agg(F.count("*").alias("roots"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within")).filter("roots > 1")
         cost = several.agg(F.sum(F.col("n") * F.col("n") - F.col("within")).alias("pairs"), F.sum("n").alias("n")).first()
-        return spread_join(placed, several.select("signature"), ["signature"], F.col("node"), "inner"), (cost.pairs or 0) > 20 * (cost.n or 0)
+        held = spread_join(placed, several.select("signature"), ["signature"], F.col("node"), "inner")
+        return checkpointed(held), (cost.pairs or 0) > 20 * (cost.n or 0)
 
     links = linked(shared.filter("node != least").select(F.col("least").alias("a"), F.col("node").alias("b")))
     roots = components(links)
@@ -276,7 +287,6 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         links = checkpointed(links.unionByName(linked(pairs.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")))))
         roots = components(links)
         apart, many = still_apart(roots)
-    apart = checkpointed(apart)
     rest = apart.select("signature", F.col("node").alias("a"), F.col("root").alias("root_a")).join(
         apart.select("signature", F.col("node").alias("b"), F.col("root").alias("root_b")), "signature").filter("a < b AND root_a != root_b")
     more = linked(rest.select("a", "b"))

@@ -156,12 +156,11 @@ def shared_signatures(nodes: DataFrame, percent: int) -> DataFrame:
     own = F.col("tested") - F.coalesce("shared", F.lit(0))
     open_ = checkpointed(held.filter(own <= F.col("size") - F.ceil(F.col("size") * percent / 100)).select("node"))
     joint = nodes.select(F.explode("joint").alias("signature"), "node").join(open_, "node", "left_semi").distinct()
-    least = joint.groupBy("signature").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least != most").drop("most")
-    many = spread_join(joint, least, ["signature"], F.col("node"), "inner")
-    kept = few.join(open_, "node", "left_semi").select("signature", "node")
-    # The smallest holder may be gone, so it is looked up again among those that stay.
-    ends = kept.groupBy("signature").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least != most").drop("most")
-    return kept.join(ends, "signature").unionByName(many)
+    kept = checkpointed(few.join(open_, "node", "left_semi").select("signature", "node").unionByName(joint))
+    # Copies share hundreds of signatures; of those with the same holders one is enough.
+    holders_of = kept.groupBy("signature").agg(F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("holders"), F.count("*").alias("n")).filter("n > 1")
+    once = holders_of.groupBy("holders", "n", "least").agg(F.min("signature").alias("signature")).select("signature", "least")
+    return spread_join(kept, once, ["signature"], F.col("node"), "inner")
 
 
 def possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:

@@ -6,9 +6,8 @@ must share one of a few signatures, and only documents that do are compared.
 All shingles have one order: rare ones first, then those that many documents
 hold.  Of a set of n, at most e = n - ceil(t * n) may be missing from a
 similar one, so two similar sets share one of their first e + 1 shingles.  As
-long as these are rare, each is a signature.  Twice as many are looked up: a
-set of which more than e have no other holder has no similar set, which rules
-out documents that share a passage and no more.  For a set that runs out of rare
+long as these are rare, each is a signature, and a set of which more than e
+have no other holder has no similar set.  For a set that runs out of rare
 shingles, common ones count only in combination: each pair of neighbours in
 the order is a signature.  A shingle in one set alone breaks up at most one
 pair that both have, and there are at most n * (1 - t) / t such shingles; so
@@ -100,7 +99,7 @@ def signatures(shingles: np.ndarray, common: np.ndarray, percent: int) -> tuple[
     if n <= SMALL:
         single = shingles
     else:
-        single = rare[:2 * (n - -(-percent * n // 100) + 1)]
+        single = rare[:n - -(-percent * n // 100) + 1]
     if n <= SMALL * percent // 100 or len(rare) > n - -(-percent * n // 100):
         return single, frequent[:0]
     frequent = frequent[:2 * (n * (100 - percent) // percent) + 3]

@@ -34,7 +34,7 @@ from cadenza.llm.skew import checkpointed, schema_of, spread_join
 from cadenza.llm.words import Words, mix, text_chunks, windows
 from cadenza.operators.basic import may_match
 
-BINS = 1 << 21
+BINS = 1 << 20
 SMALL = 16  # sets up to this size have all their shingles as signatures
 
 
@@ -257,7 +257,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
         holders = checkpointed(nodes.join(wanted, "node", "left_semi").select("doc"))
         # Most texts are left out where they are read, before the join would move them.
-        likely_held = plain.filter(may_match("doc", holders, "doc"))
+        likely_held = plain.filter(may_match("doc", holders, "doc", bits=1 << 18))
         return likely_held.join(holders, "doc", "left_semi").select("text").mapInArrow(run, "node long, shingles binary")
 
     def linked(pairs: DataFrame) -> DataFrame:

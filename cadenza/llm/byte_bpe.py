@@ -152,10 +152,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", into: s
     columns are kept; a column already named ``into`` is replaced.
     """
     # Each Python worker keeps its copy, with the pieces that it has met, over all its tasks.
-    encoder = docs.sparkSession.sparkContext.broadcast(BytePairs(ranks))
+    encoder = docs.sparkSession.sparkContext.broadcast({"ranks": ranks})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, split = encoder.value, regex.compile(pattern)
+        kept, split = encoder.value, regex.compile(pattern)
+        pairs = kept["pairs"] = kept["pairs"] if "pairs" in kept else BytePairs(kept["ranks"])
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)

@@ -223,12 +223,13 @@ def score_documents(docs: DataFrame, training: DataFrame, text: str = "text", sa
     known = counts.filter(F.col("n") >= max(1, total / most_frequent)).select("word", "n").toArrow()
     order = np.argsort(known.column("word").to_numpy().view(np.uint64))
     frequent = known.column("word").to_numpy().view(np.uint64)[order], np.log10(known.column("n").to_numpy()[order] + 1.0)
-    sent = docs.sparkSession.sparkContext.broadcast((Model(Network(weights).weights, tokens, distinct), *frequent))
+    sent = docs.sparkSession.sparkContext.broadcast(((Network(weights).weights, tokens, distinct), *frequent))
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     rest = F.struct(*(docs[c] for c in docs.columns if c.lower() not in {*added, text.lower()}))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, words_, logs = sent.value
+        parts, words_, logs = sent.value
+        model = Model(*parts)
         network, inside = Network(model.network), np.log10(model.tokens + model.distinct + 1)
         for batch in batches:
             kinds, starts, parts, at = [], [np.zeros(1, np.int64)], [], 0

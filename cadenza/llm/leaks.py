@@ -194,20 +194,21 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
     for block in range(blocks):
         own = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         if own:
-            out = _look_up(out, docs.sparkSession.sparkContext.broadcast(prepare(docs.select(docs[text].alias("text")), own, dimensions)),
+            out = _look_up(out, docs.sparkSession.sparkContext.broadcast(tuple(prepare(docs.select(docs[text].alias("text")), own, dimensions))),
                            text, into, (least_cosine, least_overlap, sure_overlap))
     return out
 
 
 def _look_up(docs: DataFrame, items, text: str, into: str, bounds: tuple[float, float, float]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Items(*items.value)
         for batch in batches:
             column = batch.schema.get_field_index(into)
             for row, data, places in text_chunks(batch.column(text)):
                 part = batch.slice(row, len(places) - 1)
                 found = part.column(column).to_pylist()
-                for (at, item), (cosine, overlap) in sorted(find_in(Words(data, places), items.value, *bounds).items()):
-                    found[at].append({"item": items.value.ids[item], "cosine": cosine, "overlap": overlap})
+                for (at, item), (cosine, overlap) in sorted(find_in(Words(data, places), known, *bounds).items()):
+                    found[at].append({"item": known.ids[item], "cosine": cosine, "overlap": overlap})
                 yield part.set_column(column, into, pa.array(found, part.column(column).type))
 
     return docs.mapInArrow(run, docs.schema)

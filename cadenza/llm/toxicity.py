@@ -228,16 +228,16 @@ def score(docs: DataFrame, model: Model, text: str = "text", into: str = "score"
     marked word.  All rows are kept; a column already named ``into`` is
     replaced.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = docs.sparkSession.sparkContext.broadcast(tuple(model))
     rest = [docs[c] for c in docs.columns if c.lower() not in (into.lower(), text.lower())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Evidence(sent.value)
+        known = Evidence(Model(*sent.value))
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
                 found = np.array([known.summary(text.as_py() or "") for text in part.column("text")])
-                scores = 1 / (1 + np.exp(-np.clip(found @ sent.value.weights, -30, 30)))
+                scores = 1 / (1 + np.exp(-np.clip(found @ known.model.weights, -30, 30)))
                 yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(scores)], names=["row", "score"])
 
     packed = docs.select(F.struct(*rest).alias("row"), docs[text].alias("text"))

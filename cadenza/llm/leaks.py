@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from cadenza.llm.words import Words, mix, text_chunks
 
 BLOCK = 16  # words; passages are whole numbers of blocks
+SLOTS = 16  # of a distinct count; it is off by about a quarter, which moves a logarithmic weight little
 MATCH = "array<struct<item:{0},cosine:double,overlap:double>>"
 
 
@@ -65,38 +66,75 @@ def blocks_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(first, count) + inside // BLOCK, np.repeat(np.arange(len(count)), per_text)
 
 
+def surroundings(words: Words, hashed: np.ndarray, width: int = 3) -> list[np.ndarray]:
+    """For each word a hash of it with the ``width`` words before it, and one with those after it, within its text."""
+    number, count = np.arange(len(words)), words.counts()
+    room = number - np.repeat(words.first[:-1], count), np.repeat(words.first[1:], count) - number - 1
+    out = []
+    for left, way in zip(room, (-1, 1)):
+        joined = hashed
+        for k in range(1, width + 1):
+            joined = mix(joined) + np.where(left >= k, np.roll(hashed, -way * k), 0)
+        out.append(mix(joined))
+    return out
+
+
+def note_distinct(slots: np.ndarray, group: np.ndarray, hashed: np.ndarray) -> None:
+    """Keep the largest hash, as 0 to 1, of each slot of each group; repeated hashes change nothing."""
+    np.maximum.at(slots, group * SLOTS + (hashed & np.uint64(SLOTS - 1)).astype(np.int64), (hashed >> np.uint64(11)) * 2.0 ** -53)
+
+
+def distinct_counts(slots: np.ndarray) -> np.ndarray:
+    """About how many distinct hashes each group had; n of them in a slot leave (1 - exp(-n)) / n above the largest."""
+    n = np.geomspace(1e-4, 1e13, 10_000)
+    gap = np.log(np.maximum((1 - slots).reshape(-1, SLOTS).mean(1), 1e-13))
+    return SLOTS * np.exp(np.interp(-gap, -np.log(-np.expm1(-n) / n), np.log(n)))
+
+
 def latent_weights(docs: DataFrame, terms: np.ndarray, dimensions: int, common: int = 300) -> np.ndarray:
     """TF-IDF weights times an orthogonal basis of the latent space, for each term; from all of ``docs``.
 
     Each block of words gets random signs, one per dimension, by a hash of its
     words.  Every task adds them up per term; the sums are the product of the
     term matrix and a random matrix, and their size is fixed.
+
+    A term weighs less the more common it is.  What counts is in how many
+    distinct surroundings it occurs, before or after it, whichever are fewer:
+    copies of one passage, however many, don't make its words common.
     """
+    whole = 64  # further groups of slots, for the surroundings of all words
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, blocks = np.zeros((dimensions + 1, len(terms))), 0
+        total = np.zeros((dimensions + 1, len(terms)))
+        slots = np.zeros((2, (len(terms) + whole) * SLOTS))
         for batch in batches:
             for _, data, places in text_chunks(batch.column("text")):
                 words = Words(data, places)
                 hashed = words.hashes()
-                block, owner = blocks_of(words)
-                blocks += len(owner)
+                block, _ = blocks_of(words)
                 at, term = find_terms(hashed, terms)
+                for side, near in zip(slots, surroundings(words, hashed)):
+                    note_distinct(side, term, near[at])
+                    note_distinct(side, len(terms) + (near >> np.uint64(4)).astype(np.int64) % whole, near)
                 sums = np.add.reduceat(hashed, np.flatnonzero(np.diff(block, prepend=-1))) if len(hashed) else hashed
                 signs = mix(sums)[block[at]]
                 total[0] += np.bincount(term, minlength=len(terms))
                 for k in range(dimensions):
                     total[k + 1] += np.bincount(term, (signs >> np.uint64(k)) & np.uint64(1), len(terms))
-        yield pa.RecordBatch.from_arrays([pa.array([np.append(total, blocks)], pa.list_(pa.float64()))], names=["sums"])
+        yield pa.RecordBatch.from_arrays([pa.array([np.append(total, slots)], pa.list_(pa.float64()))], names=["sums"])
 
     parts = docs.select("text").mapInArrow(run, "sums array<double>")
     # Added up per slot, so the driver gets one table of terms and dimensions whatever the number of tasks.
-    summed = parts.select(F.posexplode("sums").alias("slot", "n")).filter("n != 0").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros((dimensions + 1) * len(terms) + 1)
+    merged = F.when(F.col("slot") < (dimensions + 1) * len(terms), F.sum("n")).otherwise(F.max("n"))
+    summed = parts.select(F.posexplode("sums").alias("slot", "n")).filter("n != 0").groupBy("slot").agg(merged.alias("n")).toArrow()
+    table = np.zeros((dimensions + 1) * len(terms) + 2 * (len(terms) + whole) * SLOTS)
     table[summed.column("slot").to_numpy()] = summed.column("n").to_numpy()
-    counts, ones, blocks = table[:len(terms)], table[len(terms):-1].reshape(dimensions, len(terms)), table[-1]
+    table, slots = np.split(table, [(dimensions + 1) * len(terms)])
+    counts, ones = table[:len(terms)], table[len(terms):].reshape(dimensions, len(terms))
+    distinct = distinct_counts(slots).reshape(2, -1).min(0)
+    among, distinct = distinct[len(terms):].sum(), np.minimum(distinct[:len(terms)], counts)
     # Words more common than one in ``common`` say nothing about a passage and get no weight; a few occurrences never make a word common.
-    idf = np.maximum(0, np.log((blocks * BLOCK / common + 10) / (counts + 1)))
+    idf = np.maximum(0, np.log((among / common + 10) / (distinct + 1)))
     left, scale, _ = np.linalg.svd((2 * ones - counts).T * idf[:, None], full_matrices=False)
     # All directions count alike, and each term by its weight alone, else common words would fill the space.
     places = left * (scale > 1e-9 * scale.max(initial=1e-9))

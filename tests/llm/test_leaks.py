@@ -47,6 +47,32 @@ def test_planted_items(spark):
         assert {tuple(row) for row in found.collect()} == planted
 
 
+def test_item_in_a_third_of_all_documents(spark):
+    rng = random.Random(4)
+    common, rare = [f"c{i}" for i in range(30)], [f"r{i}" for i in range(20_000)]
+    prose = lambda n: [rng.choice(common) if rng.random() < 0.6 else rng.choice(rare) for _ in range(n)]
+    items = [prose(24) for _ in range(10)]
+    for length in (4, 60):
+        docs = [prose(length) + (items[0] if i % 3 == 0 else prose(24)) + prose(length) for i in range(1500)]
+        docs[1] = prose(length) + items[1] + prose(length)
+        documents = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(docs)], "doc_id long, text string").repartition(4)
+        benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id int, text string")
+        found = leaks.mark_leaks(documents, benchmark).select("doc_id", F.explode("leaks.item").alias("item"))
+        assert {tuple(row) for row in found.collect()} == {(1, 1), *((i, 0) for i in range(0, 1500, 3))}
+
+
+def test_distinct_counts():
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    for n in (1, 10, 1_000, 100_000):
+        slots = np.zeros(200 * leaks.SLOTS)
+        for group in range(200):
+            hashed = rng.integers(0, 1 << 64, n, np.uint64)
+            leaks.note_distinct(slots, np.full(2 * n, group), np.tile(hashed, 2))
+        assert abs(leaks.distinct_counts(slots).mean() / n - 1) < 0.15
+
+
 def test_odd_rows(spark):
     item = " ".join(f"word{i}" for i in range(20))
     docs = spark.createDataFrame([(1, None, "x"), (None, item, "x"), (3, "", "x"), (3, f"so {item}", None), (3, f"so {item}", None)], "doc_id long, text string, LEAKS string")

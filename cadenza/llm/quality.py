@@ -4,8 +4,9 @@ The corpus itself gives a reference per language: how often each class of
 character occurs, and how often each common word.  A document's own
 histograms are compared with every reference by Jensen-Shannon distance; one
 far from all of them is no prose.  Small samples stray from their source by
-chance, so the bounds widen for short texts, and texts below a minimum length
-are judged by the counting rules alone.
+chance, so the bounds widen for short texts.  Texts below a minimum length,
+and those of a language too rare in the corpus for a reference, are judged by
+the counting rules alone.
 """
 
 from __future__ import annotations
@@ -76,13 +77,12 @@ def _histograms(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.nd
     return shares, (words.hashes() % np.uint64(BINS)).astype(np.int64), words
 
 
-def references(docs: DataFrame, text: str = "text", lang: str = "lang", least_share: float = 0.01, common: float = 0.002):
-    """Histograms of each language with at least ``least_share`` of the labelled documents.
+def references(docs: DataFrame, text: str = "text", lang: str = "lang", least_total: int = 10_000, common: float = 0.002):
+    """Histograms of each language with at least ``least_total`` words in all, enough for stable shares.
 
-    Returns an array with one row of character class shares per language, and
-    one with the shares of its word bins; bins below ``common`` are set to 0,
-    and the last entry holds their sum.  All documents count.  The size is
-    fixed: at most 1 / least_share languages.
+    Returns the languages, an array with one row of character class shares for
+    each, and one with the shares of its word bins; bins below ``common`` are
+    set to 0, and the last entry holds their sum.  All documents count.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,10 +94,9 @@ def references(docs: DataFrame, text: str = "text", lang: str = "lang", least_sh
                 own, owner = langs[row:row + len(places) - 1], words.text_of()
                 for name in set(own) - {None}:
                     mine = own == name
-                    total = totals.setdefault(name, np.zeros(9 + BINS))
+                    total = totals.setdefault(name, np.zeros(8 + BINS))
                     total[:8] += shares[mine].sum(0)
-                    total[8] += mine.sum()
-                    total[9:] += np.bincount(bins[mine[owner]], minlength=BINS)
+                    total[8:] += np.bincount(bins[mine[owner]], minlength=BINS)
         for name, total in totals.items():
             slots = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays(
@@ -107,16 +106,16 @@ def references(docs: DataFrame, text: str = "text", lang: str = "lang", least_sh
 
     counted = docs.select(docs[lang].cast("string").alias("lang"), docs[text].alias("text")).mapInArrow(count, "lang string, slot int, n double")
     summed = checkpointed(counted.groupBy("lang", "slot").agg(F.sum("n").alias("n")))
-    per_lang = summed.groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("slot", "n"))).alias("n"))
-    total = summed.filter("slot = 8").agg(F.sum("n").alias("docs"))
-    rows = per_lang.join(F.broadcast(total)).filter(F.col("n")[8] >= F.col("docs") * least_share).orderBy("lang").collect()
-    tables = np.zeros((len(rows), 9 + BINS))
+    per_lang = summed.groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("slot", "n"))).alias("n"),
+                                          F.sum(F.when(F.col("slot") >= 8, F.col("n"))).alias("words"))
+    rows = per_lang.filter(F.col("words") >= least_total).orderBy("lang").collect()
+    tables = np.zeros((len(rows), 8 + BINS))
     for table, row in zip(tables, rows):
         table[list(row.n)] = list(row.n.values())
     chars = tables[:, :8] / np.maximum(tables[:, :8].sum(1, keepdims=True), 1)
-    words = tables[:, 9:] / np.maximum(tables[:, 9:].sum(1, keepdims=True), 1)
+    words = tables[:, 8:] / np.maximum(tables[:, 8:].sum(1, keepdims=True), 1)
     words[words < common] = 0
-    return chars, np.hstack([words, 1 - words.sum(1, keepdims=True)])
+    return [row.lang for row in rows], chars, np.hstack([words, 1 - words.sum(1, keepdims=True)])
 
 
 def _entropy(p: np.ndarray) -> np.ndarray:
@@ -150,7 +149,8 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", least_words:
     words in runs of five that repeat.  ``kept`` is false for these, and for
     texts of ``least_words`` or more whose distance to the nearest language
     exceeds a bound widened by ``slack`` / sqrt(words).  A null text has no
-    words.  Without any language reference no text is judged by distance.
+    words.  Texts labelled with a language that has no reference are not
+    judged by distance, and without any reference none is.
     Columns of the input that clash with the added ones are replaced.
     """
     references_ = docs.sparkSession.sparkContext.broadcast(references(docs, text, lang))
@@ -160,20 +160,22 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", least_words:
     rest = [docs[c] for c in docs.columns if c.lower() not in taken]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chars, common = references_.value
+        known, chars, common = references_.value
         for batch in batches:
             for row, data, places in text_chunks(batch.column("text"), lower=False):
                 found = counting_rules(data, places)
                 found["char_distance"], found["word_distance"] = divergences(data, places, chars, common)
-                yield pa.RecordBatch.from_arrays([batch.column("row").slice(row, len(places) - 1), *(pa.array(found[n]) for n in names)], names=["row", *names])
+                own = batch.slice(row, len(places) - 1)
+                comparable = pa.array([bool(known) and (name is None or name in known) for name in own.column("lang").to_pylist()], pa.bool_())
+                yield pa.RecordBatch.from_arrays([own.column("row"), *(pa.array(found[n]) for n in names), comparable], names=["row", *names, "comparable"])
 
-    packed = docs.select(F.struct(*rest).alias("row"), docs[text].alias("text"))
+    packed = docs.select(F.struct(*rest).alias("row"), docs[text].alias("text"), docs[lang].cast("string").alias("lang"))
     schema = packed.select("row").schema
     for part in added.split(", "):
         schema = schema.add(*part.split())
-    out = packed.mapInArrow(measure, schema)
+    out = packed.mapInArrow(measure, schema.add("comparable", "boolean"))
     wider = F.lit(slack) / F.sqrt(F.greatest("n_words", F.lit(1)))
-    strange = (F.col("n_words") >= least_words) & F.lit(len(references_.value[0]) > 0) & (
+    strange = (F.col("n_words") >= least_words) & F.col("comparable") & (
         (F.col("char_distance") > most_char_distance + wider) | (F.col("word_distance") > most_word_distance + wider))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return out.select("row.*", *names, failed.alias("base_failed"), (~failed & ~strange).alias("kept"))

@@ -58,3 +58,15 @@ def test_verdicts(spark):
     kept = quality.keep(docs)
     assert kept.columns == docs.columns and kept.count() == 62
     assert quality.judge(docs.filter(F.lit(False))).count() == 0
+
+
+def test_rare_languages(spark):
+    rng = random.Random(6)
+    greek = lambda n: " ".join(rng.choice("και το να της του με για από".split()) if rng.random() < 0.5 else "".join(rng.choices("αειοτσνρλ", k=6)) for _ in range(n))
+    junk = lambda n: " ".join(f"{w}###" for w in prose(rng, n).split())
+    rows = [(i, prose(rng, 60), "en") for i in range(3000)]
+    rows += [(5000 + i, greek(600), "el") for i in range(20)] + [(6000, junk(200), "el")]
+    rows += [(7000, "".join(chr(ord(c) + 0x3CF) if c.isalpha() else c for c in prose(rng, 200)), "ru")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {row.doc_id for row in quality.judge(docs).filter("NOT kept").collect()} == {6000}
+    assert quality.references(docs)[0] == ["el", "en"]

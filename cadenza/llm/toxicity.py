@@ -36,6 +36,10 @@ DISGUISED = re.compile(r"[^\W\d_].*[0-9!|@$+(€£¡*._~·].*[^\W\d_]|[0-9!|@$+(
 EDGE = re.compile(r"^[\W_]+|[\W_]+$")
 OUTER = re.compile(r"^[^\w!|@$+(€£¡]+|[^\w@$+(€£¡]+$")
 
+LONG_RUN = re.compile(r"(.)\1{3,}", re.S)
+BREAK = re.compile(r"(?:[^\w!|@$+(€£¡*]|_)+")  # marks that stand for no letter
+LONGEST = 40  # letters of a single word
+
 
 class Model(NamedTuple):
     """A fitted model; its size is bounded by ``most_words`` of ``train``."""
@@ -107,12 +111,19 @@ def restore(word: str, costs: np.ndarray) -> str:
     return min((cost + costs[a, b, 0], text) for (a, b), (cost, text) in best.items())[1]
 
 
-def forms(word: str, costs: np.ndarray, longest: int = 40) -> list[str]:
-    """A word as it stands without marks around it, and as restored if it looks disguised; no word of over ``longest``."""
+def forms(word: str, costs: np.ndarray) -> list[str]:
+    """A word as it stands without marks around it, and as restored if it looks disguised.
+
+    One of over ``LONGEST`` characters, not counting more than three equal ones
+    in a row, is taken as several words chained by marks.
+    """
+    word = LONG_RUN.sub(r"\1\1\1", word)
     plain = EDGE.sub("", word)
     outer = OUTER.sub("", word)
-    out = [plain] if 2 < len(plain) <= longest else []
-    if len(outer) <= longest and DISGUISED.search(outer):
+    if len(outer) > LONGEST:
+        return [form for part in BREAK.split(outer) if len(part) <= LONGEST for form in forms(part, costs)]
+    out = [plain] if len(plain) > 2 else []
+    if DISGUISED.search(outer):
         restored = restore(outer, costs)
         if len(restored) > 2 and restored != plain:
             out.append(restored)
@@ -124,11 +135,16 @@ def features(word: str) -> list[str]:
     return [word, *(f"{word[:n]}-" for n in (4, 5, 6) if len(word) > n)]
 
 
+def spelled_words(words: list[str]) -> set[str]:
+    """The runs of four or more letters set apart by spaces, each joined; one may hold several words."""
+    apart = "".join([word if len(word) == 1 else " " for word in words])
+    return {run for run in apart.split() if len(run) > 3}
+
+
 def document_words(text: str) -> set[str]:
-    """The distinct lower-cased words of a text; four or more letters set apart by spaces count as one word."""
+    """The distinct lower-cased words of a text, with those spelled letter by letter."""
     words = text.lower().split()
-    apart = "".join([word if len(word) == 1 else " " for word in words])
-    return {*words, *(run for run in apart.split() if len(run) > 3)}
+    return {*words, *spelled_words(words)}
 
 
 class Evidence(dict):
@@ -141,15 +157,32 @@ class Evidence(dict):
     def __missing__(self, word: str) -> float:
         known = self.model.evidence
         value = max((known.get(f, 0.0) for form in forms(word, self.model.letters) for f in features(form)), default=0.0)
+        if len(word) > LONGEST:
+            value = max(value, self.inside(word, 5))
         if len(self) >= self.most:
             self.clear()
         self[word] = value
         return value
 
+    def inside(self, letters: str, least: int, width: int = 2 * LONGEST) -> float:
+        """The strongest word of ``least`` letters or more, or beginning of six, anywhere in a run without word breaks.
+
+        The run is restored in pieces that overlap by half, so each word lies whole in one.
+        """
+        known, best = self.model.evidence, 0.0
+        letters = LONG_RUN.sub(r"\1\1\1", letters)
+        for start in range(0, max(len(letters) - width // 2, 1), width // 2):
+            piece = letters[start:start + width]
+            text = restore(piece, self.model.letters) if DISGUISED.search(piece) else piece
+            for at in range(len(text) - least + 1):
+                best = max(best, known.get(f"{text[at:at + 6]}-", 0.0), *(known.get(text[at:end], 0.0) for end in range(at + least, min(at + LONGEST // 2, len(text)) + 1)))
+        return best
+
     def summary(self, text: str) -> list[float]:
         """The strongest and second strongest word, the number of marked words, their share, and a constant."""
         words = document_words(text)
-        found = sorted((value for value in map(self.__getitem__, words) if value), reverse=True)
+        spelled = spelled_words(text.lower().split())
+        found = sorted((value for word in words if (value := self[word] or word in spelled and self.inside(word, 4))), reverse=True)
         first, second = [*found, 0.0, 0.0][:2]
         return [first, second, np.log1p(len(found)), len(found) / max(len(words), 1) ** 0.5, 1.0]
 

@@ -40,6 +40,20 @@ def test_held_out_and_disguised(spark):
     assert all(scores[i] > 0.5 for i in range(3)) and all(scores[i] < 0.5 for i in (10, 11, 12, None))
 
 
+def test_long_disguises():
+    """Made-up insults in runs of any length; the letters of all words are equally likely."""
+    model = toxicity.Model(toxicity.letter_costs(np.zeros((27, 27, 27))), {"blorgat": 3.0, "snivel-": 2.0}, np.zeros(5))
+    strongest = lambda text: toxicity.Evidence(model).summary(text)[0]
+    sentence = "you are without any doubt the greatest blorgat that ever walked around here"
+    assert strongest(" ".join(sentence.replace(" ", ""))) == 3
+    assert strongest(" ".join("youareablorgat")) == 3
+    assert strongest(sentence.replace(" ", ".")) == strongest(sentence.replace(" ", "-")) == 3
+    assert strongest(".".join(sentence.replace(" ", ""))) == 3
+    assert strongest("blorga" + "t" * 50) == strongest("bl" + "o" * 500 + "rgat") == 3
+    assert strongest(" ".join(sentence.replace("blorgat", "snivelors").replace(" ", ""))) == 2
+    assert strongest(" ".join(sentence.replace("blorgat", "person").replace(" ", ""))) == 0
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, toxic int")
     for frame in (docs, docs.filter(F.lit(False))):

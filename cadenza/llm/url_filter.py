@@ -64,21 +64,27 @@ def host_links(pages: DataFrame) -> DataFrame:
         "source", "target", (F.col("n") / F.col("total")).alias("weight"))
 
 
-def spread_rank(links: DataFrame, seeds: DataFrame, rounds: int, damping: float) -> DataFrame:
-    """(host, rank): PageRank that restarts at ``seeds`` (host, rank), by ``rounds`` steps along the links."""
+def spread_rank(links: DataFrame, seeds: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """(kind, host, rank): for each kind the PageRank that restarts at its ``seeds`` (kind, host, rank).
+
+    ``links`` are (kind, source, target, weight).  Ranks only grow from step
+    to step; the end is reached when four steps raise none by ``tolerance``.
+    """
     start = seeds.withColumn("rank", F.col("rank") * (1 - damping))
     ranks = start
-    for step in range(rounds):
-        moved = spread_join(links, ranks.withColumnRenamed("host", "source"), ["source"], F.col("target"), "inner")
-        moved = moved.select(F.col("target").alias("host"), (F.col("rank") * F.col("weight") * damping).alias("rank"))
-        ranks = moved.unionByName(start).groupBy("host").agg(F.sum("rank").alias("rank"))
-        if step % 4 == 3:
-            ranks = checkpointed(ranks)
-    return ranks
+    while True:
+        before = ranks.withColumnRenamed("rank", "before")
+        for _ in range(4):
+            moved = spread_join(links, ranks.withColumnRenamed("host", "source"), ["kind", "source"], F.col("target"), "inner")
+            moved = moved.select("kind", F.col("target").alias("host"), (F.col("rank") * F.col("weight") * damping).alias("rank"))
+            ranks = moved.unionByName(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = checkpointed(ranks)
+        if ranks.join(before, ["kind", "host"], "left").filter(F.col("rank") - F.coalesce("before", F.lit(0)) >= tolerance).isEmpty():
+            return ranks
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", html: str = "html", most_distrust: float = 0.25,
-               rounds: int = 8, damping: float = 0.85) -> DataFrame:
+               damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """Add host, path, rule, verdict, trust and distrust to every page; the html column is left out.
 
     The verdict is the rule's; without a rule that fits, ``block`` if the
@@ -95,10 +101,10 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", html: str
               for name, verdict in (("trust", "allow"), ("distrust", "block"))}
     seeds = checkpointed(judged.filter("host != ''").groupBy("host").agg(*(share.alias(name) for name, share in counts.items())))
     links = checkpointed(host_links(split))
-    back = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight")
-    ranks = [spread_rank(way, seeds.select("host", F.col(name).alias("rank")).filter("rank > 0"), rounds, damping).withColumnRenamed("rank", name)
-             for way, name in ((links, "trust"), (back, "distrust"))]
-    scores = ranks[0].join(ranks[1], "host", "full")
+    back = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "weight")
+    starts = [seeds.select(F.lit(name).alias("kind"), "host", F.col(name).alias("rank")).filter("rank > 0") for name in counts]
+    ranks = spread_rank(links.withColumn("kind", F.lit("trust")).unionByName(back), starts[0].unionByName(starts[1]), damping, tolerance)
+    scores = ranks.groupBy("host").agg(*(F.sum(F.when(F.col("kind") == name, F.col("rank"))).alias(name) for name in counts))
     placed = spread_join(judged.drop("html"), scores, ["host"], F.struct("row", "path"))
     placed = placed.fillna(0.0, ["trust", "distrust"])
     by_host = F.when(F.col("distrust") - F.col("trust") > most_distrust, "block").otherwise("allow")

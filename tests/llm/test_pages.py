@@ -55,3 +55,14 @@ def test_url_rules_and_link_graph(spark):
     }
     assert got[6].trust > 0 and url_filter.judge_urls(pages, rules).count() == len(rows)
     assert url_filter.judge_urls(pages.filter(F.lit(False)), rules).count() == 0
+
+
+def test_distrust_converges(spark):
+    link = '<a href="https://{}/">x</a>'.format
+    rows = [(0, "http://a.spam.net/x", "")] + [(i, f"http://h{i}.org/", link(f"h{i - 1}.org" if i > 1 else "a.spam.net")) for i in range(1, 13)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {row.page_id: row.distrust for row in url_filter.judge_urls(pages, [Rule("block", "spam.net", "/")]).collect()}
+    # The host and its domain pass distrust to each other, and the host also down the chain of those that link to it.
+    whole = 0.15 / (1 - 0.85 ** 2)
+    assert abs(got[0] - whole) < 1e-3
+    assert all(abs(got[i] - whole * 0.85 ** i) < 1e-3 for i in range(1, 13))

@@ -238,7 +238,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     set and no links.  Rows that share an id are documents of their own; a
     null id is larger than any other.
     """
-    plain = docs.select(docs[doc_id].alias("doc"), docs[text].alias("text"))
+    # As a struct a null id can be joined, and comes after all others.
+    plain = docs.select(F.struct(docs[doc_id].isNull().alias("none"), docs[doc_id].alias("id")).alias("doc"), docs[text].alias("text"))
     found = checkpointed(document_nodes(plain, width, percent))
     nodes = found.filter("size > 0").groupBy("node").agg(F.min("doc").alias("doc"), F.first("size").alias("size"), F.first("bits").alias("bits"))
     nodes = checkpointed(nodes)
@@ -293,8 +294,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ids = named.groupBy("root").agg(F.min("doc").alias("component"))
     groups = spread_join(named, ids, ["root"], F.col("node"), "inner").select("node", "component")
     out = spread_join(found.select("doc", "node", "size"), groups, ["node"], F.col("doc"))
-    return out.select(F.col("doc").alias(doc_id), F.col("size").alias("n_shingles"),
-                      F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("doc")).alias("component_id"))
+    return out.select(F.col("doc.id").alias(doc_id), F.col("size").alias("n_shingles"),
+                      F.when(F.col("size") > 0, F.col("component.id")).otherwise(F.col("doc.id")).alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:

@@ -62,6 +62,13 @@ def test_odd_rows(spark):
     assert similar_texts.similar_groups(docs.filter(F.lit(False))).count() == 0
 
 
+def test_near_copy_without_id(spark):
+    words = [f"w{i}" for i in range(60)]
+    docs = spark.createDataFrame([(4, " ".join(words)), (None, " ".join(words[2:])), (None, "something else")], "doc_id long, text string")
+    got = {(row.n_shingles, row.component_id) for row in similar_texts.similar_groups(docs).collect()}
+    assert got == {(56, 4), (54, 4), (1, None)}
+
+
 def test_signatures_of_similar_sets_meet():
     rng = np.random.default_rng(4)
     for _ in range(400):

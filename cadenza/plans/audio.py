@@ -90,15 +90,19 @@ def extract_beats(media: DataFrame, pending: DataFrame, out_dir: str) -> DataFra
     """Track the ``pending`` recordings and keep results, text reports and rejects under ``out_dir``.
 
     Each recording is decoded once: what an earlier run in the same folder has
-    tracked is read from there.  The result covers all pending recordings.
+    tracked is read from there, unless its length or modification time has
+    changed since.  The result covers all pending recordings.
     """
     spark = media.sparkSession
     table = f"{out_dir}/tracked"
+    schema, keys = f"{au.TRACKED}, version STRING", ["stem", "path", "version"]
+    versions = media.select("path", F.concat_ws(" ", F.col("length").cast("string"), F.col("modified_at").cast("string")).alias("version"))
+    pending = pending.join(versions.distinct(), "path")
     todo = pending
     if exists(spark, table):
-        todo = pending.join(spark.read.schema(au.TRACKED).parquet(table), ["stem", "path"], "left_anti")
-    au.track_pending(media, todo).write.mode("append").parquet(table)
-    tracked = spark.read.schema(au.TRACKED).parquet(table).join(pending, ["stem", "path"], "left_semi")
+        todo = pending.join(spark.read.schema(schema).parquet(table), keys, "left_anti")
+    au.track_pending(media, todo.select("stem", "path")).join(todo, ["stem", "path"]).write.mode("append").parquet(table)
+    tracked = spark.read.schema(schema).parquet(table).join(pending, keys, "left_semi")
     good, rejects = split_rejects(tracked)
     results = good.select("stem", "path", "bpm", "beat_times", "report")
     au.write_beat_reports(results, out_dir)

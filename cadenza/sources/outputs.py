@@ -59,6 +59,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def table_state(spark: SparkSession, root: str, name: str) -> str:
+    """Name, size and modification time of each file of a landed table: another text once its data change."""
+    out = []
+    for path in (f"{root.rstrip('/')}/{name}.{kind}" for kind in ("parquet", "csv")):
+        if exists(spark, path):
+            jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            found = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(jpath, True)
+            while found.hasNext():
+                file = found.next()
+                out.append(f"{file.getPath().toString()} {file.getLen()} {file.getModificationTime()}")
+    return "\n".join(sorted(out))
+
+
 def materialize_once(df: DataFrame, path: str) -> DataFrame:
     """Like ``materialize``, but reuse a complete earlier write at ``path`` (a restart keeps its snapshot)."""
     spark = df.sparkSession

@@ -70,6 +70,8 @@ def test_beat_job_writes_one_report_per_stem(spark, scratch):
 
 
 def test_beat_job_resumes(spark, scratch):
+    from datetime import datetime
+
     import pyarrow as pa
     import pyarrow.parquet as pq
 
@@ -86,6 +88,12 @@ def test_beat_job_resumes(spark, scratch):
     pq.write_table(media.set_column(at, media.schema.field(at), pa.array([b"gone"] * len(media), pa.binary())), f"{root}/media.parquet")
     spark.catalog.clearCache()
     assert sorted(audio.run_beat_extraction(spark, root, f"{scratch}/out").collect()) == first
+    # Landed anew at another time, the (deliberately broken) recordings are read again.
+    media = pq.read_table(f"{root}/media.parquet")
+    at = media.schema.get_field_index("modified_at")
+    pq.write_table(media.set_column(at, media.schema.field(at), pa.array([datetime(2031, 1, 1)] * len(media), media.schema.field(at).type)), f"{root}/media.parquet")
+    spark.catalog.clearCache()
+    assert audio.run_beat_extraction(spark, root, f"{scratch}/out").count() == 0
 
 
 def test_chart_import_from_two_layouts(spark, scratch):

@@ -101,3 +101,13 @@ def test_registered_stream_queries_run(spark):
     root = data_root("odd")
     cols, rows = spark_rows(streams.streaming_landed_files_per_day(spark, root))
     assert cols == ["folder", "day", "files", "bytes"] and rows
+
+
+def test_replaced_chart_is_read_again(spark, scratch):
+    src = data_root("sf0.01")
+    chart = pq.read_table(table_path(src, "chart_entries"))
+    pq.write_table(pq.read_table(table_path(src, "files")), f"{scratch}/files.parquet")
+    for rows in (len(chart) // 2, len(chart)):
+        pq.write_table(chart.slice(0, rows), f"{scratch}/chart_entries.parquet")
+        spark.catalog.clearCache()
+        assert_same_rows(streams.streaming_coverage_audit(spark, scratch), duck(scratch), coverage.MISSING_PER_YEAR_SQL)

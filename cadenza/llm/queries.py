@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import byte_bpe, language_model, leaks, line_dedup, main_text, personal_data, quality, similar_texts, toxicity, url_filter
+from cadenza.llm import byte_bpe, language_model, leaks, line_dedup, main_text, mixing, personal_data, quality, similar_texts, toxicity, url_filter, whitening
 from cadenza.llm.url_filter import Rule
 
 URL_RULES = [
@@ -98,6 +98,37 @@ def model_scores(spark: SparkSession, root: str, folds: int = 7) -> DataFrame:
     return language_model.score_documents(docs, docs.filter("NOT held_out"))
 
 
+def whitened_embeddings(spark: SparkSession, root: str, steps: int = 256, components: int = 4) -> DataFrame:
+    """Each embedding on the principal components of all distinct ones, one row per vector and component.
+
+    Entries are first rounded down to ``steps`` a unit, so copies that differ
+    by rounding count once and sums are exact.  ``deviation``, the sum over
+    the entries x of (n * x - their sum over the n distinct vectors) squared,
+    is null where it exceeds a long.
+    """
+    usable = whitening.usable(table(spark, root, "embeddings").select("vec_id", "embedding"), "embedding")
+    vectors = usable.select("vec_id", F.transform("embedding", lambda e: F.floor(e.cast("double") * steps)).alias("vector"))
+    model = whitening.fit(vectors.select("vector").distinct(), components=components)
+    # Multiplied out, so that only a few products per row need decimals.
+    sums = F.array(*(F.lit(int(s)) for s in model.sums)).cast("array<long>")
+    squares = F.aggregate("vector", F.lit(0).cast("long"), lambda a, x: F.try_add(a, F.try_multiply(x, x)))
+    crossed = F.aggregate(F.zip_with("vector", sums, F.try_multiply), F.lit(0).cast("long"), F.try_add)
+    n, wide = F.lit(model.rows).cast("decimal(13,0)"), "decimal(24,0)"
+    inner = F.try_subtract(F.try_multiply(squares.cast(wide), n), 2 * crossed.cast(wide))
+    deviation = F.try_add(F.try_multiply(inner, n), F.lit(str(sum(int(s) ** 2 for s in model.sums))).try_cast("decimal(38,0)"))
+    rows = whitening.apply(vectors.withColumn("deviation", deviation.try_cast("long")), model)
+    shares = F.array(*(F.lit(float(share)) for share in model.shares)).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode(F.arrays_zip("whitened", shares.alias("explained"))).alias("at", "part")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), "deviation", "part.whitened", "part.explained",
+        F.lit(model.error).alias("identity_error"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document go into a mix in which sources weigh 1, 2 and 3 in turn."""
+    docs = table(spark, root, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    return mixing.mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
 def quality_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that the quality rules keep."""
     return quality.keep(docs)

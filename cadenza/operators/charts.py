@@ -241,12 +241,12 @@ def weekly_runs(weekly: DataFrame) -> DataFrame:
     """Each unbroken run of weeks that a song spent on a weekly chart, with its best rank.
 
     A song is a chart, song and artist, all not null.  Its weeks, numbered in
-    order, keep the same distance to their dates for as long as none is
-    missing, which names the run.
+    order for each weekday, keep the same distance to their dates for as long
+    as none is missing, which names the run.
     """
     songs = ["chart", "song", "artist"]
     weeks = weekly.dropna(subset=["song", "artist"]).groupBy(*songs, "chart_date").agg(F.min("rank").alias("rank"))
-    number = F.row_number().over(Window.partitionBy(*songs).orderBy("chart_date"))
+    number = F.row_number().over(Window.partitionBy(*songs, F.weekday("chart_date")).orderBy("chart_date"))
     numbered = weeks.withColumn("run", F.date_sub("chart_date", 7 * number))
     return numbered.groupBy(*songs, "run").agg(
         F.min("chart_date").alias("first_week"), F.max("chart_date").alias("last_week"),

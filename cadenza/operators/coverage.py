@@ -79,6 +79,25 @@ def match_downloads(
     return pairs.select("filename", "chart", "year", "position", "song_key")
 
 
+def slots_per_key(chart: DataFrame, nulls: str = "nan") -> DataFrame:
+    """(year, song_key, rows): distinct chart rows per year and key.  Copies of a row agree in chart, year and position."""
+    slots = chart.select("chart", "year", "position", song_key("song", "artist", nulls).alias("song_key")).distinct()
+    return slots.groupBy("year", "song_key").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def matched_per_year(
+    chart: DataFrame, files: DataFrame, stem: str = "first_dot", nulls: str = "nan", folder: str = DOWNLOAD_FOLDER
+) -> DataFrame:
+    """Number of pairs that ``match_downloads`` would form per year, as column ``matched``.
+
+    No pair is formed: for each key, the number of its files is multiplied by
+    the number of its chart rows.
+    """
+    per_key = files.filter(F.col("folder") == folder).groupBy(file_stem("filename", stem).alias("song_key")).agg(F.count(F.lit(1)).alias("files"))
+    both = slots_per_key(chart, nulls).join(per_key, "song_key")
+    return both.groupBy("year").agg(F.sum(F.col("rows") * F.col("files")).alias("matched"))
+
+
 def per_year(df: DataFrame, name: str) -> DataFrame:
     """Rows of ``df`` per year, as column ``name``; years without rows are absent."""
     return df.groupBy("year").agg(F.count(F.lit(1)).alias(name))
@@ -101,28 +120,19 @@ def years_without(years: DataFrame, start: int, end: int) -> DataFrame:
     return span.join(present, "year", "left_anti")
 
 
-def coverage_rates(chart: DataFrame, missing: DataFrame, by: str = "year", total: bool = True) -> DataFrame:
-    """Distinct chart rows, missing rows and their share with audio per ``by`` value.
+def coverage_rates(chart: DataFrame, files: DataFrame, by: str = "year", total: bool = True) -> DataFrame:
+    """Distinct chart rows, those without audio and the share with audio per ``by`` value.
 
     ``by`` is ``'year'`` or ``'decade'``; with ``total`` one more row with a null
-    key covers all rows.
+    key covers all rows.  Chart rows are counted per key before they are joined.
     """
-
-    def keyed(df: DataFrame) -> DataFrame:
-        if by == "decade":
-            return df.withColumn("decade", (F.col("year") - F.pmod(F.col("year"), F.lit(10))).cast("int"))
-        return df
-
-    def grouped(df: DataFrame, name: str) -> DataFrame:
-        g = keyed(df).rollup(by) if total else keyed(df).groupBy(by)
-        return g.agg(F.count(F.lit(1)).alias(name))
-
-    rows = grouped(chart.select("chart", "year", "position").distinct(), "rows")
-    miss = grouped(missing, "missing")
-    out = rows.join(miss, rows[by].eqNullSafe(miss[by]), "left").select(
-        rows[by].alias(by), rows["rows"], F.coalesce(miss["missing"], F.lit(0)).alias("missing")
-    )
-    return out.withColumn("coverage", F.lit(1.0) - F.try_divide(F.col("missing"), F.col("rows")))
+    stems = downloaded_stems(files).select(F.col("stem").alias("song_key"), F.lit(True).alias("there"))
+    counted = slots_per_key(chart).join(stems, "song_key", "left")
+    if by == "decade":
+        counted = counted.withColumn("decade", (F.col("year") - F.pmod(F.col("year"), F.lit(10))).cast("int"))
+    grouped = counted.rollup(by) if total else counted.groupBy(by)
+    out = grouped.agg(F.sum("rows").alias("rows"), F.sum(F.when(F.col("there"), 0).otherwise(F.col("rows"))).alias("missing"))
+    return out.withColumn("coverage", F.lit(1.0) - F.try_divide(F.col("missing"), F.col("rows"))).filter("rows IS NOT NULL")
 
 
 def year_country_max(chart: DataFrame, mode: str = "columnwise") -> DataFrame:

@@ -200,48 +200,45 @@ def file_name_parts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _matched(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return cov.match_downloads(t.chart_entries, t.files)
-
-
 def matched_downloads(spark: SparkSession, root: str) -> DataFrame:
     """Download files paired with the distinct chart rows whose key equals their stem."""
-    return _matched(spark, root)
+    t = Tables(spark, root)
+    return cov.match_downloads(t.chart_entries, t.files)
 
 
 def matched_per_year(spark: SparkSession, root: str) -> DataFrame:
-    """Matched (file, chart row) pairs per year."""
-    return cov.per_year(_matched(spark, root), "matched")
+    """Matched (file, chart row) pairs per year, counted without forming them."""
+    t = Tables(spark, root)
+    return cov.matched_per_year(t.chart_entries, t.files)
 
 
 def least_covered_years(spark: SparkSession, root: str) -> DataFrame:
     """Years tied at the smallest matched count among years with a match."""
-    return cov.rows_at_minimum(cov.per_year(_matched(spark, root), "matched"), "matched")
+    return cov.rows_at_minimum(matched_per_year(spark, root), "matched")
 
 
 def years_without_match(spark: SparkSession, root: str, start: int = FIRST_YEAR, end: int = LAST_YEAR) -> DataFrame:
     """Years of ``[start, end]`` with no matched download."""
-    return cov.years_without(_matched(spark, root), start, end)
+    return cov.years_without(matched_per_year(spark, root), start, end)
 
 
 def earliest_matched_year_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Matched pairs of the earliest year that has a match."""
-    return cov.rows_at_minimum(_matched(spark, root), "year")
+    """Matched pairs of the earliest year that has a match; only that year's chart rows are paired."""
+    t = Tables(spark, root)
+    first = matched_per_year(spark, root).agg(F.min("year")).scalar()
+    return cov.match_downloads(t.chart_entries.filter(F.col("year") == first), t.files)
 
 
 def coverage_rate_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Share of distinct chart rows with audio per year, plus an all-years row with a null year."""
     t = Tables(spark, root)
-    rows = t.chart_entries.distinct()
-    return cov.coverage_rates(rows, cov.missing_songs(rows, t.files), by="year", total=True)
+    return cov.coverage_rates(t.chart_entries, t.files, by="year", total=True)
 
 
 def coverage_by_decade(spark: SparkSession, root: str) -> DataFrame:
     """Share of distinct chart rows with audio per decade."""
     t = Tables(spark, root)
-    rows = t.chart_entries.distinct()
-    return cov.coverage_rates(rows, cov.missing_songs(rows, t.files), by="decade", total=False)
+    return cov.coverage_rates(t.chart_entries, t.files, by="decade", total=False)
 
 
 def year_country_max(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ def queries(module, skip=()):
     return sorted(
         (name, fn) for name, fn in inspect.getmembers(module, inspect.isfunction)
         if fn.__module__ == module.__name__ and not name.startswith(("_", "run_")) and name not in skip
+        and all(p.default is not p.empty for p in list(inspect.signature(fn).parameters.values())[2:])
     )
 
 
@@ -46,3 +47,16 @@ def test_scan_reads_only_needed_columns(spark):
 def test_chart_counts_read_the_key_and_what_they_count(spark):
     plan = plan_text(charts.country_year_counts(spark, data_root("sf0.01")))
     assert "ReadSchema: struct<chart:string,year:int,position:int,country:string>" in plan
+
+
+def test_folder_audit_joins_in_the_jvm(spark, scratch):
+    plan = plan_text(coverage.missing_in_folder(spark, data_root("sf0.01"), scratch))
+    assert not any(node in plan for node in (*PYTHON_NODES, *CROSS_NODES)) and "LeftAnti" in plan
+
+
+def test_matched_counts_form_no_pairs(spark):
+    for query in (coverage.matched_per_year, coverage.least_covered_years, coverage.years_without_match):
+        plan = plan_text(query(spark, data_root("sf0.01")))
+        assert "filename" in plan and not any("Join" in line and "filename" in line for line in plan.splitlines())
+    plan = plan_text(coverage.coverage_rate_by_year(spark, data_root("sf0.01")))
+    assert "ReadSchema: struct<chart:string,year:int,position:int,song:string,artist:string>" in plan

@@ -22,9 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadenza.functions.signal import band_energy_latent, parse_wav, track_beats
+from cadenza.functions.signal import EXTENSIBLE, PCM, band_energy_latent, parse_wav, track_beats
 from cadenza.functions.text import base_name, last_dot_stem
-from cadenza.operators.basic import may_match
+from cadenza.operators.basic import likely_matches
+from cadenza.sources.folders import write_files
+from cadenza.sources.outputs import materialize, run_dir
 
 AUDIO_EXTENSIONS = (".mp3", ".wav", ".ogg", ".flac")
 MAX_MEDIA_BYTES = 50 * 1024 * 1024
@@ -42,14 +44,6 @@ AUDIO_SCHEMA = T.StructType(
         T.StructField("error", T.StringType()),
     ]
 )
-PROBE_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("sample_rate", T.IntegerType()),
-        T.StructField("frames", T.LongType()),
-        T.StructField("error", T.StringType()),
-    ]
-)
 BEATS_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -98,21 +92,52 @@ def decode_audio(media: DataFrame) -> DataFrame:
     return audio_rows(media).select("path", "content").mapInPandas(decode, AUDIO_SCHEMA)
 
 
-def probe_audio(media: DataFrame) -> DataFrame:
-    """Rate and frame count from each file's header, without converting samples."""
+def little_endian(data: Column, at: Column, width: int) -> Column:
+    """The unsigned number in ``width`` bytes of ``data`` from offset ``at`` on."""
+    turned = F.concat(*(F.substr(data, (at + i + 1).cast("int"), F.lit(1)) for i in reversed(range(width))))
+    return F.conv(F.hex(turned), 16, 10).cast("long")
+
+
+def wav_header(content: str | Column) -> Column:
+    """Rate and frames of a 16-bit PCM WAV file as a struct (rate, frames); frames are null for anything else.
+
+    The chunks of the file are walked by built-in byte functions, so no
+    sample is read and no Python worker is needed.
+    """
+    data = F.col(content) if isinstance(content, str) else content
+    size = F.octet_length(data).cast("long")
+    state = "struct<at:bigint,rate:bigint,channels:bigint,plain:boolean,frames:bigint,done:boolean>"
+
+    def step(s: Column, _: Column) -> Column:
+        name, length = F.substr(data, (s["at"] + 1).cast("int"), F.lit(4)), little_endian(data, s["at"] + 4, 4)
+        body = s["at"] + 8
+        after, whole = body + length + length % 2, body + length <= size
+        coded = little_endian(data, body, 2)
+        coded = F.when((coded == EXTENSIBLE) & (length >= 26), little_endian(data, body + 24, 2)).otherwise(coded)
+        plain = (coded == PCM) & (little_endian(data, body + 14, 2) == 16)
+        usable = s["plain"] & (s["channels"] > 0) & (s["rate"] > 0) & whole
+        form = F.struct(after, little_endian(data, body + 4, 4), little_endian(data, body + 2, 2), plain, s["frames"], (length < 16) | ~whole)
+        samples = F.struct(s["at"], s["rate"], s["channels"], s["plain"], F.when(usable, F.floor(length / (2 * s["channels"]))), F.lit(True))
+        other = F.struct(after, s["rate"], s["channels"], s["plain"], s["frames"], F.lit(False))
+        end = F.struct(s["at"], s["rate"], s["channels"], s["plain"], s["frames"], F.lit(True))
+        return F.when(s["done"] | (s["at"] + 8 > size), end.cast(state)).when(name == F.lit(b"fmt "), form.cast(state)).when(
+            name == F.lit(b"data"), samples.cast(state)).otherwise(other.cast(state))
+
+    riff = (F.substr(data, F.lit(1), F.lit(4)) == F.lit(b"RIFF")) & (F.substr(data, F.lit(9), F.lit(4)) == F.lit(b"WAVE"))
+    none = F.lit(None).cast("long")
+    start = F.struct(F.lit(12), none, none, F.lit(None).cast("boolean"), none, ~F.coalesce(riff, F.lit(False))).cast(state)
+    # Few files have more than 16 chunks; only for those does the second walk, of a step per possible chunk, do anything.
+    walked = F.aggregate(F.sequence(F.lit(1), F.lit(16)), start, step)
+    rest = F.aggregate(F.when(walked["done"], F.array().cast("array<bigint>")).otherwise(F.sequence(F.lit(0).cast("long"), F.floor(size / 8))), walked, step)
+    return F.struct(rest["rate"].cast("int").alias("rate"), rest["frames"].alias("frames"))
 
-    def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                try:
-                    rate, frames, _ = parse_wav(content, with_samples=False)
-                    out.append((path, rate, frames, None))
-                except Exception as exc:
-                    out.append((path, None, None, f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame(out, columns=["path", "sample_rate", "frames", "error"])
 
-    return audio_rows(media).select("path", "content").mapInPandas(probe, PROBE_SCHEMA)
+def probe_audio(media: DataFrame) -> DataFrame:
+    """(path, sample_rate, frames, error) from each file's header, without converting samples."""
+    probed = audio_rows(media).select("path", wav_header("content").alias("header"))
+    readable = F.col("header.frames").isNotNull()
+    return probed.select("path", F.when(readable, F.col("header.rate")).alias("sample_rate"), F.col("header.frames").alias("frames"),
+                         F.when(~readable, "not a complete 16-bit PCM WAV file").alias("error"))
 
 
 def clip_audio(audio: DataFrame, seconds: int = CLIP_SECONDS) -> DataFrame:
@@ -221,13 +246,6 @@ def tempo_histogram(beats: DataFrame, width: int = 10) -> DataFrame:
     return counts.select("bpm_from", (F.col("bpm_from") + width).alias("bpm_to"), "recordings")
 
 
-def frames_to_seconds(frames, sample_rate, hop: int = 512) -> Column:
-    """Frame indices to seconds: ``frame * hop / sample_rate``."""
-    f = F.col(frames) if isinstance(frames, str) else frames
-    sr = F.col(sample_rate) if isinstance(sample_rate, str) else sample_rate
-    return F.transform(f, lambda x: x * F.lit(hop) / sr)
-
-
 def format_beat_report(filename, bpm="bpm", beat_times="beat_times") -> Column:
     """The text beat report of one recording."""
     name = F.col(filename) if isinstance(filename, str) else filename
@@ -245,11 +263,11 @@ def format_beat_report(filename, bpm="bpm", beat_times="beat_times") -> Column:
 
 
 def audio_candidates(media_meta: DataFrame, folder: str = GOOD_MATCH_FOLDER) -> DataFrame:
-    """Audio paths of one folder with their stem: (path, length, stem)."""
+    """Rows whose ``path`` is an audio file of one folder, with its stem."""
     name = base_name("path")
     return media_meta.filter(
         (F.substring_index("path", "/", 1) == folder) & F.col("path").contains("/") & has_audio_extension(name)
-    ).select("path", "length", last_dot_stem(name).alias("stem"))
+    ).withColumn("stem", last_dot_stem(name))
 
 
 def done_stems(files: DataFrame, folder: str = REPORT_FOLDER) -> DataFrame:
@@ -281,21 +299,18 @@ def track_pending(media: DataFrame, todo: DataFrame) -> DataFrame:
     The scan of the audio bytes skips other recordings by a filter of fixed
     size, so bytes are never shuffled; only the small results are joined.
     """
-    chosen = media.select("path", "content").filter(may_match("path", todo, "path"))
+    chosen = likely_matches(media.select("path", "content"), "path", todo, "path")
     tracked = beats_from_bytes(chosen).join(todo, "path", "inner")
     report = F.when(F.col("error").isNull(), format_beat_report(base_name("path"), "bpm", "beat_times"))
     return tracked.select("stem", "path", "bpm", "beat_times", report.alias("report"), "error")
 
 
-def write_beat_reports(beats: DataFrame, path: str, text_export: bool = True) -> None:
-    """Store beat results as Parquet under ``path/beats`` and, optionally, one text report per stem.
+def write_beat_reports(beats: DataFrame, folder: str, replace: bool = True) -> None:
+    """Write the report of each row of ``beats`` (stem, report) as the text file ``<stem>.txt`` in ``folder``.
 
-    ``beats`` holds ``stem`` and ``report``; the text export writes a folder per
-    stem (``path/reports/stem=<stem>/``) holding that stem's report.
+    A listing of the folder then marks these stems as done (``done_stems``).
     """
-    beats.write.mode("overwrite").parquet(f"{path}/beats")
-    if text_export:
-        beats.select("stem", "report").write.mode("overwrite").partitionBy("stem").text(f"{path}/reports")
+    write_files(beats.select(F.concat("stem", F.lit(".txt")).alias("path"), F.col("report").alias("content")), folder, replace)
 
 
 def select_good_clips(files: DataFrame, good_queries: DataFrame, folders=CLIP_FOLDERS) -> DataFrame:
@@ -381,15 +396,15 @@ def complete_latents(media: DataFrame, latents: DataFrame, encoder_factory: Call
     a name the one of lowest path counts.  Clips are named from file headers,
     so recordings whose clips are all encoded are not decoded at all.
     """
-    probed = probe_audio(media)
-    named = clip_names(probed, keep_path=True).groupBy("clip_name").agg(F.min("path").alias("path"))
+    named = clip_names(probe_audio(media), keep_path=True).groupBy("clip_name").agg(F.min("path").alias("path"))
     good = latents.filter(F.col("latent").isNotNull() & F.col("error").isNull()).groupBy("clip_name").agg(
         F.min_by(F.struct("latent", "shape"), F.struct("shape", "latent")).alias("known"))
-    clips = named.join(good, "clip_name", "left")
+    # Written once, so that the audio is read for its headers once and then only to encode.
+    clips = materialize(named.join(good, "clip_name", "left"), run_dir(media.sparkSession, "latent_clips"))
     todo = clips.filter(F.col("known").isNull()).select("path", "clip_name", F.concat_ws("\n", "path", "clip_name").alias("clip"))
-    chosen = segment_audio(clip_audio(decode_audio(media.filter(may_match("path", todo, "path")))))
+    chosen = segment_audio(clip_audio(decode_audio(likely_matches(media, "path", todo, "path"))))
     chosen = chosen.withColumn("clip_name", F.concat_ws("\n", "path", "clip_name"))
-    encoded = encode_clips(chosen.filter(may_match("clip_name", todo, "clip")), encoder_factory).withColumnRenamed("clip_name", "clip")
+    encoded = encode_clips(likely_matches(chosen, "clip_name", todo, "clip"), encoder_factory).withColumnRenamed("clip_name", "clip")
     new = todo.join(encoded, "clip", "left").select(
         "clip_name", F.when(F.col("error").isNull(), "new").otherwise("failed").alias("source"), "latent", "shape", "error")
     kept = clips.filter(F.col("known").isNotNull()).select(

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.functions.text import base_name, last_dot_stem
 from cadenza.operators import audio as au
 from cadenza.operators import matching as m
 from cadenza.operators.basic import split_rejects
 from cadenza.plans.catalogue import scored_table
-from cadenza.sources.folders import scan_media
+from cadenza.sources.folders import list_files, scan_media, with_content
 from cadenza.sources.outputs import exists, job_dir, materialize, run_dir
-from cadenza.sources.tables import FILES, Tables
+from cadenza.sources.tables import Tables
 
 
 # Expected results as DuckDB SQL for the metadata-only queries, used by the tests.
@@ -91,7 +92,8 @@ def extract_beats(media: DataFrame, pending: DataFrame, out_dir: str) -> DataFra
 
     Each recording is decoded once: what an earlier run in the same folder has
     tracked is read from there, unless its length or modification time has
-    changed since.  The result covers all pending recordings.
+    changed since.  Only new reports are written.  The result covers all
+    pending recordings.
     """
     spark = media.sparkSession
     table = f"{out_dir}/tracked"
@@ -101,13 +103,15 @@ def extract_beats(media: DataFrame, pending: DataFrame, out_dir: str) -> DataFra
     todo = pending
     if exists(spark, table):
         todo = pending.join(spark.read.schema(schema).parquet(table), keys, "left_anti")
-    au.track_pending(media, todo.select("stem", "path")).join(todo, ["stem", "path"]).write.mode("append").parquet(table)
+    todo = materialize(todo.select(*keys), f"{out_dir}/todo")
+    fresh = materialize(au.track_pending(media, todo.select("stem", "path")).join(todo, ["stem", "path"]), f"{out_dir}/fresh")
+    # The reports come first: a run that stops here tracks these recordings again.
+    au.write_beat_reports(split_rejects(fresh)[0], f"{out_dir}/{au.REPORT_FOLDER}")
+    fresh.write.mode("append").parquet(table)
     tracked = spark.read.schema(schema).parquet(table).join(pending, keys, "left_semi")
     good, rejects = split_rejects(tracked)
-    results = good.select("stem", "path", "bpm", "beat_times", "report")
-    au.write_beat_reports(results, out_dir)
     rejects.select("stem", "path", "error").write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    return results
+    return good.select("stem", "path", "bpm", "beat_times", "report")
 
 
 def beat_extraction(spark: SparkSession, root: str) -> DataFrame:
@@ -115,12 +119,35 @@ def beat_extraction(spark: SparkSession, root: str) -> DataFrame:
     return run_beat_extraction(spark, root, job_dir(spark, "beat_extraction", root))
 
 
-def folder_beats(spark: SparkSession, root: str) -> DataFrame:
-    """Beat reports of the audio files in a real storage folder ``root``, new files only on later runs."""
-    media = scan_media(spark, [root])
-    none = spark.createDataFrame([], FILES)
-    pending = au.pending_audio(media, none, au.MAX_MEDIA_BYTES, folder=root.rstrip("/").rsplit("/", 1)[-1])
-    return extract_beats(media, pending, job_dir(spark, "folder_beats", root))
+def folder_beats(spark: SparkSession, recordings: str, reports: str, max_bytes: int = au.MAX_MEDIA_BYTES) -> DataFrame:
+    """Track the new audio files in the storage folder ``recordings`` and leave a text file for each in ``reports``.
+
+    Run it whenever files have landed.  A recording whose ``<stem>.txt`` is in
+    ``reports`` is done, so a run goes on where the last one, whole or stopped,
+    ended, and no report is ever changed.  Of files that share a stem the
+    lowest name that can be decoded counts.  Files that can't be decoded, or
+    are empty, are kept in a table of rejects and tried again only once they
+    have changed.  Returns the reports of this run: (stem, path, bpm,
+    beat_times, report).
+    """
+    rejects = f"{job_dir(spark, 'folder_beats', recordings, reports)}/rejects"
+    listed = scan_media(spark, [recordings], extensions=au.AUDIO_EXTENSIONS, content=False).filter(F.col("length") <= max_bytes)
+    folder, name = F.substring_index("path", "/", 1), base_name("path")
+    files = listed.select(folder.alias("folder"), name.alias("filename"), "length", "modified_at", last_dot_stem(name).alias("stem"))
+    done = au.done_stems(list_files(spark, reports), folder=reports.rstrip("/").rpartition("/")[2])
+    todo = files.join(done, "stem", "left_anti")
+    if exists(spark, rejects):
+        todo = todo.join(spark.read.parquet(rejects), ["filename", "length", "modified_at"], "left_anti")
+    out = run_dir(spark, "folder_beats")
+    todo = materialize(todo, f"{out}/todo")
+    read = with_content(todo.select("folder", "filename"), recordings.rstrip("/").rpartition("/")[0] or "/")
+    beats = au.beats_from_bytes(read.select(F.col("filename").alias("path"), "content"))
+    good, bad = split_rejects(materialize(beats.join(todo.withColumnRenamed("filename", "path"), "path"), f"{out}/tracked"))
+    first = good.groupBy("stem").agg(F.min_by(F.struct("path", "bpm", "beat_times"), "path").alias("found")).select("stem", "found.*")
+    written = first.withColumn("report", au.format_beat_report("path"))
+    au.write_beat_reports(written, reports, replace=False)
+    bad.select(F.col("path").alias("filename"), "length", "modified_at", "error").write.mode("append").parquet(rejects)
+    return written
 
 
 def select_good_clips(spark: SparkSession, root: str) -> DataFrame:

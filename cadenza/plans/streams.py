@@ -24,19 +24,19 @@ FROM files GROUP BY 1, 2"""
 
 def streaming_coverage_audit(spark: SparkSession, root: str) -> DataFrame:
     """Missing chart songs per year, kept current while the file listing streams in."""
-    files = jobs.read_stream(spark, root, "files", glob="files.parquet")
+    files = jobs.read_table_stream(spark, root, "files")
     return jobs.missing_per_year_stream(Tables(spark, root).chart_entries, files,
                                         job_dir(spark, "streaming_coverage_audit", root, table_state(spark, root, "chart_entries")))
 
 
 def streaming_landed_files_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Files and bytes landed per folder and day, over the listing read as a stream."""
-    files = jobs.read_stream(spark, root, "files", glob="files.parquet")
+    files = jobs.read_table_stream(spark, root, "files")
     return jobs.landed_files_per_day_stream(files, job_dir(spark, "streaming_landed_files_per_day", root))
 
 
 def streaming_beat_extraction(spark: SparkSession, root: str) -> DataFrame:
     """Beat reports of good-match audio files as they land."""
-    media = jobs.read_stream(spark, root, "media", glob="media.parquet")
+    media = jobs.read_table_stream(spark, root, "media")
     return jobs.beat_extraction_stream(media, Tables(spark, root).files,
                                        job_dir(spark, "streaming_beat_extraction", root, table_state(spark, root, "files")))

@@ -59,6 +59,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is there and is a folder."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.exists(jpath) and store.getFileStatus(jpath).isDirectory()
+
+
 def table_state(spark: SparkSession, root: str, name: str) -> str:
     """Name, size and modification time of each file of a landed table: another text once its data change."""
     out = []

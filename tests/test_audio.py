@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.signal import AudioDecodeError, parse_wav
 from cadenza.operators import audio as au
-from cadenza.operators.basic import may_match, split_rejects
+from cadenza.operators.basic import likely_matches, split_rejects
 from cadenza.sources.tables import FILES, LATENTS, MEDIA
 
 T0 = datetime(2024, 1, 1)
@@ -61,6 +61,23 @@ def test_parse_wav_exact_and_errors():
         raise AssertionError("expected a decode error")
 
 
+def test_headers_without_python(spark):
+    good, odd = wav_bytes(np.arange(99).reshape(-1, 3), 8000), b"LIST" + (3).to_bytes(4, "little") + b"abc\0"
+    many = good[:12] + odd * 40 + good[12:]
+    extensible = good[:16] + (40).to_bytes(4, "little") + b"\xfe\xff" + good[22:36] + b"\0" * 8 + b"\1\0" + b"\0" * 14 + good[36:]
+    # Truncated, garbled and 8-bit files made up for the test.
+    files = [good, many, extensible, wav_bytes(np.array([], dtype=np.int16), 8000), good[:-10], good[:30], good[:12], b"RIFF0000WAVEjunk", b"",
+             wav_bytes(np.arange(10), 8000, width=1), good[:12] + good[36:], good[:22] + b"\0\0" + good[24:]]
+    media = media_frame(spark, [(f"{i:02}.wav", data) for i, data in enumerate(files)])
+    probed = au.probe_audio(media)
+    for row, data in zip(sorted(probed.collect()), files, strict=True):
+        try:
+            assert (row.sample_rate, row.frames, row.error) == (*parse_wav(data, with_samples=False)[:2], None)
+        except AudioDecodeError:
+            assert row.frames is None and row.error
+    assert "Python" not in au.unencoded_clips(au.clip_names(probed), spark.createDataFrame([], LATENTS))._jdf.queryExecution().executedPlan().toString()
+
+
 def test_decode_clip_segment(spark):
     rate = 100
     items = [
@@ -197,7 +214,7 @@ def test_tempo_histogram(spark):
 def test_recordings_are_picked_in_the_scan(spark):
     big = spark.createDataFrame([(f"p{i}", bytes([i % 256])) for i in range(500)], "path string, content binary")
     keys = spark.createDataFrame([(f"p{i}",) for i in range(0, 500, 70)], "path string")
-    picked = big.filter(may_match("path", keys, "path"))
+    picked = likely_matches(big, "path", keys, "path")
     assert {r.path for r in picked.collect()} == {f"p{i}" for i in range(0, 500, 70)}
     todo = keys.withColumn("stem", F.col("path"))
     plan = au.track_pending(big, todo)._jdf.queryExecution().executedPlan().toString()

@@ -61,11 +61,10 @@ def test_beat_job_writes_one_report_per_stem(spark, scratch):
     root = data_root("sf0.01")
     results = audio.run_beat_extraction(spark, root, scratch)
     stems = [r.stem for r in results.collect()]
-    folders = glob.glob(f"{scratch}/reports/stem=*")
-    assert len(folders) == len(stems) > 0
-    for folder in folders:
-        text = "".join(open(p, encoding="utf-8").read() for p in glob.glob(f"{folder}/part-*"))
-        assert text.startswith("Arquivo: ")
+    reports = os.listdir(f"{scratch}/batidas")
+    assert sorted(reports) == sorted(f"{stem}.txt" for stem in stems) and stems
+    for name in reports:
+        assert open(f"{scratch}/batidas/{name}", encoding="utf-8").read().startswith("Arquivo: ")
     assert spark.read.parquet(f"{scratch}/rejects").columns == ["stem", "path", "error"]
 
 
@@ -137,6 +136,36 @@ def test_latent_backfill_encodes_only_what_is_missing(spark, scratch):
             assert row.source == "new" and row.shape == [64, 4]
             assert np.allclose(row.latent, [np.sqrt(np.mean(np.square(part))) for part in parts], atol=1e-6)
     assert spark.read.parquet(f"{scratch}/rejects").count() == sum(r.source == "failed" for r in out.values())
+    # Besides the pass over headers, whose result is written first, the audio is read once.
+    plan = au.complete_latents(t.media, t.latents)._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and "content" in line for line in plan.splitlines()) == 1
+
+
+def test_folder_beats_go_on_with_late_files(spark, scratch):
+    from test_audio import clicks, wav_bytes
+
+    music, reports = f"{scratch}/music", f"{scratch}/reports"
+    os.makedirs(music)
+    os.makedirs(reports)
+    good = wav_bytes(clicks(120, 8000, 5)[0], 8000)
+
+    def land(**files):
+        for name, data in files.items():
+            with open(f"{music}/{name.replace('__', '.')}", "wb") as file:
+                file.write(data)
+
+    with open(f"{reports}/old.txt", "w") as file:
+        file.write("old")
+    # Made-up undecodable bytes under audio names.
+    land(old__wav=good, _b__wav=good, b__flac=b"undecodable", b__wav=good, bad__mp3=b"undecodable", no__WAV=good)
+    assert sorted((r.stem, r.path) for r in audio.folder_beats(spark, music, reports).collect()) == [("_b", "_b.wav"), ("b", "b.wav")]
+    land(a__wav=good, b__aa__wav=good, b__mp3=good)
+    os.remove(f"{reports}/_b.txt")  # as if the run had stopped before this report
+    assert sorted(r.stem for r in audio.folder_beats(spark, music, reports).collect()) == ["_b", "a", "b.aa"]
+    land(bad__mp3=good + b"\0")
+    assert [r.stem for r in audio.folder_beats(spark, music, reports).collect()] == ["bad"]
+    assert sorted(os.listdir(reports)) == ["_b.txt", "a.txt", "b.aa.txt", "b.txt", "bad.txt", "old.txt"]
+    assert open(f"{reports}/old.txt").read() == "old" and open(f"{reports}/b.txt").read().startswith("Arquivo: b.wav\n")
 
 
 def test_real_folders_and_csv_tables_as_inputs(spark, scratch):
@@ -149,7 +178,7 @@ def test_real_folders_and_csv_tables_as_inputs(spark, scratch):
     for name in ("Song-X.wav", "Other-Y.wav", "notes.txt"):
         with open(os.path.join(music, name), "wb") as file:
             file.write(wav_bytes(clicks(120, 8000, 5)[0], 8000))
-    beats = audio.folder_beats(spark, music).collect()
+    beats = audio.folder_beats(spark, music, f"{scratch}/reports").collect()
     assert sorted(r.stem for r in beats) == ["Other-Y", "Song-X"] and all(r.bpm > 0 for r in beats)
     chart = spark.createDataFrame([("c", 2000, 1, "Song", "X", None, "a,b"), ("c", 2000, 2, "Lost", "Z", None, None)],
                                   "chart string, year int, position int, song string, artist string, country string, genre string")

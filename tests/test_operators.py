@@ -11,10 +11,10 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from cadenza.operators import audio as au
-from cadenza.operators import basic
+from cadenza.operators import basic, charts
 from cadenza.operators import coverage as cov
 from cadenza.sources.csv import read_table_csv, write_table_csv
-from cadenza.sources.folders import list_files, scan_media
+from cadenza.sources.folders import list_files, list_tree, scan_media, with_content, write_files
 from cadenza.sources.tables import CHART_ENTRIES, FILES
 
 T0 = datetime(2024, 1, 1)
@@ -52,12 +52,6 @@ def test_basic_operators(spark):
     assert basic.union_sources(df, df, df).count() == 12
 
 
-def test_frames_to_seconds(spark):
-    df = spark.createDataFrame([([0, 43, 86], 22050)], "f array<int>, sr int")
-    got = df.select(au.frames_to_seconds("f", "sr").alias("t")).first().t
-    assert got == [0.0, 43 * 512 / 22050, 86 * 512 / 22050]
-
-
 def test_folder_sources(spark, scratch):
     a = os.path.join(scratch, "busca_completa")
     os.makedirs(a)
@@ -71,6 +65,28 @@ def test_folder_sources(spark, scratch):
     assert [(r.path, bytes(r.content)) for r in media.collect()] == [("busca_completa/temp_x.mp3", b"abc")]
 
 
+def test_folders_come_back_exactly(spark, scratch):
+    # Made-up names with every character that a path may treat specially.
+    files = {"a/.hidden": b"x", "a/_b#%20+é.wav": b"yy", "c [1] {2}*.txt": b"", "a/b/c/d e.mp3": None, "a/A.wav": b"\xff\x00"}
+    root = f"{scratch}/x %41 [a]"
+    write_files(spark.createDataFrame(list(files.items()), "path string, content binary"), root)
+    listed = list_tree(spark, root)
+    got = {f"{r.folder}/{r.filename}".removeprefix("/"): (r.length, bytes(r.content)) for r in with_content(listed, root).collect()}
+    assert got == {name: (len(data or b""), data or b"") for name, data in files.items()}
+    assert {r.filename for r in list_files(spark, root).collect()} == {"c [1] {2}*.txt"} and list_tree(spark, f"{root}/none").count() == 0
+    again = spark.createDataFrame([("a/A.wav", "new"), ("n", "new")], "path string, content string")
+    for replace, kept in ((False, b"\xff\x00"), (True, b"new")):
+        write_files(again, root, replace)
+        assert {r.filename: bytes(r.content) for r in with_content(list_tree(spark, root), root).collect()}["A.wav"] == kept
+
+
+def test_weekly_runs_keep_weekdays_apart(spark):
+    dates = [("2020-01-04", 9), ("2020-01-07", 5), ("2020-01-11", 3), ("2020-01-18", 4), ("2020-01-21", 8)]
+    weekly = spark.createDataFrame([("c", date, rank, "s", "a") for date, rank in dates], "chart string, chart_date string, rank int, song string, artist string")
+    runs = charts.weekly_runs(weekly.withColumn("chart_date", F.to_date("chart_date"))).collect()
+    assert sorted((str(r.first_week), r.weeks, r.peak_rank) for r in runs) == [("2020-01-04", 3, 3), ("2020-01-07", 1, 5), ("2020-01-21", 1, 8)]
+
+
 def test_csv_round_trip(spark, scratch):
     # Made-up titles with commas, quotes, edge spaces and a newline.
     rows = [("A, B", ' "quoted" ', 1959), ("line\\nbreak", None, None), ("Canção", "x", 2000)]

@@ -11,7 +11,7 @@ from conftest import assert_same_rows, data_root, duck, spark_rows
 from test_audio import clicks, wav_bytes
 
 from cadenza.operators import audio as au
-from cadenza.plans import coverage, streams
+from cadenza.plans import audio, coverage, streams
 from cadenza.sources.tables import FILES, MEDIA, Tables, table_path
 from cadenza.streaming import jobs
 
@@ -95,6 +95,18 @@ def test_beat_stream_equals_batch(spark, scratch):
     want = sorted((r.stem, r.path, r.report) for r in batch_result.collect())
     assert got == want
     assert [s for s, _, _ in got] == ["b", "c"]
+    texts = {name: open(f"{out}/batidas/{name}", encoding="utf-8").read() for name in os.listdir(f"{out}/batidas")}
+    assert texts == {f"{stem}.txt": report for stem, _, report in got} | {"a.txt": ""}
+
+
+def test_tables_that_spark_wrote(spark, scratch):
+    src = data_root("sf0.01")
+    for name in ("files", "media", "chart_entries"):
+        spark.read.parquet(table_path(src, name)).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for _ in range(2):
+        assert_same_rows(streams.streaming_coverage_audit(spark, scratch), duck(src), coverage.MISSING_PER_YEAR_SQL)
+        assert_same_rows(streams.streaming_landed_files_per_day(spark, scratch), duck(src), streams.LANDED_FILES_PER_DAY_SQL)
+        assert spark_rows(streams.streaming_beat_extraction(spark, scratch)) == spark_rows(audio.beat_extraction(spark, src))
 
 
 def test_registered_stream_queries_run(spark):

@@ -1,23 +1,23 @@
 """Groups of near-duplicate documents: an exact join on the Jaccard similarity of their word shingles.
 
-Each document is a set of hashed shingles.  Two sets that are similar enough
-must share one of a few signatures, and only documents that do are compared.
-
-All shingles have one order: rare ones first, then those that many documents
-hold.  Of a set of n, at most e = n - ceil(t * n) may be missing from a
-similar one, so two similar sets share one of their first e + 1 shingles.  As
-long as these are rare, each is a signature, and a set of which more than e
-have no other holder has no similar set.  For a set that runs out of rare
-shingles, common ones count only in combination: each pair of neighbours in
-the order is a signature.  A shingle in one set alone breaks up at most one
-pair that both have, and there are at most n * (1 - t) / t such shingles; so
-the prefix is extended to twice that number, and two, of common shingles.
-Small sets could lose all their pairs and use single shingles as well.
-
-Identical sets are one node.  The nodes that share a signature are first
-compared with one of them only, then with another, which joins a large group
-by few links.  What is still apart is then compared pair by pair, so no link
-between different groups is missed.
+Each document is a set of hashed shingles, and identical sets are one node.
+Two sets that are similar enough must share one of a few signatures.  All
+shingles have one order: rare ones first, then those that many documents hold.
+Of a set of n, at most e = n - ceil(t * n) may be missing from a similar one,
+so two similar sets share one of their first e + 1 shingles.  As long as these
+are rare, each is a signature.  For a set that runs out of rare shingles,
+common ones count only in combination: each pair of neighbours in the order is
+a signature.  A shingle in one set alone breaks up at most one pair that both
+have, and there are at most n * (1 - t) / t such shingles; so the prefix is
+extended to twice that number, and two, of common shingles.  Small sets could
+lose all their pairs and use single shingles as well.
+
+Most copies are joined first, by few links: each node is compared with one
+other node that shares one of its smallest shingle hashes.  After that only
+signatures that occur in several groups matter.  A node's rare shingles that
+occur in its own group alone can't be in a partner's set, so they bound the
+size that a partner may have; nodes meet only by signature and possible size.
+Documents that have no more than a passage in common so never form pairs.
 """
 
 from __future__ import annotations
@@ -26,16 +26,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from cadenza.llm.skew import checkpointed, schema_of, spread_join
 from cadenza.llm.words import Words, mix, text_chunks, windows
-from cadenza.operators.basic import may_match
+from cadenza.operators.basic import likely_matches
 
 BINS = 1 << 20
 SMALL = 16  # sets up to this size have all their shingles as signatures
+SMALLEST = 4  # shingle hashes by which copies find each other at first
 
 
 def shingle_sets(data: np.ndarray, places: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,19 +55,21 @@ def shingle_sets(data: np.ndarray, places: np.ndarray, width: int) -> tuple[np.n
 def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     """For each of a fixed number of hash bins, whether a shingle in it may be common.
 
-    Every task counts the shingles of its documents per bin, and the counts
-    are added up part by part.  A bin stands out if it holds clearly more than
-    chance deals out, so no other bin has a shingle in more documents than
-    that.  Which shingles count as common decides the speed, never the result.
+    Every task counts the shingles of its distinct sets per bin, and the
+    counts are added up part by part.  A bin stands out if it holds clearly
+    more than chance deals out, so no other bin has a shingle in more sets
+    than that.  Which shingles count as common decides the speed, never the
+    result.
     """
     parts = 64
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BINS, np.int64)
+        total, seen = np.zeros(BINS, np.int64), set()
         for batch in batches:
             for _, data, places in text_chunks(batch.column("text")):
-                hashed, _ = shingle_sets(data, places, width)
-                total += np.bincount(bin_of(hashed), minlength=BINS)
+                hashed, first = shingle_sets(data, places, width)
+                new = first_seen(set_names(hashed, first), seen)
+                total += np.bincount(bin_of(hashed[np.repeat(new, np.diff(first))]), minlength=BINS)
         packed = [part.tobytes() for part in np.split(np.minimum(total, 65535).astype(np.uint16), parts)]
         yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array(packed, pa.binary())], names=["part", "counts"])
 
@@ -87,23 +90,35 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     return total > usual + 6 * np.sqrt(usual) + 2
 
 
+def first_seen(names: np.ndarray, seen: set[int]) -> np.ndarray:
+    """Which names are new to ``seen``, each once; they are added to it."""
+    out = np.zeros(len(names), bool)
+    for i, name in enumerate(names.tolist()):
+        if name not in seen:
+            seen.add(name)
+            out[i] = True
+    return out
+
+
 def bin_of(shingles: np.ndarray) -> np.ndarray:
     return (shingles & np.uint64(BINS - 1)).astype(np.int64)
 
 
 def signatures(shingles: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The signatures of a set: single shingles, and combinations of common ones."""
+    """The signatures of a set: single rare shingles, and combinations of common ones (in small sets also these alone)."""
     n = len(shingles)
+    least = -(-percent * n // 100)
     known = common[bin_of(shingles)]
     rare, frequent = shingles[~known], shingles[known]
-    if n <= SMALL:
-        single = shingles
+    alone = frequent if n <= SMALL else frequent[:0]
+    if n > SMALL:
+        rare, run_out = rare[:n - least + 1], len(rare) <= n - least
     else:
-        single = rare[:n - -(-percent * n // 100) + 1]
-    if n <= SMALL * percent // 100 or len(rare) > n - -(-percent * n // 100):
-        return single, frequent[:0]
+        run_out = n > SMALL * percent // 100 and len(rare) <= n - least
+    if not run_out:
+        return rare, alone
     frequent = frequent[:2 * (n * (100 - percent) // percent) + 3]
-    return single, mix(frequent[:-1] * np.uint64(3) + mix(frequent[1:]))
+    return rare, np.concatenate([alone, mix(frequent[:-1] * np.uint64(3) + mix(frequent[1:]))])
 
 
 def bitmap(shingles: np.ndarray) -> np.ndarray:
@@ -114,52 +129,47 @@ def bitmap(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(out)
 
 
-def set_names(sets: list[np.ndarray]) -> np.ndarray:
+def set_names(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     """A hash of each set, equal for equal sets."""
-    return np.array([int(mix(s).sum(dtype=np.uint64)) for s in sets], np.uint64).view(np.int64)
+    total = np.append(np.uint64(0), np.cumsum(mix(shingles), dtype=np.uint64))
+    return mix(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
-def document_nodes(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc, node, size, bits, single, joint): the set of each document, named by a hash, with its signatures."""
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, width))
+def document_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(doc, node, size, bits, smallest, single, joint): the set of each document, named by a hash, with its signatures.
+
+    The last four are null for all but the first copy that a task meets, so a
+    set held by many documents counts as one per task.
+    """
+    common = docs.sparkSession.sparkContext.broadcast(np.packbits(common_shingles(docs, width)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, seen = np.unpackbits(common.value).astype(bool), set()
         for batch in batches:
             for row, data, places in text_chunks(batch.column("text")):
                 hashed, first = shingle_sets(data, places, width)
-                sets = [hashed[a:b] for a, b in zip(first, first[1:])]
-                found = [signatures(s, common.value, percent) for s in sets]
+                names = set_names(hashed, first)
+                new = first_seen(names, seen) & (np.diff(first) > 0)
+                found = [None] * len(new)
+                for i in np.flatnonzero(new):
+                    shingles = hashed[first[i]:first[i + 1]]
+                    small = np.sort(mix(shingles))[:SMALLEST] if len(shingles) > SMALLEST else mix(shingles)
+                    found[i] = (bitmap(shingles).tobytes(), *(x.view(np.int64) for x in (small, *signatures(shingles, known, percent))))
+                columns = [[each and each[k] for each in found] for k in range(4)]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc").slice(row, len(sets)), pa.array(set_names(sets)), pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([bitmap(s).tobytes() for s in sets], pa.binary()),
-                    *(pa.array([pair[k].view(np.int64) for pair in found], pa.list_(pa.int64())) for k in (0, 1)),
-                ], names=["doc", "node", "size", "bits", "single", "joint"])
+                    batch.column("doc").slice(row, len(new)), pa.array(names), pa.array(np.diff(first).astype(np.int64)),
+                    pa.array(columns[0], pa.binary()), *(pa.array(c, pa.list_(pa.int64())) for c in columns[1:]),
+                ], names=["doc", "node", "size", "bits", "smallest", "single", "joint"])
 
-    schema = schema_of(docs.select("doc"), "node long, size long, bits binary, single array<long>, joint array<long>")
+    schema = schema_of(docs.select("doc"), "node long, size long, bits binary, smallest array<long>, single array<long>, joint array<long>")
     return docs.select("doc", "text").mapInArrow(run, schema)
 
 
-def shared_signatures(nodes: DataFrame, percent: int) -> DataFrame:
-    """(signature, node, least): nodes that share a signature with others, and the smallest of these.
-
-    Single shingles that are rare lie in a small share of the documents, so
-    one task can see all holders of one.  Combinations may be held by any
-    number of nodes; those are counted first and then spread.
-    """
-    single = nodes.select(F.explode("single").alias("signature"), "node")
-    holders = Window.partitionBy("signature")
-    few = single.select("signature", "node", F.min("node").over(holders).alias("least"), F.max("node").over(holders).alias("most")).filter("least != most")
-    few = checkpointed(few.drop("most").distinct())
-    # A set with more shingles of its own than a similar one may lack has no similar set at all.
-    held = nodes.select("node", "size", F.size("single").alias("tested")).distinct().join(few.groupBy("node").agg(F.count("*").alias("shared")), "node", "left")
-    own = F.col("tested") - F.coalesce("shared", F.lit(0))
-    open_ = checkpointed(held.filter(own <= F.col("size") - F.ceil(F.col("size") * percent / 100)).select("node"))
-    joint = nodes.select(F.explode("joint").alias("signature"), "node").join(open_, "node", "left_semi").distinct()
-    kept = checkpointed(few.join(open_, "node", "left_semi").select("signature", "node").unionByName(joint))
-    # Copies share hundreds of signatures; of those with the same holders one is enough.
-    holders_of = kept.groupBy("signature").agg(F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("holders"), F.count("*").alias("n")).filter("n > 1")
-    once = holders_of.groupBy("holders", "n", "least").agg(F.min("signature").alias("signature")).select("signature", "least")
-    return spread_join(kept, once, ["signature"], F.col("node"), "inner")
+def join_sides(pairs: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
+    """Pairs (a, b) with ``columns`` of both nodes.  Few nodes stand at ``a``, some of them in many pairs."""
+    sides = [table.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)) for side in "ab"]
+    first = sides[0].join(pairs.select("a").distinct(), "a", "left_semi")
+    return spread_join(pairs.join(sides[1], "b"), first, ["a"], F.col("b"), "inner", parts=8)
 
 
 def possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -184,10 +194,8 @@ def possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
                 kept.append(100 * most >= percent * (n + m - most))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    sides = [nodes.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"), F.col("bits").alias(f"bits_{side}")) for side in "ab"]
-    near = (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-    sized = pairs.join(sides[0].drop("bits_a"), "a").join(sides[1].drop("bits_b"), "b").filter(near)
-    return spread_join(sized, sides[0].drop("size_a"), ["a"], F.col("b"), "inner", parts=4).join(sides[1].drop("size_b"), "b").mapInArrow(run, "a long, b long")
+    near = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    return join_sides(pairs, nodes, ["size", "bits"]).filter(near).mapInArrow(run, "a long, b long")
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -196,37 +204,68 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
-            for left, right in zip(batch.column("set_a"), batch.column("set_b")):
+            for left, right in zip(batch.column("shingles_a"), batch.column("shingles_b")):
                 a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
                 both = len(a) + len(b) - len(np.union1d(a, b))
                 kept.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    left, right = (sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")) for side in "ab")
-    return spread_join(pairs, left, ["a"], F.col("b"), "inner", parts=4).join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long")
+    return join_sides(pairs, sets, ["shingles"]).mapInArrow(run, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
     """(node, root): the smallest node that each linked node can reach.
 
-    Every round links each node to the smallest root known around it and
-    then shortens the way to it, until nothing changes.
+    Every round takes each node to the smallest root known around it, and on
+    to the root of that, until nothing changes.
     """
     links = checkpointed(links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x")).select("x.*").distinct())
-    roots = links.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("root"))
+    roots = checkpointed(links.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("root")))
     while True:
-        roots = checkpointed(roots)
-        around = spread_join(links, roots.select(F.col("node").alias("b"), "root"), ["b"], F.col("a"), "inner").groupBy("a").agg(F.min("root").alias("near"))
+        around = spread_join(links, roots.select(F.col("node").alias("b"), "root"), ["b"], F.col("a"), "inner", parts=8).groupBy("a").agg(F.min("root").alias("near"))
         better = roots.join(around.withColumnRenamed("a", "node"), "node").select("node", "root", F.least("root", "near").alias("next"))
-        further = spread_join(better, roots.select(F.col("node").alias("next"), F.col("root").alias("last")), ["next"], F.col("node"))
-        moved = checkpointed(further.select("node", F.coalesce("last", "next").alias("new"), "root"))
-        roots = moved.select("node", F.col("new").alias("root"))
-        if moved.filter("new != root").isEmpty():
+        further = better.join(roots.select(F.col("node").alias("next"), F.col("root").alias("last")), "next", "left")
+        moved = checkpointed(further.select("node", F.coalesce("last", "next").alias("root"), (F.coalesce("last", "next") != F.col("root")).alias("moved")))
+        roots = moved.select("node", "root")
+        if moved.filter("moved").isEmpty():
             return roots
 
 
+def with_roots(table: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add ``root``, the node itself without any."""
+    return table.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def across_groups(held: DataFrame) -> DataFrame:
+    """The rows (signature, node, root, ...) whose signature occurs in several groups."""
+    several = held.groupBy("signature").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least != most").select("signature")
+    return spread_join(held, several, ["signature"], F.col("node"), "left_semi", parts=8)
+
+
+def open_nodes(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """(node, size, room) of nodes that may have a partner in another group, of at most ``room`` shingles.
+
+    ``shared`` has a row for each single signature of a node that other groups
+    have too.  The others can't be in a partner's set.
+    """
+    counted = nodes.join(shared.groupBy("node").agg(F.count("*").alias("shared")), "node", "left")
+    inside = F.col("size") - F.col("tested") + F.coalesce("shared", F.lit(0))
+    sized = counted.select("node", "size", (F.floor(inside * (100 + percent) / percent) - F.col("size")).alias("room"))
+    return sized.filter(F.col("room") * 100 >= F.col("size") * percent)
+
+
+def by_size(held: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``held`` as smaller and as larger partners, both keyed by signature and a class of the larger size."""
+    def level(size: Column) -> Column:
+        return F.floor(F.log(size.cast("double")) * 10).cast("int")
+
+    most = F.least(F.col("room"), F.floor(F.col("size") * 100 / percent))
+    upward = held.filter(F.col("room") >= F.col("size")).withColumn("level", F.explode(F.sequence(level(F.col("size")), level(most))))
+    return upward, held.withColumn("level", level(F.col("size")))
+
+
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75,
-                   rounds: int = 2) -> DataFrame:
+                   rounds: int = 3) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row: documents linked by similar sets of shingles.
 
     The set of a document holds its distinct runs of ``width`` words, with A-Z
@@ -234,16 +273,15 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     link if their sets have at least ``percent`` of their union in common.
     ``component_id`` is the smallest id reachable by links, the own one for a
     document without any.  ``rounds`` bounds the comparisons with a single
-    holder before those of all pairs; it never changes the result.  Null texts and texts without a word have an empty
+    holder of a signature before those of all pairs; it never changes the result.  Null texts and texts without a word have an empty
     set and no links.  Rows that share an id are documents of their own; a
     null id is larger than any other.
     """
     # As a struct a null id can be joined, and comes after all others.
     plain = docs.select(F.struct(docs[doc_id].isNull().alias("none"), docs[doc_id].alias("id")).alias("doc"), docs[text].alias("text"))
-    found = checkpointed(document_nodes(plain, width, percent))
-    nodes = found.filter("size > 0").groupBy("node").agg(F.min("doc").alias("doc"), F.first("size").alias("size"), F.first("bits").alias("bits"))
-    nodes = checkpointed(nodes)
-    shared = checkpointed(shared_signatures(found.filter("size > 0"), percent))
+    found = checkpointed(document_sets(plain, width, percent))
+    nodes = checkpointed(found.filter("size > 0").groupBy("node").agg(
+        F.min("doc").alias("doc"), F.first("size").alias("size"), F.max("bits").alias("bits"), F.max(F.size("single")).alias("tested")))
 
     def sets_of(pairs: DataFrame) -> DataFrame:
         """The sets of all nodes in pairs, made anew from one document of each."""
@@ -253,51 +291,72 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             for batch in batches:
                 for _, data, places in text_chunks(batch.column("text")):
                     hashed, first = shingle_sets(data, places, width)
-                    sets = [hashed[a:b] for a, b in zip(first, first[1:])]
-                    yield pa.RecordBatch.from_arrays([pa.array(set_names(sets)), pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "shingles"])
+                    packed = [hashed[a:b].tobytes() for a, b in zip(first, first[1:])]
+                    yield pa.RecordBatch.from_arrays([pa.array(set_names(hashed, first)), pa.array(packed, pa.binary())], names=["node", "shingles"])
 
         holders = checkpointed(nodes.join(wanted, "node", "left_semi").select("doc"))
         # Most texts are left out where they are read, before the join would move them.
-        likely_held = plain.filter(may_match("doc", holders, "doc", bits=1 << 18))
-        return likely_held.join(holders, "doc", "left_semi").select("text").mapInArrow(run, "node long, shingles binary")
+        likely_held = likely_matches(plain, "doc", holders, "doc", bits=1 << 25)
+        return likely_held.join(holders, "doc", "left_semi").select("text").mapInArrow(run, "node long, shingles binary").dropDuplicates(["node"])
 
     def linked(pairs: DataFrame) -> DataFrame:
         likely = checkpointed(possible(pairs.distinct(), nodes, percent))
         return checkpointed(similar(likely, sets_of(likely), percent))
 
-    def still_apart(roots: DataFrame) -> tuple[DataFrame, bool]:
-        """Holders of signatures that span several groups, and whether comparing all their pairs would cost more than a round."""
-        placed = shared.select("signature", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        sizes = placed.groupBy("signature", "root").agg(F.count("*").alias("n"))
-        several = sizes.groupBy("signature").agg(F.count("*").alias("roots"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within")).filter("roots > 1")
-        cost = several.agg(F.sum(F.col("n") * F.col("n") - F.col("within")).alias("pairs"), F.sum("n").alias("n")).first()
-        held = spread_join(placed, several.select("signature"), ["signature"], F.col("node"), "inner")
-        return checkpointed(held), (cost.pairs or 0) > 20 * (cost.n or 0)
-
-    links = linked(shared.filter("node != least").select(F.col("least").alias("a"), F.col("node").alias("b")))
+    small = found.filter("smallest IS NOT NULL").select(F.explode("smallest").alias("signature"), "node")
+    hubs = small.groupBy("signature").agg(F.min("node").alias("a"), F.max("node").alias("most")).filter("a != most").select("signature", "a")
+    links = linked(spread_join(small, hubs, ["signature"], F.col("node"), "inner", parts=8).filter("a != node").select("a", F.col("node").alias("b")))
     roots = components(links)
-    apart, many = still_apart(roots)
-    for turn in range(rounds):
-        if not many:
-            break
-        # Compare all holders with another one; those already in its group are skipped.
-        pivots = apart.groupBy("signature").agg(F.min_by(F.struct("node", "root"), F.xxhash64("node", F.lit(turn))).alias("pivot"))
-        pairs = spread_join(apart, pivots, ["signature"], F.col("node"), "inner").filter("root != pivot.root")
-        links = checkpointed(links.unionByName(linked(pairs.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")))))
-        roots = components(links)
-        apart, many = still_apart(roots)
-    rest = apart.select("signature", F.col("node").alias("a"), F.col("root").alias("root_a")).join(
-        apart.select("signature", F.col("node").alias("b"), F.col("root").alias("root_b")), "signature").filter("a < b AND root_a != root_b")
-    more = linked(rest.select("a", "b"))
-    roots = components(links.unionByName(more))
-    named = nodes.select("node", "doc").join(roots, "node", "left").select("node", "doc", F.coalesce("root", "node").alias("root"))
+
+    rows = with_roots(found.filter("single IS NOT NULL").select("node", "single", "joint"), roots)
+    holders = Window.partitionBy("signature")
+    single = rows.select(F.explode("single").alias("signature"), "node", "root")
+    spanning = single.withColumn("least", F.min("root").over(holders)).withColumn("most", F.max("root").over(holders)).filter("least != most")
+    single = checkpointed(spanning.select("signature", "node", "root").distinct())
+    open_ = checkpointed(open_nodes(single, nodes, percent))
+    joint = rows.select(F.explode("joint").alias("signature"), "node", "root").join(open_.select("node"), "node", "left_semi").distinct()
+    held = single.withColumn("alone", F.lit(True)).unionByName(joint.withColumn("alone", F.lit(False))).join(open_, "node")
+    for turn in range(rounds + 1):
+        held = checkpointed(across_groups(held))
+        smaller, larger = by_size(held, percent)
+        keys = ["signature", "level"]
+        if turn < rounds:
+            sizes = smaller.groupBy(*keys).agg(F.count("*").alias("n")).join(larger.groupBy(*keys).agg(F.count("*").alias("m")), keys)
+            cost = sizes.agg(F.sum(F.col("n") * F.col("m")).alias("pairs"), F.sum(F.col("n") + F.col("m")).alias("rows")).first()
+            if not cost.pairs:
+                break
+            if cost.pairs > 20 * cost.rows:
+                # Compare with one holder of each signature and size; those already in its group are skipped.
+                pivots = larger.groupBy(*keys).agg(F.min_by(F.struct("node", "root"), F.xxhash64("node", F.lit(turn))).alias("pivot"))
+                met = spread_join(smaller.unionByName(larger), pivots, keys, F.col("node"), "inner", parts=8).filter("root != pivot.root")
+                more = linked(met.select(F.col("pivot.node").alias("a"), F.col("node").alias("b")))
+                roots = merged(roots, more)
+                held = with_roots(held.drop("root", "size", "room"), roots)
+                held = held.join(open_nodes(across_groups(held.filter("alone")), nodes, percent), "node")
+                continue
+        met = smaller.select(*keys, F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("size").alias("size_b"), F.col("room").alias("room_b")).join(
+            larger.select(*keys, F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("size").alias("size_a"), F.col("room").alias("room_a")), keys)
+        met = met.filter("root_a != root_b AND size_b <= size_a AND size_a <= room_b AND size_b <= room_a")
+        roots = merged(roots, linked(met.select("a", "b")))
+        break
+    named = with_roots(nodes.select("node", "doc"), roots)
     ids = named.groupBy("root").agg(F.min("doc").alias("component"))
-    groups = spread_join(named, ids, ["root"], F.col("node"), "inner").select("node", "component")
-    out = spread_join(found.select("doc", "node", "size"), groups, ["node"], F.col("doc"))
+    groups = spread_join(named, ids, ["root"], F.col("node"), "inner", parts=8).select("node", "component")
+    out = spread_join(found.select("doc", "node", "size"), groups, ["node"], F.col("doc"), parts=8)
     return out.select(F.col("doc.id").alias(doc_id), F.col("size").alias("n_shingles"),
                       F.when(F.col("size") > 0, F.col("component.id")).otherwise(F.col("doc.id")).alias("component_id"))
 
 
+def merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """(node, root) after further links, found from the last roots and the new links alone."""
+    ends = [with_roots(links.select(F.col(side).alias("node"), F.col(other).alias("other")), roots) for side, other in ("ab", "ba")]
+    between = ends[0].select("node", "other", F.col("root").alias("a")).join(ends[1].select(F.col("other").alias("node"), F.col("node").alias("other"), F.col("root").alias("b")), ["node", "other"])
+    moved = components(between.select("a", "b"))
+    old = roots.select("node", F.col("root").alias("before")).join(moved.select(F.col("node").alias("before"), "root"), "before", "left")
+    old = old.select("node", F.coalesce("root", "before").alias("root"))
+    return checkpointed(old.unionByName(moved.join(roots.select("node"), "node", "left_anti")))
+
+
 def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The documents without near-duplicates: of each group, the one of smallest id stays, with all its columns.
 
@@ -306,5 +365,5 @@ def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **o
     """
     key = F.struct(docs[doc_id].isNull().alias("none"), docs[doc_id].alias("id"), F.xxhash64(docs[text]).alias("hash"))
     groups = similar_groups(docs.select(key.alias("key"), docs[text].alias("text")), "key", "text", **options)
-    kept = groups.filter("key = component_id").select(F.xxhash64("key").alias("__same")).distinct()
-    return docs.withColumn("__same", F.xxhash64(key)).join(kept, "__same", "left_semi").dropDuplicates(["__same"]).drop("__same")
+    kept = groups.filter("key = component_id").select(F.col("key").alias("__same")).distinct()
+    return docs.withColumn("__same", key).join(kept, "__same", "left_semi").dropDuplicates(["__same"]).drop("__same")

@@ -177,6 +177,11 @@ def sounding_beats(strength: np.ndarray, beats: np.ndarray, least: float = 0.25)
     return beats[heard[0]:heard[-1] + 1] if heard.size else beats[:0]
 
 
+def frames_to_seconds(frames, sample_rate: int, hop: int = 512) -> np.ndarray:
+    """The times at which frames of ``hop`` samples begin."""
+    return np.asarray(frames) * hop / sample_rate
+
+
 def track_beats(samples, sr: int) -> tuple[float | None, np.ndarray]:
     """Tempo (or None) and ascending beat times in seconds, each within the recording."""
     y = np.asarray(samples if samples is not None else [], dtype=np.float64)
@@ -192,7 +197,7 @@ def track_beats(samples, sr: int) -> tuple[float | None, np.ndarray]:
         return None, np.zeros(0)
     frames = dp_beats(onset, 60.0 * fps / bpm)
     duration = y.size / sr
-    times = np.clip(frames * hop / sr, 0.0, duration)
+    times = np.clip(frames_to_seconds(frames, sr, hop), 0.0, duration)
     return float(bpm), np.unique(times)
 
 

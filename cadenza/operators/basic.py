@@ -89,21 +89,3 @@ def likely_matches(df: DataFrame, column: str, keys: DataFrame, on: str, bits: i
     at = F.bitmap_bit_position(place(column))
     byte = F.conv(F.hex(F.substr("__bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     return placed.filter(F.getbit(byte, (at % 8).cast("int")) == 1).select(*df.columns)
-
-
-def may_match(column, keys: DataFrame, on: str, bits: int = 1 << 20) -> Column:
-    """A filter for ``column`` that every value of ``keys[on]`` passes, and few others while ``keys`` is small.
-
-    The keys are hashed into a bitmap of fixed size, so the filter runs in the
-    scan of a table of any size and costs no shuffle.  Join the (small)
-    results to ``keys`` afterwards to drop the values that passed by chance.
-    """
-    def place(value) -> Column:
-        return F.pmod(F.xxhash64(value), F.lit(bits)).cast("int")
-
-    bitmap = bytearray(bits // 8)
-    for row in keys.select(place(on).alias("place")).distinct().collect():
-        bitmap[row.place // 8] |= 1 << row.place % 8
-    at = place(column)
-    byte = F.conv(F.hex(F.substr(F.lit(bytes(bitmap)), F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return F.getbit(byte, at % 8) == 1

@@ -9,7 +9,7 @@ from datetime import datetime
 import numpy as np
 from pyspark.sql import functions as F
 
-from cadenza.functions.signal import AudioDecodeError, parse_wav
+from cadenza.functions.signal import AudioDecodeError, frames_to_seconds, parse_wav
 from cadenza.operators import audio as au
 from cadenza.operators.basic import likely_matches, split_rejects
 from cadenza.sources.tables import FILES, LATENTS, MEDIA
@@ -61,6 +61,10 @@ def test_parse_wav_exact_and_errors():
         raise AssertionError("expected a decode error")
 
 
+def test_frames_to_seconds():
+    assert frames_to_seconds([0, 43, 86], 22050).tolist() == [0.0, 43 * 512 / 22050, 86 * 512 / 22050]
+
+
 def test_headers_without_python(spark):
     good, odd = wav_bytes(np.arange(99).reshape(-1, 3), 8000), b"LIST" + (3).to_bytes(4, "little") + b"abc\0"
     many = good[:12] + odd * 40 + good[12:]

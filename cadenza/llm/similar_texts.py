@@ -36,6 +36,7 @@ from cadenza.operators.basic import likely_matches
 
 BINS = 1 << 20
 SMALL = 16  # sets up to this size have all their shingles as signatures
+CROWDED = 64  # holders of one signature and size that are compared in pairs at once
 SMALLEST = 4  # shingle hashes by which copies find each other at first
 
 
@@ -237,8 +238,12 @@ def with_roots(table: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def across_groups(held: DataFrame) -> DataFrame:
-    """The rows (signature, node, root, ...) whose signature occurs in several groups."""
-    several = held.groupBy("signature").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least != most").select("signature")
+    """The rows of ``held`` whose signature occurs in several groups, with room for a partner of its own size in one of its nodes.
+
+    Of two similar sets, at least the smaller one has that room.
+    """
+    found = held.groupBy("signature").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.max(F.col("room") >= F.col("size")).alias("any"))
+    several = found.filter("least != most AND any").select("signature")
     return spread_join(held, several, ["signature"], F.col("node"), "left_semi", parts=8)
 
 
@@ -264,8 +269,25 @@ def by_size(held: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     return upward, held.withColumn("level", level(F.col("size")))
 
 
+def all_pairs(smaller: DataFrame, larger: DataFrame, among: DataFrame, keys: list[str]) -> DataFrame:
+    """Every pair (a, b) of nodes that meet under the keys ``among`` and may be similar, from different groups."""
+    ends = [side.join(among.select(*keys), keys, "left_semi").select(*keys, *(F.col(c).alias(f"{c}_{name}") for c in ("node", "root", "size", "room")))
+            for side, name in ((larger, "a"), (smaller, "b"))]
+    met = ends[0].join(ends[1], keys).filter("root_a != root_b AND size_b <= size_a AND size_a <= room_b AND size_b <= room_a")
+    return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
+def pivot_pairs(smaller: DataFrame, larger: DataFrame, among: DataFrame, keys: list[str], turn: int) -> DataFrame:
+    """Pairs (a, b) of one node for each of the keys ``among`` with all possible partners in other groups."""
+    sides = smaller.withColumn("side", F.lit(0)).unionByName(larger.withColumn("side", F.lit(1))).join(among.select(*keys), keys, "left_semi")
+    pivots = sides.groupBy(*keys, (1 - F.col("side")).alias("side")).agg(
+        F.min_by(F.struct("node", "root", "size", "room"), F.xxhash64("node", F.lit(turn))).alias("pivot"))
+    met = spread_join(sides, pivots, [*keys, "side"], F.col("node"), "inner", parts=8)
+    return met.filter("root != pivot.root AND size <= pivot.room AND pivot.size <= room").select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct()
+
+
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75,
-                   rounds: int = 3) -> DataFrame:
+                   rounds: int = 2) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row: documents linked by similar sets of shingles.
 
     The set of a document holds its distinct runs of ``width`` words, with A-Z
@@ -315,30 +337,23 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     single = checkpointed(spanning.select("signature", "node", "root").distinct())
     open_ = checkpointed(open_nodes(single, nodes, percent))
     joint = rows.select(F.explode("joint").alias("signature"), "node", "root").join(open_.select("node"), "node", "left_semi").distinct()
-    held = single.withColumn("alone", F.lit(True)).unionByName(joint.withColumn("alone", F.lit(False))).join(open_, "node")
+    held = single.unionByName(joint).join(open_, "node")
+    keys = ["signature", "level"]
     for turn in range(rounds + 1):
         held = checkpointed(across_groups(held))
         smaller, larger = by_size(held, percent)
-        keys = ["signature", "level"]
-        if turn < rounds:
-            sizes = smaller.groupBy(*keys).agg(F.count("*").alias("n")).join(larger.groupBy(*keys).agg(F.count("*").alias("m")), keys)
-            cost = sizes.agg(F.sum(F.col("n") * F.col("m")).alias("pairs"), F.sum(F.col("n") + F.col("m")).alias("rows")).first()
-            if not cost.pairs:
-                break
-            if cost.pairs > 20 * cost.rows:
-                # Compare with one holder of each signature and size; those already in its group are skipped.
-                pivots = larger.groupBy(*keys).agg(F.min_by(F.struct("node", "root"), F.xxhash64("node", F.lit(turn))).alias("pivot"))
-                met = spread_join(smaller.unionByName(larger), pivots, keys, F.col("node"), "inner", parts=8).filter("root != pivot.root")
-                more = linked(met.select(F.col("pivot.node").alias("a"), F.col("node").alias("b")))
-                roots = merged(roots, more)
-                held = with_roots(held.drop("root", "size", "room"), roots)
-                held = held.join(open_nodes(across_groups(held.filter("alone")), nodes, percent), "node")
-                continue
-        met = smaller.select(*keys, F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("size").alias("size_b"), F.col("room").alias("room_b")).join(
-            larger.select(*keys, F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("size").alias("size_a"), F.col("room").alias("room_a")), keys)
-        met = met.filter("root_a != root_b AND size_b <= size_a AND size_a <= room_b AND size_b <= room_a")
-        roots = merged(roots, linked(met.select("a", "b")))
-        break
+        counted = smaller.groupBy(*keys).agg(F.count("*").alias("n")).join(larger.groupBy(*keys).agg(F.count("*").alias("m")), keys)
+        many = F.col("n") * F.col("m") > CROWDED * (F.col("n") + F.col("m"))
+        counted = checkpointed(counted.select(*keys, many.alias("many") if turn < rounds else F.lit(False).alias("many")))
+        pairs = all_pairs(smaller, larger, counted.filter("NOT many"), keys)
+        crowded = not counted.filter("many").isEmpty()
+        if crowded:
+            pairs = pairs.unionByName(pivot_pairs(smaller, larger, counted.filter("many"), keys, turn))
+        roots = merged(roots, linked(pairs))
+        if not crowded:
+            break
+        # What met in pairs is settled; crowded signatures that still span several groups come again.
+        held = with_roots(held.join(counted.filter("many").select("signature").distinct(), "signature", "left_semi").drop("root"), roots)
     named = with_roots(nodes.select("node", "doc"), roots)
     ids = named.groupBy("root").agg(F.min("doc").alias("component"))
     groups = spread_join(named, ids, ["root"], F.col("node"), "inner", parts=8).select("node", "component")

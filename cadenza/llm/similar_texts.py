@@ -287,7 +287,7 @@ def pivot_pairs(smaller: DataFrame, larger: DataFrame, among: DataFrame, keys: l
 
 
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75,
-                   rounds: int = 2) -> DataFrame:
+                   rounds: int = 1) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row: documents linked by similar sets of shingles.
 
     The set of a document holds its distinct runs of ``width`` words, with A-Z
@@ -319,10 +319,10 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         holders = checkpointed(nodes.join(wanted, "node", "left_semi").select("doc"))
         # Most texts are left out where they are read, before the join would move them.
         likely_held = likely_matches(plain, "doc", holders, "doc", bits=1 << 25)
-        return likely_held.join(holders, "doc", "left_semi").select("text").mapInArrow(run, "node long, shingles binary").dropDuplicates(["node"])
+        return checkpointed(likely_held.join(holders, "doc", "left_semi").select("text").mapInArrow(run, "node long, shingles binary").dropDuplicates(["node"]))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        likely = checkpointed(possible(pairs.distinct(), nodes, percent))
+        likely = checkpointed(possible(checkpointed(pairs.distinct()), nodes, percent))
         return checkpointed(similar(likely, sets_of(likely), percent))
 
     small = found.filter("smallest IS NOT NULL").select(F.explode("smallest").alias("signature"), "node")
@@ -345,10 +345,10 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         counted = smaller.groupBy(*keys).agg(F.count("*").alias("n")).join(larger.groupBy(*keys).agg(F.count("*").alias("m")), keys)
         many = F.col("n") * F.col("m") > CROWDED * (F.col("n") + F.col("m"))
         counted = checkpointed(counted.select(*keys, many.alias("many") if turn < rounds else F.lit(False).alias("many")))
-        pairs = all_pairs(smaller, larger, counted.filter("NOT many"), keys)
+        pairs = checkpointed(all_pairs(smaller, larger, counted.filter("NOT many"), keys))
         crowded = not counted.filter("many").isEmpty()
         if crowded:
-            pairs = pairs.unionByName(pivot_pairs(smaller, larger, counted.filter("many"), keys, turn))
+            pairs = pairs.unionByName(checkpointed(pivot_pairs(smaller, larger, counted.filter("many"), keys, turn)))
         roots = merged(roots, linked(pairs))
         if not crowded:
             break

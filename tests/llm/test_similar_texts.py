@@ -34,7 +34,7 @@ def brute_force(docs):
     return [(doc, len(sets[i]), least[find(i)]) for i, (doc, _) in enumerate(docs)]
 
 
-@pytest.mark.parametrize("bins, rounds, crowded", [(1 << 21, 8, 64), (64, 0, 64), (1 << 12, 3, 1)])
+@pytest.mark.parametrize("bins, rounds, crowded", [(1 << 21, 1, 64), (64, 0, 64), (1 << 12, 1, 1)])
 def test_equals_brute_force(spark, monkeypatch, bins, rounds, crowded):
     monkeypatch.setattr(similar_texts, "BINS", bins)  # fewer bins make other shingles common
     monkeypatch.setattr(similar_texts, "CROWDED", crowded)

@@ -255,7 +255,8 @@ def open_nodes(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """
     counted = nodes.join(shared.groupBy("node").agg(F.count("*").alias("shared")), "node", "left")
     inside = F.col("size") - F.col("tested") + F.coalesce("shared", F.lit(0))
-    sized = counted.select("node", "size", (F.floor(inside * (100 + percent) / percent) - F.col("size")).alias("room"))
+    room = F.floor(inside * (100 + percent) / percent) - F.col("size")
+    sized = counted.select("node", F.col("size").cast("int").alias("size"), room.cast("int").alias("room"))
     return sized.filter(F.col("room") * 100 >= F.col("size") * percent)
 
 
@@ -330,14 +331,17 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     links = linked(spread_join(small, hubs, ["signature"], F.col("node"), "inner", parts=8).filter("a != node").select("a", F.col("node").alias("b")))
     roots = components(links)
 
-    rows = with_roots(found.filter("single IS NOT NULL").select("node", "single", "joint"), roots)
-    holders = Window.partitionBy("signature")
-    single = rows.select(F.explode("single").alias("signature"), "node", "root")
-    spanning = single.withColumn("least", F.min("root").over(holders)).withColumn("most", F.max("root").over(holders)).filter("least != most")
-    single = checkpointed(spanning.select("signature", "node", "root").distinct())
+    def several(rows: DataFrame, of: str) -> DataFrame:
+        """The rows whose (rare) signature has more than one value of column ``of``."""
+        holders = Window.partitionBy("signature")
+        ends = rows.withColumn("least", F.min(of).over(holders)).withColumn("most", F.max(of).over(holders))
+        return ends.filter("least != most").drop("least", "most")
+
+    shared = several(found.select(F.explode("single").alias("signature"), "node"), "node").distinct()
+    single = checkpointed(several(with_roots(shared, roots), "root"))
     open_ = checkpointed(open_nodes(single, nodes, percent))
-    joint = rows.select(F.explode("joint").alias("signature"), "node", "root").join(open_.select("node"), "node", "left_semi").distinct()
-    held = single.unionByName(joint).join(open_, "node")
+    joint = with_roots(found.select(F.explode("joint").alias("signature"), "node").join(open_.select("node"), "node", "left_semi").distinct(), roots)
+    held = checkpointed(single.unionByName(joint.select(*single.columns)).join(open_, "node"))
     keys = ["signature", "level"]
     for turn in range(rounds + 1):
         held = checkpointed(across_groups(held))

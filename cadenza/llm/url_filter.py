@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from cadenza.llm.skew import checkpointed, spread_join
 
-LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
+LINK = r"""(?i)<a\s[^<>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
+
+LINKS_PER_TASK = 500_000
 
 
 class Rule(NamedTuple):
@@ -70,14 +72,17 @@ def spread_rank(links: DataFrame, seeds: DataFrame, damping: float, tolerance: f
     ``links`` are (kind, source, target, weight).  Ranks only grow from step
     to step; the end is reached when four steps raise none by ``tolerance``.
     """
-    start = seeds.withColumn("rank", F.col("rank") * (1 - damping))
+    # A graph of hosts is small next to its pages: a task for every so many links keeps the many steps from writing many small files.
+    tasks = links.count() // LINKS_PER_TASK + 1
+    links = links.coalesce(tasks)
+    start = seeds.withColumn("rank", F.col("rank") * (1 - damping)).coalesce(tasks)
     ranks = start
     while True:
         before = ranks.withColumnRenamed("rank", "before")
         for _ in range(4):
             moved = spread_join(links, ranks.withColumnRenamed("host", "source"), ["kind", "source"], F.col("target"), "inner")
             moved = moved.select("kind", F.col("target").alias("host"), (F.col("rank") * F.col("weight") * damping).alias("rank"))
-            ranks = moved.unionByName(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+            ranks = moved.unionByName(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank")).coalesce(tasks)
         ranks = checkpointed(ranks)
         if ranks.join(before, ["kind", "host"], "left").filter(F.col("rank") - F.coalesce("before", F.lit(0)) >= tolerance).isEmpty():
             return ranks

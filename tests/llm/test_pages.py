@@ -66,3 +66,25 @@ def test_distrust_converges(spark):
     whole = 0.15 / (1 - 0.85 ** 2)
     assert abs(got[0] - whole) < 1e-3
     assert all(abs(got[i] - whole * 0.85 ** i) < 1e-3 for i in range(1, 13))
+
+
+def test_ranks_equal_plain_pagerank(spark):
+    """Power iteration in plain Python over made-up hosts, some of which link in circles."""
+    links = [("a", "b", 0.5), ("a", "c", 0.5), ("b", "a", 1.0), ("c", "d", 0.25), ("c", "a", 0.75), ("d", "d2", 1.0)]
+    seeds = {"a": 0.3, "d": 1.0}
+    want = {}
+    for _ in range(300):
+        moved = {host: 0.15 * rank for host, rank in seeds.items()}
+        for source, target, weight in links:
+            moved[target] = moved.get(target, 0) + 0.85 * weight * want.get(source, 0)
+        want = moved
+    rows = spark.createDataFrame([("trust", *link) for link in links], "kind string, source string, target string, weight double")
+    start = spark.createDataFrame([("trust", host, rank) for host, rank in seeds.items()], "kind string, host string, rank double")
+    got = {row.host: row["rank"] for row in url_filter.spread_rank(rows, start, 0.85, 1e-4).collect()}
+    assert got.keys() == want.keys() and all(abs(got[host] - want[host]) < 1e-3 for host in want)
+
+
+def test_links_in_broken_markup(spark):
+    html = "<a " * 400_000 + "<a class=x href='//b.org/y'>"
+    pages = spark.createDataFrame([("a.org", html)], "host string, html string")
+    assert {(row.source, row.target) for row in url_filter.host_links(pages).collect()} == {("a.org", "b.org")}

@@ -279,16 +279,18 @@ def all_pairs(smaller: DataFrame, larger: DataFrame, among: DataFrame, keys: lis
 
 
 def pivot_pairs(smaller: DataFrame, larger: DataFrame, among: DataFrame, keys: list[str], turn: int) -> DataFrame:
-    """Pairs (a, b) of one node for each of the keys ``among`` with all possible partners in other groups."""
+    """Pairs (a, b) of every node with one or two possible partners in other groups, each the one chosen for some of the keys ``among``."""
     sides = smaller.withColumn("side", F.lit(0)).unionByName(larger.withColumn("side", F.lit(1))).join(among.select(*keys), keys, "left_semi")
     pivots = sides.groupBy(*keys, (1 - F.col("side")).alias("side")).agg(
         F.min_by(F.struct("node", "root", "size", "room"), F.xxhash64("node", F.lit(turn))).alias("pivot"))
     met = spread_join(sides, pivots, [*keys, "side"], F.col("node"), "inner", parts=8)
-    return met.filter("root != pivot.root AND size <= pivot.room AND pivot.size <= room").select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct()
+    met = met.filter("root != pivot.root AND size <= pivot.room AND pivot.size <= room")
+    chosen = met.groupBy(F.col("node").alias("b")).agg(F.min("pivot.node").alias("least"), F.max("pivot.node").alias("most"))
+    return chosen.select(F.explode(F.array("least", "most")).alias("a"), "b").distinct()
 
 
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75,
-                   rounds: int = 1) -> DataFrame:
+                   rounds: int = 2) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row: documents linked by similar sets of shingles.
 
     The set of a document holds its distinct runs of ``width`` words, with A-Z

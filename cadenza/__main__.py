@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from cadenza.plans import audio, catalogue, charts, coverage, streams
+from cadenza.plans import audio, catalogue, charts, coverage, sounds, streams
 
-MODULES = (coverage, charts, catalogue, audio, streams)
+MODULES = (coverage, charts, catalogue, audio, sounds, streams)
 
 
 def _takes_session_and_folder(fn) -> bool:

@@ -276,3 +276,34 @@ def genre_exports(market_weekly: DataFrame, profiles: DataFrame) -> DataFrame:
     counts = foreign.groupBy("origin", "market", "genre").agg(F.count(F.lit(1)).alias("songs"))
     total = F.sum("songs").over(Window.partitionBy("origin", "market"))
     return counts.withColumn("share", F.col("songs") / total)
+
+
+def foreign_influence(market_weekly: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Chart places of each market and year by the country their artist comes from, with their share of all places.
+
+    Places are counted per artist first, so one row per artist, market and
+    year meets the profiles.
+    """
+    places = market_weekly.select("market", "chart", "chart_date", "rank", "artist").distinct()
+    per_artist = places.groupBy("market", F.year("chart_date").alias("year"), "artist").agg(F.count(F.lit(1)).alias("n"))
+    origins = per_artist.join(profiles.select("artist", "country"), "artist", "left")
+    counts = origins.groupBy("market", "year", F.coalesce("country", F.lit("Unknown")).alias("origin")).agg(F.sum("n").alias("places"))
+    return counts.withColumn("share", F.col("places") / F.sum("places").over(Window.partitionBy("market", "year")))
+
+
+def year_end_charts(weekly: DataFrame, profiles: DataFrame, size: int = 100) -> DataFrame:
+    """Yearly charts from weekly ones: a song earns more points the higher it stands, for each date it charts on.
+
+    Rank 1 earns ``size`` points and rank ``size`` one.  Songs with equal
+    points are ordered by their best rank, then by song and artist.
+    """
+    songs = ["chart", "song", "artist"]
+    ranked = weekly.dropna(subset=["song", "artist"]).filter(F.col("rank").between(1, size))
+    dates = ranked.groupBy(*songs, "chart_date").agg(F.min("rank").alias("rank"))
+    years = dates.groupBy(*songs, F.year("chart_date").alias("year")).agg(
+        F.sum(size + 1 - F.col("rank")).alias("points"), F.min("rank").alias("best"))
+    order = Window.partitionBy("chart", "year").orderBy(F.desc("points"), "best", "song", "artist")
+    placed = years.withColumn("position", F.row_number().over(order)).filter(F.col("position") <= size)
+    known = salted_join(placed, profiles.select("artist", "country", "genre"), "artist", "left")
+    return known.select("chart", "year", "position", "song", "artist", F.coalesce("country", F.lit("Unknown")).alias("country"),
+                        F.coalesce("genre", F.lit("Unknown")).alias("genre"), "points")

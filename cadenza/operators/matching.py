@@ -223,3 +223,24 @@ def good_match_rate_by_mode(plan: DataFrame, scored: DataFrame, threshold: int =
         F.count(F.lit(1)).alias("scored"), F.count_if(F.col("score") > threshold).alias("good")
     )
     return agg.withColumn("share", F.try_divide(F.col("good").cast("double"), F.col("scored").cast("double")))
+
+
+def better_hits(queries: DataFrame, search_hits: DataFrame, suffix: str = " audio", threshold: int = GOOD_CUT) -> DataFrame:
+    """For each query whose chosen video is no good match, the best one among all its hits, if that scores higher.
+
+    The chosen video is the first hit for query + ``suffix``, or for the bare
+    query without any.  Both have the score that ``score_report`` gives; of
+    equal scores the earlier hit in that order wins.
+    """
+    texts = queries.select("query").distinct().select("query", F.explode(F.array(
+        F.struct(F.concat("query", F.lit(suffix)).alias("search_text"), F.lit(0).alias("turn")),
+        F.struct(F.col("query").alias("search_text"), F.lit(1).alias("turn")))).alias("text")).select("query", "text.*")
+    hits = search_hits.select("search_text", "rank", "link", "title").distinct()
+    found = texts.join(hits, "search_text").withColumns({"query_clean": clean_title("query"), "title_clean": clean_title("title")})
+    scored = with_token_set_ratio(found, F.col("query_clean"), F.col("title_clean"), "score")
+    video, order = F.struct("link", "title", "score"), F.struct("turn", "rank")
+    best = scored.groupBy("query").agg(
+        F.min_by(video, order).alias("old"), F.min_by(video, F.struct(-F.col("score"), "turn", "rank")).alias("new"))
+    return best.filter((F.col("old.score") <= threshold) & (F.col("new.score") > F.col("old.score"))).select(
+        "query", F.col("old.link").alias("old_link"), F.col("old.score").alias("old_score"),
+        F.col("new.link").alias("link"), F.col("new.title").alias("video_title"), F.col("new.score").alias("score"))

@@ -232,6 +232,21 @@ def match_scoring(spark: SparkSession, root: str) -> DataFrame:
     return run_match_scoring(spark, root, run_dir(spark, "match_scoring"))
 
 
+def run_better_video_hits(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write the replacement videos, and how many of them are good matches, under ``out_dir``."""
+    chain = _Chain(spark, root)
+    planned = chain.plan().filter(F.col("folder").isNotNull())
+    better = materialize(m.better_hits(planned, chain.tables.search_hits), f"{out_dir}/replacements")
+    counts = better.agg(F.count(F.lit(1)).alias("replacements"), F.count_if(F.col("score") > m.GOOD_CUT).alias("good"))
+    write_table_csv(counts, f"{out_dir}/counts_csv")
+    return better
+
+
+def better_video_hits(spark: SparkSession, root: str) -> DataFrame:
+    """For songs whose chosen video is a poor match, a better one among all search hits, to download instead."""
+    return run_better_video_hits(spark, root, run_dir(spark, "better_video_hits"))
+
+
 def clean_video_titles(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct video title with its normalised form."""
     titles = Tables(spark, root).search_hits.select("title").distinct()

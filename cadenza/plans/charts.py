@@ -110,7 +110,7 @@ WITH debuts AS (
 )
 SELECT a.market AS leader, b.market AS follower, count(*) AS songs, avg(b.debut - a.debut) / 7 AS mean_lag_weeks
 FROM debuts a JOIN debuts b ON a.song = b.song AND a.artist = b.artist AND a.debut < b.debut GROUP BY ALL"""
-_PROFILES_CTE = """
+PROFILES_CTE = """
 WITH hits AS (
     SELECT * FROM artist_hits QUALIFY row_number() OVER (PARTITION BY artist ORDER BY rank) = 1
 ), countries AS (
@@ -127,14 +127,34 @@ WITH hits AS (
     FROM hits h LEFT JOIN areas a ON lower(trim(h.area)) = a.area
 )
 """
-ARTIST_PROFILES_SQL = _PROFILES_CTE + "SELECT artist, country, genre FROM profiles"
-GENRE_EXPORTS_SQL = _PROFILES_CTE + """, songs AS (
+ARTIST_PROFILES_SQL = PROFILES_CTE + "SELECT artist, country, genre FROM profiles"
+GENRE_EXPORTS_SQL = PROFILES_CTE + """, songs AS (
     SELECT DISTINCT market, song, artist FROM market_weekly_chart WHERE song IS NOT NULL AND artist IS NOT NULL
 ), counts AS (
     SELECT p.country AS origin, s.market, p.genre, count(*) AS songs
     FROM songs s JOIN profiles p USING (artist) WHERE p.country NOT IN ('Unknown', s.market) GROUP BY ALL
 )
 SELECT *, songs / sum(songs) OVER (PARTITION BY origin, market) AS share FROM counts"""
+FOREIGN_INFLUENCE_SQL = PROFILES_CTE + """, places AS (
+    SELECT DISTINCT market, chart, chart_date, rank, artist FROM market_weekly_chart
+), counts AS (
+    SELECT market, year(chart_date)::INTEGER AS year, coalesce(country, 'Unknown') AS origin, count(*) AS places
+    FROM places LEFT JOIN profiles USING (artist) GROUP BY ALL
+)
+SELECT *, places / sum(places) OVER (PARTITION BY market, year) AS share FROM counts"""
+YEAR_END_CHARTS_SQL = PROFILES_CTE + """, weeks AS (
+    SELECT chart, chart_date, song, artist, min(rank) AS rank FROM (
+        SELECT chart, chart_date, song, artist, rank FROM weekly_chart
+        UNION ALL SELECT chart, chart_date, song, artist, rank FROM market_weekly_chart)
+    WHERE song IS NOT NULL AND artist IS NOT NULL AND rank BETWEEN 1 AND 100 GROUP BY ALL
+), years AS (
+    SELECT chart, year(chart_date)::INTEGER AS year, song, artist, sum(101 - rank)::BIGINT AS points, min(rank) AS best
+    FROM weeks GROUP BY ALL
+), placed AS (
+    SELECT *, row_number() OVER (PARTITION BY chart, year ORDER BY points DESC, best, song, artist)::INTEGER AS position FROM years
+)
+SELECT chart, year, position, song, placed.artist, coalesce(country, 'Unknown') AS country, coalesce(genre, 'Unknown') AS genre, points
+FROM placed LEFT JOIN profiles ON profiles.artist = placed.artist WHERE position <= 100"""
 
 
 def country_year_counts(spark: SparkSession, root: str, country: str = "Brazil") -> DataFrame:
@@ -258,6 +278,27 @@ def genre_exports(spark: SparkSession, root: str) -> DataFrame:
     return ch.genre_exports(t.market_weekly_chart, ch.artist_profiles(t.artist_hits))
 
 
+def foreign_influence(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each origin's music is present in every market's weekly charts, by year."""
+    t = Tables(spark, root)
+    return ch.foreign_influence(t.market_weekly_chart, ch.artist_profiles(t.artist_hits))
+
+
+def run_year_end_charts(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write yearly charts made from the weekly ones, with the columns of the chart table, under ``out_dir``."""
+    t = Tables(spark, root)
+    columns = ["chart", "chart_date", "rank", "song", "artist"]
+    weekly = union_sources(*(project(table, keep=columns) for table in (t.weekly_chart, t.market_weekly_chart)))
+    charts = materialize(ch.year_end_charts(weekly, ch.artist_profiles(t.artist_hits)), f"{out_dir}/with_points")
+    charts.select(*CHART_ENTRIES.names).write.mode("overwrite").parquet(f"{out_dir}/chart_entries.parquet")
+    return charts
+
+
+def year_end_charts(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly top-100 charts from weekly ones, so the yearly studies cover countries without a yearly chart."""
+    return run_year_end_charts(spark, root, run_dir(spark, "year_end_charts"))
+
+
 def run_chart_import(spark: SparkSession, folders: list[str], out_dir: str) -> DataFrame:
     """Load chart exports from folders of CSV files into the typed chart table under ``out_dir``.
 

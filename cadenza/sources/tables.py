@@ -44,6 +44,7 @@ MEDIA = _schema(("path", S), ("modified_at", TS), ("length", L), ("content", T.B
 LATENTS = _schema(
     ("clip_name", S), ("latent", T.ArrayType(T.FloatType())), ("shape", T.ArrayType(I)), ("error", S)
 )
+SONG_SOUNDS = _schema(("song_key", S), ("sound", T.ArrayType(T.FloatType())), ("error", S))
 
 SCHEMAS: dict[str, T.StructType] = {
     "chart_entries": CHART_ENTRIES,
@@ -57,6 +58,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "playlist_payloads": PLAYLIST_PAYLOADS,
     "media": MEDIA,
     "latents": LATENTS,
+    "song_sounds": SONG_SOUNDS,
 }
 
 

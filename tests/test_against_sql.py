@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import assert_same_rows, data_root, duck, duck_rows
 
-from cadenza.plans import audio, catalogue, charts, coverage, streams
+from cadenza.plans import audio, catalogue, charts, coverage, sounds, streams
 
 CASES = {
     "coverage_audit": (coverage.coverage_audit, coverage.COVERAGE_AUDIT_SQL),
@@ -47,6 +47,10 @@ CASES = {
     "weekly_chart_runs": (charts.weekly_chart_runs, charts.WEEKLY_CHART_RUNS_SQL),
     "market_debut_lags": (charts.market_debut_lags, charts.MARKET_DEBUT_LAGS_SQL),
     "genre_exports": (charts.genre_exports, charts.GENRE_EXPORTS_SQL),
+    "foreign_influence": (charts.foreign_influence, charts.FOREIGN_INFLUENCE_SQL),
+    "year_end_charts": (charts.year_end_charts, charts.YEAR_END_CHARTS_SQL),
+    "sound_diversity": (sounds.sound_diversity, sounds.SOUND_DIVERSITY_SQL),
+    "arrival_effects": (sounds.arrival_effects, sounds.ARRIVAL_EFFECTS_SQL),
     "missing_retry_report": (coverage.missing_retry_report, coverage.MISSING_RETRY_REPORT_SQL),
     "duplicate_file_plan": (catalogue.duplicate_file_plan, catalogue.DUPLICATE_FILE_PLAN_SQL),
     "clean_video_titles": (catalogue.clean_video_titles, catalogue.CLEAN_VIDEO_TITLES_SQL),

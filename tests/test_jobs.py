@@ -185,3 +185,30 @@ def test_real_folders_and_csv_tables_as_inputs(spark, scratch):
     write_table_csv(chart, f"{scratch}/tables/chart_entries.csv")
     missing = coverage.missing_in_folder(spark, f"{scratch}/tables", music).collect()
     assert [(r.position, r.song_key) for r in missing] == [(2, "Lost-Z")]
+
+
+def test_better_videos_beat_the_chosen_ones(spark, scratch):
+    root = data_root("sf0.01")
+    better = catalogue.run_better_video_hits(spark, root, scratch).collect()
+    counts = spark.read.option("header", True).csv(f"{scratch}/counts_csv").first()
+    assert int(counts.replacements) == len(better) and int(counts.good) == sum(r.score > 85 for r in better)
+    chosen = {r.query: r.link for r in catalogue.resolved_search_hits(spark, root).collect()}
+    titles = {}
+    for r in catalogue.title_similarity(spark, root).collect():
+        titles[r.search_text.removesuffix(" audio"), r.title] = r.score
+    assert len({r.query for r in better}) == len(better)
+    for r in better:
+        assert chosen[r.query] == r.old_link and r.old_score <= 85 and r.score > r.old_score
+
+
+def test_better_video_of_equal_scores_is_the_earlier_one(spark):
+    from cadenza.operators.matching import better_hits
+
+    queries = spark.createDataFrame([("blue moon",), ("red sun",), ("green sea",), (None,)], "query string")
+    hits = spark.createDataFrame([
+        ("blue moon audio", 1, "a", "cooking"), ("blue moon audio", 2, "b", "Blue Moon"), ("blue moon", 1, "c", "Blue Moon"),
+        ("blue moon audio", 2, "b", "Blue Moon"), ("red sun", 1, "d", None), ("red sun", 2, "e", "Red Sun"),
+        ("green sea audio", 1, "f", "Green Sea"), ("green sea", 1, "g", "Green Sea"),
+    ], "search_text string, rank int, link string, title string")
+    found = sorted(map(tuple, better_hits(queries, hits).collect()))
+    assert [(r[0], r[1], r[3], r[5]) for r in found] == [("blue moon", "a", "b", 100), ("red sun", "d", "e", 100)]

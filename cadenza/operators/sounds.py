@@ -103,7 +103,7 @@ def similar_songs(song_sounds: DataFrame, places: int = 10, cell_size: int = 400
             own = [(i, at[key]) for i, key in enumerate(block) if key in at]
             if own:
                 alike[tuple(np.array(own).T)] = -np.inf
-            best = np.argsort(-alike, axis=1, kind="stable")[:, :places]
+            best = np.argpartition(-alike, min(places, len(keys)) - 1, axis=1)[:, :places]
             value = np.take_along_axis(alike, best, 1)
             row, column = np.nonzero(value > -np.inf)
             out[0] += [block[i] for i in row]

@@ -218,7 +218,9 @@ def score_documents(docs: DataFrame, training: DataFrame, text: str = "text", sa
         tokens[row["class"]], distinct[row["class"]] = row.n, row.distinct
     total, vocabulary = int(tokens.sum()), int(distinct.sum())
     part = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * sample_docs / max(tokens[0], sample_docs)
-    weights = train_network(training.filter(part).coalesce(1), Network.untrained(tokens), 0.02, streams=64, passes=3)
+    # All tasks scan for these texts; only they are brought together, in an order that reruns keep.
+    start = training.filter(part).repartition(1).sortWithinPartitions(F.xxhash64("text"), "text")
+    weights = train_network(start, Network.untrained(tokens), 0.02, streams=64, passes=3)
     weights = train_network(training, weights, 0.003)
     known = counts.filter(F.col("n") >= max(1, total / most_frequent)).select("word", "n").toArrow()
     order = np.argsort(known.column("word").to_numpy().view(np.uint64))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -99,6 +101,15 @@ def test_beat_stream_equals_batch(spark, scratch):
     assert texts == {f"{stem}.txt": report for stem, _, report in got} | {"a.txt": ""}
 
 
+def test_beat_stream_is_the_first_job_of_a_session():
+    script = f"""
+from cadenza.plans import streams
+from cadenza.session import build_session
+assert streams.streaming_beat_extraction(build_session("local[2]"), {data_root("sf0.01")!r}).count()
+"""
+    subprocess.run([sys.executable, "-c", script], check=True, env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+
+
 def test_tables_that_spark_wrote(spark, scratch):
     src = data_root("sf0.01")
     for name in ("files", "media", "chart_entries"):

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import io
+import tracemalloc
 import wave
+import weakref
 from datetime import datetime
 
 import numpy as np
@@ -223,3 +225,45 @@ def test_recordings_are_picked_in_the_scan(spark):
     todo = keys.withColumn("stem", F.col("path"))
     plan = au.track_pending(big, todo)._jdf.queryExecution().executedPlan().toString()
     assert not any("Exchange" in line and "content" in line for line in plan.splitlines())
+
+
+def clips_alive():
+    """A factory of encoders that return how many of the clips they had before are still in memory."""
+
+    def factory():
+        earlier = []
+
+        def encode(samples, rate):
+            alive = sum(clip() is not None for clip in earlier)
+            earlier.append(weakref.ref(samples))
+            return [alive]
+
+        return encode
+
+    return factory
+
+
+def test_each_row_is_handed_on_before_the_next(spark):
+    rows = spark.range(30).selectExpr("string(id) AS clip_name", "array(float(id)) AS samples").coalesce(1)
+
+    def factory():
+        earlier = []
+
+        def work(samples):
+            alive = sum(found() is not None for found in earlier)
+            found = np.full(4, alive, np.float32)
+            earlier.append(weakref.ref(found))
+            return found, [4]
+
+        return work
+
+    assert max(row.latent[0] for row in au.map_each(rows, factory, au.LATENT_SCHEMA).collect()) <= 1
+
+
+def test_decoding_takes_little_more_than_the_samples():
+    data = wav_bytes(np.arange(1 << 21) % 999, 8000)
+    tracemalloc.start()
+    parse_wav(data)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 * len(data)

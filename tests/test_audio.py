@@ -267,3 +267,8 @@ def test_decoding_takes_little_more_than_the_samples():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 3 * len(data)
+
+
+def test_encoding_holds_one_clip_at_a_time(spark):
+    clips = spark.range(30).selectExpr("string(id) AS clip_name", "8000 AS sample_rate", "array(float(id)) AS samples").coalesce(1)
+    assert max(row.latent[0] for row in au.encode_clips(clips, clips_alive()).collect()) <= 1

@@ -272,3 +272,9 @@ def test_decoding_takes_little_more_than_the_samples():
 def test_encoding_holds_one_clip_at_a_time(spark):
     clips = spark.range(30).selectExpr("string(id) AS clip_name", "8000 AS sample_rate", "array(float(id)) AS samples").coalesce(1)
     assert max(row.latent[0] for row in au.encode_clips(clips, clips_alive()).collect()) <= 1
+
+
+def test_completing_latents_holds_one_clip_at_a_time(spark):
+    media = media_frame(spark, [(f"a/{i}.wav", wav_bytes(np.arange(35 * 100), 100)) for i in range(8)]).coalesce(1)
+    rows = au.complete_latents(media, spark.createDataFrame([], LATENTS), clips_alive()).collect()
+    assert len(rows) == 32 and max(row.latent[0] for row in rows) <= 1

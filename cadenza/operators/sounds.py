@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from cadenza.functions.text import song_key, strip_text
 from cadenza.operators.basic import salted_join
@@ -29,11 +30,15 @@ def valid_sounds(song_sounds: DataFrame) -> DataFrame:
     return rows.groupBy("song_key").agg(F.min("sound").cast("array<double>").alias("sound"))
 
 
+def with_lengths(song_sounds: DataFrame) -> DataFrame:
+    """(song_key, sound, length) of the usable sounds; silent ones are left out."""
+    length = F.sqrt(F.aggregate("sound", F.lit(0.0), lambda total, x: total + x * x))
+    return valid_sounds(song_sounds).withColumn("length", length).filter("length > 0")
+
+
 def directions(song_sounds: DataFrame) -> DataFrame:
     """(song_key, sound) with sounds scaled to length 1, so that cosine similarity is a plain product; silent ones are left out."""
-    length = F.sqrt(F.aggregate("sound", F.lit(0.0), lambda total, x: total + x * x))
-    rows = valid_sounds(song_sounds).withColumn("length", length).filter("length > 0")
-    return rows.select("song_key", F.transform("sound", lambda x: x / F.col("length")).alias("sound"))
+    return with_lengths(song_sounds).select("song_key", F.transform("sound", lambda x: x / F.col("length")).alias("sound"))
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -42,6 +47,11 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.concatenate([np.zeros(0), *(chunk.flatten().to_numpy(zero_copy_only=False) for chunk in chunks)]).reshape(-1, SIZE)
 
 
+def scaled(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """One row per sound of columns (sound, length), scaled to length 1."""
+    return matrix(rows.column("sound")) / rows.column("length").to_numpy()[:, None]
+
+
 def sums(name: str) -> list[Column]:
     """The sum of each entry of a sound, as one aggregate per entry, so tasks add up before the shuffle."""
     return [F.sum(F.get(name, F.lit(i))).alias(f"s{i}") for i in range(SIZE)]
@@ -57,45 +67,53 @@ def similar_songs(song_sounds: DataFrame, places: int = 10, cell_size: int = 400
     song may be missed.  Of songs with equal sounds, the first ``places + 1``
     are enough as neighbours of all.  Cells that would hold fewer are given
     up, so every song finds as many neighbours as there are.
+
+    Sounds move between tasks as they were given, next to their length, since
+    scaled ones would take twice the room.
     """
     folder = run_dir(song_sounds.sparkSession, "similar_songs")
-    songs = materialize(directions(song_sounds), f"{folder}/songs")
+    given = song_sounds.schema["sound"].dataType
+    songs = materialize(with_lengths(song_sounds).withColumn("sound", F.col("sound").cast(given)), f"{folder}/songs")
     copies = F.row_number().over(Window.partitionBy("sound").orderBy("song_key"))
     members = materialize(songs.withColumn("copy", copies).filter(F.col("copy") <= places + 1).drop("copy"), f"{folder}/members")
     wanted = -(-members.count() // cell_size)
     # At most 65,536 centres (32 MB) are sent to tasks; beyond that, cells grow.
-    centres = matrix(members.orderBy(F.xxhash64("song_key"), "song_key").limit(min(wanted, 1 << 16)).select("sound").toArrow()["sound"])
+    centres = scaled(members.orderBy(F.xxhash64("song_key"), "song_key").limit(min(wanted, 1 << 16)).select("sound", "length").toArrow())
 
-    def in_cells(rows: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-        """``rows`` once for each of the ``count`` cells nearest to them."""
+    def with_cells(rows: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
+        """``rows`` with the ``count`` cells nearest to them as ``cells``."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, batch.num_rows, 512):
                     part = batch.slice(start, 512)
-                    near = np.argsort(-(matrix(part.column("sound")) @ centres.T), axis=1, kind="stable")[:, :count]
-                    taken = part.take(pa.array(np.repeat(np.arange(part.num_rows), near.shape[1])))
-                    yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(near.ravel().astype(np.int32))], names=["song_key", "sound", "cell"])
+                    near = np.argsort(-(scaled(part) @ centres.T), axis=1, kind="stable")[:, :count]
+                    cells = pa.ListArray.from_arrays(np.arange(len(near) + 1, dtype=np.int32) * near.shape[1], near.ravel().astype(np.int32))
+                    yield pa.RecordBatch.from_arrays([*part.columns, cells], names=[*part.schema.names, "cells"])
+
+        return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField("cells", ArrayType(IntegerType()))]))
 
-        return rows.mapInArrow(run, "song_key string, sound array<double>, cell int")
+    def in_cells(rows: DataFrame) -> DataFrame:
+        """``rows`` once for each of their cells."""
+        return rows.withColumn("cell", F.explode("cells")).drop("cells")
 
     while len(centres) > 1:
-        held = {row.cell: row["count"] for row in in_cells(members, centres, 1).groupBy("cell").count().collect()}
+        held = {row.cell: row["count"] for row in in_cells(with_cells(members, centres, 1)).groupBy("cell").count().collect()}
         full = [cell for cell in range(len(centres)) if held.get(cell, 0) > places]
         if len(full) == len(centres):
             break
         centres = centres[full]
 
     # A cell that many songs search is searched in several tasks.
-    queries = materialize(in_cells(songs, centres, probes), f"{folder}/queries")
-    parts = queries.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / (8 * cell_size)).cast("int").alias("parts"))
+    queries = in_cells(materialize(with_cells(songs, centres, probes), f"{folder}/queries"))
+    parts = F.broadcast(queries.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / (8 * cell_size)).cast("int").alias("parts")))
     dealt = queries.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("song_key"), F.col("parts")).cast("int")).drop("parts")
-    repeated = in_cells(members, centres, 1).join(parts, "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    repeated = in_cells(with_cells(members, centres, 1)).join(parts, "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
 
     def nearest(asking: pa.Table, members: pa.Table) -> pa.Table:
         members = members.sort_by("song_key")
-        keys, there = members["song_key"].to_pylist(), matrix(members["sound"])
+        keys, there = members["song_key"].to_pylist(), scaled(members)
         at = {key: i for i, key in enumerate(keys)}
-        songs, sounds = asking["song_key"].to_pylist(), matrix(asking["sound"])
+        songs, sounds = asking["song_key"].to_pylist(), scaled(asking)
         out = [[], [], []]
         for start in range(0, len(songs), 512):
             block = songs[start:start + 512]

@@ -103,3 +103,18 @@ def test_arrivals_in_small_blocks_give_the_same_counts(spark):
     t = Tables(spark, data_root("sf0.01"))
     whole, small = (so.arrival_effects(t.market_weekly_chart, artist_profiles(t.artist_hits), t.song_sounds, block=n) for n in (2000, 7))
     assert sorted(whole.collect()) == sorted(small.collect())
+
+
+def test_songs_that_search_several_cells_are_written_once(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    rows = [(f"s{i}", [float(x) for x in rng.normal(size=64)], None) for i in range(200)]
+    written = []
+
+    def counted(table, path, materialize=so.materialize):
+        table = materialize(table, path)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(so, "materialize", counted)
+    so.similar_songs(spark.createDataFrame(rows, SONG_SOUNDS), places=3, cell_size=40, probes=3)
+    assert written and max(written) == 200

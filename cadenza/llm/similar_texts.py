@@ -309,7 +309,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.min("doc").alias("doc"), F.first("size").alias("size"), F.max("bits").alias("bits"), F.max(F.size("single")).alias("tested")))
 
     def sets_of(pairs: DataFrame) -> DataFrame:
-        """The sets of all nodes in pairs, made anew from one document of each."""
+        """The sets of all nodes in pairs, and a few others, made anew from one document of each."""
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -320,9 +320,9 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     yield pa.RecordBatch.from_arrays([pa.array(set_names(hashed, first)), pa.array(packed, pa.binary())], names=["node", "shingles"])
 
         holders = checkpointed(nodes.join(wanted, "node", "left_semi").select("doc"))
-        # Most texts are left out where they are read, before the join would move them.
+        # Texts are picked where they are read and never moved; a few sets too many do no harm.
         likely_held = likely_matches(plain, "doc", holders, "doc", bits=1 << 25)
-        return checkpointed(likely_held.join(holders, "doc", "left_semi").select("text").mapInArrow(run, "node long, shingles binary").dropDuplicates(["node"]))
+        return checkpointed(likely_held.select("text").mapInArrow(run, "node long, shingles binary").dropDuplicates(["node"]))
 
     def linked(pairs: DataFrame) -> DataFrame:
         likely = checkpointed(possible(checkpointed(pairs.distinct()), nodes, percent))

@@ -82,3 +82,22 @@ def test_signatures_of_similar_sets_meet():
         if len(b) and 100 * both >= 75 * (len(a) + len(b) - both):
             pairs = zip(similar_texts.signatures(a, common, 75), similar_texts.signatures(b, common, 75))
             assert any(len(np.intersect1d(x, y)) for x, y in pairs)
+
+
+def test_texts_stay_where_they_are_read(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, " ".join(f"w{i // 2}_{k}" for k in range(i % 2, 60))) for i in range(8)], "doc_id long, text string")
+    plans = []
+
+    def recorded(table, checkpointed=similar_texts.checkpointed):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return checkpointed(table)
+
+    monkeypatch.setattr(similar_texts, "checkpointed", recorded)
+    most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to send to all tasks
+    try:
+        got = sorted((row.doc_id, row.component_id) for row in similar_texts.similar_groups(docs).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+    assert got == [(i, i - i % 2) for i in range(8)]
+    assert not [plan for plan in plans if "SortMergeJoin [doc" in plan]

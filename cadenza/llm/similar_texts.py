@@ -37,6 +37,7 @@ from cadenza.operators.basic import likely_matches
 BINS = 1 << 20
 SMALL = 16  # sets up to this size have all their shingles as signatures
 CROWDED = 64  # holders of one signature and size that are compared in pairs at once
+FINE = 8  # bits per shingle, at least, in the bitmaps that are compared before whole sets
 SMALLEST = 4  # shingle hashes by which copies find each other at first
 
 
@@ -122,9 +123,9 @@ def signatures(shingles: np.ndarray, common: np.ndarray, percent: int) -> tuple[
     return rare, np.concatenate([alone, mix(frequent[:-1] * np.uint64(3) + mix(frequent[1:]))])
 
 
-def bitmap(shingles: np.ndarray) -> np.ndarray:
-    """One bit for each shingle by its first bits, with one to two bits per shingle."""
-    bits = max(6, (len(shingles) - 1).bit_length())
+def bitmap(shingles: np.ndarray, room: int = 1) -> np.ndarray:
+    """One bit for each shingle by its first bits, with ``room`` (a power of two) to twice as many bits per shingle."""
+    bits = max(6, (len(shingles) * room - 1).bit_length())
     out = np.zeros(1 << bits, np.uint8)
     out[(shingles >> np.uint64(64 - bits)).astype(np.int64)] = 1
     return np.packbits(out)
@@ -167,10 +168,15 @@ def document_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def join_sides(pairs: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
-    """Pairs (a, b) with ``columns`` of both nodes.  Few nodes stand at ``a``, some of them in many pairs."""
+    """Pairs (a, b) with ``columns`` of both nodes.
+
+    Some nodes stand at ``a`` in many pairs, which are dealt over several
+    tasks.  A node's columns go only to those that have a pair of it.
+    """
     sides = [table.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)) for side in "ab"]
-    first = sides[0].join(pairs.select("a").distinct(), "a", "left_semi")
-    return spread_join(pairs.join(sides[1], "b"), first, ["a"], F.col("b"), "inner", parts=8)
+    dealt = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(8)).cast("int"))
+    first = sides[0].join(dealt.select("a", "part").distinct(), "a")
+    return dealt.join(sides[1], "b").join(first, ["a", "part"]).drop("part")
 
 
 def possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -316,17 +322,22 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             for batch in batches:
                 for _, data, places in text_chunks(batch.column("text")):
                     hashed, first = shingle_sets(data, places, width)
-                    packed = [hashed[a:b].tobytes() for a, b in zip(first, first[1:])]
-                    yield pa.RecordBatch.from_arrays([pa.array(set_names(hashed, first)), pa.array(packed, pa.binary())], names=["node", "shingles"])
+                    sets = [hashed[a:b] for a, b in zip(first, first[1:])]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(set_names(hashed, first)), pa.array(np.diff(first).astype(np.int64)),
+                        pa.array([bitmap(x, FINE).tobytes() for x in sets], pa.binary()), pa.array([x.tobytes() for x in sets], pa.binary()),
+                    ], names=["node", "size", "bits", "shingles"])
 
         holders = checkpointed(nodes.join(wanted, "node", "left_semi").select("doc"))
         # Texts are picked where they are read and never moved; a few sets too many do no harm.
         likely_held = likely_matches(plain, "doc", holders, "doc", bits=1 << 25)
-        return checkpointed(likely_held.select("text").mapInArrow(run, "node long, shingles binary").dropDuplicates(["node"]))
+        return checkpointed(likely_held.select("text").mapInArrow(run, "node long, size long, bits binary, shingles binary").dropDuplicates(["node"]))
 
     def linked(pairs: DataFrame) -> DataFrame:
         likely = checkpointed(possible(checkpointed(pairs.distinct()), nodes, percent))
-        return checkpointed(similar(likely, sets_of(likely), percent))
+        sets = sets_of(likely)
+        # Whole sets move once for each of their pairs, so finer bitmaps rule out most others first.
+        return checkpointed(similar(checkpointed(possible(likely, sets, percent)), sets, percent))
 
     small = found.filter("smallest IS NOT NULL").select(F.explode("smallest").alias("signature"), "node")
     hubs = small.groupBy("signature").agg(F.min("node").alias("a"), F.max("node").alias("most")).filter("a != most").select("signature", "a")

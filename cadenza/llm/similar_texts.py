@@ -1,23 +1,17 @@
 """Groups of near-duplicate documents: an exact join on the Jaccard similarity of their word shingles.
 
 Each document is a set of hashed shingles, and identical sets are one node.
-Two sets that are similar enough must share one of a few signatures.  All
-shingles have one order: rare ones first, then those that many documents hold.
-Of a set of n, at most e = n - ceil(t * n) may be missing from a similar one,
-so two similar sets share one of their first e + 1 shingles.  As long as these
-are rare, each is a signature.  For a set that runs out of rare shingles,
-common ones count only in combination: each pair of neighbours in the order is
-a signature.  A shingle in one set alone breaks up at most one pair that both
-have, and there are at most n * (1 - t) / t such shingles; so the prefix is
-extended to twice that number, and two, of common shingles.  Small sets could
-lose all their pairs and use single shingles as well.
+All shingles have one order, from rare ones to those that many documents hold.
+The first shingle in this order that two sets share bounds how similar they
+can be: what comes before it in either set isn't in the other.  So a set of n
+has only its first shingles as signatures, at most n - ceil(t * n) + 1, and
+each of them allows partners up to a certain size, the fewer the later it comes.
 
 Most copies are joined first, by few links: each node is compared with one
-other node that shares one of its smallest shingle hashes.  After that only
-signatures that occur in several groups matter.  A node's rare shingles that
-occur in its own group alone can't be in a partner's set, so they bound the
-size that a partner may have; nodes meet only by signature and possible size.
-Documents that have no more than a passage in common so never form pairs.
+central node that shares one of its smallest shingle hashes.  Central are sets
+with few rare shingles, as copies differ from their common source by these.
+What is left between groups are sets with many shingles of their own, which
+fill their signatures, so large groups and frequent passages hardly form pairs.
 """
 
 from __future__ import annotations
@@ -35,9 +29,8 @@ from cadenza.llm.words import Words, mix, text_chunks, windows
 from cadenza.operators.basic import likely_matches
 
 BINS = 1 << 20
-SMALL = 16  # sets up to this size have all their shingles as signatures
-CROWDED = 64  # holders of one signature and size that are compared in pairs at once
-SMALLEST = 4  # shingle hashes by which copies find each other at first
+CROWDED = 64  # holders of one signature that are compared without a look at their sizes and groups first
+SMALLEST = 4  # shingle hashes by which copies find a central one at first
 
 
 def shingle_sets(data: np.ndarray, places: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,12 +47,12 @@ def shingle_sets(data: np.ndarray, places: np.ndarray, width: int) -> tuple[np.n
 
 
 def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
-    """For each of a fixed number of hash bins, whether a shingle in it may be common.
+    """For each of a fixed number of hash bins, how common a shingle in it may be: 0 if rare, then in steps of a fourth of a doubling.
 
     Every task counts the shingles of its distinct sets per bin, and the
     counts are added up part by part.  A bin stands out if it holds clearly
     more than chance deals out, so no other bin has a shingle in more sets
-    than that.  Which shingles count as common decides the speed, never the
+    than that.  How common a shingle counts decides the speed, never the
     result.
     """
     parts = 64
@@ -88,7 +81,8 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
         size = BINS // parts
         total[row.part * size:(row.part + 1) * size] += np.frombuffer(row.counts, np.int64)
     usual = np.median(total)
-    return total > usual + 6 * np.sqrt(usual) + 2
+    excess = (total - usual) / (6 * np.sqrt(usual) + 2)
+    return np.where(excess > 1, 1 + 4 * np.log2(np.maximum(excess, 1)), 0).astype(np.uint8)
 
 
 def first_seen(names: np.ndarray, seen: set[int]) -> np.ndarray:
@@ -106,25 +100,17 @@ def bin_of(shingles: np.ndarray) -> np.ndarray:
 
 
 def signatures(shingles: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The signatures of a set: single rare shingles, and combinations of common ones (in small sets also these alone)."""
+    """The signatures of a set, its first shingles in the order of all: rare ones, and then common ones."""
     n = len(shingles)
-    least = -(-percent * n // 100)
     known = common[bin_of(shingles)]
-    rare, frequent = shingles[~known], shingles[known]
-    alone = frequent if n <= SMALL else frequent[:0]
-    if n > SMALL:
-        rare, run_out = rare[:n - least + 1], len(rare) <= n - least
-    else:
-        run_out = n > SMALL * percent // 100 and len(rare) <= n - least
-    if not run_out:
-        return rare, alone
-    frequent = frequent[:2 * (n * (100 - percent) // percent) + 3]
-    return rare, np.concatenate([alone, mix(frequent[:-1] * np.uint64(3) + mix(frequent[1:]))])
+    first = np.argsort(known, kind="stable")[:n - -(-percent * n // 100) + 1]
+    rare = np.count_nonzero(known[first] == 0)
+    return shingles[first[:rare]], shingles[first[rare:]]
 
 
 def bitmap(shingles: np.ndarray) -> np.ndarray:
-    """One bit for each shingle by its first bits, with one to two bits per shingle."""
-    bits = max(6, (len(shingles) - 1).bit_length())
+    """One bit for each shingle by its first bits, with two to four bits per shingle."""
+    bits = max(6, (2 * len(shingles) - 1).bit_length())
     out = np.zeros(1 << bits, np.uint8)
     out[(shingles >> np.uint64(64 - bits)).astype(np.int64)] = 1
     return np.packbits(out)
@@ -136,41 +122,48 @@ def set_names(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
-def document_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc, node, size, bits, smallest, single, joint): the set of each document, named by a hash, with its signatures.
+def document_sets(docs: DataFrame, width: int, percent: int, hashes: int) -> DataFrame:
+    """(doc, node, size, bits, rare, smallest, signatures): the set of each document, named by a hash, with its signatures in order.
 
-    The last four are null for all but the first copy that a task meets, so a
-    set held by many documents counts as one per task.
+    ``rare`` is the share of rare shingles, and ``smallest`` holds that many
+    ``hashes``.  The last four are null for all but the first copy that a task
+    meets, so a set held by many documents counts as one per task.
     """
-    common = docs.sparkSession.sparkContext.broadcast(np.packbits(common_shingles(docs, width)))
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, width))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, seen = np.unpackbits(common.value).astype(bool), set()
+        seen: set[int] = set()
         for batch in batches:
             for row, data, places in text_chunks(batch.column("text")):
                 hashed, first = shingle_sets(data, places, width)
                 names = set_names(hashed, first)
                 new = first_seen(names, seen) & (np.diff(first) > 0)
-                found = [None] * len(new)
+                found = [(None,) * 4] * len(new)
                 for i in np.flatnonzero(new):
                     shingles = hashed[first[i]:first[i + 1]]
-                    small = np.sort(mix(shingles))[:SMALLEST] if len(shingles) > SMALLEST else mix(shingles)
-                    found[i] = (bitmap(shingles).tobytes(), *(x.view(np.int64) for x in (small, *signatures(shingles, known, percent))))
-                columns = [[each and each[k] for each in found] for k in range(4)]
+                    rare = np.mean(common.value[bin_of(shingles)] == 0)
+                    ordered = np.concatenate(signatures(shingles, common.value, percent))
+                    found[i] = bitmap(shingles).tobytes(), rare, np.sort(mix(shingles))[:hashes].view(np.int64), ordered.view(np.int64)
+                types = [pa.binary(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc").slice(row, len(new)), pa.array(names), pa.array(np.diff(first).astype(np.int64)),
-                    pa.array(columns[0], pa.binary()), *(pa.array(c, pa.list_(pa.int64())) for c in columns[1:]),
-                ], names=["doc", "node", "size", "bits", "smallest", "single", "joint"])
+                    *(pa.array([each[k] for each in found], kind) for k, kind in enumerate(types)),
+                ], names=["doc", "node", "size", "bits", "rare", "smallest", "signatures"])
 
-    schema = schema_of(docs.select("doc"), "node long, size long, bits binary, smallest array<long>, single array<long>, joint array<long>")
+    schema = schema_of(docs.select("doc"), "node long, size long, bits binary, rare double, smallest array<long>, signatures array<long>")
     return docs.select("doc", "text").mapInArrow(run, schema)
 
 
 def join_sides(pairs: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
-    """Pairs (a, b) with ``columns`` of both nodes.  Few nodes stand at ``a``, some of them in many pairs."""
+    """Pairs (a, b) with ``columns`` of both nodes.
+
+    Some nodes stand at ``a`` in many pairs, which are dealt over several
+    tasks.  A node's columns go only to those that have a pair of it.
+    """
     sides = [table.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)) for side in "ab"]
-    first = sides[0].join(pairs.select("a").distinct(), "a", "left_semi")
-    return spread_join(pairs.join(sides[1], "b"), first, ["a"], F.col("b"), "inner", parts=8)
+    dealt = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(8)).cast("int"))
+    first = sides[0].join(dealt.select("a", "part").distinct(), "a")
+    return dealt.join(sides[1], "b").join(first, ["a", "part"]).drop("part")
 
 
 def possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -238,57 +231,43 @@ def with_roots(table: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def across_groups(held: DataFrame) -> DataFrame:
-    """The rows of ``held`` whose signature occurs in several groups, with room for a partner of its own size in one of its nodes.
-
-    Of two similar sets, at least the smaller one has that room.
-    """
-    found = held.groupBy("signature").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.max(F.col("room") >= F.col("size")).alias("any"))
-    several = found.filter("least != most AND any").select("signature")
-    return spread_join(held, several, ["signature"], F.col("node"), "left_semi", parts=8)
+    """The rows of ``held`` whose signature occurs in several groups, with the number of its holders and whether a row is of its largest group."""
+    counted = held.groupBy("signature", "root").agg(F.count("*").alias("n"))
+    found = counted.groupBy("signature").agg(F.sum("n").alias("holders"), F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("groups"))
+    several = found.filter("groups > 1").select("signature", "holders", "largest")
+    return spread_join(held, several, ["signature"], F.col("node"), "inner", parts=8).withColumn("main", F.col("root") == F.col("largest")).drop("largest")
 
 
-def open_nodes(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """(node, size, room) of nodes that may have a partner in another group, of at most ``room`` shingles.
+def meeting_pairs(held: DataFrame, percent: int) -> DataFrame:
+    """Every pair (a, b) of nodes from different groups that one of their signatures allows, the larger one first.
 
-    ``shared`` has a row for each single signature of a node that other groups
-    have too.  The others can't be in a partner's set.
+    ``held`` has a row (signature, node, root, size, room, holders, main) for
+    each signature of a node, which allows partners of at most ``room``
+    shingles.  Holders of a crowded signature meet only by classes of both
+    sizes, and those of its largest group never meet each other.
     """
-    counted = nodes.join(shared.groupBy("node").agg(F.count("*").alias("shared")), "node", "left")
-    inside = F.col("size") - F.col("tested") + F.coalesce("shared", F.lit(0))
-    room = F.floor(inside * (100 + percent) / percent) - F.col("size")
-    sized = counted.select("node", F.col("size").cast("int").alias("size"), room.cast("int").alias("room"))
-    return sized.filter(F.col("room") * 100 >= F.col("size") * percent)
-
-
-def by_size(held: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``held`` as smaller and as larger partners, both keyed by signature and a class of the larger size."""
-    def level(size: Column) -> Column:
-        return F.floor(F.log(size.cast("double")) * 10).cast("int")
-
-    most = F.least(F.col("room"), F.floor(F.col("size") * 100 / percent))
-    upward = held.filter(F.col("room") >= F.col("size")).withColumn("level", F.explode(F.sequence(level(F.col("size")), level(most))))
-    return upward, held.withColumn("level", level(F.col("size")))
-
-
-def all_pairs(smaller: DataFrame, larger: DataFrame, among: DataFrame, keys: list[str]) -> DataFrame:
-    """Every pair (a, b) of nodes that meet under the keys ``among`` and may be similar, from different groups."""
-    ends = [side.join(among.select(*keys), keys, "left_semi").select(*keys, *(F.col(c).alias(f"{c}_{name}") for c in ("node", "root", "size", "room")))
-            for side, name in ((larger, "a"), (smaller, "b"))]
-    met = ends[0].join(ends[1], keys).filter("root_a != root_b AND size_b <= size_a AND size_a <= room_b AND size_b <= room_a")
+    crowded = F.col("holders") > CROWDED
+    size, room = F.col("size"), F.col("room")
+
+    def level(number: Column) -> Column:
+        return F.when(crowded, F.floor(F.log(number.cast("double")) * 10)).otherwise(0).cast("int")
+
+    def side(name: str, rows: DataFrame, low: Column, high: Column, main: Column) -> DataFrame:
+        """``rows`` as the smaller (b) or larger (a) partner, once for each class of partners."""
+        ends = [F.col(c).alias(f"{c}_{name}") for c in ("node", "root", "size", "room")]
+        # No array is empty; the outer form spares the optimizer filters that take it long to combine.
+        keyed = rows.withColumn("low", F.explode_outer(low)).withColumn("high", F.explode_outer(high))
+        return keyed.withColumn("main", F.explode_outer(main)).select("signature", "low", "high", "main", *ends)
+
+    own = F.array(level(size))
+    smaller = side("b", held.filter("room >= size"), own, F.sequence(level(size), level(F.least(room, F.floor(size * 100 / percent)))),
+                   F.when(crowded & ~F.col("main"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False))))
+    larger = side("a", held, F.sequence(level(F.ceil(size * percent / 100)), level(F.least(room, size))), own, F.array(crowded & F.col("main")))
+    met = larger.join(smaller, ["signature", "low", "high", "main"]).filter(
+        "root_a != root_b AND (size_b < size_a OR size_b = size_a AND node_b < node_a) AND size_a <= room_b AND size_b <= room_a")
     return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
-def pivot_pairs(smaller: DataFrame, larger: DataFrame, among: DataFrame, keys: list[str], turn: int) -> DataFrame:
-    """Pairs (a, b) of every node with one or two possible partners in other groups, each the one chosen for some of the keys ``among``."""
-    sides = smaller.withColumn("side", F.lit(0)).unionByName(larger.withColumn("side", F.lit(1))).join(among.select(*keys), keys, "left_semi")
-    pivots = sides.groupBy(*keys, (1 - F.col("side")).alias("side")).agg(
-        F.min_by(F.struct("node", "root", "size", "room"), F.xxhash64("node", F.lit(turn))).alias("pivot"))
-    met = spread_join(sides, pivots, [*keys, "side"], F.col("node"), "inner", parts=8)
-    met = met.filter("root != pivot.root AND size <= pivot.room AND pivot.size <= room")
-    chosen = met.groupBy(F.col("node").alias("b")).agg(F.min("pivot.node").alias("least"), F.max("pivot.node").alias("most"))
-    return chosen.select(F.explode(F.array("least", "most")).alias("a"), "b").distinct()
-
-
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75,
                    rounds: int = 1) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row: documents linked by similar sets of shingles.
@@ -297,16 +276,16 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     lower-cased; with fewer words, the whole sequence as one.  Two documents
     link if their sets have at least ``percent`` of their union in common.
     ``component_id`` is the smallest id reachable by links, the own one for a
-    document without any.  ``rounds`` bounds the comparisons with a single
-    holder of a signature before those of all pairs; it never changes the result.  Null texts and texts without a word have an empty
-    set and no links.  Rows that share an id are documents of their own; a
+    document without any.  With more ``rounds``, each set is compared with more
+    central ones before all pairs are; it never changes the result.  Null texts
+    and texts without a word have an empty set and no links.  Rows that share an id are documents of their own; a
     null id is larger than any other.
     """
     # As a struct a null id can be joined, and comes after all others.
     plain = docs.select(F.struct(docs[doc_id].isNull().alias("none"), docs[doc_id].alias("id")).alias("doc"), docs[text].alias("text"))
-    found = checkpointed(document_sets(plain, width, percent))
+    found = checkpointed(document_sets(plain, width, percent, SMALLEST * rounds))
     nodes = checkpointed(found.filter("size > 0").groupBy("node").agg(
-        F.min("doc").alias("doc"), F.first("size").alias("size"), F.max("bits").alias("bits"), F.max(F.size("single")).alias("tested")))
+        F.min("doc").alias("doc"), F.first("size").alias("size"), F.max("bits").alias("bits")))
 
     def sets_of(pairs: DataFrame) -> DataFrame:
         """The sets of all nodes in pairs, and a few others, made anew from one document of each."""
@@ -328,38 +307,19 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         likely = checkpointed(possible(checkpointed(pairs.distinct()), nodes, percent))
         return checkpointed(similar(likely, sets_of(likely), percent))
 
-    small = found.filter("smallest IS NOT NULL").select(F.explode("smallest").alias("signature"), "node")
-    hubs = small.groupBy("signature").agg(F.min("node").alias("a"), F.max("node").alias("most")).filter("a != most").select("signature", "a")
+    small = found.select(F.explode("smallest").alias("signature"), "rare", "node")
+    hubs = small.groupBy("signature").agg(F.min_by("node", F.struct("rare", "node")).alias("a"), F.min("node").alias("least"), F.max("node").alias("most"))
+    hubs = hubs.filter("least != most").select("signature", "a")
     links = linked(spread_join(small, hubs, ["signature"], F.col("node"), "inner", parts=8).filter("a != node").select("a", F.col("node").alias("b")))
-    roots = components(links)
-
-    def several(rows: DataFrame, of: str) -> DataFrame:
-        """The rows whose (rare) signature has more than one value of column ``of``."""
-        holders = Window.partitionBy("signature")
-        ends = rows.withColumn("least", F.min(of).over(holders)).withColumn("most", F.max(of).over(holders))
-        return ends.filter("least != most").drop("least", "most")
-
-    shared = several(found.select(F.explode("single").alias("signature"), "node"), "node").distinct()
-    single = checkpointed(several(with_roots(shared, roots), "root"))
-    open_ = checkpointed(open_nodes(single, nodes, percent))
-    joint = with_roots(found.select(F.explode("joint").alias("signature"), "node").join(open_.select("node"), "node", "left_semi").distinct(), roots)
-    held = checkpointed(single.unionByName(joint.select(*single.columns)).join(open_, "node"))
-    keys = ["signature", "level"]
-    for turn in range(rounds + 1):
-        held = checkpointed(across_groups(held))
-        smaller, larger = by_size(held, percent)
-        counted = smaller.groupBy(*keys).agg(F.count("*").alias("n")).join(larger.groupBy(*keys).agg(F.count("*").alias("m")), keys)
-        many = F.col("n") * F.col("m") > CROWDED * (F.col("n") + F.col("m"))
-        counted = checkpointed(counted.select(*keys, many.alias("many") if turn < rounds else F.lit(False).alias("many")))
-        pairs = checkpointed(all_pairs(smaller, larger, counted.filter("NOT many"), keys))
-        crowded = not counted.filter("many").isEmpty()
-        if crowded:
-            pairs = pairs.unionByName(checkpointed(pivot_pairs(smaller, larger, counted.filter("many"), keys, turn)))
-        roots = merged(roots, linked(pairs))
-        if not crowded:
-            break
-        # What met in pairs is settled; crowded signatures that still span several groups come again.
-        held = with_roots(held.join(counted.filter("many").select("signature").distinct(), "signature", "left_semi").drop("root"), roots)
+
+    # A partner lacks the shingles before the first shared one, so it can't have more than ``room``.
+    rows = found.select("node", "size", F.posexplode("signatures").alias("before", "signature"))
+    holders = Window.partitionBy("signature")
+    shared = rows.withColumn("least", F.min("node").over(holders)).withColumn("most", F.max("node").over(holders)).filter("least != most")
+    room = F.floor((F.col("size") - F.col("before")) * (100 + percent) / percent) - F.col("size")
+    held = with_roots(shared.select("signature", "node", "size", room.alias("room")).distinct(), components(links))
+    pairs = meeting_pairs(checkpointed(across_groups(checkpointed(held))), percent)
+    roots = components(links.unionByName(linked(pairs)))
     named = with_roots(nodes.select("node", "doc"), roots)
     ids = named.groupBy("root").agg(F.min("doc").alias("component"))
     groups = spread_join(named, ids, ["root"], F.col("node"), "inner", parts=8).select("node", "component")
@@ -368,16 +328,6 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                       F.when(F.col("size") > 0, F.col("component.id")).otherwise(F.col("doc.id")).alias("component_id"))
 
 
-def merged(roots: DataFrame, links: DataFrame) -> DataFrame:
-    """(node, root) after further links, found from the last roots and the new links alone."""
-    ends = [with_roots(links.select(F.col(side).alias("node"), F.col(other).alias("other")), roots) for side, other in ("ab", "ba")]
-    between = ends[0].select("node", "other", F.col("root").alias("a")).join(ends[1].select(F.col("other").alias("node"), F.col("node").alias("other"), F.col("root").alias("b")), ["node", "other"])
-    moved = components(between.select("a", "b"))
-    old = roots.select("node", F.col("root").alias("before")).join(moved.select(F.col("node").alias("before"), "root"), "before", "left")
-    old = old.select("node", F.coalesce("root", "before").alias("root"))
-    return checkpointed(old.unionByName(moved.join(roots.select("node"), "node", "left_anti")))
-
-
 def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The documents without near-duplicates: of each group, the one of smallest id stays, with all its columns.
 

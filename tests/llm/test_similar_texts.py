@@ -101,3 +101,19 @@ def test_texts_stay_where_they_are_read(spark, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
     assert got == [(i, i - i % 2) for i in range(8)]
     assert not [plan for plan in plans if "SortMergeJoin [doc" in plan]
+
+
+def test_large_group_forms_few_pairs(spark, monkeypatch):
+    rng = random.Random(3)
+    base = [f"b{i}" for i in range(150)]  # made-up near copies: each replaces another share of its words
+    docs = [(i, " ".join(word if rng.random() > i / 4000 else f"x{rng.randrange(10**6)}" for word in base)) for i in range(400)]
+    compared = []
+
+    def counted(pairs, *rest, possible=similar_texts.possible):
+        compared.append(pairs.count())
+        return possible(pairs, *rest)
+
+    monkeypatch.setattr(similar_texts, "possible", counted)
+    got = sorted(map(tuple, similar_texts.similar_groups(spark.createDataFrame(docs, "doc_id long, text string").repartition(4)).collect()))
+    assert got == sorted(brute_force(docs))
+    assert sum(compared) < 10 * len(docs)

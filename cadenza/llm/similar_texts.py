@@ -142,7 +142,8 @@ def document_sets(docs: DataFrame, width: int, percent: int, hashes: int) -> Dat
                 for i in np.flatnonzero(new):
                     shingles = hashed[first[i]:first[i + 1]]
                     rare = np.mean(common.value[bin_of(shingles)] == 0)
-                    ordered = np.concatenate(signatures(shingles, common.value, percent))
+                    # Five bytes of a hash are enough to meet by: a false meeting costs one comparison, and there are many to move.
+                    ordered = np.concatenate(signatures(shingles, common.value, percent)) >> np.uint64(24)
                     found[i] = bitmap(shingles).tobytes(), rare, np.sort(mix(shingles))[:hashes].view(np.int64), ordered.view(np.int64)
                 types = [pa.binary(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
                 yield pa.RecordBatch.from_arrays([
@@ -232,10 +233,11 @@ def with_roots(table: DataFrame, roots: DataFrame) -> DataFrame:
 
 def across_groups(held: DataFrame) -> DataFrame:
     """The rows of ``held`` whose signature occurs in several groups, with the number of its holders and whether a row is of its largest group."""
-    counted = held.groupBy("signature", "root").agg(F.count("*").alias("n"))
-    found = counted.groupBy("signature").agg(F.sum("n").alias("holders"), F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("groups"))
-    several = found.filter("groups > 1").select("signature", "holders", "largest")
-    return spread_join(held, several, ["signature"], F.col("node"), "inner", parts=8).withColumn("main", F.col("root") == F.col("largest")).drop("largest")
+    holders = Window.partitionBy("signature")
+    counted = held.withColumn("n", F.count("*").over(Window.partitionBy("signature", "root")))
+    found = counted.withColumn("holders", F.count("*").over(holders)).withColumn("largest", F.max(F.struct("n", "root")).over(holders))
+    # A signature of one group has all its holders in the largest one.
+    return found.filter("holders > largest.n").select(*held.columns, "holders", (F.col("root") == F.col("largest.root")).alias("main"))
 
 
 def meeting_pairs(held: DataFrame, percent: int) -> DataFrame:
@@ -283,7 +285,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     # As a struct a null id can be joined, and comes after all others.
     plain = docs.select(F.struct(docs[doc_id].isNull().alias("none"), docs[doc_id].alias("id")).alias("doc"), docs[text].alias("text"))
-    found = checkpointed(document_sets(plain, width, percent, SMALLEST * rounds))
+    sets = document_sets(plain, width, percent, SMALLEST * rounds)
+    found = checkpointed(sets.drop("signatures"))
     nodes = checkpointed(found.filter("size > 0").groupBy("node").agg(
         F.min("doc").alias("doc"), F.first("size").alias("size"), F.max("bits").alias("bits")))
 
@@ -301,7 +304,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         holders = checkpointed(nodes.join(wanted, "node", "left_semi").select("doc"))
         # Texts are picked where they are read and never moved; a few sets too many do no harm.
         likely_held = likely_matches(plain, "doc", holders, "doc", bits=1 << 25)
-        return checkpointed(likely_held.select("text").mapInArrow(run, "node long, shingles binary").dropDuplicates(["node"]))
+        return likely_held.select("text").mapInArrow(run, "node long, shingles binary").dropDuplicates(["node"])
 
     def linked(pairs: DataFrame) -> DataFrame:
         likely = checkpointed(possible(checkpointed(pairs.distinct()), nodes, percent))
@@ -313,12 +316,14 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     links = linked(spread_join(small, hubs, ["signature"], F.col("node"), "inner", parts=8).filter("a != node").select("a", F.col("node").alias("b")))
 
     # A partner lacks the shingles before the first shared one, so it can't have more than ``room``.
-    rows = found.select("node", "size", F.posexplode("signatures").alias("before", "signature"))
+    # There are far more signatures than texts, so they are made anew instead of kept, and sizes join those that are shared.
+    rows = sets.select("node", F.posexplode("signatures").alias("before", "signature"))
     holders = Window.partitionBy("signature")
-    shared = rows.withColumn("least", F.min("node").over(holders)).withColumn("most", F.max("node").over(holders)).filter("least != most")
+    several = rows.withColumn("least", F.min("node").over(holders)).withColumn("most", F.max("node").over(holders)).filter("least != most")
+    shared = several.groupBy("signature", "node").agg(F.min("before").alias("before"))
     room = F.floor((F.col("size") - F.col("before")) * (100 + percent) / percent) - F.col("size")
-    held = with_roots(shared.select("signature", "node", "size", room.alias("room")).distinct(), components(links))
-    pairs = meeting_pairs(checkpointed(across_groups(checkpointed(held))), percent)
+    held = shared.join(with_roots(nodes.select("node", "size"), components(links)), "node").select("signature", "node", "root", "size", room.alias("room"))
+    pairs = meeting_pairs(checkpointed(across_groups(held)), percent)
     roots = components(links.unionByName(linked(pairs)))
     named = with_roots(nodes.select("node", "doc"), roots)
     ids = named.groupBy("root").agg(F.min("doc").alias("component"))

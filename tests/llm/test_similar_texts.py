@@ -2,6 +2,8 @@
 
 import random
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -117,3 +119,19 @@ def test_large_group_forms_few_pairs(spark, monkeypatch):
     got = sorted(map(tuple, similar_texts.similar_groups(spark.createDataFrame(docs, "doc_id long, text string").repartition(4)).collect()))
     assert got == sorted(brute_force(docs))
     assert sum(compared) < 10 * len(docs)
+
+
+def test_keeps_little_on_disk(spark):
+    rng = random.Random(8)
+    docs = [(i, " ".join(f"w{rng.randrange(10**6)}" for _ in range(2000))) for i in range(150)]
+    docs += [(i + 150, text + " more") for i, text in docs[:50]]
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(2)
+    similar_texts.checkpointed(spark.range(1))  # sets the folder, if no other has
+
+    def kept():
+        return sum(path.stat().st_size for path in Path(urlparse(spark.sparkContext.getCheckpointDir()).path).rglob("part-*"))
+
+    before = kept()
+    got = sorted((row.doc_id, row.component_id) for row in similar_texts.similar_groups(table).collect())
+    assert got == [(i, i % 150) for i in range(200)]
+    assert kept() - before < 0.15 * sum(len(text) for _, text in docs)
